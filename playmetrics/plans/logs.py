@@ -6,19 +6,19 @@ views under their table names); the test suite compares the two.
 ``GAME_EVENTS_CTE`` is the shared parse: it ends with CTEs ``lines`` (every
 raw line with its reject reason) and ``events`` (accepted lines, typed),
 with ``ts`` as a UTC timestamp and ``day`` the written game date.
+``GAME_EVENTS_CTES`` is the same list without the leading ``WITH``.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from playmetrics.operators.filters import filter_time_range as slice_time_range
 from playmetrics.plans import inputs
 from playmetrics.sources.game_log import game_log_rejects as rejected_lines
 
-GAME_EVENTS_CTE = r"""
-WITH split_lines AS (
+GAME_EVENTS_CTES = r"""
+split_lines AS (
     SELECT log_file, line_no, line, string_split(line, '|') AS f
     FROM game_log
 ), timed_lines AS (
@@ -48,6 +48,8 @@ WITH split_lines AS (
 )
 """
 
+GAME_EVENTS_CTE = "WITH " + GAME_EVENTS_CTES
+
 READ_GAME_LOG_SQL = GAME_EVENTS_CTE + """
 SELECT log_file, line_no, event_type, ts, day, ip, player, detail, gender, level FROM events
 """
