@@ -105,16 +105,23 @@ def detect_cheaters_event_time(actions: DataFrame, max_gap_ms: float = EVENT_TIM
     return detect_cheaters(actions, time_col="ts", max_gap_ms=max_gap_ms)
 
 
+def alert_key() -> Column:
+    """Alert key ``<player>_<epoch ms of window end>``; the same alert always gets the same key."""
+    return F.concat(F.col("player"), F.lit("_"), F.unix_millis("window_end").cast("string"))
+
+
+def alert_value() -> Column:
+    """Alert value: the gap score as text."""
+    return F.col("gap_ms").cast("string")
+
+
 def alert_pairs(alerts: DataFrame) -> DataFrame:
-    """Alerts as key-value pairs: ``player_<window end ms>`` and the gap as text.
+    """Alerts as key-value pairs for the alert store.
 
     The key depends only on the alert, so writing an alert again overwrites
     the same key.
     """
-    return alerts.select(
-        F.concat(F.col("player"), F.lit("_"), F.unix_millis("window_end").cast("string")).alias("key"),
-        F.col("gap_ms").cast("string").alias("value"),
-    )
+    return alerts.select(alert_key().alias("key"), alert_value().alias("value"))
 
 
 def alerts_per_window(alerts: DataFrame, size: str = "3 seconds") -> DataFrame:
