@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playmetrics.operators import cheats
 from playmetrics.plans import inputs
+from playmetrics.sinks.keyvalue import DirectoryStore, write_key_values
 from playmetrics.sources import actions as actions_source
+from playmetrics.streaming.common import job_folder
 
 # Distinct records, typed, with their reject reason.
 ACTION_RECORDS_CTE = r"""
@@ -157,6 +159,21 @@ def alert_key_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return cheats.alert_pairs(cheats.detect_cheaters(inputs.actions(spark, data_dir)))
 
 
+def write_alerts(spark: SparkSession, data_dir: str, store=None) -> DataFrame:
+    """Sets every alert's key-value pair in the alert store and reads the store back.
+
+    ``store`` is a key-value store such as
+    :class:`playmetrics.sinks.keyvalue.RedisStore`; by default a
+    :class:`~playmetrics.sinks.keyvalue.DirectoryStore` in the shared work
+    folder.  Keys depend only on the alert, so a rerun sets the same keys.
+    """
+    pairs = cheats.alert_pairs(cheats.detect_cheaters(inputs.actions(spark, data_dir)))
+    if store is None:
+        store = DirectoryStore(job_folder(spark, "write_alerts", data_dir, "kv"))
+    write_key_values(pairs, store)
+    return store.read(spark) if isinstance(store, DirectoryStore) else pairs
+
+
 def alerts_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts per 3-second window of their window end."""
     return cheats.alerts_per_window(cheats.detect_cheaters(inputs.actions(spark, data_dir)))

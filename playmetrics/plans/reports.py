@@ -143,6 +143,11 @@ def _run_days(report: DataFrame, computed: DataFrame) -> DataFrame:
     return report.where((F.col("day") >= lo) & (F.col("day") <= hi))
 
 
+def daily_kpi_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six daily metrics for every calendar day, computed without writing tables."""
+    return kpi.daily_kpi(inputs.events(spark, data_dir))
+
+
 def daily_kpi_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The daily batch job: parse the log, compute six metrics, write the daily tables."""
     log_path = _out(spark, output_dir, "game_log")

@@ -33,6 +33,11 @@ class DirectoryStore:
     """
 
     def __init__(self, path: str):
+        scheme, _, rest = path.partition(":")
+        if rest and scheme == "file":
+            path = "/" + rest.lstrip("/")
+        elif rest and "/" not in scheme:
+            raise ValueError(f"DirectoryStore needs a local or mounted folder, not {path}")
         self.path = path
 
     def connect(self) -> "_DirectoryClient":
@@ -40,6 +45,7 @@ class DirectoryStore:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Current ``key, value`` pairs."""
+        os.makedirs(self.path, exist_ok=True)
         ops = spark.read.schema("key string, value string, op string, seq bigint").json(self.path)
         latest = ops.groupBy("key").agg(F.max_by(F.struct("op", "value"), "seq").alias("last"))
         return latest.where(F.col("last.op") == "set").select("key", F.col("last.value").alias("value"))
