@@ -8,10 +8,10 @@ carriage return, and ``"23\\r"`` must not read as a level.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmetrics.config import GAME_ZONE
+from playmetrics.config import GAME_ZONE_OFFSET_MS
 
 # Game log time: "2016年2月1日,星期一,10:01:08" -- year, month and day with or
 # without leading zeros, any weekday text, then a 24-hour HH:mm:ss.
@@ -33,26 +33,69 @@ STRICT_INT_PATTERN = r"^-?[0-9]+\z"
 IPV4_PATTERN = r"^([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\z"
 
 
-def _timestamp_from_pattern(text: Column, pattern: str) -> Column:
-    """Reads the six captured date-time parts as a wall time in the game zone.
+def _game_zone_instant(valid: Column, y: Column, m: Column, d: Column, hh: Column, mi: Column, ss: Column) -> Column:
+    """Instant of a wall time in the game zone from integer parts; null if not a real date.
 
-    Impossible dates such as the 30th of February give null.
+    Built with date arithmetic (``unix_date`` of the calendar date plus the
+    seconds of the day, minus the zone offset) so that nothing per row goes
+    through a formatter or a time-zone lookup.  The month and the day of the
+    month are checked before any date is built.
     """
-    parts = [F.regexp_extract(text, pattern, i).cast("int") for i in range(1, 7)]
-    return F.when(
-        text.rlike(pattern),
-        F.try_make_timestamp(*parts, timezone=F.lit(GAME_ZONE)),
+    month_ok = valid & (y >= 1) & (m >= 1) & (m <= 12) & (d >= 1)
+    month_length = F.dayofmonth(F.last_day(F.make_date(y, m, F.lit(1))))
+    seconds = (
+        F.unix_date(F.make_date(y, m, d)).cast("long") * F.lit(86_400)
+        + hh * F.lit(3_600)
+        + mi * F.lit(60)
+        + ss
+        - F.lit(GAME_ZONE_OFFSET_MS // 1000)
     )
+    return F.when(month_ok, F.when(d <= month_length, F.timestamp_seconds(seconds)))
+
+
+def with_game_time(df: DataFrame, text_col: str, out_col: str) -> DataFrame:
+    """Adds ``out_col``, the instant of game-log time field ``text_col`` (null if invalid).
+
+    The text must match :data:`GAME_TIME_PATTERN`; its date and clock parts
+    are then cut out with plain string functions.  Each step is its own
+    projection, so every part is computed once per row rather than once per
+    use.
+    """
+    text = F.col(text_col)
+    sections = df.withColumns(
+        {"_time_ok": text.rlike(GAME_TIME_PATTERN), "_time_sections": F.split(text, ",", -1)}
+    )
+    date, clock = F.get(F.col("_time_sections"), 0), F.get(F.col("_time_sections"), 2)
+    parts = sections.withColumns(
+        {
+            "_y": F.substring_index(date, "年", 1).try_cast("int"),
+            "_m": F.substring_index(F.substring_index(date, "月", 1), "年", -1).try_cast("int"),
+            "_d": F.substring_index(F.substring_index(date, "日", 1), "月", -1).try_cast("int"),
+            "_hh": F.substring(clock, 1, 2).try_cast("int"),
+            "_mi": F.substring(clock, 4, 2).try_cast("int"),
+            "_ss": F.substring(clock, 7, 2).try_cast("int"),
+        }
+    )
+    instant = _game_zone_instant(*[F.col(c) for c in ("_time_ok", "_y", "_m", "_d", "_hh", "_mi", "_ss")])
+    return parts.withColumn(out_col, instant).drop("_time_ok", "_time_sections", "_y", "_m", "_d", "_hh", "_mi", "_ss")
 
 
 def game_time(text: Column) -> Column:
-    """Timestamp of a game-log time field, or null when it is not a real time."""
-    return _timestamp_from_pattern(text, GAME_TIME_PATTERN)
+    """Timestamp of a game-log time field as one expression (see :func:`with_game_time`)."""
+    sections = F.split(text, ",", -1)
+    date, clock = F.get(sections, 0), F.get(sections, 2)
+    year = F.substring_index(date, "年", 1)
+    month = F.substring_index(F.substring_index(date, "月", 1), "年", -1)
+    day = F.substring_index(F.substring_index(date, "日", 1), "月", -1)
+    parts = [year, month, day, F.substring(clock, 1, 2), F.substring(clock, 4, 2), F.substring(clock, 7, 2)]
+    return _game_zone_instant(text.rlike(GAME_TIME_PATTERN), *[p.try_cast("int") for p in parts])
 
 
 def action_time(text: Column) -> Column:
     """Timestamp of an action-stream time field, or null when invalid."""
-    return _timestamp_from_pattern(text, ACTION_TIME_PATTERN)
+    positions = [(1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2)]
+    parts = [F.substring(text, pos, length).try_cast("int") for pos, length in positions]
+    return _game_zone_instant(text.rlike(ACTION_TIME_PATTERN), *parts)
 
 
 def strict_int(text: Column) -> Column:

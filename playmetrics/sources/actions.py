@@ -8,6 +8,8 @@ in the game zone.  A topic may deliver a record twice; records with the same
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,23 +36,36 @@ BAD_TIME = "bad_time"
 def parse_action_records(records: DataFrame) -> DataFrame:
     """Every record with its typed fields and a reject reason (null if valid).
 
-    A pure projection, usable on batch and streaming DataFrames.
+    Usable on batch and streaming DataFrames.  The value is split once, and
+    the parsed rows pass an observation point (records read and accepted)
+    before any accept/reject filter, so the parse is not repeated there.
     """
-    fields = F.split(F.col("value"), "\t", -1)
-    n_fields = F.when(F.col("value").isNull(), 0).otherwise(F.size(fields))
-    ts = action_time(F.get(fields, 12))
-    reason = F.when(n_fields < 13, F.lit(TOO_FEW_FIELDS)).when(ts.isNull(), F.lit(BAD_TIME))
-    return records.select(
+    split = records.select(
+        "topic", "kafka_partition", "kafka_offset", "arrival_ts", "value",
+        F.split(F.col("value"), "\t", -1).alias("_fields"),
+    )
+    fields = F.col("_fields")
+    cut = split.select(
         "topic",
         "kafka_partition",
         "kafka_offset",
         "arrival_ts",
         "value",
+        F.when(F.col("value").isNull(), 0).otherwise(F.size(fields)).alias("_n_fields"),
         F.get(fields, 3).alias("event_type"),
         F.get(fields, 7).alias("player"),
         F.get(fields, 8).alias("item"),
-        ts.alias("ts"),
-        reason.alias("reason"),
+        action_time(F.get(fields, 12)).alias("ts"),
+    )
+    reason = F.when(F.col("_n_fields") < 13, F.lit(TOO_FEW_FIELDS)).when(F.col("ts").isNull(), F.lit(BAD_TIME))
+    parsed = cut.select(
+        "topic", "kafka_partition", "kafka_offset", "arrival_ts", "value",
+        "event_type", "player", "item", "ts", reason.alias("reason"),
+    )
+    return parsed.observe(
+        f"action_records_{uuid.uuid4().hex[:12]}",
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(F.col("reason").isNull()).alias("accepted"),
     )
 
 

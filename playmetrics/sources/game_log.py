@@ -9,10 +9,12 @@ the job, so that no input line is lost silently.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmetrics.functions.parsing import game_time, strict_int
+from playmetrics.functions.parsing import strict_int, with_game_time
 from playmetrics.functions.timecols import game_day
 from playmetrics.sources.tables import GAME_LOG_SCHEMA
 
@@ -40,31 +42,52 @@ def parse_game_log(raw: DataFrame) -> DataFrame:
     """Every raw line with its typed fields and a reject reason.
 
     ``reason`` is null for lines that become events.  Works on batch and
-    streaming DataFrames alike; it is a pure projection.
+    streaming DataFrames alike.  The line is split once and each field is
+    parsed once, in stacked projections; the result then passes an
+    observation point that reports lines read and accepted (see
+    ``DataFrame.observe``), so the accept/reject filters that follow read the
+    parsed columns instead of parsing again.
     """
-    fields = F.split(F.col("line"), r"\|", -1)
-    n_fields = F.when(F.col("line").isNull(), 0).otherwise(F.size(fields))
-    time_text = F.get(fields, 1)
-    ts = game_time(time_text)
-    player = F.get(fields, 3)
-    reason = (
-        F.when(n_fields < 4, F.lit(TOO_FEW_FIELDS))
-        .when(ts.isNull(), F.lit(BAD_TIME))
-        .when(player == "", F.lit(NO_PLAYER))
-    )
-    return raw.select(
+    split = raw.select("log_file", "line_no", "line", F.split(F.col("line"), r"\|", -1).alias("_fields"))
+    fields = F.col("_fields")
+    cut = split.select(
         "log_file",
         "line_no",
         "line",
+        F.when(F.col("line").isNull(), 0).otherwise(F.size(fields)).alias("_n_fields"),
         F.get(fields, 0).alias("event_type"),
-        ts.alias("ts"),
+        F.get(fields, 1).alias("_time_text"),
         F.get(fields, 2).alias("ip"),
-        player.alias("player"),
+        F.get(fields, 3).alias("player"),
         F.get(fields, 4).alias("detail"),
         F.get(fields, 5).alias("gender"),
-        strict_int(F.get(fields, 6)).alias("level"),
+        F.get(fields, 6).alias("_level_text"),
+    )
+    timed = with_game_time(cut, "_time_text", "ts")
+    reason = (
+        F.when(F.col("_n_fields") < 4, F.lit(TOO_FEW_FIELDS))
+        .when(F.col("ts").isNull(), F.lit(BAD_TIME))
+        .when(F.col("player") == "", F.lit(NO_PLAYER))
+    )
+    parsed = timed.select(
+        "log_file",
+        "line_no",
+        "line",
+        "event_type",
+        "ts",
+        "ip",
+        "player",
+        "detail",
+        "gender",
+        strict_int(F.col("_level_text")).alias("level"),
         reason.alias("reason"),
-    ).withColumn("day", game_day(F.col("ts")))
+        game_day(F.col("ts")).alias("day"),
+    )
+    return parsed.observe(
+        f"game_log_lines_{uuid.uuid4().hex[:12]}",
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("reason").isNull()).alias("accepted"),
+    )
 
 
 def game_events(parsed: DataFrame) -> DataFrame:

@@ -85,6 +85,20 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spreads a scan with fewer splits than the cluster has cores.
+
+    A raw table stored as one large row group is read by one task, which
+    would then parse every line alone.  Such a scan is dealt round-robin over
+    the default parallelism first; scans that already have enough splits, as
+    any large multi-file table does, are left untouched and not shuffled.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def read_raw_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Reads one raw table of a data folder with its declared schema."""
-    return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return spread_small_input(spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(data_dir, name)))
