@@ -116,7 +116,10 @@ def store_game_log(parsed: DataFrame, path: str) -> None:
     The output is one Parquet dataset partitioned by ``kind`` (``event`` or
     ``reject``) and, for events, by ``day``; :func:`stored_events` and
     :func:`stored_rejects` read the two parts back with partition pruning.
-    Rewriting replaces only the days present in ``parsed``.
+    Rewriting replaces only the days present in ``parsed``.  Rows are
+    rebalanced by (kind, day) first: adaptive execution cuts each day into
+    files of the advisory partition size, so a day is never written by a
+    single task and small days do not scatter into many small files.
     """
     kind = F.when(F.col("reason").isNull(), F.lit("event")).otherwise(F.lit("reject"))
     out = parsed.select(
@@ -127,7 +130,7 @@ def store_game_log(parsed: DataFrame, path: str) -> None:
         F.col("day"),
     )
     (
-        out.repartition("kind", "day")
+        out.hint("rebalance", "kind", "day")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("kind", "day")
