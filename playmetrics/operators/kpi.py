@@ -2,8 +2,9 @@
 
 :func:`daily_kpi` builds the six daily metrics from one events table.  The
 player-day aggregate is shared by new users, active users, sessions and
-both retention figures, so the log is shuffled once for all of them (plus
-once for play time, which needs event order).
+both retention figures (one login mask per cohort key covers both offsets),
+so the log is shuffled once for all of them, plus once for play time, which
+needs event order.
 """
 
 from __future__ import annotations
@@ -15,21 +16,19 @@ from playmetrics.functions.ratios import ratio, round_ratio
 from playmetrics.functions.timecols import month_day_label
 from playmetrics.operators.activity import calendar, daily_activity, player_days
 from playmetrics.operators.playtime import player_play_time, player_play_time_compat
-from playmetrics.operators.retention import cohort_days, last_event_day, login_days, retained_keys
+from playmetrics.operators.retention import cohort_masks, last_event_day, retained
 
 KPI_METRICS = ["dnu", "dau", "d1_rate", "d7_rate", "avg_sessions", "avg_hours"]
 
 
-def _rate(days: DataFrame, events: DataFrame, first: int, last: int, observed_only: bool, integer: bool, name: str) -> DataFrame:
-    keys = retained_keys(login_days(days), first, last).withColumn("_hit", F.lit(True))
-    counts = cohort_days(days).join(keys, ["player", "day"], "left").groupBy("day").agg(
-        F.sum("registrations").alias("cohort"),
-        F.sum(F.when(F.col("_hit"), F.col("registrations")).otherwise(0)).alias("retained"),
-    )
-    rate = F.floor(F.col("retained") / F.col("cohort")).cast("double") if integer else ratio(F.col("retained"), F.col("cohort"))
+def _rate_column(count_col: str, span: tuple[int, int], events: DataFrame, observed_only: bool, integer: bool):
+    if integer:
+        rate = F.floor(F.col(count_col) / F.col("cohort")).cast("double")
+    else:
+        rate = ratio(F.col(count_col), F.col("cohort"))
     if observed_only:
-        rate = F.when(F.date_add("day", last) <= last_event_day(events), rate)
-    return counts.select("day", rate.alias(name))
+        rate = F.when(F.date_add("day", span[1]) <= last_event_day(events), rate)
+    return rate
 
 
 def daily_kpi(events: DataFrame, compat: bool = False) -> DataFrame:
@@ -44,19 +43,25 @@ def daily_kpi(events: DataFrame, compat: bool = False) -> DataFrame:
     days = player_days(events)
     activity = daily_activity(days)
     if compat:
-        d1 = _rate(days, events, 0, 0, False, False, "d1_rate")
-        d7 = _rate(days, events, 0, 6, False, True, "d7_rate")
-        play = player_play_time_compat(events)
+        d1_span, d7_span, play = (0, 0), (0, 6), player_play_time_compat(events)
     else:
-        d1 = _rate(days, events, 1, 1, True, False, "d1_rate")
-        d7 = _rate(days, events, 7, 7, True, False, "d7_rate")
-        play = player_play_time(events)
+        d1_span, d7_span, play = (1, 1), (7, 7), player_play_time(events)
+    masks = cohort_masks(days, list(range(d1_span[0], d1_span[1] + 1)) + list(range(d7_span[0], d7_span[1] + 1)))
+    rates = masks.groupBy("day").agg(
+        F.sum("registrations").alias("cohort"),
+        F.sum(F.when(retained("logins_mask", *d1_span), F.col("registrations")).otherwise(0)).alias("r1"),
+        F.sum(F.when(retained("logins_mask", *d7_span), F.col("registrations")).otherwise(0)).alias("r7"),
+    )
+    rates = rates.select(
+        "day",
+        _rate_column("r1", d1_span, events, observed_only=not compat, integer=False).alias("d1_rate"),
+        _rate_column("r7", d7_span, events, observed_only=not compat, integer=compat).alias("d7_rate"),
+    )
     hours = play.where(F.col("play_ms") <= F.lit(24 * 3_600_000)).groupBy("day").agg(F.sum("play_ms").alias("total_ms"))
     report = (
         calendar(events)
         .join(activity, "day", "left")
-        .join(d1, "day", "left")
-        .join(d7, "day", "left")
+        .join(rates, "day", "left")
         .join(hours, "day", "left")
         .select(
             "day",

@@ -2,9 +2,15 @@
 
 A cohort is a day's registration events (a repeated registration counts
 again).  A cohort row is retained when its player has a login on one of the
-days ``D + first .. D + last``.  Both sides are first reduced to distinct
-(player, day) keys, so the join is an equi-join on (player, day) whose sides
-have one row per key; a very active account cannot skew it.
+days ``D + first .. D + last``.
+
+Everything is computed in one pass over :func:`player_days` with no join:
+each player-day emits its cohort record and, for every offset ``n``, a login
+record dated ``n`` days earlier.  Grouping by (day, player) then yields the
+registrations of each cohort key and a bit mask of the offsets on which the
+player logged in (``bit_or``, at most 31 bits).  The shuffle carries one row
+per player-day and offset at most, never raw events, so a very active
+account cannot skew it.
 """
 
 from __future__ import annotations
@@ -16,27 +22,47 @@ from playmetrics.functions.events import REGISTER
 from playmetrics.functions.ratios import ratio
 from playmetrics.operators.activity import player_days
 
+MAX_OFFSET = 30
 
-def cohort_days(days: DataFrame) -> DataFrame:
-    """``day, player, registrations`` for player-days with a registration."""
-    return days.where(F.col("registrations") > 0).select("day", "player", "registrations")
 
+def offset_bits(first: int, last: int) -> int:
+    """Mask with the bits of offsets ``first..last`` set."""
+    return sum(1 << n for n in range(first, last + 1))
 
-def login_days(days: DataFrame) -> DataFrame:
-    """``day, player`` for player-days with a login."""
-    return days.where(F.col("logins") > 0).select("day", "player")
 
+def cohort_masks(days: DataFrame, offsets) -> DataFrame:
+    """``day, player, registrations, logins_mask`` for every cohort key.
 
-def retained_keys(logins: DataFrame, first: int, last: int) -> DataFrame:
-    """Distinct ``(player, day)`` cohort keys with a login ``first..last`` days later."""
-    if first == last:
-        shifted = logins.select("player", F.date_add("day", -first).alias("day"))
-    else:
-        shifted = logins.select(
-            "player",
-            F.explode(F.sequence(F.date_add("day", -last), F.date_add("day", -first))).alias("day"),
+    Bit ``n`` of ``logins_mask`` is set when the player logs in on
+    ``day + n``, for each ``n`` in ``offsets`` (0 to 30).
+    """
+    offsets = sorted(set(offsets))
+    if not offsets or offsets[0] < 0 or offsets[-1] > MAX_OFFSET:
+        raise ValueError(f"offsets must lie in 0..{MAX_OFFSET}")
+    zero = F.lit(0).cast("long")
+    records = [F.struct(F.col("day").alias("day"), F.col("registrations").alias("registrations"), zero.alias("mask"))]
+    logged_in = F.col("logins") > 0
+    for n in offsets:
+        records.append(
+            F.struct(
+                F.date_add("day", -n).alias("day"),
+                zero.alias("registrations"),
+                F.when(logged_in, F.lit(1 << n)).otherwise(0).cast("long").alias("mask"),
+            )
         )
-    return shifted.distinct()
+    spread = days.select("player", F.explode(F.array(*records)).alias("r")).select(
+        "r.day", "player", "r.registrations", "r.mask"
+    )
+    useful = spread.where((F.col("registrations") > 0) | (F.col("mask") != 0))
+    keyed = useful.groupBy("day", "player").agg(
+        F.sum("registrations").alias("registrations"), F.bit_or("mask").alias("logins_mask")
+    )
+    return keyed.where(F.col("registrations") > 0)
+
+
+def retained(mask_col: str, first: int, last: int):
+    """True when the mask has a login on any offset ``first..last``."""
+    return (F.col(mask_col).bitwiseAND(F.lit(offset_bits(first, last))) != 0)
 
 
 def last_event_day(events: DataFrame):
@@ -44,6 +70,25 @@ def last_event_day(events: DataFrame):
     return events.select(F.max("day")).scalar()
 
 
+def retention_counts(masks: DataFrame, first: int, last: int) -> DataFrame:
+    """``day, cohort, retained`` from :func:`cohort_masks` rows."""
+    return masks.groupBy("day").agg(
+        F.sum("registrations").alias("cohort"),
+        F.sum(F.when(retained("logins_mask", first, last), F.col("registrations")).otherwise(0)).alias("retained"),
+    )
+
+
+def retention_rate(first: int, last: int, events: DataFrame, null_when_unobserved: bool, integer_rate: bool):
+    """The rate column for :func:`retention_counts` rows."""
+    if integer_rate:
+        rate = F.floor(F.col("retained") / F.col("cohort")).cast("double")
+    else:
+        rate = ratio(F.col("retained"), F.col("cohort"))
+    if null_when_unobserved:
+        rate = F.when(F.date_add("day", last) <= last_event_day(events), rate)
+    return rate
+
+
 def retention(
     events: DataFrame,
     first: int,
@@ -57,20 +102,9 @@ def retention(
     after the last day of the log, since those logins cannot have been seen.
     ``integer_rate`` truncates ``retained / cohort`` to a whole number.
     """
-    days = player_days(events)
-    cohorts = cohort_days(days)
-    keys = retained_keys(login_days(days), first, last).withColumn("_hit", F.lit(True))
-    joined = cohorts.join(keys, ["player", "day"], "left")
-    out = joined.groupBy("day").agg(
-        F.sum("registrations").alias("cohort"),
-        F.sum(F.when(F.col("_hit"), F.col("registrations")).otherwise(0)).alias("retained"),
-    )
-    if integer_rate:
-        rate = F.floor(F.col("retained") / F.col("cohort")).cast("double")
-    else:
-        rate = ratio(F.col("retained"), F.col("cohort"))
-    if null_when_unobserved:
-        rate = F.when(F.date_add("day", last) <= last_event_day(events), rate)
+    masks = cohort_masks(player_days(events), range(first, last + 1))
+    out = retention_counts(masks, first, last)
+    rate = retention_rate(first, last, events, null_when_unobserved, integer_rate)
     return out.select("day", "cohort", "retained", rate.alias("rate"))
 
 
@@ -96,42 +130,30 @@ def day7_retention_compat(events: DataFrame) -> DataFrame:
 
 def returning_registrations(events: DataFrame, first: int = 1, last: int = 1) -> DataFrame:
     """Registration events whose player logs in ``first..last`` days later."""
-    keys = retained_keys(login_days(player_days(events)), first, last)
+    masks = cohort_masks(player_days(events), range(first, last + 1))
+    keys = masks.where(retained("logins_mask", first, last)).select("day", "player")
     regs = events.where(F.col("event_type") == REGISTER).select("log_file", "line_no", "day", "player")
-    return regs.join(keys, ["player", "day"], "left_semi").select("log_file", "line_no", "day", "player")
+    return regs.join(keys, ["day", "player"], "left_semi").select("log_file", "line_no", "day", "player")
 
 
-def retention_matrix(events: DataFrame, max_offset: int = 30) -> DataFrame:
+def retention_matrix(events: DataFrame, max_offset: int = MAX_OFFSET) -> DataFrame:
     """Retention for every offset 1..max_offset, the full retention curve.
 
-    Each login day is spread back over the cohort days it retains (a fixed
-    factor of ``max_offset``) and joined to cohorts on (player, day).
+    One mask per cohort key covers all offsets; each cohort key is then
+    spread over the offsets (a fixed factor of ``max_offset``) and summed
+    per (day, n), keeping offsets whose day is within the log.
     """
-    days = player_days(events)
-    cohorts = cohort_days(days)
-    logins = login_days(days)
-    back = logins.select(
-        "player",
-        F.col("day").alias("login_day"),
-        F.explode(F.sequence(F.lit(1), F.lit(max_offset))).alias("n"),
-    ).select("player", F.date_add("login_day", -F.col("n")).alias("day"), "n")
-    retained = (
-        cohorts.join(back, ["player", "day"])
-        .groupBy("day", "n")
-        .agg(F.sum("registrations").alias("retained"))
-    )
-    per_day = cohorts.groupBy("day").agg(F.sum("registrations").alias("cohort"))
-    last_day = last_event_day(events)
-    grid = per_day.select(
-        "day", "cohort", F.explode(F.sequence(F.lit(1), F.lit(max_offset))).alias("n")
-    ).where(F.date_add("day", F.col("n")) <= last_day)
+    masks = cohort_masks(player_days(events), range(1, max_offset + 1))
+    spread = masks.select(
+        "day", "registrations", "logins_mask", F.explode(F.sequence(F.lit(1), F.lit(max_offset))).alias("n")
+    ).where(F.date_add("day", F.col("n")) <= last_event_day(events))
+    hit = F.expr("shiftright(logins_mask, n) & 1") == 1
     return (
-        grid.join(retained, ["day", "n"], "left")
-        .select(
-            "day",
-            F.col("n").cast("int").alias("n"),
-            "cohort",
-            F.coalesce("retained", F.lit(0)).alias("retained"),
+        spread.groupBy("day", "n")
+        .agg(
+            F.sum("registrations").alias("cohort"),
+            F.sum(F.when(hit, F.col("registrations")).otherwise(0)).alias("retained"),
         )
+        .select("day", F.col("n").cast("int").alias("n"), "cohort", "retained")
         .withColumn("rate", ratio(F.col("retained"), F.col("cohort")))
     )
