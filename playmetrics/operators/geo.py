@@ -10,12 +10,13 @@ invalid one, is placed in ``unknown``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmetrics.config import BROADCAST_MAX_ROWS
 from playmetrics.functions.events import ACTIVE_TYPES, REGISTER
 from playmetrics.functions.parsing import ipv4_number
+from playmetrics.operators.numbering import number_rows
 from playmetrics.operators.range_join import point_in_range_join
 
 UNKNOWN = "unknown"
@@ -71,12 +72,12 @@ def impute_unmatched_ips(events: DataFrame, ranges: DataFrame, seed: int = 0) ->
     This is how the original job filled gaps: an address no rule covers is
     given the province of a rule drawn at random from all but the last rule
     in rule order.  The draw here is a seeded hash of the event's position,
-    so reruns agree.  The numbered rule list is a dimension; it is broadcast
-    only within ``BROADCAST_MAX_ROWS``.
+    so reruns agree.  Rules are numbered in rule order without a single-task
+    window (:func:`~playmetrics.operators.numbering.number_rows`); the
+    numbered list is broadcast only within ``BROADCAST_MAX_ROWS``.
     """
-    numbered = ranges.select(
-        (F.row_number().over(Window.orderBy("rule_no")) - 1).alias("_draw"),
-        F.col("province").alias("_drawn_province"),
+    numbered = number_rows(ranges.select("rule_no", "province"), ["rule_no"], "_draw").select(
+        "_draw", F.col("province").alias("_drawn_province")
     )
     n_rules = ranges.count()
     if n_rules <= BROADCAST_MAX_ROWS:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from playmetrics.functions.parsing import strict_int, with_game_time
 from playmetrics.functions.timecols import game_day
+from playmetrics.operators.numbering import read_text_lines
 from playmetrics.sources.tables import GAME_LOG_SCHEMA
 
 EVENT_COLUMNS = [
@@ -100,6 +101,22 @@ def game_log_rejects(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
 
 
+def read_log_text(spark: SparkSession, path: str) -> DataFrame:
+    """Raw lines (``log_file, line_no, line``) from pipe-delimited text log files.
+
+    ``log_file`` is the file's server folder and name (``gs000/game-20160201.log``)
+    and ``line_no`` its 1-based line number, assigned without collecting a
+    file into one task (:func:`~playmetrics.operators.numbering.read_text_lines`).
+    Files must be UTF-8.
+    """
+    lines = read_text_lines(spark, path, "_path", "line_no")
+    return lines.select(
+        F.regexp_extract("_path", r"([^/]+/[^/]+)$", 1).alias("log_file"),
+        F.col("line_no").cast("long").alias("line_no"),
+        "line",
+    )
+
+
 def read_game_log(spark: SparkSession, path: str) -> DataFrame:
     """Typed events from a raw log table (``log_file, line_no, line``)."""
     return game_events(parse_game_log(spark.read.schema(GAME_LOG_SCHEMA).parquet(path)))

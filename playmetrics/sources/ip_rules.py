@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmetrics.functions.parsing import strict_long
+from playmetrics.operators.numbering import read_text_lines
 from playmetrics.operators.range_join import point_in_range_join
 from playmetrics.sources.tables import IP_RULES_SCHEMA
 
@@ -163,6 +164,12 @@ def ip_rule_conflicts(raw: DataFrame) -> DataFrame:
     )
 
 
+def read_ip_rules_text(spark: SparkSession, path: str) -> DataFrame:
+    """Rule lines (``rule_no, line``) from one pipe-delimited text file; rule_no is the line number."""
+    lines = read_text_lines(spark, path, "_file", "rule_no")
+    return lines.select(F.col("rule_no").cast("long").alias("rule_no"), "line")
+
+
 def load_ip_rules(spark: SparkSession, path: str) -> DataFrame:
     """Raw rule lines (``rule_no, line``) from a Parquet table."""
     return spark.read.schema(IP_RULES_SCHEMA).parquet(path)

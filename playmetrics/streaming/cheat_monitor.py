@@ -93,7 +93,7 @@ def _batch_writer(store_path: str, min_uses: int, max_gap_ms: float, kv_store=No
     return write_batch
 
 
-def start_cheat_monitor(
+def run_cheat_monitor(
     records: DataFrame,
     store_path: str,
     checkpoint: str,
@@ -131,6 +131,6 @@ def cheat_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     source = table_glob(data_dir, "action_log")
     records = read_table_stream(spark, source, ACTION_LOG_SCHEMA)
     store = job_folder(spark, "cheat_monitor", source, "alerts")
-    query = start_cheat_monitor(records, store, job_folder(spark, "cheat_monitor", source, "checkpoint"), trigger=None)
+    query = run_cheat_monitor(records, store, job_folder(spark, "cheat_monitor", source, "checkpoint"), trigger=None)
     run_until_caught_up(query)
     return read_alert_store(spark, store)

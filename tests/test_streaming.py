@@ -28,9 +28,9 @@ def test_cheat_monitor_restart(spark, tmp_dir):
     for i, rows in enumerate([first, second]):
         action_records(spark, rows).coalesce(1).write.mode("overwrite").parquet(os.path.join(src, f"part={i}"))
         records = read_table_stream(spark, src, ACTION_LOG_SCHEMA)
-        run_until_caught_up(cheat_monitor.start_cheat_monitor(records, store, ckpt, trigger=None))
+        run_until_caught_up(cheat_monitor.run_cheat_monitor(records, store, ckpt, trigger=None))
     records = read_table_stream(spark, src, ACTION_LOG_SCHEMA)
-    run_until_caught_up(cheat_monitor.start_cheat_monitor(records, store, ckpt, trigger=None))
+    run_until_caught_up(cheat_monitor.run_cheat_monitor(records, store, ckpt, trigger=None))
     got = cheat_monitor.read_alert_store(spark, store)
     expected = cheats.detect_cheaters(decode_actions(action_records(spark, all_rows)))
     key = lambda r: (r["window_start"], r["player"], r["uses"], r["gap_ms"])
