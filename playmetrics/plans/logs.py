@@ -13,9 +13,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playmetrics.config import work_path
 from playmetrics.operators.filters import filter_time_range as slice_time_range
 from playmetrics.plans import inputs
-from playmetrics.sources.game_log import game_log_rejects as rejected_lines
+from playmetrics.sources.game_log import store_game_log, stored_events, stored_rejects
 
 GAME_EVENTS_CTES = r"""
 split_lines AS (
@@ -69,14 +70,24 @@ WHERE ts >= TIMESTAMP '2016-02-09 00:00:00' - INTERVAL 8 HOUR
 """
 
 
-def read_game_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed events, one per valid log line (repeated lines included)."""
-    return inputs.events(spark, data_dir)
+def _stored_log(spark: SparkSession, data_dir: str, output_dir: str | None) -> str:
+    path = f"{output_dir.rstrip('/')}/game_log" if output_dir else work_path(spark, "game_log")
+    store_game_log(inputs.parsed_log(spark, data_dir), path)
+    return path
 
 
-def game_log_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Log lines that cannot become events, unchanged, with the reason."""
-    return rejected_lines(inputs.parsed_log(spark, data_dir))
+def read_game_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Parses the log, stores events by day and rejects, and returns the stored events.
+
+    One pass over the raw lines writes both outputs; a rerun replaces the
+    days it covers.
+    """
+    return stored_events(spark, _stored_log(spark, data_dir, output_dir))
+
+
+def game_log_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Parses and stores the log like :func:`read_game_log`; returns the stored rejects."""
+    return stored_rejects(spark, _stored_log(spark, data_dir, output_dir))
 
 
 def filter_time_range(spark: SparkSession, data_dir: str, start: str = SLICE_START, end: str = SLICE_END) -> DataFrame:

@@ -33,10 +33,11 @@ from playmetrics.operators.cheats import (
     gap_ms,
     sliding_item_usage,
 )
-from playmetrics.sinks.keyvalue import write_key_values
-from playmetrics.sources.actions import distinct_records, parse_action_records
+from playmetrics.sinks.keyvalue import DirectoryStore, write_key_values
+from playmetrics.sources.actions import REJECT_COLUMNS
 from playmetrics.sources.tables import ACTION_LOG_SCHEMA
 from playmetrics.plans.cheats import DETECT_CHEATERS_CTE
+from playmetrics.streaming.actions import decoded_records
 from playmetrics.streaming.common import job_folder, read_table_stream, run_until_caught_up, start, table_glob
 
 STORE_COLUMNS = ["window_start", "window_end", "player", "uses", "gap_ms", "alert", "key", "value"]
@@ -60,8 +61,7 @@ def window_scores(records: DataFrame, lateness: str = "10 minutes", size: str =
     record arriving later than ``lateness`` behind the newest arrival is
     dropped, as is an expired window.
     """
-    watermarked = records.withWatermark("arrival_ts", lateness)
-    decoded = parse_action_records(distinct_records(watermarked)).where(F.col("reason").isNull())
+    decoded = decoded_records(records, lateness).where(F.col("reason").isNull())
     usage = sliding_item_usage(decoded, "arrival_ts", size, slide)
     return usage.select(
         "window_start",
@@ -125,12 +125,30 @@ def read_alert_store(spark: SparkSession, store_path: str) -> DataFrame:
 def cheat_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replays the folder's action topic export through the monitor and returns the alert store.
 
-    Progress lives in a checkpoint, so running it again resumes and adds no
-    alert twice.
+    Alongside the alert changelog, each batch sets or deletes the alerts'
+    keys in a key-value store, and undecodable records go to a rejects table
+    through a second query on the same topic.  Progress lives in
+    checkpoints, so running it again resumes and adds no alert twice.
     """
     source = table_glob(data_dir, "action_log")
-    records = read_table_stream(spark, source, ACTION_LOG_SCHEMA)
     store = job_folder(spark, "cheat_monitor", source, "alerts")
-    query = run_cheat_monitor(records, store, job_folder(spark, "cheat_monitor", source, "checkpoint"), trigger=None)
-    run_until_caught_up(query)
+    kv_store = DirectoryStore(job_folder(spark, "cheat_monitor", source, "kv"))
+    alerts = run_cheat_monitor(
+        read_table_stream(spark, source, ACTION_LOG_SCHEMA),
+        store,
+        job_folder(spark, "cheat_monitor", source, "checkpoint"),
+        trigger=None,
+        kv_store=kv_store,
+    )
+    rejected = decoded_records(read_table_stream(spark, source, ACTION_LOG_SCHEMA)).where(F.col("reason").isNotNull())
+    rejects = start(
+        rejected.select(*REJECT_COLUMNS).writeStream.format("parquet").option(
+            "path", job_folder(spark, "cheat_monitor", source, "rejects")
+        ),
+        job_folder(spark, "cheat_monitor", source, "rejects_checkpoint"),
+        None,
+        "cheat_monitor_rejects",
+    )
+    run_until_caught_up(alerts)
+    run_until_caught_up(rejects)
     return read_alert_store(spark, store)

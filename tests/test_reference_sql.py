@@ -77,6 +77,8 @@ CASES = [
     ("playmetrics.plans.reports", "write_distribution", "WRITE_DISTRIBUTION_SQL"),
     ("playmetrics.plans.reports", "publish_report_tables", "PUBLISH_REPORT_TABLES_SQL"),
     ("playmetrics.streaming.cheat_monitor", "cheat_monitor", "CHEAT_MONITOR_SQL"),
+    ("playmetrics.streaming.actions", "decode_actions_stream", "DECODE_ACTIONS_STREAM_SQL"),
+    ("playmetrics.streaming.actions", "action_rejects_stream", "ACTION_REJECTS_STREAM_SQL"),
     ("playmetrics.streaming.revenue_monitor", "revenue_monitor", "REVENUE_MONITOR_SQL"),
     ("playmetrics.streaming.ingest", "ingest_game_log_incremental", "INGEST_GAME_LOG_INCREMENTAL_SQL"),
     ("playmetrics.streaming.live_activity", "live_active_players", "LIVE_ACTIVE_PLAYERS_SQL"),
