@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 # Game servers write local time in UTC+8; report days follow that zone.
@@ -38,3 +40,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path under the shared work folder, for job outputs and state."""
     return "/".join([checkpoint_root(spark), "playmetrics", *parts])
+
+
+def source_path(spark: SparkSession, source: str, *parts: str) -> str:
+    """Default output folder of a job over ``source``, kept apart from other sources.
+
+    Reruns over the same source find their earlier output (so day-keyed
+    tables replace only the days they recompute); another source never
+    mixes its days into it.
+    """
+    key = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return work_path(spark, "sources", key, *parts)

@@ -76,7 +76,7 @@ def impute_unmatched_ips(events: DataFrame, ranges: DataFrame, seed: int = 0) ->
     window (:func:`~playmetrics.operators.numbering.number_rows`); the
     numbered list is broadcast only within ``BROADCAST_MAX_ROWS``.
     """
-    numbered = number_rows(ranges.select("rule_no", "province"), ["rule_no"], "_draw").select(
+    numbered = number_rows(ranges.select("rule_no", "province"), "rule_no", "_draw").select(
         "_draw", F.col("province").alias("_drawn_province")
     )
     n_rules = ranges.count()

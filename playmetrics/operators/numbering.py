@@ -1,12 +1,12 @@
 """Consecutive row numbers without a single-task window.
 
 ``row_number()`` over an unpartitioned window moves every row into one task.
-Here rows are numbered inside each Spark partition, and each partition's
-first number comes from a running total over the partitions' row counts --
-a table with one row per partition, however many rows there are.
+Here rows are numbered inside blocks, and each block's first number comes
+from a running total over the blocks' row counts -- a table with one row
+per block, however many rows there are.
 
-:func:`number_rows` numbers rows in the order of some columns (range
-partitioning keeps that order across partitions).  :func:`read_text_lines`
+:func:`number_rows` numbers rows in the order of a numeric key, cut into
+key ranges at approximate quantiles.  :func:`read_text_lines`
 uses the same idea to give every line of a set of text files its 1-based
 line number within its file: lines of one split keep their order, and the
 splits of a file are ordered by their byte offset.
@@ -29,15 +29,22 @@ def _with_offsets(df: DataFrame, group_cols: list[str], block_col: str) -> DataF
     return df.join(F.broadcast(offsets) if not group_cols else offsets, [*group_cols, block_col])
 
 
-def number_rows(df: DataFrame, order_cols: list[str], out_col: str = "row_index", partitions: int | None = None) -> DataFrame:
-    """Adds a 0-based ``out_col`` following the order of ``order_cols``.
+def number_rows(df: DataFrame, order_col: str, out_col: str = "row_index", blocks: int | None = None) -> DataFrame:
+    """Adds a 0-based ``out_col`` following the order of the numeric column ``order_col``.
 
-    The row order must be total (ties are numbered arbitrarily).
+    Rows are cut into about ``blocks`` key ranges at approximate quantiles
+    (a few numbers computed once), numbered inside each range by a window
+    over that range only, and offset by the row counts of the earlier
+    ranges.  Block membership is a plain expression of the key, so every
+    evaluation of the plan agrees.  Keys must be unique.
     """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = df.repartitionByRange(n, *order_cols).withColumn(_PART, F.spark_partition_id())
-    within = Window.partitionBy(_PART).orderBy(*order_cols)
-    positioned = ranged.withColumn(_POS, F.row_number().over(within) - 1)
+    n = blocks or df.sparkSession.sparkContext.defaultParallelism
+    bounds = sorted(set(df.approxQuantile(order_col, [i / n for i in range(1, n)], 0.001))) if n > 1 else []
+    block = F.lit(0)
+    for bound in bounds:
+        block = block + F.when(F.col(order_col) > F.lit(bound), 1).otherwise(0)
+    keyed = df.withColumn(_PART, block)
+    positioned = keyed.withColumn(_POS, F.row_number().over(Window.partitionBy(_PART).orderBy(order_col)) - 1)
     numbered = _with_offsets(positioned, [], _PART)
     return numbered.withColumn(out_col, F.col("_first") + F.col(_POS)).drop(_PART, _POS, "_first")
 

@@ -13,7 +13,7 @@ from playmetrics.operators import cheats
 from playmetrics.plans import inputs
 from playmetrics.sinks.keyvalue import DirectoryStore, write_key_values
 from playmetrics.sources import actions as actions_source
-from playmetrics.streaming.common import job_folder
+from playmetrics.config import source_path
 
 # Distinct records, typed, with their reject reason.
 ACTION_RECORDS_CTE = r"""
@@ -169,7 +169,7 @@ def write_alerts(spark: SparkSession, data_dir: str, store=None) -> DataFrame:
     """
     pairs = cheats.alert_pairs(cheats.detect_cheaters(inputs.actions(spark, data_dir)))
     if store is None:
-        store = DirectoryStore(job_folder(spark, "write_alerts", data_dir, "kv"))
+        store = DirectoryStore(source_path(spark, data_dir, "write_alerts", "kv"))
     write_key_values(pairs, store)
     return store.read(spark) if isinstance(store, DirectoryStore) else pairs
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmetrics.config import work_path
+from playmetrics.config import source_path
 from playmetrics.operators.filters import filter_time_range as slice_time_range
 from playmetrics.plans import inputs
 from playmetrics.sources.game_log import store_game_log, stored_events, stored_rejects
@@ -71,7 +71,7 @@ WHERE ts >= TIMESTAMP '2016-02-09 00:00:00' - INTERVAL 8 HOUR
 
 
 def _stored_log(spark: SparkSession, data_dir: str, output_dir: str | None) -> str:
-    path = f"{output_dir.rstrip('/')}/game_log" if output_dir else work_path(spark, "game_log")
+    path = f"{output_dir.rstrip('/')}/game_log" if output_dir else source_path(spark, data_dir, "game_log")
     store_game_log(inputs.parsed_log(spark, data_dir), path)
     return path
 

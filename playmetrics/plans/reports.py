@@ -1,9 +1,10 @@
 """The batch report jobs: parse once, compute, write the report tables.
 
-Outputs go under ``output_dir``; by default that is the ``playmetrics``
-folder inside the session's shared checkpoint folder
-(:func:`playmetrics.config.work_path`), so every executor can read and
-write it and a lost executor never loses a written table.
+Outputs go under ``output_dir``; by default under a folder for the data
+source inside the session's shared checkpoint folder
+(:func:`playmetrics.config.source_path`), so every executor can read and
+write it, a lost executor never loses a written table, and reruns over the
+same source replace only what they recompute.
 
 * :func:`daily_kpi_report` stores the parsed log (events by day, plus
   rejects) in one pass, computes the six daily metrics from the stored
@@ -18,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmetrics.config import work_path
+from playmetrics.config import source_path, work_path
 from playmetrics.operators import activity, geo, kpi, playtime, profile, retention
 from playmetrics.plans import inputs
 from playmetrics.plans.activity import AVERAGE_SESSIONS_SQL, DAILY_NEW_USERS_SQL
@@ -131,10 +132,10 @@ UNION ALL SELECT 'rank', 5
 """
 
 
-def _out(spark: SparkSession, output_dir: str | None, *parts: str) -> str:
+def _out(spark: SparkSession, data_dir: str, output_dir: str | None, *parts: str) -> str:
     if output_dir:
         return "/".join([output_dir.rstrip("/"), *parts])
-    return work_path(spark, *parts)
+    return source_path(spark, data_dir, *parts)
 
 
 def _run_days(report: DataFrame, computed: DataFrame) -> DataFrame:
@@ -150,10 +151,10 @@ def daily_kpi_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_kpi_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The daily batch job: parse the log, compute six metrics, write the daily tables."""
-    log_path = _out(spark, output_dir, "game_log")
+    log_path = _out(spark, data_dir, output_dir, "game_log")
     store_game_log(inputs.parsed_log(spark, data_dir), log_path)
     events = stored_events(spark, log_path)
-    kpi_path = _out(spark, output_dir, "daily_kpi")
+    kpi_path = _out(spark, data_dir, output_dir, "daily_kpi")
     report = kpi.daily_kpi(events)
     (
         report.repartition("day")
@@ -167,23 +168,23 @@ def daily_kpi_report(spark: SparkSession, data_dir: str, output_dir: str | None
     ).parquet(kpi_path)
     this_run = _run_days(stored, events).select(*KPI_COLUMNS)
     for metric, table, column, dtype in DAILY_TABLES:
-        files.write_daily_report(this_run, _out(spark, output_dir, "daily", table), metric, column, dtype)
+        files.write_daily_report(this_run, _out(spark, data_dir, output_dir, "daily", table), metric, column, dtype)
     return this_run
 
 
 def daily_kpi_report_compat(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The daily job with the original metric definitions, appended under ``MM-dd`` labels."""
     report = kpi.daily_kpi(inputs.events(spark, data_dir), compat=True)
-    path = _out(spark, output_dir, "daily_kpi_compat_runs", f"run-{spark.sparkContext.applicationId}-{id(report)}")
+    path = _out(spark, data_dir, output_dir, "daily_kpi_compat_runs", f"run-{spark.sparkContext.applicationId}-{id(report)}")
     report.write.mode("overwrite").parquet(path)
     stored = spark.read.parquet(path)
     for metric, table, column, dtype in DAILY_TABLES:
-        files.append_labelled_report(stored, _out(spark, output_dir, "daily_compat", table), metric, column, dtype)
+        files.append_labelled_report(stored, _out(spark, data_dir, output_dir, "daily_compat", table), metric, column, dtype)
     return stored.select(*KPI_COLUMNS, "label")
 
 
-def _snapshot(spark: SparkSession, df: DataFrame, output_dir: str | None, table: str, label_col: str) -> DataFrame:
-    path = _out(spark, output_dir, "snapshots", table)
+def _snapshot(spark: SparkSession, df: DataFrame, data_dir: str, output_dir: str | None, table: str, label_col: str) -> DataFrame:
+    path = _out(spark, data_dir, output_dir, "snapshots", table)
     files.write_distribution(df, path, label_col)
     return files.read_distribution(spark, path).withColumnRenamed("label", label_col)
 
@@ -191,23 +192,23 @@ def _snapshot(spark: SparkSession, df: DataFrame, output_dir: str | None, table:
 def province_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Registrations per province, replacing the province table."""
     dist = geo.province_distribution(inputs.events(spark, data_dir), inputs.ip_ranges(spark, data_dir))
-    return _snapshot(spark, dist, output_dir, "province", "province")
+    return _snapshot(spark, dist, data_dir, output_dir, "province", "province")
 
 
 def gender_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Male and female registrations, replacing the gender table."""
     dist = profile.gender_distribution(inputs.events(spark, data_dir))
-    return _snapshot(spark, dist, output_dir, "gender", "gender")
+    return _snapshot(spark, dist, data_dir, output_dir, "gender", "gender")
 
 
 def level_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Players per level band, replacing the rank table."""
     dist = profile.level_distribution(profile.latest_player_level(inputs.events(spark, data_dir)))
-    return _snapshot(spark, dist, output_dir, "rank", "band")
+    return _snapshot(spark, dist, data_dir, output_dir, "rank", "band")
 
 
-def _daily_job(spark: SparkSession, computed: DataFrame, output_dir: str | None, table: str, column: str) -> DataFrame:
-    path = _out(spark, output_dir, "daily", table)
+def _daily_job(spark: SparkSession, computed: DataFrame, data_dir: str, output_dir: str | None, table: str, column: str) -> DataFrame:
+    path = _out(spark, data_dir, output_dir, "daily", table)
     files.write_daily_report(computed, path, column, column)
     return _run_days(files.read_daily_report(spark, path, column), computed)
 
@@ -215,13 +216,13 @@ def _daily_job(spark: SparkSession, computed: DataFrame, output_dir: str | None,
 def play_time_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Average play hours per day, replacing the days it computes."""
     hours = playtime.average_play_hours(inputs.events(spark, data_dir))
-    return _daily_job(spark, hours, output_dir, "average_game_time", "avg_hours")
+    return _daily_job(spark, hours, data_dir, output_dir, "average_game_time", "avg_hours")
 
 
 def session_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Average sessions per day, replacing the days it computes."""
     sessions = activity.average_sessions(inputs.events(spark, data_dir))
-    return _daily_job(spark, sessions, output_dir, "average_game_times", "avg_sessions")
+    return _daily_job(spark, sessions, data_dir, output_dir, "average_game_times", "avg_sessions")
 
 
 def nine_reports(events: DataFrame, ranges: DataFrame) -> dict[str, DataFrame]:
@@ -266,14 +267,14 @@ def distribution_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_daily_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stores daily new users in a day-keyed table and reads the table back."""
-    path = _out(spark, output_dir, "daily", "dnu_values")
+    path = _out(spark, data_dir, output_dir, "daily", "dnu_values")
     files.write_daily_report(activity.daily_new_users(inputs.events(spark, data_dir)), path, "dnu")
     return files.read_daily_report(spark, path)
 
 
 def write_distribution(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stores the province distribution as a snapshot and reads it back."""
-    path = _out(spark, output_dir, "snapshots", "province_values")
+    path = _out(spark, data_dir, output_dir, "snapshots", "province_values")
     dist = geo.province_distribution(inputs.events(spark, data_dir), inputs.ip_ranges(spark, data_dir))
     files.write_distribution(dist, path, "province")
     return files.read_distribution(spark, path)

@@ -54,8 +54,10 @@ def test_rule_text_numbers(spark, tmp_dir):
 
 def test_number_rows_is_consecutive(spark):
     df = spark.createDataFrame([(k * 7 % 1000,) for k in range(1000)], "k long")
-    got = number_rows(df, ["k"], partitions=5).collect()
+    numbered = number_rows(df, "k", blocks=5)
+    got = numbered.collect()
     assert sorted((r["k"], r["row_index"]) for r in got) == [(k, k) for k in range(1000)]
+    assert numbered.join(numbered.withColumnRenamed("row_index", "again"), "k").where("row_index != again").count() == 0
 
 
 def test_log_text_matches_parquet_lines(spark, tmp_dir):
