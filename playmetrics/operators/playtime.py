@@ -114,27 +114,34 @@ def player_sessions(events: DataFrame, bucket_seconds: int = PLAYTIME_BUCKET_SEC
     that a leading logout closes.  Durations of a player-day sum to its
     play time.
     """
-    within = _within_bucket(events, bucket_seconds).cache()
+    within = _within_bucket(events, bucket_seconds)
     inner = within.where(F.col("event_type").isin(*ACTIVE_TYPES) & F.col("next_ms").isNotNull()).select(
         "day", "player", F.col("t_ms").alias("start_ms"), F.col("next_ms").alias("end_ms"),
         F.col("event_type").alias("start_kind"),
     )
     links = _bucket_links(within)
-    linked = links.where(F.col("last_type").isin(*ACTIVE_TYPES)).select(
-        "day",
-        "player",
-        F.col("last_ms").alias("start_ms"),
-        F.coalesce(F.col("next_first_ms"), day_end_ms(F.col("day"))).alias("end_ms"),
-        F.col("last_type").alias("start_kind"),
+    # Each bucket yields at most two spans: from its last event onward, and
+    # from midnight to a leading logout.  Both come out of one pass.
+    candidates = F.array(
+        F.struct(
+            F.col("last_type").isin(*ACTIVE_TYPES).alias("keep"),
+            F.col("last_ms").alias("start_ms"),
+            F.coalesce(F.col("next_first_ms"), day_end_ms(F.col("day"))).alias("end_ms"),
+            F.col("last_type").alias("start_kind"),
+        ),
+        F.struct(
+            (F.col("is_first") & (F.col("first_type") == LOGOUT)).alias("keep"),
+            day_start_ms(F.col("day")).alias("start_ms"),
+            F.col("first_ms").alias("end_ms"),
+            F.lit(MIDNIGHT).alias("start_kind"),
+        ),
     )
-    leading = links.where(F.col("is_first") & (F.col("first_type") == LOGOUT)).select(
-        "day",
-        "player",
-        day_start_ms(F.col("day")).alias("start_ms"),
-        F.col("first_ms").alias("end_ms"),
-        F.lit(MIDNIGHT).alias("start_kind"),
+    crossing = (
+        links.select("day", "player", F.explode(candidates).alias("s"))
+        .where(F.col("s.keep"))
+        .select("day", "player", "s.start_ms", "s.end_ms", "s.start_kind")
     )
-    spans = inner.unionByName(linked).unionByName(leading)
+    spans = inner.unionByName(crossing)
     return spans.select(
         "day",
         "player",
