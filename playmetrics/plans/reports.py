@@ -16,6 +16,8 @@ same source replace only what they recompute.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +29,7 @@ from playmetrics.plans.geo import LOCATED_CTES, PROVINCE_DISTRIBUTION_SQL
 from playmetrics.plans.playtime import AVERAGE_PLAY_HOURS_SQL, PLAYER_SESSIONS_CTE
 from playmetrics.plans.profile import GENDER_DISTRIBUTION_SQL, LEVEL_DISTRIBUTION_SQL
 from playmetrics.sinks import catalog, files
+from playmetrics.sinks.concurrent import run_concurrently
 from playmetrics.sources.game_log import store_game_log, stored_events
 
 # The six daily report tables: metric column, table name, stored column, type.
@@ -167,8 +170,12 @@ def daily_kpi_report(spark: SparkSession, data_dir: str, output_dir: str | None
         "dnu bigint, dau bigint, d1_rate double, d7_rate double, avg_sessions double, avg_hours double, day date"
     ).parquet(kpi_path)
     this_run = _run_days(stored, events).select(*KPI_COLUMNS)
-    for metric, table, column, dtype in DAILY_TABLES:
-        files.write_daily_report(this_run, _out(spark, data_dir, output_dir, "daily", table), metric, column, dtype)
+    run_concurrently(
+        [
+            partial(files.write_daily_report, this_run, _out(spark, data_dir, output_dir, "daily", table), metric, column, dtype)
+            for metric, table, column, dtype in DAILY_TABLES
+        ]
+    )
     return this_run
 
 
@@ -178,8 +185,12 @@ def daily_kpi_report_compat(spark: SparkSession, data_dir: str, output_dir: str
     path = _out(spark, data_dir, output_dir, "daily_kpi_compat_runs", f"run-{spark.sparkContext.applicationId}-{id(report)}")
     report.write.mode("overwrite").parquet(path)
     stored = spark.read.parquet(path)
-    for metric, table, column, dtype in DAILY_TABLES:
-        files.append_labelled_report(stored, _out(spark, data_dir, output_dir, "daily_compat", table), metric, column, dtype)
+    run_concurrently(
+        [
+            partial(files.append_labelled_report, stored, _out(spark, data_dir, output_dir, "daily_compat", table), metric, column, dtype)
+            for metric, table, column, dtype in DAILY_TABLES
+        ]
+    )
     return stored.select(*KPI_COLUMNS, "label")
 
 
@@ -242,9 +253,15 @@ def nine_reports(events: DataFrame, ranges: DataFrame) -> dict[str, DataFrame]:
 
 
 def publish_report_tables(spark: SparkSession, data_dir: str, database: str = "playmetrics_reports", location: str | None = None) -> DataFrame:
-    """Saves the nine reports as catalog tables; returns ``table, row_count``."""
+    """Saves the nine reports as catalog tables; returns ``table, row_count``.
+
+    The log is parsed once into the stored event table, and the nine reports
+    are computed from it and saved as concurrent jobs.
+    """
     catalog.ensure_database(spark, database, location or work_path(spark, "warehouse", f"{database}.db"))
-    reports = nine_reports(inputs.events(spark, data_dir), inputs.ip_ranges(spark, data_dir))
+    log_path = source_path(spark, data_dir, "game_log")
+    store_game_log(inputs.parsed_log(spark, data_dir), log_path)
+    reports = nine_reports(stored_events(spark, log_path), inputs.ip_ranges(spark, data_dir))
     return catalog.publish_report_tables(spark, reports, database)
 
 

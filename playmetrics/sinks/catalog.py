@@ -7,9 +7,13 @@ double.  Each table is created or replaced as a whole.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmetrics.sinks.concurrent import run_concurrently
+
 # Report table name to (source column, stored column, stored type), in order.
 REPORT_SCHEMAS = {
     "dnu": [("day", "day", "string"), ("dnu", "user_num", "int")],
@@ -44,14 +48,16 @@ def ensure_database(spark: SparkSession, database: str, location: str | None = N
 def publish_report_tables(spark: SparkSession, reports: dict[str, DataFrame], database: str) -> DataFrame:
     """Creates or replaces one catalog table per report; returns ``table, row_count``.
 
-    Row counts are read back from the saved tables, so they describe what
-    was stored.  Any write error propagates.
+    The tables are saved as concurrent jobs.  Row counts are read back from
+    the saved tables, so they describe what was stored.  Any write error
+    propagates.
     """
-    counts = []
-    for table, df in reports.items():
+    def save(table: str, df: DataFrame) -> DataFrame:
         name = f"`{database}`.`{table}`"
         conform_report(df, table).write.mode("overwrite").format("parquet").saveAsTable(name)
-        counts.append(spark.table(name).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(table).alias("table"), "row_count"))
+        return spark.table(name).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(table).alias("table"), "row_count")
+
+    counts = run_concurrently([partial(save, table, df) for table, df in reports.items()])
     result = counts[0]
     for more in counts[1:]:
         result = result.unionByName(more)
