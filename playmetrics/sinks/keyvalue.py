@@ -10,19 +10,26 @@ the ``redis`` package on the executors) and :class:`DirectoryStore`, which
 keeps set and delete operations as JSON-lines files in a shared folder and
 reads the current pairs back with Spark.  Both are created on the driver and
 shipped to the executors; connections open inside each partition.
+
+This module is pickled by value, so executors can run the partition writer
+without having the package installed.
 """
 
 from __future__ import annotations
 
 import json
 import os
+import sys
 import time
 import uuid
 from collections.abc import Iterable, Iterator
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 class DirectoryStore:
     """A key-value store kept as operation files under ``path``.
