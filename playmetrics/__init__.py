@@ -15,5 +15,3 @@ Layout:
 * ``plans``     -- end-to-end jobs over a data folder, one per report.
 * ``streaming`` -- continuous jobs: cheat monitor, revenue monitor, ingest.
 """
-
-__all__ = ["config"]

@@ -5,78 +5,64 @@ never per row.  Keys are derived from the alert itself (player and window
 end), so a retried write sets the same keys again instead of adding new
 ones.
 
-Two clients are provided: :class:`RedisStore` for a live Redis server (needs
-the ``redis`` package on the executors) and :class:`DirectoryStore`, which
-keeps set and delete operations as JSON-lines files in a shared folder and
-reads the current pairs back with Spark.  Both are created on the driver and
-shipped to the executors; connections open inside each partition.
+Two stores are provided: :class:`RedisStore` for a live Redis server (needs
+the ``redis`` package on the executors; a client connection opens inside
+each partition) and :class:`DirectoryStore`, which keeps set and delete
+operations as JSON-lines files in a shared folder, written and read back
+with Spark.
 
 This module is pickled by value, so executors can run the partition writer
-without having the package installed.
+of a client store without having the package installed.
 """
 
 from __future__ import annotations
 
-import json
-import os
 import sys
-import time
-import uuid
 from collections.abc import Iterable, Iterator
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 class DirectoryStore:
-    """A key-value store kept as operation files under ``path``.
+    """A key-value store kept as operation files under ``path`` (any file system).
 
-    Each partition appends its operations to one new file; the current value
-    of a key is its latest operation unless that was a delete.  ``path`` must
-    be visible to every executor (a shared or local file system).
+    Every write appends its set and delete operations, one file per Spark
+    partition, stamped with the write's time; the current value of a key is
+    its latest operation unless that was a delete.  Writing goes through
+    Spark's own file writer, so it needs no client on the executors.
     """
 
+    OPS_SCHEMA = "key string, value string, op string, seq bigint"
+
     def __init__(self, path: str):
-        scheme, _, rest = path.partition(":")
-        if rest and scheme == "file":
-            path = "/" + rest.lstrip("/")
-        elif rest and "/" not in scheme:
-            raise ValueError(f"DirectoryStore needs a local or mounted folder, not {path}")
         self.path = path
 
-    def connect(self) -> "_DirectoryClient":
-        return _DirectoryClient(self.path)
+    def write_frame(self, pairs: DataFrame) -> None:
+        ops = pairs.select(
+            "key",
+            "value",
+            F.when(F.col("value").isNull(), F.lit("delete")).otherwise(F.lit("set")).alias("op"),
+            F.unix_micros(F.current_timestamp()).alias("seq"),
+        )
+        ops.write.mode("append").json(self.path)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Current ``key, value`` pairs."""
-        os.makedirs(self.path, exist_ok=True)
-        ops = spark.read.schema("key string, value string, op string, seq bigint").json(self.path)
+        try:
+            ops = spark.read.schema(self.OPS_SCHEMA).json(self.path)
+        except AnalysisException as exc:
+            if "PATH_NOT_FOUND" not in str(exc):
+                raise
+            return spark.createDataFrame([], "key string, value string")
         latest = ops.groupBy("key").agg(F.max_by(F.struct("op", "value"), "seq").alias("last"))
         return latest.where(F.col("last.op") == "set").select("key", F.col("last.value").alias("value"))
 
 
-class _DirectoryClient:
-    def __init__(self, path: str):
-        os.makedirs(path, exist_ok=True)
-        self._file = open(os.path.join(path, f"ops-{uuid.uuid4().hex}.jsonl"), "w", encoding="utf-8")
-
-    def _write(self, op: str, key: str, value: str | None) -> None:
-        self._file.write(json.dumps({"key": key, "value": value, "op": op, "seq": time.time_ns()}, ensure_ascii=False))
-        self._file.write("\n")
-
-    def set(self, key: str, value: str) -> None:
-        self._write("set", key, value)
-
-    def delete(self, key: str) -> None:
-        self._write("delete", key, None)
-
-    def close(self) -> None:
-        self._file.close()
-
-
 class RedisStore:
     """A Redis server as the alert store (string keys and values)."""
 
@@ -125,8 +111,13 @@ def _apply(store, rows: Iterable[Row]) -> None:
 def write_key_values(pairs: DataFrame, store) -> None:
     """Sets every ``key, value`` pair (a null value deletes the key).
 
-    Runs on the executors with one connection per non-empty partition.
+    A store that Spark can write itself (``write_frame``) takes the pairs as
+    a DataFrame; any other store is written on the executors with one client
+    connection per non-empty partition.
     """
+    if hasattr(store, "write_frame"):
+        store.write_frame(pairs.select("key", "value"))
+        return
 
     def per_partition(rows: Iterator[Row]) -> None:
         _apply(store, rows)

@@ -1,7 +1,5 @@
 """Builders for small hand-made inputs."""
 
-from pyspark.sql import functions as F
-
 from playmetrics.sources.tables import ACTION_LOG_SCHEMA, GAME_LOG_SCHEMA, IP_RULES_SCHEMA
 
 
@@ -23,5 +21,3 @@ def action_records(spark, rows):
 def as_dict(df, key, value):
     return {r[key]: r[value] for r in df.collect()}
 
-
-__all__ = ["F", "log_lines", "rule_lines", "action_records", "as_dict"]
