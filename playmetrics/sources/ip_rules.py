@@ -9,8 +9,10 @@ to at most one province.
 Overlap resolution runs as Spark jobs: overlapping pairs come from a bucketed
 point-in-range self join (two ranges overlap exactly when one's start lies in
 the other), then a rule is decided once the earlier rules it overlaps are
-decided.  Each round is a small join over the pair table; the number of
-rounds is the length of the longest chain of overlapping rules.
+decided.  When no overlapped rule is itself the earlier partner of another
+overlap (the usual case), one check decides every rule; otherwise each round
+is a small join over the pair table, and the number of rounds is the length
+of the longest chain of overlapping rules.
 """
 
 from __future__ import annotations
@@ -80,24 +82,14 @@ def _checkpoint_if_possible(df: DataFrame, round_no: int) -> DataFrame:
     return df
 
 
-def resolve_ip_rules(raw: DataFrame) -> DataFrame:
-    """Every rule with ``status`` (kept, malformed or overlap) and ``conflicts_with``.
+def _decide_in_rounds(status: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Decides undecided rules round by round.
 
-    ``conflicts_with`` is, for an overlapping rule, the smallest rule number
-    among kept rules sharing an address with it.
+    A rule is dropped as soon as a kept earlier rule overlaps it, and kept
+    once every earlier rule it overlaps is decided and dropped.  The
+    smallest undecided rule is always decidable, so each round makes
+    progress.
     """
-    parsed = parse_ip_rules(raw).cache()
-    good = parsed.where("well_formed").select("rule_no", "ip_start", "ip_end", "province")
-    pairs = overlapping_rule_pairs(good).cache()
-
-    # Round 0: rules that no earlier rule overlaps are kept.
-    status = (
-        good.select("rule_no")
-        .join(pairs.select(F.col("later").alias("rule_no")).distinct().withColumn("_blocked", F.lit(True)),
-              "rule_no", "left")
-        .select("rule_no", F.when(F.col("_blocked").isNull(), F.lit(KEPT)).alias("status"))
-        .cache()
-    )
     round_no = 0
     while status.where(F.col("status").isNull()).limit(1).count() > 0:
         round_no += 1
@@ -124,6 +116,31 @@ def resolve_ip_rules(raw: DataFrame) -> DataFrame:
         updated.count()
         status.unpersist()
         status = updated
+    return status
+
+
+def resolve_ip_rules(raw: DataFrame) -> DataFrame:
+    """Every rule with ``status`` (kept, malformed or overlap) and ``conflicts_with``.
+
+    ``conflicts_with`` is, for an overlapping rule, the smallest rule number
+    among kept rules sharing an address with it.
+    """
+    parsed = parse_ip_rules(raw).cache()
+    good = parsed.where("well_formed").select("rule_no", "ip_start", "ip_end", "province")
+    pairs = overlapping_rule_pairs(good).cache()
+
+    # Rules that no earlier rule overlaps are kept.  When no overlapped rule
+    # is itself the earlier partner of another overlap, every overlapped
+    # rule meets a kept rule and is dropped, and one check settles all.
+    blocked = pairs.select(F.col("later").alias("rule_no")).distinct().withColumn("_blocked", F.lit(True))
+    first_guess = good.select("rule_no").join(blocked, "rule_no", "left").select(
+        "rule_no", F.when(F.col("_blocked").isNull(), F.lit(KEPT)).alias("status")
+    )
+    chained = pairs.join(blocked.select(F.col("rule_no").alias("earlier")), "earlier")
+    if chained.limit(1).count() == 0:
+        status = first_guess.select("rule_no", F.coalesce("status", F.lit(OVERLAP)).alias("status")).cache()
+    else:
+        status = _decide_in_rounds(first_guess.cache(), pairs)
 
     kept = status.where(F.col("status") == KEPT).select(F.col("rule_no").alias("partner"))
     both_ways = pairs.select(F.col("earlier").alias("rule_no"), F.col("later").alias("partner")).unionByName(
