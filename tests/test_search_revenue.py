@@ -1,6 +1,7 @@
 """Search over nested documents and revenue from resent payment records (all made up)."""
 
 import datetime as dt
+import os
 from decimal import Decimal
 
 from playmetrics.operators import revenue, search
@@ -63,3 +64,17 @@ def test_no_orders_gives_zero_total(spark):
     empty = spark.createDataFrame([], PURCHASES_SCHEMA)
     (total,) = revenue.total_revenue(read_purchases(empty)).collect()
     assert total["revenue"] == Decimal("0.00") and total["orders"] == 0
+
+
+def test_search_over_json_export(spark, tmp_dir):
+    from playmetrics.sources.access_docs import load_access_documents
+
+    path = os.path.join(tmp_dir, "docs_json")
+    os.makedirs(path)
+    with open(os.path.join(path, "part-0.json"), "w", encoding="utf-8") as fh:
+        # Made-up documents in the export's JSON Lines form.
+        fh.write('{"doc_id": "a", "access": {"type": 1, "time": 99}, "ingested_at": "2016-02-01T00:00:00Z"}\n')
+        fh.write('{"doc_id": "b", "access": {"type": 1, "time": 100}, "ingested_at": "2016-02-01T00:00:00Z"}\n')
+        fh.write('{"doc_id": "f", "ingested_at": "2016-02-01T00:00:00Z"}\n')
+    docs_json = load_access_documents(spark, path, source_format="json")
+    assert [r["doc_id"] for r in search.search_documents(docs_json, 1, 100, 102).collect()] == ["b"]
