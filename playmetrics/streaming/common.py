@@ -34,10 +34,16 @@ def read_table_stream(spark: SparkSession, path: str, schema, max_files_per_trig
     return reader.parquet(path)
 
 
+# Version of the streaming jobs' state layout.  A checkpoint can only be
+# resumed by a query whose stateful operators match it, so this is raised
+# whenever a job's stateful plan changes; older checkpoints are left alone.
+STATE_VERSION = "state-v1"
+
+
 def job_folder(spark: SparkSession, job: str, source: str, *parts: str) -> str:
-    """Folder for a job's checkpoint or output, keyed by the job and its source."""
+    """Folder for a job's checkpoint or output, keyed by the job, its source and the state version."""
     key = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
-    return work_path(spark, "streams", job, key, *parts)
+    return work_path(spark, "streams", job, key, STATE_VERSION, *parts)
 
 
 def start(writer: DataStreamWriter, checkpoint: str, trigger: str | None, query_name: str) -> StreamingQuery:
