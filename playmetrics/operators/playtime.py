@@ -244,3 +244,33 @@ def approx_play_time_quantiles(events: DataFrame, accuracy: int = 10_000) -> Dat
         F.col("q")[1].cast("long").alias("p90_ms"),
     )
 
+
+
+# Session length bands: label and lower bound in minutes, shortest first.
+SESSION_BANDS = [
+    ("<1m", 0),
+    ("1-10m", 1),
+    ("10-30m", 10),
+    ("30-60m", 30),
+    ("1-2h", 60),
+    ("2-4h", 120),
+    (">=4h", 240),
+]
+
+
+def session_length_distribution(events: DataFrame, bucket_seconds: int = PLAYTIME_BUCKET_SECONDS) -> DataFrame:
+    """Sessions per day and length band, with their total minutes.
+
+    Long unbroken sessions stand out as idle bots.  Only spans with a
+    positive duration count; each band holds durations from its lower bound
+    up to the next band's.
+    """
+    spans = player_sessions(events, bucket_seconds).where(F.col("duration_ms") > 0)
+    band = F.lit(SESSION_BANDS[0][0])
+    for label, low in SESSION_BANDS[1:]:
+        band = F.when(F.col("duration_ms") >= F.lit(low * 60_000), F.lit(label)).otherwise(band)
+    return spans.groupBy("day", band.alias("band")).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.countDistinct("player").alias("players"),
+        (F.sum("duration_ms") / F.lit(60_000.0)).alias("minutes"),
+    )

@@ -73,6 +73,17 @@ FROM online GROUP BY day
 """
 
 
+SESSION_LENGTH_DISTRIBUTION_SQL = PLAYER_SESSIONS_CTE + """
+, positive AS (SELECT day, player, e_ms - s_ms AS d FROM spans WHERE e_ms > s_ms)
+SELECT day,
+    CASE WHEN d >= 240 * 60000 THEN '>=4h' WHEN d >= 120 * 60000 THEN '2-4h' WHEN d >= 60 * 60000 THEN '1-2h'
+         WHEN d >= 30 * 60000 THEN '30-60m' WHEN d >= 10 * 60000 THEN '10-30m' WHEN d >= 60000 THEN '1-10m'
+         ELSE '<1m' END AS band,
+    count(*) AS sessions, count(DISTINCT player) AS players, sum(d) / 60000.0 AS minutes
+FROM positive GROUP BY ALL
+"""
+
+
 def player_play_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Online time per player and day, open sessions cut at midnight."""
     return playtime.player_play_time(inputs.events(spark, data_dir))
@@ -106,3 +117,8 @@ def peak_online_players(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_play_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of daily play time."""
     return playtime.approx_play_time_quantiles(inputs.events(spark, data_dir))
+
+
+def session_length_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions per day and length band."""
+    return playtime.session_length_distribution(inputs.events(spark, data_dir))

@@ -29,6 +29,7 @@ CASES = [
     ("playmetrics.plans.playtime", "average_play_hours", "AVERAGE_PLAY_HOURS_SQL"),
     ("playmetrics.plans.playtime", "average_play_hours_compat", "AVERAGE_PLAY_HOURS_COMPAT_SQL"),
     ("playmetrics.plans.playtime", "peak_online_players", "PEAK_ONLINE_PLAYERS_SQL"),
+    ("playmetrics.plans.playtime", "session_length_distribution", "SESSION_LENGTH_DISTRIBUTION_SQL"),
     ("playmetrics.plans.geo", "read_ip_ranges", "READ_IP_RANGES_SQL"),
     ("playmetrics.plans.geo", "ip_rule_conflicts", "IP_RULE_CONFLICTS_SQL"),
     ("playmetrics.plans.geo", "locate_events", "LOCATE_EVENTS_SQL"),
