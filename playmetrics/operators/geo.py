@@ -93,3 +93,9 @@ def impute_unmatched_ips(events: DataFrame, ranges: DataFrame, seed: int = 0) ->
         F.col("province")
     )
     return drawn.groupBy(filled.alias("province")).agg(F.count(F.lit(1)).alias("players"))
+
+
+def located_registrations(events: DataFrame, ranges: DataFrame) -> DataFrame:
+    """``day, player, province`` for every registration event."""
+    regs = events.where(F.col("event_type") == REGISTER).select("day", "player", "ip")
+    return _located(regs, ranges).select("day", "player", "province")

@@ -157,3 +157,33 @@ def retention_matrix(events: DataFrame, max_offset: int = MAX_OFFSET) -> DataFra
         .select("day", F.col("n").cast("int").alias("n"), "cohort", "retained")
         .withColumn("rate", ratio(F.col("retained"), F.col("cohort")))
     )
+
+
+def retention_by_province(events: DataFrame, located_registrations: DataFrame) -> DataFrame:
+    """Day-1 and day-7 retention per registration day and province.
+
+    ``located_registrations`` holds ``day, player, province`` for every
+    registration event.  They are counted per (day, player, province) and
+    joined to the login masks on (day, player) -- both sides one row per key
+    and partitioned alike -- so a player registering from two provinces
+    counts in both.
+    """
+    events_days = player_days(events)
+    masks = cohort_masks(events_days, [1, 7]).select("day", "player", "logins_mask")
+    regs = located_registrations.groupBy("day", "player", "province").agg(F.count(F.lit(1)).alias("registrations"))
+    joined = regs.join(masks, ["day", "player"], "left").withColumn("logins_mask", F.coalesce("logins_mask", F.lit(0).cast("long")))
+    counts = joined.groupBy("day", "province").agg(
+        F.sum("registrations").alias("cohort"),
+        F.sum(F.when(retained("logins_mask", 1, 1), F.col("registrations")).otherwise(0)).alias("d1_retained"),
+        F.sum(F.when(retained("logins_mask", 7, 7), F.col("registrations")).otherwise(0)).alias("d7_retained"),
+    )
+    last_day = last_event_day(events)
+    return counts.select(
+        "day",
+        "province",
+        "cohort",
+        "d1_retained",
+        "d7_retained",
+        F.when(F.date_add("day", 1) <= last_day, ratio(F.col("d1_retained"), F.col("cohort"))).alias("d1_rate"),
+        F.when(F.date_add("day", 7) <= last_day, ratio(F.col("d7_retained"), F.col("cohort"))).alias("d7_rate"),
+    )

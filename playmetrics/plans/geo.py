@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmetrics.operators import geo
+from playmetrics.operators import geo, retention
 from playmetrics.plans import inputs
 from playmetrics.plans.logs import GAME_EVENTS_CTES
 from playmetrics.sources import ip_rules as rules_source
@@ -85,6 +85,26 @@ WHERE event_type IN ('1', '2') GROUP BY day, province
 """
 
 
+RETENTION_BY_PROVINCE_SQL = "WITH RECURSIVE " + LOCATED_CTES + """
+, logins AS (SELECT DISTINCT day, player FROM events WHERE event_type = '2')
+, last_day AS (SELECT max(day) AS last_day FROM events)
+, flagged AS (
+    SELECT r.day, r.province,
+        EXISTS (SELECT 1 FROM logins l WHERE l.player = r.player AND l.day = r.day + 1) AS h1,
+        EXISTS (SELECT 1 FROM logins l WHERE l.player = r.player AND l.day = r.day + 7) AS h7
+    FROM located r WHERE r.event_type = '1'
+), counts AS (
+    SELECT day, province, count(*) AS cohort, count(*) FILTER (WHERE h1) AS d1_retained,
+        count(*) FILTER (WHERE h7) AS d7_retained
+    FROM flagged GROUP BY day, province
+)
+SELECT day, province, cohort, d1_retained, d7_retained,
+    CASE WHEN day + 1 <= (SELECT last_day FROM last_day) THEN d1_retained / cohort END AS d1_rate,
+    CASE WHEN day + 7 <= (SELECT last_day FROM last_day) THEN d7_retained / cohort END AS d7_rate
+FROM counts
+"""
+
+
 def read_ip_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept IP rules: well formed and not overlapping an earlier kept rule."""
     return inputs.ip_ranges(spark, data_dir)
@@ -118,3 +138,10 @@ def dau_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
 def impute_unmatched_ips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registrations per province, unmatched addresses given a drawn rule's province."""
     return geo.impute_unmatched_ips(inputs.events(spark, data_dir), inputs.ip_ranges(spark, data_dir))
+
+
+def retention_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day-1 and day-7 retention per registration day and province."""
+    events = inputs.events(spark, data_dir)
+    located = geo.located_registrations(events, inputs.ip_ranges(spark, data_dir))
+    return retention.retention_by_province(events, located)

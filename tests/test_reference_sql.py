@@ -36,6 +36,7 @@ CASES = [
     ("playmetrics.plans.geo", "province_distribution", "PROVINCE_DISTRIBUTION_SQL"),
     ("playmetrics.plans.geo", "dnu_by_province", "DNU_BY_PROVINCE_SQL"),
     ("playmetrics.plans.geo", "dau_by_province", "DAU_BY_PROVINCE_SQL"),
+    ("playmetrics.plans.geo", "retention_by_province", "RETENTION_BY_PROVINCE_SQL"),
     ("playmetrics.plans.profile", "gender_distribution", "GENDER_DISTRIBUTION_SQL"),
     ("playmetrics.plans.profile", "latest_player_level", "LATEST_PLAYER_LEVEL_SQL"),
     ("playmetrics.plans.profile", "latest_player_level_compat", "LATEST_PLAYER_LEVEL_COMPAT_SQL"),
