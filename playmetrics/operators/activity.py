@@ -68,9 +68,9 @@ def daily_event_mix(events: DataFrame) -> DataFrame:
     ).select("day", "event_type", event_name(F.col("event_type")).alias("event_name"), "events", "players")
 
 
-def calendar(events: DataFrame) -> DataFrame:
-    """Every calendar day from the first to the last day with an event."""
-    bounds = events.agg(F.min("day").alias("first"), F.max("day").alias("last"))
+def calendar(days: DataFrame) -> DataFrame:
+    """Every calendar day from the first to the last ``day`` of a table (events or their aggregates)."""
+    bounds = days.agg(F.min("day").alias("first"), F.max("day").alias("last"))
     return bounds.where(F.col("first").isNotNull()).select(
         F.explode(F.sequence("first", "last")).alias("day")
     )
@@ -90,7 +90,7 @@ def weekly_active_users(events: DataFrame) -> DataFrame:
     wau = spread.groupBy("day").agg(F.count_distinct("player").alias("wau"))
     dau = daily_activity(days).select("day", "dau")
     return (
-        calendar(events)
+        calendar(dau)
         .join(wau, "day", "left")
         .join(dau, "day", "left")
         .select(

@@ -21,13 +21,13 @@ from playmetrics.operators.retention import cohort_masks, last_event_day, retain
 KPI_METRICS = ["dnu", "dau", "d1_rate", "d7_rate", "avg_sessions", "avg_hours"]
 
 
-def _rate_column(count_col: str, span: tuple[int, int], events: DataFrame, observed_only: bool, integer: bool):
+def _rate_column(count_col: str, span: tuple[int, int], daily: DataFrame, observed_only: bool, integer: bool):
     if integer:
         rate = F.floor(F.col(count_col) / F.col("cohort")).cast("double")
     else:
         rate = ratio(F.col(count_col), F.col("cohort"))
     if observed_only:
-        rate = F.when(F.date_add("day", span[1]) <= last_event_day(events), rate)
+        rate = F.when(F.date_add("day", span[1]) <= last_event_day(daily), rate)
     return rate
 
 
@@ -41,6 +41,8 @@ def daily_kpi(events: DataFrame, compat: bool = False) -> DataFrame:
     the signed play-time sum) and adds the ``MM-dd`` label.
     """
     days = player_days(events)
+    # The per-day roll-up also bounds the calendar and the observed days, so
+    # the events are not scanned again for them.
     activity = daily_activity(days)
     if compat:
         d1_span, d7_span, play = (0, 0), (0, 6), player_play_time_compat(events)
@@ -54,12 +56,12 @@ def daily_kpi(events: DataFrame, compat: bool = False) -> DataFrame:
     )
     rates = rates.select(
         "day",
-        _rate_column("r1", d1_span, events, observed_only=not compat, integer=False).alias("d1_rate"),
-        _rate_column("r7", d7_span, events, observed_only=not compat, integer=compat).alias("d7_rate"),
+        _rate_column("r1", d1_span, activity, observed_only=not compat, integer=False).alias("d1_rate"),
+        _rate_column("r7", d7_span, activity, observed_only=not compat, integer=compat).alias("d7_rate"),
     )
     hours = play.where(F.col("play_ms") <= F.lit(24 * 3_600_000)).groupBy("day").agg(F.sum("play_ms").alias("total_ms"))
     report = (
-        calendar(events)
+        calendar(activity)
         .join(activity, "day", "left")
         .join(rates, "day", "left")
         .join(hours, "day", "left")

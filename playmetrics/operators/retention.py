@@ -65,9 +65,9 @@ def retained(mask_col: str, first: int, last: int):
     return (F.col(mask_col).bitwiseAND(F.lit(offset_bits(first, last))) != 0)
 
 
-def last_event_day(events: DataFrame):
-    """Scalar subquery: the last day with any event."""
-    return events.select(F.max("day")).scalar()
+def last_event_day(days: DataFrame):
+    """Scalar subquery: the last day of a table with a ``day`` column (events or their aggregates)."""
+    return days.select(F.max("day")).scalar()
 
 
 def retention_counts(masks: DataFrame, first: int, last: int) -> DataFrame:
@@ -78,14 +78,14 @@ def retention_counts(masks: DataFrame, first: int, last: int) -> DataFrame:
     )
 
 
-def retention_rate(first: int, last: int, events: DataFrame, null_when_unobserved: bool, integer_rate: bool):
-    """The rate column for :func:`retention_counts` rows."""
+def retention_rate(first: int, last: int, days: DataFrame, null_when_unobserved: bool, integer_rate: bool):
+    """The rate column for :func:`retention_counts` rows; ``days`` bounds the observed days."""
     if integer_rate:
         rate = F.floor(F.col("retained") / F.col("cohort")).cast("double")
     else:
         rate = ratio(F.col("retained"), F.col("cohort"))
     if null_when_unobserved:
-        rate = F.when(F.date_add("day", last) <= last_event_day(events), rate)
+        rate = F.when(F.date_add("day", last) <= last_event_day(days), rate)
     return rate
 
 
@@ -102,9 +102,10 @@ def retention(
     after the last day of the log, since those logins cannot have been seen.
     ``integer_rate`` truncates ``retained / cohort`` to a whole number.
     """
-    masks = cohort_masks(player_days(events), range(first, last + 1))
+    days = player_days(events)
+    masks = cohort_masks(days, range(first, last + 1))
     out = retention_counts(masks, first, last)
-    rate = retention_rate(first, last, events, null_when_unobserved, integer_rate)
+    rate = retention_rate(first, last, days, null_when_unobserved, integer_rate)
     return out.select("day", "cohort", "retained", rate.alias("rate"))
 
 
@@ -143,10 +144,11 @@ def retention_matrix(events: DataFrame, max_offset: int = MAX_OFFSET) -> DataFra
     spread over the offsets (a fixed factor of ``max_offset``) and summed
     per (day, n), keeping offsets whose day is within the log.
     """
-    masks = cohort_masks(player_days(events), range(1, max_offset + 1))
+    days = player_days(events)
+    masks = cohort_masks(days, range(1, max_offset + 1))
     spread = masks.select(
         "day", "registrations", "logins_mask", F.explode(F.sequence(F.lit(1), F.lit(max_offset))).alias("n")
-    ).where(F.date_add("day", F.col("n")) <= last_event_day(events))
+    ).where(F.date_add("day", F.col("n")) <= last_event_day(days))
     hit = F.expr("shiftright(logins_mask, n) & 1") == 1
     return (
         spread.groupBy("day", "n")
@@ -177,7 +179,7 @@ def retention_by_province(events: DataFrame, located_registrations: DataFrame) -
         F.sum(F.when(retained("logins_mask", 1, 1), F.col("registrations")).otherwise(0)).alias("d1_retained"),
         F.sum(F.when(retained("logins_mask", 7, 7), F.col("registrations")).otherwise(0)).alias("d7_retained"),
     )
-    last_day = last_event_day(events)
+    last_day = last_event_day(events_days)
     return counts.select(
         "day",
         "province",
