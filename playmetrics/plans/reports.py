@@ -153,30 +153,35 @@ def daily_kpi_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_kpi_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The daily batch job: parse the log, compute six metrics, write the daily tables."""
+    """The daily batch job: parse the log, compute six metrics, write the daily tables.
+
+    The parsed log is stored first (events by day plus rejects) and the
+    metrics are computed from the stored events.  The result has one row
+    per calendar day, so it is cached once and the combined table and the
+    six report tables are written from it as concurrent jobs.
+    """
     log_path = _out(spark, data_dir, output_dir, "game_log")
     store_game_log(inputs.parsed_log(spark, data_dir), log_path)
     events = stored_events(spark, log_path)
+    report = kpi.daily_kpi(events).select(*KPI_COLUMNS).cache()
+    report.count()
     kpi_path = _out(spark, data_dir, output_dir, "daily_kpi")
-    report = kpi.daily_kpi(events)
+    writes = [partial(_write_kpi_table, report, kpi_path)] + [
+        partial(files.write_daily_report, report, _out(spark, data_dir, output_dir, "daily", table), metric, column, dtype)
+        for metric, table, column, dtype in DAILY_TABLES
+    ]
+    run_concurrently(writes)
+    return report
+
+
+def _write_kpi_table(report: DataFrame, path: str) -> None:
     (
         report.repartition("day")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")
-        .parquet(kpi_path)
-    )
-    stored = spark.read.schema(
-        "dnu bigint, dau bigint, d1_rate double, d7_rate double, avg_sessions double, avg_hours double, day date"
-    ).parquet(kpi_path)
-    this_run = _run_days(stored, events).select(*KPI_COLUMNS)
-    run_concurrently(
-        [
-            partial(files.write_daily_report, this_run, _out(spark, data_dir, output_dir, "daily", table), metric, column, dtype)
-            for metric, table, column, dtype in DAILY_TABLES
-        ]
+        .parquet(path)
     )
-    return this_run
 
 
 def daily_kpi_report_compat(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

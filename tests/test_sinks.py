@@ -52,3 +52,13 @@ def test_publish_report_tables(spark, data_root):
         assert [(f.name, f.dataType.simpleString()) for f in schema] == [(c, t) for _, c, t in columns]
     counts_again = {r["table"]: r["row_count"] for r in reports.publish_report_tables(spark, os.path.join(data_root, "sf0.001"), database="report_check").collect()}
     assert counts_again == by_table
+
+
+def test_daily_kpi_report_writes_its_tables(spark, data_root, tmp_dir):
+    out = os.path.join(tmp_dir, "kpi_out")
+    report = {r["day"]: r for r in reports.daily_kpi_report(spark, os.path.join(data_root, "sf0.001"), out).collect()}
+    for metric, table, column, dtype in reports.DAILY_TABLES:
+        stored = {r["day"]: r[column] for r in files.read_daily_report(spark, os.path.join(out, "daily", table), column, dtype).collect()}
+        assert stored == {day: row[metric] for day, row in report.items()}
+    events_days = {r["day"] for r in spark.read.parquet(os.path.join(out, "game_log")).where("kind = 'event'").select("day").distinct().collect()}
+    assert events_days <= set(report)
