@@ -31,5 +31,5 @@ def day_end_ms(day: Column) -> Column:
 
 
 def month_day_label(day: Column) -> Column:
-    """The day written MM-dd, as the original report tables store it."""
+    """The day written MM-dd, as the legacy report tables store it."""
     return F.date_format(day, "MM-dd")

@@ -69,7 +69,7 @@ def dau_by_province(events: DataFrame, ranges: DataFrame) -> DataFrame:
 def impute_unmatched_ips(events: DataFrame, ranges: DataFrame, seed: int = 0) -> DataFrame:
     """Registrations per province where an unmatched address takes a drawn rule's province.
 
-    This is how the original job filled gaps: an address no rule covers is
+    This is how the legacy report fills gaps: an address no rule covers is
     given the province of a rule drawn at random from all but the last rule
     in rule order.  The draw here is a seeded hash of the event's position,
     so reruns agree.  Rules are numbered in rule order without a single-task

@@ -36,7 +36,7 @@ def daily_kpi(events: DataFrame, compat: bool = False) -> DataFrame:
 
     Days run from the first to the last day with an event; quiet days have
     zero counts and null ratios, and rates are null on days without
-    registrations.  ``compat`` switches to the original job's definitions
+    registrations.  ``compat`` switches to the legacy report's definitions
     (same-day day-1 logins, days 0..6 with integer division for day 7, and
     the signed play-time sum) and adds the ``MM-dd`` label.
     """

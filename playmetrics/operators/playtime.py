@@ -20,7 +20,7 @@ buckets of ``bucket_seconds``:
 Both steps are exact; the first is spread over many tasks for a hot player
 and the second handles at most ``86400 / bucket_seconds`` rows per group.
 
-The original job's figure (``*_compat``) is a signed sum instead: logout
+The legacy report's figure (``*_compat``) is a signed sum instead: logout
 times minus registration and login times, corrected by the day's bounds when
 the first event in file order is a logout or the last is not.  Unpaired
 events leave epoch-sized remainders in it; it is kept for comparison.
@@ -153,7 +153,7 @@ def player_sessions(events: DataFrame, bucket_seconds: int = PLAYTIME_BUCKET_SEC
 
 
 def player_play_time_compat(events: DataFrame) -> DataFrame:
-    """The original job's signed play-time sum per player-day.
+    """The legacy report's signed play-time sum per player-day.
 
     Logout times minus registration and login times (epoch ms); minus the
     day's start when the first event in file order is a logout, plus the next
@@ -204,7 +204,7 @@ def average_play_hours(events: DataFrame, max_hours: int = 24) -> DataFrame:
 
 
 def average_play_hours_compat(events: DataFrame, max_hours: int = 24) -> DataFrame:
-    """The original job's average, from the signed sums (negative values stay in)."""
+    """The legacy report's average, from the signed sums (negative values stay in)."""
     return average_play_hours_from(events, player_play_time_compat(events), max_hours)
 
 

@@ -25,7 +25,7 @@ def gender_distribution(events: DataFrame, male_value: str = MALE) -> DataFrame:
     """Two rows, always: registrations marked male, and all other registrations.
 
     Any value other than ``male_value`` -- empty, unknown or null -- counts as
-    female, as the original report did.
+    female, as the legacy report does.
     """
     regs = events.where(F.col("event_type") == REGISTER)
     counts = regs.agg(

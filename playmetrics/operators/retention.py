@@ -115,7 +115,7 @@ def day1_retention(events: DataFrame) -> DataFrame:
 
 
 def day1_retention_compat(events: DataFrame) -> DataFrame:
-    """The original job's day-1 figure, which counts logins on the registration day."""
+    """The legacy report's day-1 figure, which counts logins on the registration day."""
     return retention(events, 0, 0, null_when_unobserved=False)
 
 
@@ -125,7 +125,7 @@ def day7_retention(events: DataFrame) -> DataFrame:
 
 
 def day7_retention_compat(events: DataFrame) -> DataFrame:
-    """The original job's day-7 figure: any login on days D..D+6, integer division."""
+    """The legacy report's day-7 figure: any login on days D..D+6, integer division."""
     return retention(events, 0, 6, null_when_unobserved=False, integer_rate=True)
 
 

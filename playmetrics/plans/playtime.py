@@ -90,7 +90,7 @@ def player_play_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def player_play_time_compat(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The original signed play-time sum per player and day."""
+    """The legacy report's signed play-time sum per player and day."""
     return playtime.player_play_time_compat(inputs.events(spark, data_dir))
 
 
@@ -105,7 +105,7 @@ def average_play_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def average_play_hours_compat(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The original average play hours, from the signed sums."""
+    """The legacy report's average play hours, from the signed sums."""
     return playtime.average_play_hours_compat(inputs.events(spark, data_dir))
 
 

@@ -185,7 +185,7 @@ def _write_kpi_table(report: DataFrame, path: str) -> None:
 
 
 def daily_kpi_report_compat(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The daily job with the original metric definitions, appended under ``MM-dd`` labels."""
+    """The daily job with the legacy report's metric definitions, appended under ``MM-dd`` labels."""
     report = kpi.daily_kpi(inputs.events(spark, data_dir), compat=True)
     path = _out(spark, data_dir, output_dir, "daily_kpi_compat_runs", f"run-{spark.sparkContext.applicationId}-{id(report)}")
     report.write.mode("overwrite").parquet(path)

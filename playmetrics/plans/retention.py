@@ -1,4 +1,4 @@
-"""Retention jobs: day-1 and day-7 rates, their original variants, the full curve."""
+"""Retention jobs: day-1 and day-7 rates, their legacy-report variants, the full curve."""
 
 from __future__ import annotations
 
@@ -64,7 +64,7 @@ def day1_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def day1_retention_compat(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Day-1 figure as originally computed: logins on the registration day."""
+    """Day-1 figure as the legacy report computes it: logins on the registration day."""
     return retention.day1_retention_compat(inputs.events(spark, data_dir))
 
 
@@ -74,7 +74,7 @@ def day7_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def day7_retention_compat(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Day-7 figure as originally computed: days D..D+6, integer division."""
+    """Day-7 figure as the legacy report computes it: days D..D+6, integer division."""
     return retention.day7_retention_compat(inputs.events(spark, data_dir))
 
 

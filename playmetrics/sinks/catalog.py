@@ -1,6 +1,6 @@
 """Publishing report results as catalog tables with the report schemas.
 
-The nine reports keep the column names and types of the original report
+The nine reports keep the column names and types of the legacy report
 tables: days as ``yyyy-MM-dd`` text, counts as int, rates and averages as
 double.  Each table is created or replaced as a whole.
 """

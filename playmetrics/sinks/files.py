@@ -30,7 +30,7 @@ def read_daily_report(spark: SparkSession, path: str, stored_name: str = "value"
 
 
 def append_labelled_report(df: DataFrame, path: str, value_col: str, stored_name: str, value_type: str) -> None:
-    """Appends ``(label, value)`` rows, as the original report tables did.
+    """Appends ``(label, value)`` rows, as the legacy report tables do.
 
     Appending is not idempotent: a rerun adds the same labels again.
     """

@@ -97,12 +97,12 @@ def _decide_in_rounds(status: DataFrame, pairs: DataFrame) -> DataFrame:
             status.select(F.col("rule_no").alias("earlier"), F.col("status").alias("earlier_status")),
             "earlier",
         )
-        verdict = earlier_status.groupBy(F.col("later").alias("rule_no")).agg(
+        decision = earlier_status.groupBy(F.col("later").alias("rule_no")).agg(
             F.max(F.col("earlier_status") == KEPT).alias("any_kept"),
             F.min(F.col("earlier_status").isNotNull()).alias("all_decided"),
         )
         updated = (
-            status.join(verdict, "rule_no", "left")
+            status.join(decision, "rule_no", "left")
             .select(
                 "rule_no",
                 F.coalesce(
