@@ -85,17 +85,22 @@ def player_profile(events: DataFrame, ranges: DataFrame, orders: DataFrame) -> D
     province and gender come from that registration; ``level`` is the latest
     level; ``play_ms`` is the total play time over all days; ``spend`` sums
     the player's distinct orders with an amount.  Every input is reduced to
-    one row per player before the joins on player.
+    one row per player before the joins on player; registrations and levels
+    come from a single aggregate.
     """
     order = F.struct("ts", "log_file", "line_no")
-    regs = events.where(F.col("event_type") == REGISTER).groupBy("player").agg(
-        F.min("ts").alias("first_reg"),
-        F.count(F.lit(1)).alias("registrations"),
-        F.min_by("ip", order).alias("ip"),
-        F.min_by("gender", order).alias("gender"),
-    )
-    located = join_ip_ranges(encode_ip_addresses(regs), ranges).drop("ip", "ip_num")
-    levels = latest_player_level(events)
+    is_reg = F.col("event_type") == REGISTER
+    has_level = ~F.col("event_type").isin(*NO_LEVEL_TYPES) & F.col("level").isNotNull()
+    # Registration facts and the latest level in one pass: orderings are
+    # null on rows that do not qualify, and min_by/max_by skip those rows.
+    per_player = events.groupBy("player").agg(
+        F.min(F.when(is_reg, F.col("ts"))).alias("first_reg"),
+        F.count_if(is_reg).alias("registrations"),
+        F.min_by("ip", F.when(is_reg, order)).alias("ip"),
+        F.min_by("gender", F.when(is_reg, order)).alias("gender"),
+        F.max_by("level", F.when(has_level, order)).alias("level"),
+    ).where(F.col("registrations") > 0)
+    located = join_ip_ranges(encode_ip_addresses(per_player), ranges).drop("ip", "ip_num")
     play = player_play_time(events).groupBy("player").agg(F.sum("play_ms").alias("play_ms"))
     spend = (
         orders.where(F.col("amount").isNotNull())
@@ -103,8 +108,7 @@ def player_profile(events: DataFrame, ranges: DataFrame, orders: DataFrame) -> D
         .agg(F.sum("amount").cast("decimal(28,2)").alias("spend"))
     )
     return (
-        located.join(levels, "player", "left")
-        .join(play, "player", "left")
+        located.join(play, "player", "left")
         .join(spend, "player", "left")
         .select(
             "player",
