@@ -263,11 +263,12 @@ def publish_report_tables(spark: SparkSession, data_dir: str, database: str = "p
     The log is parsed once into the stored event table, and the nine reports
     are computed from it and saved as concurrent jobs.
     """
-    catalog.ensure_database(spark, database, location or work_path(spark, "warehouse", f"{database}.db"))
+    location = location or work_path(spark, "warehouse", f"{database}.db")
+    catalog.ensure_database(spark, database, location)
     log_path = source_path(spark, data_dir, "game_log")
     store_game_log(inputs.parsed_log(spark, data_dir), log_path)
     reports = nine_reports(stored_events(spark, log_path), inputs.ip_ranges(spark, data_dir))
-    return catalog.publish_report_tables(spark, reports, database)
+    return catalog.publish_report_tables(spark, reports, database, location)
 
 
 def kpi_series_summary(spark: SparkSession, data_dir: str) -> DataFrame:

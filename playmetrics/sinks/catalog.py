@@ -45,16 +45,22 @@ def ensure_database(spark: SparkSession, database: str, location: str | None = N
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
 
 
-def publish_report_tables(spark: SparkSession, reports: dict[str, DataFrame], database: str) -> DataFrame:
+def publish_report_tables(spark: SparkSession, reports: dict[str, DataFrame], database: str, location: str | None = None) -> DataFrame:
     """Creates or replaces one catalog table per report; returns ``table, row_count``.
 
-    The tables are saved as concurrent jobs.  Row counts are read back from
-    the saved tables, so they describe what was stored.  Any write error
-    propagates.
+    With ``location`` each table is stored at ``<location>/<table>`` as an
+    external table, so a later session -- whose catalog may not know the
+    table yet -- replaces the same files instead of refusing a non-empty
+    location.  The tables are saved as concurrent jobs.  Row counts are read
+    back from the saved tables, so they describe what was stored.  Any write
+    error propagates.
     """
     def save(table: str, df: DataFrame) -> DataFrame:
         name = f"`{database}`.`{table}`"
-        conform_report(df, table).write.mode("overwrite").format("parquet").saveAsTable(name)
+        writer = conform_report(df, table).write.mode("overwrite").format("parquet")
+        if location:
+            writer = writer.option("path", f"{location.rstrip('/')}/{table}")
+        writer.saveAsTable(name)
         return spark.table(name).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(table).alias("table"), "row_count")
 
     counts = run_concurrently([partial(save, table, df) for table, df in reports.items()])
