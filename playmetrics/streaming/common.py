@@ -47,8 +47,13 @@ def job_folder(spark: SparkSession, job: str, source: str, *parts: str) -> str:
 
 
 def start(writer: DataStreamWriter, checkpoint: str, trigger: str | None, query_name: str) -> StreamingQuery:
-    """Starts a query; ``trigger=None`` processes what is available and stops."""
-    writer = writer.option("checkpointLocation", checkpoint).queryName(query_name)
+    """Starts a query; ``trigger=None`` processes what is available and stops.
+
+    The query name carries a short hash of the checkpoint folder, so the
+    same job over two sources can run side by side in one session.
+    """
+    suffix = hashlib.sha1(checkpoint.encode("utf-8")).hexdigest()[:8]
+    writer = writer.option("checkpointLocation", checkpoint).queryName(f"{query_name}_{suffix}")
     if trigger is None:
         writer = writer.trigger(availableNow=True)
     else:
