@@ -3,11 +3,46 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from playmetrics.llm import source_mixing
+from playmetrics.llm import decontamination, quality_network, quality_rules, source_mixing
+from playmetrics.llm.labelled import id_remainder
 from playmetrics.llm.storage import read_table
 
+# Classifiers learn from all labels but those in the first of so many folds.
+LABEL_FOLDS = 5
+
+# Least quality score of an accepted document.
+QUALITY_ACCEPTED = 0.3
+
 
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How many words a training mix takes of every document, by source weights."""
     return source_mixing.mix_documents(read_table(spark, folder, "documents"))
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents hold passages of benchmark items, and how many of their words are hit."""
+    found = decontamination.find_passages(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def judge_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality rules' verdict on every document, with the counts behind it."""
+    documents = read_table(spark, folder, "documents")
+    return quality_rules.judge(documents, quality_rules.fit_rules(documents, read_table(spark, folder, "labels")))
+
+
+def score_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document by the byte-level network, which learns from four fifths of the labels."""
+    documents, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    network = quality_network.fit_network(documents, labels.filter(id_remainder(F.col("doc_id"), LABEL_FOLDS) != 0))
+    held_out = id_remainder(F.col("doc_id"), LABEL_FOLDS) == 0
+    return quality_network.score_documents(documents, network, held_out, accept=QUALITY_ACCEPTED)

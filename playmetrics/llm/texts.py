@@ -115,12 +115,12 @@ def hash_spans(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarr
     return hashes
 
 
-def hash_windows(word_hashes: np.ndarray, size: int) -> np.ndarray:
-    """Hash of each run of ``size`` consecutive word hashes, starting at every word."""
-    count = max(len(word_hashes) - size + 1, 0)
+def hash_windows(word_hashes: np.ndarray, size: int, starts: np.ndarray | None = None) -> np.ndarray:
+    """Hash of each run of ``size`` consecutive word hashes, at every word or at ``starts``."""
+    count = max(len(word_hashes) - size + 1, 0) if starts is None else len(starts)
     hashes = np.full(count, size, dtype=np.uint64)
     for i in range(size):
-        hashes = mix(hashes ^ word_hashes[i : i + count]) + _STEP
+        hashes = mix(hashes ^ (word_hashes[i : i + count] if starts is None else word_hashes[starts + i])) + _STEP
     return hashes
 
 
