@@ -185,3 +185,9 @@ def find_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     return scanned.select("row", "doc_id", "n_words").join(found, "row", "left").select(
         "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"), F.coalesce("items", F.array().cast("array<string>")).alias("items")
     )
+
+
+def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``documents`` without those that share a passage with the benchmark; rows without an id stay."""
+    hit = find_passages(documents, benchmark).filter("n_hit > 0").select(F.col("doc_id").alias("_id")).distinct()
+    return documents.join(small_side(settle(hit)), F.col("doc_id") == F.col("_id"), "left_anti")

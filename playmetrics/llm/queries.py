@@ -5,13 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmetrics.llm import decontamination, quality_network, quality_rules, source_mixing
+from playmetrics.llm import (
+    decontamination,
+    html_text,
+    language_model,
+    line_dedup,
+    near_duplicates,
+    personal_data,
+    quality_network,
+    quality_rules,
+    source_mixing,
+    toxicity,
+)
 from playmetrics.llm.labelled import id_remainder
 from playmetrics.llm.storage import read_table
 
 # Classifiers learn from all labels but those in the first of so many folds.
 LABEL_FOLDS = 5
 
+# The language model doesn't learn from this one of so many folds.
+MODEL_FOLDS, HELD_OUT_FOLD = 7, 2
+
 # Least quality score of an accepted document.
 QUALITY_ACCEPTED = 0.3
 
@@ -46,3 +60,41 @@ def score_quality(spark: SparkSession, folder: str) -> DataFrame:
     network = quality_network.fit_network(documents, labels.filter(id_remainder(F.col("doc_id"), LABEL_FOLDS) != 0))
     held_out = id_remainder(F.col("doc_id"), LABEL_FOLDS) == 0
     return quality_network.score_documents(documents, network, held_out, accept=QUALITY_ACCEPTED)
+
+
+def link_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate class of every document and how many documents it is linked to."""
+    return near_duplicates.link_documents(read_table(spark, folder, "documents"))
+
+
+def drop_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier one, exactly or nearly."""
+    return line_dedup.drop_repeated_lines(read_table(spark, folder, "documents")).select("doc_id", "text")
+
+
+def score_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log-probability by a language model that one seventh of them is kept out of."""
+    held_out = id_remainder(F.col("doc_id"), MODEL_FOLDS) == HELD_OUT_FOLD
+    return language_model.score_texts(read_table(spark, folder, "documents"), held_out)
+
+
+def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return html_text.extract_text(read_table(spark, folder, "pages"))
+
+
+def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts and places of the fixed kinds, and all spans."""
+    found = personal_data.find_personal_data(read_table(spark, folder, "documents"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    fixed = F.filter("spans", lambda s: s["kind"].isin(*personal_data.PATTERN_KINDS))
+    counts = [F.size(F.array_remove(F.transform("spans", lambda s: s["kind"]), kind)) for kind in personal_data.PATTERN_KINDS]
+    counts = [(F.size("spans") - others).cast("long").alias(f"n_{kind}") for others, kind in zip(counts, personal_data.PATTERN_KINDS)]
+    return found.select("doc_id", *counts, F.sha2(listed(fixed), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document by its nearest examples, from four fifths of the labels."""
+    documents, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    index = toxicity.fit_index(documents, labels.filter(id_remainder(F.col("doc_id"), LABEL_FOLDS) != 0))
+    return toxicity.score_documents(documents, index, id_remainder(F.col("doc_id"), LABEL_FOLDS) == 0)

@@ -145,3 +145,14 @@ def mix_documents(documents: DataFrame) -> DataFrame:
     """The mix of ``documents`` (doc_id, source, text) by the default weights."""
     sizes = settle(measure_documents(documents))
     return mix_sources(sizes, source_targets(sizes))
+
+
+def select_mix(documents: DataFrame) -> DataFrame:
+    """The documents that the mix reads, with ``taken``: how many words it takes of each.
+
+    A number above the text's own words means that it is read again from its
+    start.  A column that is already called ``taken`` is replaced.
+    """
+    mixed = mix_documents(documents).filter("taken > 0").groupBy(F.col("doc_id").alias("_id")).agg(F.max("taken").alias("_taken"))
+    joined = documents.join(mixed, F.col("doc_id").cast("long").eqNullSafe(F.col("_id")))
+    return joined.withColumn("taken", F.col("_taken")).drop("_id", "_taken")
