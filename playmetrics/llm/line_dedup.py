@@ -2,11 +2,13 @@
 
 Every distinct line gets ``BANDS * ROWS`` min-hashes of its character shingles,
 taken as runs of ``SHINGLE_BYTES`` bytes of its UTF-8 form.  Lines that agree on
-a whole band meet in a bucket.  Small buckets are compared pair by pair; in a
-large one every line is compared with the least of them, and those that differ
-from it are dealt out again by all their bands.  Comparisons take the exact
-Jaccard similarity.  Linked lines form components, and of each component the
-first occurrence stays, by document id and line number.
+a whole band meet in a bucket.  In a small bucket all lines are compared with
+each other.  In a large one, which is mostly a group of near copies, all are
+compared with one of them; the few that differ from it are dealt out again by
+pairs of bands, and there with ever more of the lines left, until none are.
+Comparisons take the exact Jaccard similarity.  Linked lines form components,
+and of each component the first occurrence stays, by document id and line
+number.
 """
 
 from __future__ import annotations
@@ -75,25 +77,26 @@ def similar_lines(lines: DataFrame) -> DataFrame:
     """a, b: links between different lines that connect each group of similar ones."""
     bands = settle(_bands(lines))
     members = bands.select("id", F.explode("buckets").alias("bucket"))
-    texts, links = None, None
+    texts, links, leaders = None, bands.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0), 0
     while True:
         shared = settle(members.groupBy("bucket").agg(F.min("id").alias("least"), F.count("*").alias("size")).filter("size > 1"))
-        members = settle(members.join(small_side(shared), "bucket"))
+        drawn = F.pmod(F.xxhash64("id", F.lit(leaders)), F.ceil(F.col("size") / F.lit(max(leaders, 1)))) == 0 if leaders else F.lit(False)
+        leads = (F.col("size") <= SMALL_BUCKET) | (F.col("id") == F.col("least")) | drawn
+        members = settle(members.join(small_side(shared), "bucket").select("id", "bucket", leads.alias("leads")))
         if members.isEmpty():
             return links
         if texts is None:
             wanted = settle(members.select("id").distinct())
             texts = settle(lines.join(small_side(wanted), "id", "left_semi").groupBy("id").agg(F.first("line").cast("binary").alias("line")))
-        few, many = members.filter(F.col("size") <= SMALL_BUCKET), members.filter(F.col("size") > SMALL_BUCKET)
-        others = few.select("bucket", F.col("id").alias("b"))
-        pairs = few.join(others, "bucket").filter("id < b").select(F.col("id").alias("a"), "b")
-        pairs = pairs.union(many.filter("id > least").select("least", "id")).distinct()
-        compared = settle(_compare(pairs, texts))
-        found = compared.filter("similar").select("a", "b")
-        links = found if links is None else links.union(found)
-        apart = many.join(compared.filter("not similar"), (F.col("least") == F.col("a")) & (F.col("id") == F.col("b"))).select("id", "bucket")
-        again = apart.join(bands, "id").select("id", "bucket", F.explode("buckets").alias("band"))
-        members = again.filter("band != bucket").select("id", F.xxhash64("bucket", "band").alias("bucket"))
+        met = members.filter("leads").select("bucket", F.col("id").alias("leader")).join(members, "bucket").filter("id != leader")
+        met = met.select("bucket", "id", F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b"))
+        compared = settle(_compare(met.select("a", "b").distinct(), texts)).filter("similar").drop("similar")
+        links = links.union(compared)
+        apart = members.filter("not leads").join(met.join(compared, ["a", "b"]), ["bucket", "id"], "left_anti").select("id", "bucket")
+        if not leaders:
+            dealt = apart.join(bands, "id").select("id", "bucket", F.explode("buckets").alias("other")).filter("other != bucket")
+            apart = dealt.select("id", F.xxhash64(F.least("bucket", "other"), F.greatest("bucket", "other")).alias("bucket")).distinct()
+        members, leaders = apart, 4 * max(leaders, SMALL_BUCKET // 4)
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:

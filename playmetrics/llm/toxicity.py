@@ -61,12 +61,14 @@ def _look_up(hashes: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def count_terms(block: TextBlock, terms: np.ndarray) -> np.ndarray:
-    """How often each text has each of the sorted ``terms``."""
+    """How often each text has each of the sorted ``terms``, and its number of words in a last column."""
     hashes, text, _ = _term_hashes(block)
+    n_words = np.diff(find_words(block, ALPHANUMERIC[LOWER[block.data]]).first)
     if not len(terms):
-        return np.zeros((block.rows, 0))
+        return n_words[:, None]
     place, hit = _look_up(hashes, terms)
-    return np.bincount(text[hit] * len(terms) + place[hit], minlength=block.rows * len(terms)).reshape(block.rows, -1)
+    counts = np.bincount(text[hit] * len(terms) + place[hit], minlength=block.rows * len(terms))
+    return np.column_stack([counts.reshape(block.rows, -1), n_words])
 
 
 def _distinct_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,7 +124,7 @@ def document_frequencies(texts: DataFrame, terms: np.ndarray) -> tuple[np.ndarra
         total = np.zeros(len(terms) + 1, dtype=np.int64)
         for batch in batches:
             for block in text_blocks(batch.column("text")):
-                total += np.append((count_terms(block, terms) > 0).sum(axis=0), block.rows)
+                total += np.append((count_terms(block, terms)[:, :-1] > 0).sum(axis=0), block.rows)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["place", "n"])
 
     counted = texts.select("text").mapInArrow(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).orderBy("place").collect()
@@ -145,8 +147,13 @@ class ExampleIndex:
     without_terms: float = 0.0
 
     def weigh(self, counts: np.ndarray) -> np.ndarray:
-        """TF-IDF vectors of length one; a text without any of the terms gets zeros."""
-        vectors = np.log1p(counts) * self.rarity
+        """TF-IDF vectors of length one.
+
+        The last place stands for all words together.  It grows with the root
+        of their number, as chance does, so that a term or two in a long text
+        weigh less than in a short one.
+        """
+        vectors = np.column_stack([counts[:, :-1] * self.rarity, np.sqrt(counts[:, -1])])
         return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
 
     def nearest(self, vectors: np.ndarray, count: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
@@ -178,7 +185,7 @@ class ExampleIndex:
         """Probability of label 1 for each row of term counts, with the neighbours behind it."""
         chance = np.full(len(counts), self.without_terms)
         similar, place = np.zeros((len(counts), NEIGHBOURS)), np.full((len(counts), NEIGHBOURS), len(self.labels))
-        rows = np.flatnonzero(counts.any(axis=1))
+        rows = np.flatnonzero(counts[:, :-1].any(axis=1))
         if len(rows):
             similar[rows], place[rows] = self.nearest(self.weigh(counts[rows]))
             chance[rows] = 1 / (1 + np.exp(-self.slope * self.vote(similar[rows], place[rows]) - self.offset))
@@ -187,8 +194,9 @@ class ExampleIndex:
 
 def build_index(counts: np.ndarray, labels: np.ndarray, ids: np.ndarray, terms: np.ndarray, rarity: np.ndarray) -> ExampleIndex:
     """Indexes the examples that have a term, alike ones next to each other, and calibrates their votes."""
-    has_term, share = counts.any(axis=1), lambda chosen: float((chosen.sum() + 0.5) / (len(chosen) + 1))
-    index = ExampleIndex(terms, rarity, np.zeros((len(terms), 0)), np.zeros((len(terms), 0)), np.zeros(0), ids[:0])
+    has_term, share = counts[:, :-1].any(axis=1), lambda chosen: float((chosen.sum() + 0.5) / (len(chosen) + 1))
+    nothing = np.zeros((len(terms) + 1, 0))
+    index = ExampleIndex(terms, rarity, nothing, nothing, np.zeros(0), ids[:0])
     index.without_terms = share(labels[~has_term])
     if not has_term.any():
         return index
@@ -223,11 +231,11 @@ def fit_index(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS
             for block in text_blocks(batch.column("text")):
                 kept = batch.slice(block.first_row, block.rows)
                 counts = count_terms(block, terms).astype(np.int32)
-                lists = pa.ListArray.from_arrays(pa.array(np.arange(block.rows + 1, dtype=np.int32) * len(terms)), pa.array(counts.ravel()))
+                lists = pa.ListArray.from_arrays(pa.array(np.arange(block.rows + 1, dtype=np.int32) * (len(terms) + 1)), pa.array(counts.ravel()))
                 yield pa.RecordBatch.from_arrays([kept.column("doc_id"), kept.column("label"), lists], ["doc_id", "label", "counts"])
 
     examples = sample.select("doc_id", "label", "text").mapInArrow(count, "doc_id long, label int, counts array<int>").toArrow()
-    counts = examples.column("counts").combine_chunks().flatten().to_numpy().reshape(len(examples), len(terms))
+    counts = examples.column("counts").combine_chunks().flatten().to_numpy().reshape(len(examples), len(terms) + 1)
     rarity = np.log((total + 1) / (found + 1)) + 1
     return build_index(counts, examples.column("label").to_numpy(), examples.column("doc_id").to_numpy(), terms, rarity)
 
