@@ -4,7 +4,9 @@ Each step moves every edge towards the least node known on its ends: first the
 greater neighbours of a node are tied to its least neighbour, then the smaller
 ones.  The edges shrink to one star around the least node of each component in
 a number of steps that grows with the logarithm of the longest chain.  No node
-needs its neighbours in one place: a step only takes minima and joins.
+needs its neighbours in one place: a step only takes minima, which are combined
+early, and joins them to the edges.  The minima are stored first, so that Spark
+can split the edges of a node with very many.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmetrics.llm.storage import settle
+from playmetrics.llm.storage import settle, small_side
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -31,13 +33,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _tie_greater(pairs: DataFrame) -> DataFrame:
     """Ties each node's greater neighbours to its least neighbour, or to itself if it is less."""
     both = pairs.select("node", F.col("component").alias("other")).union(pairs.select("component", "node"))
-    least = both.groupBy("node").agg(F.min("other").alias("least"))
+    least = small_side(settle(both.groupBy("node").agg(F.min("other").alias("least"))))
     greater = both.filter("other > node").join(least, "node")
     return greater.select(F.col("other").alias("node"), F.least("node", "least").alias("component"))
 
 
 def _tie_smaller(pairs: DataFrame) -> DataFrame:
     """Ties each node and its smaller neighbours to the least of them."""
-    least = pairs.groupBy("node").agg(F.min("component").alias("least"))
+    pairs = settle(pairs)
+    least = small_side(settle(pairs.groupBy("node").agg(F.min("component").alias("least"))))
     smaller = pairs.join(least, "node").select(F.col("component").alias("node"), F.col("least").alias("component"))
     return smaller.filter("node != component").union(least).distinct()

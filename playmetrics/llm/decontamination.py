@@ -189,5 +189,5 @@ def find_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``documents`` without those that share a passage with the benchmark; rows without an id stay."""
-    hit = find_passages(documents, benchmark).filter("n_hit > 0").select(F.col("doc_id").alias("_id")).distinct()
-    return documents.join(small_side(settle(hit)), F.col("doc_id") == F.col("_id"), "left_anti")
+    hit = find_passages(documents, benchmark).filter("n_hit > 0").select(F.col("doc_id").alias("_contaminated_id")).distinct()
+    return documents.join(small_side(settle(hit)), F.col("doc_id") == F.col("_contaminated_id"), "left_anti")

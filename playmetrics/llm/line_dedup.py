@@ -4,8 +4,9 @@ Every distinct line gets ``BANDS * ROWS`` min-hashes of its character shingles,
 taken as runs of ``SHINGLE_BYTES`` bytes of its UTF-8 form.  Lines that agree on
 a whole band meet in a bucket.  In a small bucket all lines are compared with
 each other.  In a large one, which is mostly a group of near copies, all are
-compared with one of them; the few that differ from it are dealt out again by
-pairs of bands, and there with ever more of the lines left, until none are.
+compared with one of them.  Where some differ from it, the bucket is dealt out
+again by pairs of bands, and ever more of the lines that differ are compared
+with all others there, until none are left.
 Comparisons take the exact Jaccard similarity.  Linked lines form components,
 and of each component the first occurrence stays, by document id and line
 number.
@@ -74,15 +75,21 @@ def _compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def similar_lines(lines: DataFrame) -> DataFrame:
-    """a, b: links between different lines that connect each group of similar ones."""
+    """a, b: links between different lines that connect each group of similar ones.
+
+    A line is open in a bucket until it has been compared with all others there
+    or is linked to one that has.
+    """
     bands = settle(_bands(lines))
-    members = bands.select("id", F.explode("buckets").alias("bucket"))
+    members = bands.select("id", F.explode("buckets").alias("bucket"), F.lit(True).alias("open"))
     texts, links, leaders = None, bands.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0), 0
     while True:
-        shared = settle(members.groupBy("bucket").agg(F.min("id").alias("least"), F.count("*").alias("size")).filter("size > 1"))
-        drawn = F.pmod(F.xxhash64("id", F.lit(leaders)), F.ceil(F.col("size") / F.lit(max(leaders, 1)))) == 0 if leaders else F.lit(False)
-        leads = (F.col("size") <= SMALL_BUCKET) | (F.col("id") == F.col("least")) | drawn
-        members = settle(members.join(small_side(shared), "bucket").select("id", "bucket", leads.alias("leads")))
+        first = F.min(F.when(F.col("open"), F.col("id"))).alias("first")
+        shared = members.groupBy("bucket").agg(first, F.count("*").alias("size"), F.count_if("open").alias("left"))
+        shared = settle(shared.filter("size > 1 and left > 0"))
+        drawn = F.pmod(F.xxhash64("id", F.lit(leaders)), F.ceil(F.col("left") / F.lit(max(leaders, 1)))) == 0 if leaders else F.lit(False)
+        leads = F.col("open") & ((F.col("size") <= SMALL_BUCKET) | (F.col("id") == F.col("first")) | drawn)
+        members = settle(members.join(small_side(shared), "bucket").select("id", "bucket", "open", leads.alias("leads")))
         if members.isEmpty():
             return links
         if texts is None:
@@ -92,11 +99,15 @@ def similar_lines(lines: DataFrame) -> DataFrame:
         met = met.select("bucket", "id", F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b"))
         compared = settle(_compare(met.select("a", "b").distinct(), texts)).filter("similar").drop("similar")
         links = links.union(compared)
-        apart = members.filter("not leads").join(met.join(compared, ["a", "b"]), ["bucket", "id"], "left_anti").select("id", "bucket")
+        linked = met.join(compared, ["a", "b"]).select("bucket", "id", F.lit(True).alias("linked")).distinct()
+        still_open = F.col("open") & ~F.col("leads") & F.col("linked").isNull()
+        members = settle(members.join(linked, ["bucket", "id"], "left").select("id", "bucket", still_open.alias("open")))
         if not leaders:
-            dealt = apart.join(bands, "id").select("id", "bucket", F.explode("buckets").alias("other")).filter("other != bucket")
-            apart = dealt.select("id", F.xxhash64(F.least("bucket", "other"), F.greatest("bucket", "other")).alias("bucket")).distinct()
-        members, leaders = apart, 4 * max(leaders, SMALL_BUCKET // 4)
+            apart = settle(members.filter("open").select("bucket").distinct())
+            dealt = members.join(small_side(apart), "bucket").join(bands, "id").select("id", "open", "bucket", F.explode("buckets").alias("other"))
+            pair = F.xxhash64(F.least("bucket", "other"), F.greatest("bucket", "other")).alias("bucket")
+            members = dealt.filter("other != bucket").groupBy("id", pair).agg(F.max("open").alias("open"))
+        leaders = 4 * max(leaders, SMALL_BUCKET // 4)
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:

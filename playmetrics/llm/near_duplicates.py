@@ -280,10 +280,10 @@ def keep_one_of_each(documents: DataFrame) -> DataFrame:
     Rows that repeat both doc_id and text become one; rows without an id stay.
     """
     links = settle(link_documents(documents))
-    represented = settle(links.filter("doc_id != class_id").select(F.col("doc_id").alias("_id")).distinct())
-    kept = documents.join(small_side(represented), F.col("doc_id") == F.col("_id"), "left_anti")
-    repeated = settle(links.groupBy(F.col("doc_id").alias("_id")).count().filter("_id is not null and count > 1").select("_id"))
+    represented = settle(links.filter("doc_id != class_id").select(F.col("doc_id").alias("_linked_id")).distinct())
+    kept = documents.join(small_side(represented), F.col("doc_id") == F.col("_linked_id"), "left_anti")
+    repeated = settle(links.groupBy(F.col("doc_id").alias("_linked_id")).count().filter("_linked_id is not null and count > 1").select("_linked_id"))
     if repeated.isEmpty():
         return kept
-    same = F.col("doc_id") == F.col("_id")
+    same = F.col("doc_id") == F.col("_linked_id")
     return kept.join(repeated, same, "left_anti").union(kept.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))

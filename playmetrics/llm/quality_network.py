@@ -108,7 +108,9 @@ def _gradients(network: Network, block: TextBlock, labels: np.ndarray) -> list[n
     error = (1 / (1 + np.exp(-(pooled @ network.output + network.offset[0]))) - labels) / len(labels)
     text = np.repeat(np.arange(len(labels)), count[:, 0])
     onward = error[:, None] * network.output
-    to_chunks = onward[text, :FILTERS] / count[text] + onward[text, FILTERS:] * (chunks == pooled[text, FILTERS:])
+    greatest = chunks == pooled[text, FILTERS:]
+    equals = np.add.reduceat(greatest, first[:-1], axis=0, dtype=np.float32)
+    to_chunks = onward[text, :FILTERS] / count[text] + onward[text, FILTERS:] * greatest / equals[text]
     to_segments = np.zeros_like(active)
     np.add.at(to_segments, (source, np.arange(FILTERS)), to_chunks)
     to_segments *= active > 0

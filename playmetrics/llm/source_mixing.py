@@ -153,6 +153,6 @@ def select_mix(documents: DataFrame) -> DataFrame:
     A number above the text's own words means that it is read again from its
     start.  A column that is already called ``taken`` is replaced.
     """
-    mixed = mix_documents(documents).filter("taken > 0").groupBy(F.col("doc_id").alias("_id")).agg(F.max("taken").alias("_taken"))
-    joined = documents.join(mixed, F.col("doc_id").cast("long").eqNullSafe(F.col("_id")))
-    return joined.withColumn("taken", F.col("_taken")).drop("_id", "_taken")
+    mixed = mix_documents(documents).filter("taken > 0").groupBy(F.col("doc_id").alias("_mixed_id")).agg(F.max("taken").alias("_mixed_taken"))
+    joined = documents.join(mixed, F.col("doc_id").cast("long").eqNullSafe(F.col("_mixed_id")))
+    return joined.withColumn("taken", F.col("_mixed_taken")).drop("_mixed_id", "_mixed_taken")

@@ -194,7 +194,7 @@ class ExampleIndex:
 
 def build_index(counts: np.ndarray, labels: np.ndarray, ids: np.ndarray, terms: np.ndarray, rarity: np.ndarray) -> ExampleIndex:
     """Indexes the examples that have a term, alike ones next to each other, and calibrates their votes."""
-    has_term, share = counts[:, :-1].any(axis=1), lambda chosen: float((chosen.sum() + 0.5) / (len(chosen) + 1))
+    has_term, share = counts[:, :-1].any(axis=1), lambda chosen: float((chosen.sum() + 0.1) / (len(chosen) + 1))
     nothing = np.zeros((len(terms) + 1, 0))
     index = ExampleIndex(terms, rarity, nothing, nothing, np.zeros(0), ids[:0])
     index.without_terms = share(labels[~has_term])

@@ -67,8 +67,13 @@ def test_model_prefers_text_like_its_corpus(spark):
     rows = language_model.score_texts(documents(spark, texts), F.col("doc_id") >= 50).collect()
     bits = {r["doc_id"]: r["bits_per_byte"] for r in rows}
     assert max(bits[i] for i in range(50, 60)) < 3 < min(bits[i] for i in range(60, 64))
-    held = [r for r in rows if 50 <= r["doc_id"] < 60]
-    assert sum(r["score"] for r in held) > sum(r["base_score"] for r in held)
+
+
+def test_model_beats_word_counts_on_held_out_documents(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet")
+    scored = language_model.score_texts(docs, F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2)
+    model, base = scored.filter("held_out").agg(F.avg("score"), F.avg("base_score")).first()
+    assert model > base
 
 
 def test_network_learns_to_tell_decorated_text(spark):

@@ -17,7 +17,11 @@ from playmetrics.llm import (
     toxicity,
 )
 
-NEVER = F.lit(False)
+
+def never():
+    return F.lit(False)
+
+
 ODD = [None, "", " \n\t ", "one", "a@b.co", "x" * 50_000, "\n" * 2_000, prose(3_000, 1), prose(60, 2), prose(60, 2), "é ß 漢字 " * 30, "7 " * 400]
 
 
@@ -44,10 +48,10 @@ def train_and(score, fit):
 OPERATORS = {
     "language model": lambda spark, docs: language_model.score_texts(docs, F.col("doc_id") % 7 == 2),
     "near duplicates": lambda spark, docs: near_duplicates.link_documents(docs),
-    "toxicity": train_and(lambda docs, index: toxicity.score_documents(docs, index, NEVER), toxicity.fit_index),
+    "toxicity": train_and(lambda docs, index: toxicity.score_documents(docs, index, never()), toxicity.fit_index),
     "personal data": lambda spark, docs: personal_data.find_personal_data(docs),
     "repeated lines": lambda spark, docs: line_dedup.drop_repeated_lines(docs),
-    "quality network": train_and(lambda docs, model: quality_network.score_documents(docs, model, NEVER), quality_network.fit_network),
+    "quality network": train_and(lambda docs, model: quality_network.score_documents(docs, model, never()), quality_network.fit_network),
     "passages": lambda spark, docs: decontamination.find_passages(docs, benchmark(spark)),
     "source mix": lambda spark, docs: source_mixing.mix_documents(docs),
     "quality rules": train_and(quality_rules.judge, quality_rules.fit_rules),

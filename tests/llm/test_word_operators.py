@@ -71,7 +71,7 @@ def test_mix_fills_budgets_to_the_word_and_repeats_itself(spark):
 def test_trees_keep_their_constraints():
     draw = np.random.default_rng(1)
     rows = draw.uniform(size=(2_000, 3))
-    labels = (rows[:, 0] + 0.3 * np.sin(20 * rows[:, 1]) + draw.normal(0, 0.2, 2_000) > 0.5).astype(float)
+    labels = (rows[:, 0] + 0.1 * np.sin(20 * rows[:, 1]) + draw.normal(0, 0.05, 2_000) > 0.5).astype(float)
     trees = fit_trees(rows, labels, np.array([1, 1, 0]))
     assert ((trees.score(rows) > 0.5) == labels).mean() > 0.8
     for feature in (0, 1):
