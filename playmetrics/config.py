@@ -26,14 +26,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
     Taken from ``spark.checkpoint.dir`` (or the SparkContext's checkpoint
-    directory).  When neither is set, the session's warehouse folder is used,
-    which on a cluster is shared storage as well.
+    directory).  When neither is set, it is a relative path, which Spark
+    resolves on its default file system: the user's folder on a cluster's
+    shared storage, the working folder on a single machine.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir") + "/_playmetrics_work"
+        root = "playmetrics-work"
     return root.rstrip("/")
 
 

@@ -146,8 +146,9 @@ def repeat_cheaters(alerts: DataFrame) -> DataFrame:
 
 def late_actions(actions: DataFrame, lateness_ms: int = 60_000) -> DataFrame:
     """Records that arrived more than ``lateness_ms`` after their event time."""
+    late = F.unix_micros("arrival_ts") - F.unix_micros("ts") > lateness_ms * 1000
     delay = F.unix_millis("arrival_ts") - F.unix_millis("ts")
-    return actions.where(delay > lateness_ms).select(
+    return actions.where(late).select(
         "topic", "kafka_partition", "kafka_offset", "player", "ts", "arrival_ts", delay.alias("delay_ms")
     )
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from playmetrics.config import BROADCAST_MAX_ROWS
 from playmetrics.functions.events import ACTIVE_TYPES, REGISTER
 from playmetrics.functions.parsing import ipv4_number
+from playmetrics.operators.filters import filter_event_type, filter_event_types
 from playmetrics.operators.numbering import number_rows
 from playmetrics.operators.range_join import point_in_range_join
 
@@ -50,19 +51,19 @@ def _located(events: DataFrame, ranges: DataFrame) -> DataFrame:
 
 def province_distribution(events: DataFrame, ranges: DataFrame) -> DataFrame:
     """Registration events per province over the whole log (``unknown`` included)."""
-    regs = events.where(F.col("event_type") == REGISTER).select("ip")
+    regs = filter_event_type(events, REGISTER).select("ip")
     return _located(regs, ranges).groupBy("province").agg(F.count(F.lit(1)).alias("players"))
 
 
 def dnu_by_province(events: DataFrame, ranges: DataFrame) -> DataFrame:
     """Registration events per day and province."""
-    regs = events.where(F.col("event_type") == REGISTER).select("day", "ip")
+    regs = filter_event_type(events, REGISTER).select("day", "ip")
     return _located(regs, ranges).groupBy("day", "province").agg(F.count(F.lit(1)).alias("dnu"))
 
 
 def dau_by_province(events: DataFrame, ranges: DataFrame) -> DataFrame:
     """Distinct active players per day and province, by each event's own address."""
-    active = events.where(F.col("event_type").isin(*ACTIVE_TYPES)).select("day", "player", "ip")
+    active = filter_event_types(events, ACTIVE_TYPES).select("day", "player", "ip")
     return _located(active, ranges).groupBy("day", "province").agg(F.count_distinct("player").alias("dau"))
 
 
@@ -82,7 +83,7 @@ def impute_unmatched_ips(events: DataFrame, ranges: DataFrame, seed: int = 0) ->
     n_rules = ranges.count()
     if n_rules <= BROADCAST_MAX_ROWS:
         numbered = F.broadcast(numbered)
-    regs = events.where(F.col("event_type") == REGISTER).select("log_file", "line_no", "ip")
+    regs = filter_event_type(events, REGISTER).select("log_file", "line_no", "ip")
     located = _located(regs, ranges)
     draws = max(n_rules - 1, 1)
     drawn = located.withColumn(
@@ -97,5 +98,5 @@ def impute_unmatched_ips(events: DataFrame, ranges: DataFrame, seed: int = 0) ->
 
 def located_registrations(events: DataFrame, ranges: DataFrame) -> DataFrame:
     """``day, player, province`` for every registration event."""
-    regs = events.where(F.col("event_type") == REGISTER).select("day", "player", "ip")
+    regs = filter_event_type(events, REGISTER).select("day", "player", "ip")
     return _located(regs, ranges).select("day", "player", "province")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from playmetrics.functions.ratios import ratio, round_ratio
 from playmetrics.functions.timecols import month_day_label
 from playmetrics.operators.activity import calendar, daily_activity, player_days
+from playmetrics.operators.filters import filter_play_hours
 from playmetrics.operators.playtime import player_play_time, player_play_time_compat
 from playmetrics.operators.retention import cohort_masks, last_event_day, retained
 
@@ -59,7 +60,7 @@ def daily_kpi(events: DataFrame, compat: bool = False) -> DataFrame:
         _rate_column("r1", d1_span, activity, observed_only=not compat, integer=False).alias("d1_rate"),
         _rate_column("r7", d7_span, activity, observed_only=not compat, integer=compat).alias("d7_rate"),
     )
-    hours = play.where(F.col("play_ms") <= F.lit(24 * 3_600_000)).groupBy("day").agg(F.sum("play_ms").alias("total_ms"))
+    hours = filter_play_hours(play).groupBy("day").agg(F.sum("play_ms").alias("total_ms"))
     report = (
         calendar(activity)
         .join(activity, "day", "left")
@@ -100,7 +101,7 @@ def kpi_series_summary(report: DataFrame, metrics: list[str] = KPI_METRICS) -> D
         F.max_by("day", F.struct("value", -F.unix_date("day"))).alias("max_day"),
         F.avg("value").alias("mean"),
     )
-    names = long.select("metric").distinct()
+    names = report.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, metrics))).alias("metric"))
     return names.join(stats, "metric", "left").select("metric", "min", "min_day", "max", "max_day", "mean")
 
 

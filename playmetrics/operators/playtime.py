@@ -36,6 +36,7 @@ from playmetrics.functions.events import ACTIVE_TYPES, LOGOUT, SESSION_TYPES
 from playmetrics.functions.ratios import round_ratio
 from playmetrics.functions.timecols import day_end_ms, day_start_ms
 from playmetrics.operators.activity import daily_activity, player_days
+from playmetrics.operators.filters import filter_play_hours
 
 MIDNIGHT = "midnight"
 
@@ -186,7 +187,7 @@ def average_play_hours_from(events: DataFrame, play: DataFrame, max_hours: int =
     The average divides by the day's active players, rounded half away from
     zero to two decimals, and is null when nobody was active.
     """
-    kept = play.where(F.col("play_ms") <= F.lit(max_hours * 3_600_000))
+    kept = filter_play_hours(play, max_hours)
     totals = kept.groupBy("day").agg(F.sum("play_ms").alias("total_ms"))
     activity = daily_activity(player_days(events)).select("day", "dau")
     joined = activity.join(totals, "day", "left").withColumn("total_ms", F.coalesce("total_ms", F.lit(0)))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmetrics.functions.events import NO_LEVEL_TYPES, REGISTER
+from playmetrics.operators.filters import exclude_event_types, filter_event_type
 from playmetrics.operators.geo import UNKNOWN, join_ip_ranges, encode_ip_addresses
 from playmetrics.operators.playtime import player_play_time
 
@@ -27,7 +28,7 @@ def gender_distribution(events: DataFrame, male_value: str = MALE) -> DataFrame:
     Any value other than ``male_value`` -- empty, unknown or null -- counts as
     female, as the legacy report does.
     """
-    regs = events.where(F.col("event_type") == REGISTER)
+    regs = filter_event_type(events, REGISTER)
     counts = regs.agg(
         F.count_if(F.col("gender") == male_value).alias("male"),
         F.count(F.lit(1)).alias("all"),
@@ -43,21 +44,26 @@ def gender_distribution(events: DataFrame, male_value: str = MALE) -> DataFrame:
 
 
 def _levelled(events: DataFrame) -> DataFrame:
-    return events.where(~F.col("event_type").isin(*NO_LEVEL_TYPES) & F.col("level").isNotNull())
+    return exclude_event_types(events, NO_LEVEL_TYPES).where(F.col("level").isNotNull())
 
 
 def latest_player_level(events: DataFrame) -> DataFrame:
-    """Each player's level on their latest event by ``(ts, log_file, line_no)``."""
-    return _levelled(events).groupBy("player").agg(
-        F.max_by("level", F.struct("ts", "log_file", "line_no")).alias("level")
+    """Each player's level on their latest event by ``(ts, log_file, line_no)``.
+
+    The latest event of each log file comes first, by one number made of time
+    and line, so that lines are combined in a hash table and never sorted.
+    """
+    moment = F.unix_micros("ts").cast("decimal(38,0)") * F.lit(10**13).cast("decimal(14,0)") + F.col("line_no")
+    in_file = _levelled(events).groupBy("player", "log_file").agg(
+        F.max_by("level", moment.cast("decimal(38,0)")).alias("level"), F.max("ts").alias("ts")
     )
+    return in_file.groupBy("player").agg(F.max_by("level", F.struct("ts", "log_file")).alias("level"))
 
 
 def latest_player_level_compat(events: DataFrame) -> DataFrame:
     """Each player's level on their last event in file order, ignoring event time."""
-    return _levelled(events).groupBy("player").agg(
-        F.max_by("level", F.struct("log_file", "line_no")).alias("level")
-    )
+    in_file = _levelled(events).groupBy("player", "log_file").agg(F.max_by("level", "line_no").alias("level"))
+    return in_file.groupBy("player").agg(F.max_by("level", "log_file").alias("level"))
 
 
 def level_band(level) -> F.Column:

@@ -19,11 +19,16 @@ from playmetrics.config import BROADCAST_MAX_ROWS, IP_BUCKET_SHIFT
 BUCKET = "_range_bucket"
 
 
+def _bucket(value: Column, shift: int) -> Column:
+    """Bucket of an address; all values outside the 32-bit address space share the two edge buckets."""
+    return F.greatest(F.least(F.shiftright(value, shift), F.lit(1 << (32 - shift))), F.lit(-1))
+
+
 def explode_ranges(ranges: DataFrame, start: str, end: str, shift: int = IP_BUCKET_SHIFT) -> DataFrame:
     """One row per (range, bucket) the closed range touches."""
     return ranges.withColumn(
         BUCKET,
-        F.explode(F.sequence(F.shiftright(F.col(start), shift), F.shiftright(F.col(end), shift))),
+        F.explode(F.sequence(_bucket(F.col(start), shift), _bucket(F.col(end), shift))),
     )
 
 
@@ -46,7 +51,7 @@ def point_in_range_join(
     exploded = explode_ranges(ranges, start, end, shift)
     if exploded.count() <= broadcast_max_rows:
         exploded = F.broadcast(exploded)
-    keyed = points.withColumn(BUCKET, F.shiftright(F.col(point), shift))
+    keyed = points.withColumn(BUCKET, _bucket(F.col(point), shift))
     cond = (
         (keyed[BUCKET] == exploded[BUCKET])
         & (keyed[point] >= exploded[start])

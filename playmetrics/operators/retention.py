@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from playmetrics.functions.events import REGISTER
 from playmetrics.functions.ratios import ratio
 from playmetrics.operators.activity import player_days
+from playmetrics.operators.filters import filter_event_type
 
 MAX_OFFSET = 30
 
@@ -133,7 +134,7 @@ def returning_registrations(events: DataFrame, first: int = 1, last: int = 1) ->
     """Registration events whose player logs in ``first..last`` days later."""
     masks = cohort_masks(player_days(events), range(first, last + 1))
     keys = masks.where(retained("logins_mask", first, last)).select("day", "player")
-    regs = events.where(F.col("event_type") == REGISTER).select("log_file", "line_no", "day", "player")
+    regs = filter_event_type(events, REGISTER).select("log_file", "line_no", "day", "player")
     return regs.join(keys, ["day", "player"], "left_semi").select("log_file", "line_no", "day", "player")
 
 

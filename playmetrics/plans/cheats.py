@@ -8,6 +8,7 @@ stored topic export.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playmetrics.operators import cheats
 from playmetrics.plans import inputs
@@ -110,7 +111,7 @@ FROM alerts GROUP BY player
 LATE_ACTIONS_SQL = ACTION_RECORDS_CTE + """
 SELECT topic, kafka_partition, kafka_offset, player, ts, arrival_ts,
     epoch_us(arrival_ts) // 1000 - epoch_us(ts) // 1000 AS delay_ms
-FROM actions WHERE epoch_us(arrival_ts) // 1000 - epoch_us(ts) // 1000 > 60000
+FROM actions WHERE epoch_us(arrival_ts) - epoch_us(ts) > 60000000
 """
 
 ITEM_USE_DAILY_SQL = ACTION_RECORDS_CTE + """
@@ -165,11 +166,15 @@ def write_alerts(spark: SparkSession, data_dir: str, store=None) -> DataFrame:
     ``store`` is a key-value store such as
     :class:`playmetrics.sinks.keyvalue.RedisStore`; by default a
     :class:`~playmetrics.sinks.keyvalue.DirectoryStore` in the shared work
-    folder.  Keys depend only on the alert, so a rerun sets the same keys.
+    folder.  Keys depend only on the alert, so a rerun sets the same keys; in
+    the folder store it also deletes those that are no longer alerts.
     """
     pairs = cheats.alert_pairs(cheats.detect_cheaters(inputs.actions(spark, data_dir)))
     if store is None:
         store = DirectoryStore(source_path(spark, data_dir, "write_alerts", "kv"))
+    if isinstance(store, DirectoryStore):
+        withdrawn = store.read(spark).join(pairs, "key", "left_anti")
+        pairs = pairs.unionByName(withdrawn.select("key", F.lit(None).cast("string").alias("value")))
     write_key_values(pairs, store)
     return store.read(spark) if isinstance(store, DirectoryStore) else pairs
 

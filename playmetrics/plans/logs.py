@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playmetrics.config import source_path
 from playmetrics.operators.filters import filter_time_range as slice_time_range
 from playmetrics.plans import inputs
+from playmetrics.sinks.runs import run_folder
 from playmetrics.sources.game_log import store_game_log, stored_events, stored_rejects
 
 GAME_EVENTS_CTES = r"""
@@ -71,7 +72,7 @@ WHERE ts >= TIMESTAMP '2016-02-09 00:00:00' - INTERVAL 8 HOUR
 
 
 def _stored_log(spark: SparkSession, data_dir: str, output_dir: str | None) -> str:
-    path = f"{output_dir.rstrip('/')}/game_log" if output_dir else source_path(spark, data_dir, "game_log")
+    path = run_folder(f"{output_dir.rstrip('/')}/parsed_log" if output_dir else source_path(spark, data_dir, "parsed_log"))
     store_game_log(inputs.parsed_log(spark, data_dir), path)
     return path
 
@@ -79,8 +80,7 @@ def _stored_log(spark: SparkSession, data_dir: str, output_dir: str | None) -> s
 def read_game_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Parses the log, stores events by day and rejects, and returns the stored events.
 
-    One pass over the raw lines writes both outputs; a rerun replaces the
-    days it covers.
+    One pass over the raw lines writes both outputs to a folder of this run.
     """
     return stored_events(spark, _stored_log(spark, data_dir, output_dir))
 

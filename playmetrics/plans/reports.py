@@ -8,14 +8,15 @@ same source replace only what they recompute.
 
 * :func:`daily_kpi_report` stores the parsed log (events by day, plus
   rejects) in one pass, computes the six daily metrics from the stored
-  events, stores them as one day-keyed table and derives the six report
-  tables from it.  Reruns replace the days they cover.
+  events and writes one day-keyed table with all of them and one for each.
+  Reruns replace the days they compute.
 * the distribution jobs replace their snapshot table;
 * :func:`publish_report_tables` saves the nine reports as catalog tables.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,7 @@ from playmetrics.plans.playtime import AVERAGE_PLAY_HOURS_SQL, PLAYER_SESSIONS_C
 from playmetrics.plans.profile import GENDER_DISTRIBUTION_SQL, LEVEL_DISTRIBUTION_SQL
 from playmetrics.sinks import catalog, files
 from playmetrics.sinks.concurrent import run_concurrently
+from playmetrics.sinks.runs import current_runs, list_run, run_folder, store_run
 from playmetrics.sources.game_log import store_game_log, stored_events
 
 # The six daily report tables: metric column, table name, stored column, type.
@@ -141,36 +143,59 @@ def _out(spark: SparkSession, data_dir: str, output_dir: str | None, *parts: str
     return source_path(spark, data_dir, *parts)
 
 
-def _run_days(report: DataFrame, computed: DataFrame) -> DataFrame:
-    """Rows of a stored day-keyed table for the days this run computed."""
-    lo, hi = computed.select(F.min("day")).scalar(), computed.select(F.max("day")).scalar()
-    return report.where((F.col("day") >= lo) & (F.col("day") <= hi))
-
-
 def daily_kpi_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six daily metrics for every calendar day, computed without writing tables."""
     return kpi.daily_kpi(inputs.events(spark, data_dir))
 
 
-def daily_kpi_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def export_daily_tables(report: DataFrame, url: str, properties: dict[str, str]) -> None:
+    """Replaces the six daily tables of a relational database with the days of ``report``."""
+    for metric, table, column, dtype in DAILY_TABLES:
+        rows = report.select(F.date_format("day", "yyyy-MM-dd").alias("day"), F.col(metric).cast(dtype).alias(column))
+        files.write_jdbc(rows, url, table, "overwrite", properties, "day VARCHAR(10)")
+
+
+def daily_kpi_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, jdbc_url: str | None = None, jdbc_properties: dict[str, str] | None = None
+) -> DataFrame:
     """The daily batch job: parse the log, compute six metrics, write the daily tables.
 
-    The parsed log is stored first (events by day plus rejects) and the
-    metrics are computed from the stored events.  The result has one row
-    per calendar day, so it is cached once and the combined table and the
-    six report tables are written from it as concurrent jobs.
+    The parsed log is stored as a run of its own (events by day plus rejects).
+    Several folders may share an ``output_dir``, such as one for each day with
+    a few late lines of the days before.  So the metrics come from the latest
+    run of every folder, for the days that this run, or the one it replaces,
+    has events of, and for the week before them, whose retention may change.
+    Returns these days, with the quiet ones among them.  With a ``jdbc_url``
+    the tables also go to that database, with every day stored so far.
     """
-    log_path = _out(spark, data_dir, output_dir, "game_log")
-    store_game_log(inputs.parsed_log(spark, data_dir), log_path)
-    events = stored_events(spark, log_path)
-    report = kpi.daily_kpi(events).select(*KPI_COLUMNS).cache()
-    report.count()
-    kpi_path = _out(spark, data_dir, output_dir, "daily_kpi")
-    writes = [partial(_write_kpi_table, report, kpi_path)] + [
+    root = _out(spark, data_dir, output_dir, "game_log")
+    before = current_runs(spark, root)
+    path = run_folder(root)
+    store_game_log(inputs.parsed_log(spark, data_dir), path)
+    list_run(spark, root, data_dir.rstrip("/"), path)
+    current = before | {data_dir.rstrip("/"): path}
+
+    last_before = _days(spark, *before.values())[1]
+    first, last = _days(spark, *current.values())
+    touched = [day for bounds in (_days(spark, path), _days(spark, before.get(data_dir.rstrip("/")))) for day in bounds if day]
+    if first is None or not touched or last_before is None:
+        low, high = first, last
+    else:
+        low, high = min(*touched, last_before) - dt.timedelta(days=7), max(*touched, last)
+    events = stored_events(spark, *current.values())
+    if low:
+        needed = F.col("day").between(low, high + dt.timedelta(days=7))
+        events = events.where(needed | F.col("day").isin(first, last))
+    report = kpi.daily_kpi(events).select(*KPI_COLUMNS)
+    report = store_run(report.where(F.col("day").between(low, high)) if low else report, _out(spark, data_dir, output_dir, "daily_kpi_runs"))
+    writes = [partial(_write_kpi_table, report, _out(spark, data_dir, output_dir, "daily_kpi"))] + [
         partial(files.write_daily_report, report, _out(spark, data_dir, output_dir, "daily", table), metric, column, dtype)
         for metric, table, column, dtype in DAILY_TABLES
     ]
     run_concurrently(writes)
+    if jdbc_url:
+        stored = spark.read.schema(report.schema).parquet(_out(spark, data_dir, output_dir, "daily_kpi"))
+        export_daily_tables(stored, jdbc_url, jdbc_properties or {})
     return report
 
 
@@ -184,6 +209,13 @@ def _write_kpi_table(report: DataFrame, path: str) -> None:
     )
 
 
+def _days(spark: SparkSession, *paths: str | None) -> tuple[dt.date | None, dt.date | None]:
+    """First and last day with an event in the stored logs at ``paths``."""
+    if not any(paths):
+        return None, None
+    return tuple(stored_events(spark, *filter(None, paths)).agg(F.min("day"), F.max("day")).first())
+
+
 def daily_kpi_report_compat(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The daily job with the legacy report's metric definitions, appended under ``MM-dd`` labels."""
     report = kpi.daily_kpi(inputs.events(spark, data_dir), compat=True)
@@ -223,22 +255,22 @@ def level_report(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return _snapshot(spark, dist, data_dir, output_dir, "rank", "band")
 
 
-def _daily_job(spark: SparkSession, computed: DataFrame, data_dir: str, output_dir: str | None, table: str, column: str) -> DataFrame:
-    path = _out(spark, data_dir, output_dir, "daily", table)
-    files.write_daily_report(computed, path, column, column)
-    return _run_days(files.read_daily_report(spark, path, column), computed)
+def _daily_job(spark: SparkSession, computed: DataFrame, data_dir: str, output_dir: str | None, metric: str) -> DataFrame:
+    """Stores one metric's days in its daily report table; returns exactly these days."""
+    (table, column, dtype) = next(names for name, *names in DAILY_TABLES if name == metric)
+    stored = store_run(computed.select("day", metric), _out(spark, data_dir, output_dir, "daily_runs", table))
+    files.write_daily_report(stored, _out(spark, data_dir, output_dir, "daily", table), metric, column, dtype)
+    return stored
 
 
 def play_time_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Average play hours per day, replacing the days it computes."""
-    hours = playtime.average_play_hours(inputs.events(spark, data_dir))
-    return _daily_job(spark, hours, data_dir, output_dir, "average_game_time", "avg_hours")
+    return _daily_job(spark, playtime.average_play_hours(inputs.events(spark, data_dir)), data_dir, output_dir, "avg_hours")
 
 
 def session_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Average sessions per day, replacing the days it computes."""
-    sessions = activity.average_sessions(inputs.events(spark, data_dir))
-    return _daily_job(spark, sessions, data_dir, output_dir, "average_game_times", "avg_sessions")
+    return _daily_job(spark, activity.average_sessions(inputs.events(spark, data_dir)), data_dir, output_dir, "avg_sessions")
 
 
 def nine_reports(events: DataFrame, ranges: DataFrame) -> dict[str, DataFrame]:
@@ -265,7 +297,7 @@ def publish_report_tables(spark: SparkSession, data_dir: str, database: str = "p
     """
     location = location or work_path(spark, "warehouse", f"{database}.db")
     catalog.ensure_database(spark, database, location)
-    log_path = source_path(spark, data_dir, "game_log")
+    log_path = run_folder(source_path(spark, data_dir, "parsed_log"))
     store_game_log(inputs.parsed_log(spark, data_dir), log_path)
     reports = nine_reports(stored_events(spark, log_path), inputs.ip_ranges(spark, data_dir))
     return catalog.publish_report_tables(spark, reports, database, location)

@@ -8,8 +8,7 @@ ones.
 Two stores are provided: :class:`RedisStore` for a live Redis server (needs
 the ``redis`` package on the executors; a client connection opens inside
 each partition) and :class:`DirectoryStore`, which keeps set and delete
-operations as JSON-lines files in a shared folder, written and read back
-with Spark.
+operations in a shared folder, written and read back with Spark.
 
 This module is pickled by value, so executors can run the partition writer
 of a client store without having the package installed.
@@ -18,50 +17,46 @@ of a client store without having the package installed.
 from __future__ import annotations
 
 import sys
+import time
 from collections.abc import Iterable, Iterator
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
+
+from playmetrics.sinks.batches import append_batch, compact_batches, read_batches
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 class DirectoryStore:
-    """A key-value store kept as operation files under ``path`` (any file system).
+    """A key-value store kept as tables of operations under ``path`` (any file system).
 
-    Every write appends its set and delete operations, one file per Spark
-    partition, stamped with the write's time; the current value of a key is
-    its latest operation unless that was a delete.  Writing goes through
-    Spark's own file writer, so it needs no client on the executors.
+    Every write appends its set and delete operations as a batch numbered by
+    its time; the current value of a key is its latest operation unless that
+    was a delete.  Writing goes through Spark's own file writer, so it needs
+    no client on the executors.
     """
 
-    OPS_SCHEMA = "key string, value string, op string, seq bigint"
+    OPS_SCHEMA = "key string, value string, op string, batch_id bigint"
 
     def __init__(self, path: str):
         self.path = path
 
     def write_frame(self, pairs: DataFrame) -> None:
-        ops = pairs.select(
-            "key",
-            "value",
-            F.when(F.col("value").isNull(), F.lit("delete")).otherwise(F.lit("set")).alias("op"),
-            F.unix_micros(F.current_timestamp()).alias("seq"),
-        )
-        ops.write.mode("append").json(self.path)
+        op = F.when(F.col("value").isNull(), F.lit("delete")).otherwise(F.lit("set"))
+        append_batch(pairs.select("key", "value", op.alias("op")), self.path, None, time.time_ns() // 1000)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Current ``key, value`` pairs."""
-        try:
-            ops = spark.read.schema(self.OPS_SCHEMA).json(self.path)
-        except AnalysisException as exc:
-            if "PATH_NOT_FOUND" not in str(exc):
-                raise
-            return spark.createDataFrame([], "key string, value string")
-        latest = ops.groupBy("key").agg(F.max_by(F.struct("op", "value"), "seq").alias("last"))
+        ops = read_batches(spark, self.path, self.OPS_SCHEMA)
+        latest = ops.groupBy("key").agg(F.max_by(F.struct("op", "value"), "batch_id").alias("last"))
         return latest.where(F.col("last.op") == "set").select("key", F.col("last.value").alias("value"))
 
+    def compact(self, spark: SparkSession) -> None:
+        """Merges the files of earlier writes; every pair stays."""
+        compact_batches(spark, self.path, self.OPS_SCHEMA)
+
 
 class RedisStore:
     """A Redis server as the alert store (string keys and values)."""

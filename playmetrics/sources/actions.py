@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from playmetrics.functions.parsing import action_time
 from playmetrics.sources.tables import ACTION_LOG_SCHEMA
 
-RECORD_KEY = ["topic", "kafka_partition", "kafka_offset"]
 ACTION_COLUMNS = [
     "topic",
     "kafka_partition",
@@ -69,28 +68,19 @@ def parse_action_records(records: DataFrame) -> DataFrame:
     )
 
 
-def distinct_records(records: DataFrame) -> DataFrame:
-    """Keeps one copy of each delivered record.
+def decode_actions(records: DataFrame) -> DataFrame:
+    """Typed action rows, one per distinct valid record.
 
-    Copies are identical rows, so any copy may be kept.  On a stream, set a
-    watermark on ``arrival_ts`` first; the key then includes it so that old
-    keys leave the state store.
+    Copies of a record are identical, so they are removed as equal rows after
+    decoding; filters on any column then apply before the copies are looked
+    for, and only what is left is shuffled.
     """
-    if records.isStreaming:
-        return records.dropDuplicates([*RECORD_KEY, "arrival_ts"])
-    return records.dropDuplicates(RECORD_KEY)
-
-
-def decode_actions(records: DataFrame) -> DataFrame:
-    """Typed action rows, one per distinct valid record."""
-    parsed = parse_action_records(distinct_records(records))
-    return parsed.where(F.col("reason").isNull()).select(*ACTION_COLUMNS)
+    return parse_action_records(records).where(F.col("reason").isNull()).select(*ACTION_COLUMNS).distinct()
 
 
 def action_rejects(records: DataFrame) -> DataFrame:
     """Distinct records that cannot be decoded, with the reason."""
-    parsed = parse_action_records(distinct_records(records))
-    return parsed.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
+    return parse_action_records(records).where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS).distinct()
 
 
 def load_action_log(spark: SparkSession, path: str) -> DataFrame:

@@ -10,6 +10,7 @@ the job, so that no input line is lost silently.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -133,7 +134,7 @@ def store_game_log(parsed: DataFrame, path: str) -> None:
     The output is one Parquet dataset partitioned by ``kind`` (``event`` or
     ``reject``) and, for events, by ``day``; :func:`stored_events` and
     :func:`stored_rejects` read the two parts back with partition pruning.
-    Rewriting replaces only the days present in ``parsed``.  Rows are
+    Each call takes a new folder.  Rows are
     rebalanced by (kind, day) first: adaptive execution cuts each day into
     files of the advisory partition size, so a day is never written by a
     single task and small days do not scatter into many small files.
@@ -148,27 +149,26 @@ def store_game_log(parsed: DataFrame, path: str) -> None:
     )
     (
         out.hint("rebalance", "kind", "day")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("kind", "day")
+        .write.partitionBy("kind", "day")
         .parquet(path)
     )
 
 
-def _stored(spark: SparkSession, path: str) -> DataFrame:
+def _stored(spark: SparkSession, paths: tuple[str, ...]) -> DataFrame:
     schema = (
         "log_file string, line_no bigint, event_type string, ts timestamp, ip string, "
         "player string, detail string, gender string, level int, line string, "
         "reason string, kind string, day date"
     )
-    return spark.read.schema(schema).parquet(path)
+    parts = [spark.read.schema(schema).parquet(path) for path in paths]
+    return reduce(DataFrame.union, parts)
 
 
-def stored_events(spark: SparkSession, path: str) -> DataFrame:
-    """Events written by :func:`store_game_log`."""
-    return _stored(spark, path).where(F.col("kind") == "event").select(*EVENT_COLUMNS)
+def stored_events(spark: SparkSession, *paths: str) -> DataFrame:
+    """Events written by :func:`store_game_log` to one folder or several."""
+    return _stored(spark, paths).where(F.col("kind") == "event").select(*EVENT_COLUMNS)
 
 
-def stored_rejects(spark: SparkSession, path: str) -> DataFrame:
-    """Rejected lines written by :func:`store_game_log`."""
-    return _stored(spark, path).where(F.col("kind") == "reject").select(*REJECT_COLUMNS)
+def stored_rejects(spark: SparkSession, *paths: str) -> DataFrame:
+    """Rejected lines written by :func:`store_game_log` to one folder or several."""
+    return _stored(spark, paths).where(F.col("kind") == "reject").select(*REJECT_COLUMNS)

@@ -1,11 +1,10 @@
 """Continuous decoding of the action topic into typed rows and rejects.
 
-The topic is read from the earliest offset; every delivered record is
-decoded once (copies of a record share topic, partition, offset and arrival
-time, and the dedupe state is bounded by a watermark on arrival time).
-Valid records append to the actions table and invalid ones, with their
-reason, to the rejects table; both are file sinks with their own
-checkpoints, so stops and restarts neither lose nor repeat a record.
+The topic is read from the earliest offset.  Each micro-batch decodes its
+records and stores them by arrival day: valid ones in the actions table,
+invalid ones with their reason in the rejects table.  A topic may deliver a
+record again at any time; copies are identical and arrive, by their time
+stamp, on the same day, so readers count them once.
 """
 
 from __future__ import annotations
@@ -15,56 +14,64 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playmetrics.plans.cheats import ACTION_REJECTS_SQL, DECODE_ACTIONS_SQL
-from playmetrics.sources.actions import ACTION_COLUMNS, REJECT_COLUMNS, distinct_records, parse_action_records
-from playmetrics.sources.tables import ACTION_LOG_SCHEMA
-from playmetrics.streaming.common import job_folder, read_table_stream, run_until_caught_up, start, table_glob
+from playmetrics.sinks.batches import append_batch, read_batches
+from playmetrics.sources.actions import ACTION_COLUMNS, REJECT_COLUMNS, parse_action_records, read_action_stream
+from playmetrics.streaming.common import job_folder, run_until_caught_up, start, table_glob
 
 ACTIONS_SCHEMA = (
     "topic string, kafka_partition int, kafka_offset bigint, arrival_ts timestamp, event_type string, "
-    "player string, item string, ts timestamp"
+    "player string, item string, ts timestamp, arrival_day date, batch_id bigint"
+)
+REJECTS_SCHEMA = (
+    "topic string, kafka_partition int, kafka_offset bigint, value string, reason string, arrival_day date, batch_id bigint"
 )
-REJECTS_SCHEMA = "topic string, kafka_partition int, kafka_offset bigint, value string, reason string"
 
 # After all records: the decoded table and rejects equal the batch decoding.
 DECODE_ACTIONS_STREAM_SQL = DECODE_ACTIONS_SQL
 ACTION_REJECTS_STREAM_SQL = ACTION_REJECTS_SQL
 
 
-def decoded_records(records: DataFrame, lateness: str = "10 minutes") -> DataFrame:
-    """Distinct records of a stream, parsed, with their reject reason."""
-    return parse_action_records(distinct_records(records.withWatermark("arrival_ts", lateness)))
+def store_decoded(parsed: DataFrame, actions_path: str, rejects_path: str, batch_id: int) -> None:
+    """Stores one batch of :func:`~playmetrics.sources.actions.parse_action_records`."""
+    dated = parsed.withColumn("arrival_day", F.to_date("arrival_ts"))
+    append_batch(dated.where("reason is null").select(*ACTION_COLUMNS, "arrival_day"), actions_path, "arrival_day", batch_id)
+    append_batch(dated.where("reason is not null").select(*REJECT_COLUMNS, "arrival_day"), rejects_path, "arrival_day", batch_id)
 
 
 def run_action_decoder(
-    records: DataFrame, actions_path: str, rejects_path: str, checkpoint_root: str, trigger: str | None = "10 seconds"
-) -> tuple[StreamingQuery, StreamingQuery]:
-    """Starts the actions and rejects queries; ``trigger=None`` processes what is available and stops."""
-    parsed = decoded_records(records)
-    actions = parsed.where(F.col("reason").isNull()).select(*ACTION_COLUMNS)
-    rejects = parsed.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
-    return (
-        start(actions.writeStream.format("parquet").option("path", actions_path), f"{checkpoint_root}/actions", trigger, "actions"),
-        start(rejects.writeStream.format("parquet").option("path", rejects_path), f"{checkpoint_root}/rejects", trigger, "action_rejects"),
-    )
+    records: DataFrame, actions_path: str, rejects_path: str, checkpoint: str, trigger: str | None = "10 seconds"
+) -> StreamingQuery:
+    """Starts decoding a stream of records; ``trigger=None`` processes what is available and stops."""
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        store_decoded(parse_action_records(batch), actions_path, rejects_path, batch_id)
+
+    return start(records.writeStream.foreachBatch(write_batch), checkpoint, trigger, "actions")
+
+
+def read_stored_actions(spark: SparkSession, actions_path: str) -> DataFrame:
+    """Decoded records, each delivered record once."""
+    return read_batches(spark, actions_path, ACTIONS_SCHEMA).select(*ACTION_COLUMNS).distinct()
+
+
+def read_stored_rejects(spark: SparkSession, rejects_path: str) -> DataFrame:
+    """Records that couldn't be decoded, each delivered record once."""
+    return read_batches(spark, rejects_path, REJECTS_SCHEMA).select(*REJECT_COLUMNS).distinct()
 
 
 def _replay(spark: SparkSession, data_dir: str) -> tuple[str, str]:
     source = table_glob(data_dir, "action_log")
-    records = read_table_stream(spark, source, ACTION_LOG_SCHEMA)
-    actions = job_folder(spark, "decode_actions", source, "actions")
-    rejects = job_folder(spark, "decode_actions", source, "rejects")
-    for query in run_action_decoder(records, actions, rejects, job_folder(spark, "decode_actions", source, "checkpoint"), None):
-        run_until_caught_up(query)
+    records = read_action_stream(spark, "parquet", {}, source)
+    actions, rejects, checkpoint = (job_folder(spark, "decode_actions", source, part) for part in ("actions", "rejects", "checkpoint"))
+    run_until_caught_up(run_action_decoder(records, actions, rejects, checkpoint, None))
     return actions, rejects
 
 
 def decode_actions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replays the folder's topic export through the decoder; returns the actions table."""
-    actions, _ = _replay(spark, data_dir)
-    return spark.read.schema(ACTIONS_SCHEMA).parquet(actions).select(*ACTION_COLUMNS)
+    return read_stored_actions(spark, _replay(spark, data_dir)[0])
 
 
 def action_rejects_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replays the folder's topic export through the decoder; returns the rejects table."""
-    _, rejects = _replay(spark, data_dir)
-    return spark.read.schema(REJECTS_SCHEMA).parquet(rejects).select(*REJECT_COLUMNS)
+    return read_stored_rejects(spark, _replay(spark, data_dir)[1])

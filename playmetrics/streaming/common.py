@@ -37,7 +37,7 @@ def read_table_stream(spark: SparkSession, path: str, schema, max_files_per_trig
 # Version of the streaming jobs' state layout.  A checkpoint can only be
 # resumed by a query whose stateful operators match it, so this is raised
 # whenever a job's stateful plan changes; older checkpoints are left alone.
-STATE_VERSION = "state-v1"
+STATE_VERSION = "state-v2"
 
 
 def job_folder(spark: SparkSession, job: str, source: str, *parts: str) -> str:

@@ -1,12 +1,9 @@
 """Live daily active players while log lines stream in.
 
-Active events (registrations and logins) are reduced to distinct
-(day, player) pairs by streaming deduplication, then counted per day in a
-complete-mode aggregate.  The dedupe state is keyed by the day's start, so
-the watermark (``lateness`` behind the newest day seen) clears pairs of old
-days; lines arriving within that delay still update their own day.  Each
-micro-batch writes the full per-day table to ``batch_id=<n>``; the latest
-batch is the current table.
+Each micro-batch stores its distinct active players by game day, then counts
+anew the days that it touched from all that is stored for them and replaces
+these days in the result table.  Lines that arrive days late update their own
+day like any other.
 """
 
 from __future__ import annotations
@@ -16,47 +13,43 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playmetrics.functions.events import ACTIVE_TYPES
+from playmetrics.operators.filters import filter_event_types
+from playmetrics.plans.activity import DAILY_ACTIVE_USERS_SQL
+from playmetrics.sinks.batches import append_batch, read_batches
+from playmetrics.sinks.files import read_daily_report, write_daily_report
 from playmetrics.sources.game_log import game_events, parse_game_log
 from playmetrics.sources.tables import GAME_LOG_SCHEMA
-from playmetrics.plans.activity import DAILY_ACTIVE_USERS_SQL
 from playmetrics.streaming.common import job_folder, read_table_stream, run_until_caught_up, start, table_glob
 
-DAU_SCHEMA = "day date, dau bigint, batch_id bigint"
+PLAYERS_SCHEMA = "player string, day date, batch_id bigint"
 
 # After all lines: the days of the batch DAU with at least one active player.
 LIVE_ACTIVE_PLAYERS_SQL = "SELECT day, dau FROM (" + DAILY_ACTIVE_USERS_SQL + ") WHERE dau > 0"
 
 
-def live_daily_active(lines: DataFrame, lateness: str = "8 days") -> DataFrame:
-    """Streaming ``day, dau`` over a stream of raw log lines."""
-    active = game_events(parse_game_log(lines)).where(F.col("event_type").isin(*ACTIVE_TYPES))
-    keyed = active.select("day", "player", F.to_timestamp(F.col("day")).alias("day_start"))
-    pairs = keyed.withWatermark("day_start", lateness).dropDuplicates(["day_start", "day", "player"])
-    return pairs.groupBy("day").agg(F.count(F.lit(1)).alias("dau"))
-
-
-def start_live_active_players(lines: DataFrame, table_path: str, checkpoint: str, trigger: str | None = "1 minute", lateness: str = "8 days") -> StreamingQuery:
+def start_live_active_players(lines: DataFrame, table_path: str, checkpoint: str, trigger: str | None = "1 minute") -> StreamingQuery:
     """Starts the live DAU table; ``trigger=None`` processes what is available and stops."""
 
-    def write_batch(table: DataFrame, batch_id: int) -> None:
-        table.coalesce(1).write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}")
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        players = filter_event_types(game_events(parse_game_log(batch)), ACTIVE_TYPES).select("day", "player").distinct()
+        append_batch(players, f"{table_path}/players", "day", batch_id)
+        stored = read_batches(batch.sparkSession, f"{table_path}/players", PLAYERS_SCHEMA)
+        touched = stored.where(F.col("batch_id") == batch_id).select("day").distinct()
+        counts = stored.join(touched, "day", "left_semi").groupBy("day").agg(F.count_distinct("player").alias("dau"))
+        write_daily_report(counts, f"{table_path}/dau", "dau", "dau", "bigint")
 
-    writer = live_daily_active(lines, lateness).writeStream.outputMode("complete").foreachBatch(write_batch)
-    return start(writer, checkpoint, trigger, "live_active_players")
+    return start(lines.writeStream.foreachBatch(write_batch), checkpoint, trigger, "live_active_players")
 
 
 def read_live_active_players(spark: SparkSession, table_path: str) -> DataFrame:
-    """The latest per-day table: ``day, dau``."""
-    versions = spark.read.schema(DAU_SCHEMA).parquet(table_path)
-    last = versions.select(F.max("batch_id")).scalar()
-    return versions.where(F.col("batch_id") == last).select("day", "dau")
+    """The current per-day table: ``day, dau``."""
+    return read_daily_report(spark, f"{table_path}/dau", "dau", "bigint")
 
 
 def live_active_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streams the folder's game log through the live DAU job; returns the table."""
     source = table_glob(data_dir, "game_log")
     lines = read_table_stream(spark, source, GAME_LOG_SCHEMA)
-    table = job_folder(spark, "live_active_players", source, "dau")
-    query = start_live_active_players(lines, table, job_folder(spark, "live_active_players", source, "checkpoint"), None)
-    run_until_caught_up(query)
+    table = job_folder(spark, "live_active_players", source, "table")
+    run_until_caught_up(start_live_active_players(lines, table, job_folder(spark, "live_active_players", source, "checkpoint"), None))
     return read_live_active_players(spark, table)

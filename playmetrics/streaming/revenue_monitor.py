@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playmetrics.operators.revenue import REVENUE_TYPE
+from playmetrics.sinks.batches import append_batch, read_batches
 from playmetrics.sources.tables import PURCHASES_SCHEMA
 from playmetrics.plans.revenue import TOTAL_REVENUE_SQL
 from playmetrics.streaming.common import job_folder, read_table_stream, run_until_caught_up, start, table_glob
@@ -39,7 +40,7 @@ def start_revenue_monitor(purchases: DataFrame, total_path: str, checkpoint: str
     """Starts the running total; ``trigger=None`` processes what is available and stops."""
 
     def write_batch(total: DataFrame, batch_id: int) -> None:
-        total.coalesce(1).write.mode("overwrite").parquet(f"{total_path}/batch_id={batch_id}")
+        append_batch(total, total_path, None, batch_id)
 
     writer = running_revenue(purchases).writeStream.outputMode("complete").foreachBatch(write_batch)
     return start(writer, checkpoint, trigger, "revenue_monitor")
@@ -47,7 +48,7 @@ def start_revenue_monitor(purchases: DataFrame, total_path: str, checkpoint: str
 
 def read_running_revenue(spark: SparkSession, total_path: str) -> DataFrame:
     """The latest running total: one row ``revenue, orders``."""
-    versions = spark.read.schema(TOTAL_SCHEMA).parquet(total_path)
+    versions = read_batches(spark, total_path, TOTAL_SCHEMA)
     latest = versions.agg(F.max_by(F.struct("revenue", "orders"), "batch_id").alias("t"))
     return latest.select(
         F.coalesce(F.col("t.revenue"), F.lit(0).cast(REVENUE_TYPE)).alias("revenue"),

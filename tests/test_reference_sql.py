@@ -78,6 +78,9 @@ CASES = [
     ("playmetrics.plans.reports", "write_daily_report", "WRITE_DAILY_REPORT_SQL"),
     ("playmetrics.plans.reports", "write_distribution", "WRITE_DISTRIBUTION_SQL"),
     ("playmetrics.plans.reports", "publish_report_tables", "PUBLISH_REPORT_TABLES_SQL"),
+    ("playmetrics.plans.growth", "weekly_growth_accounting", "WEEKLY_GROWTH_ACCOUNTING_SQL"),
+    ("playmetrics.plans.growth", "cohort_ltv", "COHORT_LTV_SQL"),
+    ("playmetrics.plans.growth", "kpi_restatements", "KPI_RESTATEMENTS_SQL"),
     ("playmetrics.streaming.cheat_monitor", "cheat_monitor", "CHEAT_MONITOR_SQL"),
     ("playmetrics.streaming.actions", "decode_actions_stream", "DECODE_ACTIONS_STREAM_SQL"),
     ("playmetrics.streaming.actions", "action_rejects_stream", "ACTION_REJECTS_STREAM_SQL"),

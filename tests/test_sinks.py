@@ -3,9 +3,13 @@
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from playmetrics.sinks import files
+from playmetrics.sinks.batches import append_batch, compact_batches, read_batches
 from playmetrics.sinks.catalog import REPORT_SCHEMAS
 from playmetrics.sinks.keyvalue import DirectoryStore, write_key_values
+from playmetrics.sinks.runs import current_runs
 from playmetrics.plans import reports
 
 D = [dt.date(2016, 2, d) for d in range(1, 5)]
@@ -60,5 +64,30 @@ def test_daily_kpi_report_writes_its_tables(spark, data_root, tmp_dir):
     for metric, table, column, dtype in reports.DAILY_TABLES:
         stored = {r["day"]: r[column] for r in files.read_daily_report(spark, os.path.join(out, "daily", table), column, dtype).collect()}
         assert stored == {day: row[metric] for day, row in report.items()}
-    events_days = {r["day"] for r in spark.read.parquet(os.path.join(out, "game_log")).where("kind = 'event'").select("day").distinct().collect()}
+    (log,) = current_runs(spark, os.path.join(out, "game_log")).values()
+    events_days = {r["day"] for r in spark.read.parquet(log).where("kind = 'event'").select("day").distinct().collect()}
     assert events_days <= set(report)
+
+
+def test_compaction_keeps_every_row_and_later_batches(spark, tmp_dir):
+    path, schema = os.path.join(tmp_dir, "table"), "n bigint, day int, batch_id bigint"
+    for batch in range(6):
+        append_batch(spark.range(5).selectExpr(f"id + {10 * batch} as n", "cast(id % 2 as int) as day"), path, "day", batch)
+    rows = lambda: sorted(map(tuple, read_batches(spark, path, schema).select("n", "day", "batch_id").collect()))
+    opened = lambda: read_batches(spark, path, schema).select(F.input_file_name()).distinct().count()
+    before, files_before = rows(), opened()
+    compact_batches(spark, path, schema, "day")
+    assert rows() == before and opened() < files_before
+    append_batch(spark.range(1).selectExpr("id as n", "1 as day"), path, "day", 5)  # the newest batch, retried
+    append_batch(spark.range(1).selectExpr("99 as n", "1 as day"), path, "day", 6)
+    compact_batches(spark, path, schema, "day")
+    assert rows() == sorted([r for r in before if r[1:] != (1, 5)] + [(0, 1, 5), (99, 1, 6)])
+
+
+def test_compacted_store_keeps_its_pairs(spark, tmp_dir):
+    store = DirectoryStore(os.path.join(tmp_dir, "kv"))
+    for pairs in ([("a", "1"), ("b", "2")], [("a", None), ("c", "3")], [("b", "4")]):
+        store.write_frame(spark.createDataFrame(pairs, "key string, value string"))
+    store.compact(spark)
+    store.write_frame(spark.createDataFrame([("d", "5")], "key string, value string"))
+    assert {r["key"]: r["value"] for r in store.read(spark).collect()} == {"b": "4", "c": "3", "d": "5"}

@@ -10,9 +10,9 @@ from decimal import Decimal
 from lines import action_records, log_lines
 from test_cheats import BASE, value
 from playmetrics.operators import cheats
-from playmetrics.sources.actions import decode_actions
+from playmetrics.sources.actions import action_rejects, decode_actions, read_action_stream
 from playmetrics.sources.tables import ACTION_LOG_SCHEMA, GAME_LOG_SCHEMA, PURCHASES_SCHEMA
-from playmetrics.streaming import cheat_monitor, ingest, live_activity, revenue_monitor
+from playmetrics.streaming import actions, cheat_monitor, ingest, live_activity, revenue_monitor
 from playmetrics.streaming.common import read_table_stream, run_until_caught_up
 
 
@@ -73,10 +73,8 @@ def test_ingest_restart_keeps_each_line_once(spark, tmp_dir):
     src, events, rejects, ckpt = (os.path.join(tmp_dir, x) for x in ("src", "events", "rejects", "ckpt"))
     for i, (lines, name) in enumerate([(LINES_DAY1, "gs/game-20160201.log"), (LINES_DAY2, "gs/game-20160202.log")]):
         write_log(spark, src, i, lines, name)
-        for q in ingest.start_game_log_ingest(read_table_stream(spark, src, GAME_LOG_SCHEMA), events, rejects, ckpt, None):
-            run_until_caught_up(q)
-    for q in ingest.start_game_log_ingest(read_table_stream(spark, src, GAME_LOG_SCHEMA), events, rejects, ckpt, None):
-        run_until_caught_up(q)
+        run_until_caught_up(ingest.start_game_log_ingest(read_table_stream(spark, src, GAME_LOG_SCHEMA), events, rejects, ckpt, None))
+    run_until_caught_up(ingest.start_game_log_ingest(read_table_stream(spark, src, GAME_LOG_SCHEMA), events, rejects, ckpt, None))
     stored = ingest.read_ingested_events(spark, events).collect()
     assert sorted((r["log_file"], r["line_no"]) for r in stored) == [
         ("gs/game-20160201.log", 1), ("gs/game-20160201.log", 2), ("gs/game-20160202.log", 1), ("gs/game-20160202.log", 2)
@@ -94,3 +92,32 @@ def test_live_active_players_updates_late_days(spark, tmp_dir):
         run_until_caught_up(live_activity.start_live_active_players(stream, table, ckpt, None))
     got = {r["day"]: r["dau"] for r in live_activity.read_live_active_players(spark, table).collect()}
     assert got == {dt.date(2016, 2, 1): 3, dt.date(2016, 2, 2): 1}
+
+
+def test_records_an_hour_late_are_decoded_and_raise_alerts(spark, tmp_dir):
+    src, out = os.path.join(tmp_dir, "src"), lambda name: os.path.join(tmp_dir, name)
+    newer = burst("bot", 1, 3600, 2, 8) + [(0, 50, BASE, "not a record")]
+    older = burst("early", 100, 0, 2, 6) + burst("bot", 1, 3600, 2, 3) + [(0, 51, BASE, "neither")]
+    for i, rows in enumerate([newer, older]):
+        action_records(spark, rows).coalesce(1).write.parquet(os.path.join(src, f"part={i}"))
+        records = read_action_stream(spark, "parquet", {}, src)
+        run_until_caught_up(actions.run_action_decoder(records, out("actions"), out("rejects"), out("decoder"), None))
+        run_until_caught_up(cheat_monitor.run_cheat_monitor(records, out("store"), out("monitor"), trigger=None))
+    everything = action_records(spark, newer + older)
+    rows = lambda frame: sorted(map(tuple, frame.collect()))
+    assert rows(actions.read_stored_actions(spark, out("actions"))) == rows(decode_actions(everything))
+    assert rows(actions.read_stored_rejects(spark, out("rejects"))) == rows(action_rejects(everything))
+    alerts = cheat_monitor.read_alert_store(spark, out("store")).drop("key", "value")
+    assert rows(alerts) == rows(cheats.detect_cheaters(decode_actions(everything)))
+    assert {r["player"] for r in alerts.collect()} == {"bot", "early"}
+
+
+def test_live_active_players_counts_lines_weeks_late(spark, tmp_dir):
+    src, table, ckpt = (os.path.join(tmp_dir, x) for x in ("src", "table", "ckpt"))
+    newer = ["2|2016年2月20日,星期六,10:00:00|1.2.3.4|a|x|男|1"]
+    for i, lines in enumerate([newer, LINES_DAY1]):
+        write_log(spark, src, i, lines, f"f{i}")
+        stream = read_table_stream(spark, src, GAME_LOG_SCHEMA)
+        run_until_caught_up(live_activity.start_live_active_players(stream, table, ckpt, None))
+    got = {r["day"]: r["dau"] for r in live_activity.read_live_active_players(spark, table).collect()}
+    assert got == {dt.date(2016, 2, 1): 2, dt.date(2016, 2, 20): 1}
