@@ -24,7 +24,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmetrics.llm.slot_tables import SlotTable, slot_table
+from playmetrics.llm.slot_tables import SlotTable, slot_entries
 from playmetrics.llm.storage import settle
 from playmetrics.llm.texts import LOWER, NOT_SPACE, TextBlock, find_words, hash_spans, mix, sum_by_text, text_blocks
 
@@ -177,7 +177,7 @@ def _scorer(nodes: Broadcast, words: Broadcast) -> Callable:
     """Task code that scores texts; words that aren't in the table are left for a join."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, known = SlotTable(**nodes.value), SlotTable(**words.value)
+        tree, known = SlotTable.spread(**nodes.value), SlotTable.spread(**words.value)
         for batch in batches:
             for block in text_blocks(batch.column("text")):
                 runs, first_run = _runs(block)
@@ -217,9 +217,9 @@ def score_texts(documents: DataFrame, held_out: Column) -> DataFrame:
     training = texts.filter(~F.coalesce("held_out", F.lit(False))).select("text")
     tree = context_tree(count_keys(training, _runs))
     keyed = tree.mapInArrow(_keyed_nodes, "key long, n long, one double, own double")
-    nodes = context.broadcast(vars(slot_table(keyed, "key", "n", {"one": np.float64, "own": np.float32}, NODE_BITS)))
+    nodes = context.broadcast(slot_entries(keyed, "key", "n", {"one": np.float64, "own": np.float32}, NODE_BITS))
     vocabulary = settle(count_keys(training, _word_hashes))
-    words = context.broadcast(vars(slot_table(vocabulary, "key", "n", {"n": np.int64}, WORD_BITS)))
+    words = context.broadcast(slot_entries(vocabulary, "key", "n", {"n": np.int64}, WORD_BITS))
     totals = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("words")).first()
 
     scanned = settle(texts.mapInArrow(_scorer(nodes, words), _SCANNED).withColumn("row", F.monotonically_increasing_id()))

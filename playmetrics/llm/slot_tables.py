@@ -21,21 +21,30 @@ class SlotTable:
     keys: np.ndarray
     values: dict[str, np.ndarray]
 
+    @classmethod
+    def spread(cls, bits: int, keys: np.ndarray, values: dict[str, np.ndarray]) -> SlotTable:
+        """Puts each key and its values into its slot; no two keys share one."""
+        slots = (keys & np.uint64((1 << bits) - 1)).astype(np.int64)
+        table = cls(np.zeros(1 << bits, dtype=np.uint64), {name: np.zeros(1 << bits, dtype=column.dtype) for name, column in values.items()})
+        table.keys[slots] = keys
+        for name, column in values.items():
+            table.values[name][slots] = column
+        return table
+
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The slot of each key and whether the table holds the key."""
         slots = (keys & np.uint64(len(self.keys) - 1)).astype(np.int64)
         return slots, self.keys[slots] == keys
 
 
-def slot_table(frame: DataFrame, key: str, weight: str, values: dict[str, str], bits: int) -> SlotTable:
-    """Fills a table of ``2 ** bits`` slots from ``frame``; ``values`` maps column names to numpy types."""
+def slot_entries(frame: DataFrame, key: str, weight: str, values: dict[str, str], bits: int) -> dict:
+    """What a table of ``2 ** bits`` slots holds, as arguments of :meth:`SlotTable.spread`.
+
+    ``values`` maps columns of ``frame`` to numpy types.  Only filled slots
+    travel to the tasks.
+    """
     slot = F.col(key).bitwiseAND((1 << bits) - 1)
     heaviest = frame.groupBy(slot.alias("slot")).agg(F.max(F.struct(weight, key, *(v for v in values if v != weight))).alias("row"))
-    rows = heaviest.select("slot", f"row.{key}", *(f"row.{v}" for v in values)).toArrow()
-    slots = rows.column("slot").to_numpy()
-    keys = np.zeros(1 << bits, dtype=np.uint64)
-    keys[slots] = rows.column(key).to_numpy().view(np.uint64)
-    table = SlotTable(keys, {name: np.zeros(1 << bits, dtype=kind) for name, kind in values.items()})
-    for name, column in table.values.items():
-        column[slots] = rows.column(name).to_numpy()
-    return table
+    rows = heaviest.select(f"row.{key}", *(f"row.{v}" for v in values)).toArrow()
+    columns = {name: rows.column(name).to_numpy().astype(kind) for name, kind in values.items()}
+    return {"bits": bits, "keys": rows.column(key).to_numpy().view(np.uint64), "values": columns}
