@@ -3,7 +3,6 @@
 All log lines are made up for the test.
 """
 
-import datetime as dt
 import os
 
 from lines import log_lines
