@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmetrics.llm.slot_tables import SlotTable, slot_entries
-from playmetrics.llm.storage import settle
+from playmetrics.llm.storage import write_table
 from playmetrics.llm.texts import LOWER, NOT_SPACE, TextBlock, find_words, hash_spans, mix, sum_by_text, text_blocks
 
 # Bytes of context.
@@ -121,7 +121,8 @@ def context_tree(runs: DataFrame) -> DataFrame:
         more = F.greatest("estimate", "longer") + F.log1p(F.exp(-F.abs(F.col("estimate") - F.col("longer")))) - math.log(2)
         weighted = F.when(F.col("longer").isNull(), F.col("estimate")).otherwise(more)
         own = F.when(F.col("longer").isNull(), 1.0).otherwise(F.exp(F.col("estimate") - math.log(2) - F.col("weighted")))
-        level = settle(level.withColumn("weighted", weighted).withColumn("own", own))
+        level = level.withColumn("weighted", weighted).withColumn("own", own)
+        level = write_table(level.select("context", "node", "zeros", "ones", "weighted", "own"))
         kept = level.select(F.lit(depth).alias("depth"), "context", "node", "zeros", "ones", "own")
         tree = kept if tree is None else tree.union(kept)
         shorter = F.col("context").bitwiseAND((1 << 8 * max(depth - 1, 0)) - 1).alias("context")
@@ -218,11 +219,11 @@ def score_texts(documents: DataFrame, held_out: Column) -> DataFrame:
     tree = context_tree(count_keys(training, _runs))
     keyed = tree.mapInArrow(_keyed_nodes, "key long, n long, one double, own double")
     nodes = context.broadcast(slot_entries(keyed, "key", "n", {"one": np.float64, "own": np.float32}, NODE_BITS))
-    vocabulary = settle(count_keys(training, _word_hashes))
+    vocabulary = write_table(count_keys(training, _word_hashes))
     words = context.broadcast(slot_entries(vocabulary, "key", "n", {"n": np.int64}, WORD_BITS))
     totals = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("words")).first()
 
-    scanned = settle(texts.mapInArrow(_scorer(nodes, words), _SCANNED).withColumn("row", F.monotonically_increasing_id()))
+    scanned = write_table(texts.mapInArrow(_scorer(nodes, words), _SCANNED).withColumn("row", F.monotonically_increasing_id()))
     rare = scanned.select("row", F.explode("rare").alias("key")).join(vocabulary, "key")
     found = rare.groupBy("row").agg(F.count("*").alias("more_known"), F.sum(F.log10(F.col("n") + 1)).alias("more_logs"))
     base = F.col("logs") + F.coalesce("more_logs", F.lit(0.0)) - F.col("n_tokens") * math.log10(totals["tokens"] + totals["words"] + 1)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,16 @@ def settle(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def write_table(frame: DataFrame) -> DataFrame:
+    """Like :func:`settle`, but as compressed Parquet, for large tables of numbers.
+
+    The table lies under the library's work folder and isn't removed.
+    """
+    path = work_path(frame.sparkSession, "tables", uuid.uuid4().hex)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def small_side(frame: DataFrame, max_rows: int = SMALL_ROWS) -> DataFrame:
     """Marks a settled frame for a broadcast join if it has at most ``max_rows`` rows.
 
