@@ -7,7 +7,9 @@ from counts of short byte runs over all training texts: one grouped sum, then
 one more for each depth towards the root, where every node weighs its own
 estimate against those of its longer contexts.  Scoring mixes the estimates
 along the path with these weights; a context that training never saw leaves
-its share to the longest one that it did.
+its share to the longest one that it did.  Joins with the whole tree give the
+probability of every distinct run; tasks hold the most frequent ones, and the
+others are joined to the texts that have them.
 
 The code length of a text ends with an end mark, like its words.
 """
@@ -25,14 +27,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmetrics.llm.slot_tables import SlotTable, slot_entries
-from playmetrics.llm.storage import write_table
+from playmetrics.llm.storage import small_side, write_table
 from playmetrics.llm.texts import LOWER, NOT_SPACE, TextBlock, find_words, hash_spans, mix, sum_by_text, text_blocks
 
 # Bytes of context.
 DEPTH = 5
 
-# Slots of the tables that tasks hold, as powers of two: tree nodes and words.
-NODE_BITS = 22
+# Slots of the tables that tasks hold, as powers of two: byte runs and words.
+RUN_BITS = 22
 WORD_BITS = 20
 
 # Stands for the end of a text among the word hashes.
@@ -130,64 +132,86 @@ def context_tree(runs: DataFrame) -> DataFrame:
     return tree
 
 
-def _node_keys(depth: np.ndarray | int, context: np.ndarray, node: np.ndarray) -> np.ndarray:
-    return mix(mix(context + (np.uint64(depth) << np.uint64(56))) ^ node)
+def _bits_of(runs: DataFrame) -> DataFrame:
+    """key, n, context, node, bit: the eight binary choices behind the last byte of each run."""
+    byte, at = F.col("key").bitwiseAND(255), F.explode(F.sequence(F.lit(0), F.lit(7))).alias("at")
+    split = runs.select("key", "n", F.shiftright("key", 8).alias("context"), byte.alias("byte"), at)
+    node = F.expr("shiftright(byte, 8 - at) + shiftleft(1, at)").cast("int").alias("node")
+    return split.select("key", "n", "context", node, F.expr("shiftright(byte, 7 - at) & 1").alias("bit"))
 
 
-def _keyed_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        depth, context, node, zeros, ones, own = (c.to_numpy() for c in batch.columns)
-        keys = _node_keys(depth.astype(np.uint64), context.view(np.uint64), node.astype(np.uint64))
-        columns = [keys.view(np.int64), zeros + ones, (ones + 0.5) / (zeros + ones + 1), own]
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "n", "one", "own"])
+def _ending(context: str, depth: int) -> Column:
+    """The last ``depth`` bytes of a context."""
+    return F.col(context).bitwiseAND((1 << 8 * depth) - 1)
 
 
-def _log_chances(runs: np.ndarray, nodes: SlotTable) -> np.ndarray:
-    """log10 probability of the last byte of each run after the bytes before it.
+def node_chances(tree: DataFrame) -> list[DataFrame]:
+    """context, node, mixed, left, one for every node, by depth.
 
-    Runs with the same last bytes share the nodes of short contexts, so each
-    depth looks at distinct endings only and hands its mix on to longer ones.
+    ``one`` is the chance of a one after the node's context if training never
+    saw a longer one.  A node takes over the mix of the shorter contexts, and
+    the share of the weight that they left to longer ones.
+    """
+    levels = []
+    for depth in range(DEPTH + 1):
+        estimate = ((F.col("ones") + 0.5) / (F.col("zeros") + F.col("ones") + 1)).alias("estimate")
+        level = tree.filter(F.col("depth") == depth).select("context", "node", estimate, "own", _ending("context", max(depth - 1, 0)).alias("shorter"))
+        if depth:
+            above = levels[-1].select(F.col("context").alias("shorter"), "node", "mixed", "left")
+            level = level.join(small_side(above), ["shorter", "node"])
+        else:
+            level = level.withColumns({"mixed": F.lit(0.0), "left": F.lit(1.0)})
+        mixed, left = F.col("mixed") + F.col("left") * F.col("own") * F.col("estimate"), F.col("left") * (1 - F.col("own"))
+        levels.append(write_table(level.select("context", "node", mixed.alias("mixed"), left.alias("left"), (mixed + left * F.col("estimate")).alias("one"))))
+    return levels
+
+
+def run_chances(trained: DataFrame, others: DataFrame, tree: DataFrame) -> DataFrame:
+    """key, n, chance: log10 probability of the last byte of each run after the bytes before it.
+
+    All nodes of the ``trained`` runs are in the tree at full depth.  For runs
+    that only ``others`` have, each choice takes the longest context that is.
     """
-    endings, owners = [runs], []
-    for depth in range(DEPTH - 1, -1, -1):
-        owner, shorter = pd.factorize((endings[0] & np.uint64((1 << 8 * (depth + 1)) - 1)).view(np.int64))
-        endings.insert(0, shorter.view(np.uint64))
-        owners.insert(0, owner)
-    total, byte = np.zeros(len(runs)), runs & np.uint64(255)
-    for at in range(8):
-        size = len(endings[0])
-        mixed, left, last = np.zeros(size), np.ones(size), np.full(size, 0.5)
-        for depth, ending in enumerate(endings):
-            if depth:
-                mixed, left, last = (values[owners[depth - 1]] for values in (mixed, left, last))
-            node = ((ending & np.uint64(255)) >> np.uint64(8 - at)) + np.uint64(1 << at)
-            slots, found = nodes.find(_node_keys(depth, ending >> np.uint64(8), node))
-            one, own = nodes.values["one"][slots], np.where(found, nodes.values["own"][slots], 0)
-            mixed += left * own * one
-            left *= 1 - own
-            last = np.where(found, one, last)
-        mixed += left * last
-        total += np.log10(np.where(byte >> np.uint64(7 - at) & np.uint64(1), mixed, 1 - mixed))
-    return total
-
-
-_SCANNED = "doc_id long, held_out boolean, n_bytes long, n_tokens long, n_known long, logs double, score double, rare array<long>"
-
-
-def _scorer(nodes: Broadcast, words: Broadcast) -> Callable:
-    """Task code that scores texts; words that aren't in the table are left for a join."""
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, known = SlotTable.spread(**nodes.value), SlotTable.spread(**words.value)
+    levels = node_chances(tree)
+    known = _bits_of(trained).join(levels[-1].select("context", "node", "one"), ["context", "node"]).select("key", "n", "bit", "one")
+    new = _bits_of(others.join(trained, "key", "left_anti"))
+    for depth, level in enumerate(levels):
+        found = level.select(F.col("context").alias("ending"), F.col("node").alias("of"), F.col("one").alias(f"one_{depth}"))
+        new = new.join(small_side(found), (_ending("context", depth) == F.col("ending")) & (F.col("node") == F.col("of")), "left").drop("ending", "of")
+    new = new.select("key", "n", "bit", F.coalesce(*(f"one_{depth}" for depth in range(DEPTH, -1, -1)), F.lit(0.5)).alias("one"))
+    chance = F.sum(F.log10(F.when(F.col("bit") == 1, F.col("one")).otherwise(1 - F.col("one")))).alias("chance")
+    return known.union(new).groupBy("key", "n").agg(chance)
+
+
+def _scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Makes keys of runs, whose low bits are alike, into keys for a slot table."""
+    for batch in batches:
+        keys = mix(batch.column("key").to_numpy().view(np.uint64)).view(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(keys), batch.column("n"), batch.column("chance")], ["key", "n", "chance"])
+
+
+_SCANNED = "doc_id long, held_out boolean, n_bytes long, n_tokens long, n_known long, logs double, score double, rare array<long>, rare_runs array<long>"
+
+
+def _lists(values: np.ndarray, kept: np.ndarray, first: np.ndarray) -> pa.Array:
+    """The ``kept`` ones of each text's values."""
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(kept)])[first].astype(np.int32)), pa.array(values[kept].view(np.int64)))
+
+
+def _scorer(runs: Broadcast, words: Broadcast) -> Callable:
+    """Task code that scores texts; runs and words that aren't in the tables are left for a join."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chances, known = SlotTable.spread(**runs.value), SlotTable.spread(**words.value)
         for batch in batches:
             for block in text_blocks(batch.column("text")):
-                runs, first_run = _runs(block)
-                codes, distinct = pd.factorize(runs.view(np.int64))
-                chances = _log_chances(distinct.view(np.uint64), tree)[codes]
+                keys, first_run = _runs(block)
+                keys = mix(keys)
+                slots, scored = chances.find(keys)
+                score = np.where(scored, chances.values["chance"][slots], 0)
                 hashes, first = _word_hashes(block)
                 slots, found = known.find(hashes)
                 counts = np.where(found, known.values["n"][slots], 0)
-                rare = pa.array(hashes[~found].view(np.int64))
                 kept = batch.slice(block.first_row, block.rows)
                 columns = [
                     kept.column("doc_id"),
@@ -196,13 +220,14 @@ def _scorer(nodes: Broadcast, words: Broadcast) -> Callable:
                     pa.array(np.diff(first)),
                     pa.array(sum_by_text(found, first)),
                     pa.array(sum_by_text(np.log10(counts + 1), first)),
-                    pa.array(sum_by_text(chances, first_run)),
-                    pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(~found)])[first].astype(np.int32)), rare),
+                    pa.array(sum_by_text(score, first_run)),
+                    _lists(hashes, ~found, first),
+                    _lists(keys, ~scored, first_run),
                 ]
-                names = ["doc_id", "held_out", "n_bytes", "n_tokens", "n_known", "logs", "score", "rare"]
+                names = ["doc_id", "held_out", "n_bytes", "n_tokens", "n_known", "logs", "score", "rare", "rare_runs"]
                 yield pa.RecordBatch.from_arrays(columns, names)
 
-    return score
+    return scan
 
 
 def score_texts(documents: DataFrame, held_out: Column) -> DataFrame:
@@ -215,25 +240,29 @@ def score_texts(documents: DataFrame, held_out: Column) -> DataFrame:
     """
     context = documents.sparkSession.sparkContext
     texts = documents.select(F.col("doc_id").cast("long"), held_out.alias("held_out"), F.col("text").cast("string"))
-    training = texts.filter(~F.coalesce("held_out", F.lit(False))).select("text")
-    tree = context_tree(count_keys(training, _runs))
-    keyed = tree.mapInArrow(_keyed_nodes, "key long, n long, one double, own double")
-    nodes = context.broadcast(slot_entries(keyed, "key", "n", {"one": np.float64, "own": np.float32}, NODE_BITS))
+    kept_out = F.coalesce("held_out", F.lit(False))
+    training = texts.filter(~kept_out).select("text")
+    trained, others = (write_table(count_keys(part, _runs)) for part in (training, texts.filter(kept_out).select("text")))
+    chances = write_table(run_chances(trained, others, context_tree(trained)).mapInArrow(_scatter, "key long, n long, chance double"))
+    runs = context.broadcast(slot_entries(chances, "key", "n", {"chance": np.float64}, RUN_BITS))
     vocabulary = write_table(count_keys(training, _word_hashes))
     words = context.broadcast(slot_entries(vocabulary, "key", "n", {"n": np.int64}, WORD_BITS))
     totals = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("words")).first()
 
-    scanned = write_table(texts.mapInArrow(_scorer(nodes, words), _SCANNED).withColumn("row", F.monotonically_increasing_id()))
+    scanned = write_table(texts.mapInArrow(_scorer(runs, words), _SCANNED).withColumn("row", F.monotonically_increasing_id()))
     rare = scanned.select("row", F.explode("rare").alias("key")).join(vocabulary, "key")
     found = rare.groupBy("row").agg(F.count("*").alias("more_known"), F.sum(F.log10(F.col("n") + 1)).alias("more_logs"))
+    rare_runs = scanned.select("row", F.explode("rare_runs").alias("key")).join(chances, "key")
+    found_runs = rare_runs.groupBy("row").agg(F.sum("chance").alias("more_score"))
+    score = F.col("score") + F.coalesce("more_score", F.lit(0.0))
     base = F.col("logs") + F.coalesce("more_logs", F.lit(0.0)) - F.col("n_tokens") * math.log10(totals["tokens"] + totals["words"] + 1)
-    return scanned.drop("rare").join(found, "row", "left").select(
+    return scanned.drop("rare", "rare_runs").join(found, "row", "left").join(found_runs, "row", "left").select(
         "doc_id",
         "held_out",
         "n_tokens",
         (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
         F.lit(totals["tokens"]).cast("long").alias("train_tokens"),
         base.alias("base_score"),
-        "score",
-        (-F.col("score") * math.log2(10) / F.greatest("n_bytes", F.lit(1))).alias("bits_per_byte"),
+        score.alias("score"),
+        (-score * math.log2(10) / F.greatest("n_bytes", F.lit(1))).alias("bits_per_byte"),
     )

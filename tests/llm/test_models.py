@@ -62,6 +62,28 @@ def test_context_tree_matches_the_sequential_estimate(spark, monkeypatch):
         assert row["own"] == pytest.approx(weighted(context, f"{row['node']:b}", row["depth"])[1], abs=1e-6)
 
 
+def test_scores_use_every_node_of_the_tree(spark, monkeypatch):
+    """Few slots in the tasks' tables change nothing: each text has the probability that the whole tree gives."""
+    monkeypatch.setattr(language_model, "RUN_BITS", 4)
+    texts = [prose(20 + i, i) for i in range(12)] + ["Zebra 漢字", "", None]
+    docs = documents(spark, texts)
+    runs = language_model.count_keys(docs.filter("doc_id % 4 != 0").select("text"), language_model._runs)
+    tree = {(r["depth"], r["context"], r["node"]): r for r in language_model.context_tree(runs).collect()}
+    for row in language_model.score_texts(docs, F.col("doc_id") % 4 == 0).collect():
+        coded, score = bytes(5) + (texts[row["doc_id"]] or "").lower().encode() + b"\0", 0
+        for i in range(5, len(coded)):
+            for at in range(8):
+                mixed, left, last = 0, 1, 0.5
+                for depth in range(6):
+                    node = tree.get((depth, int.from_bytes(coded[i - depth : i], "big"), (1 << at) + (coded[i] >> 8 - at)))
+                    if node:
+                        last = (node["ones"] + 0.5) / (node["zeros"] + node["ones"] + 1)
+                        mixed, left = mixed + left * node["own"] * last, left * (1 - node["own"])
+                one = mixed + left * last
+                score += math.log10(one if coded[i] >> 7 - at & 1 else 1 - one)
+        assert row["score"] == pytest.approx(score)
+
+
 def test_model_prefers_text_like_its_corpus(spark):
     texts = [prose(200, i) for i in range(60)] + ["".join(random.Random(i).choices("qwxzjv kp", k=900)) for i in range(4)]
     rows = language_model.score_texts(documents(spark, texts), F.col("doc_id") >= 50).collect()
