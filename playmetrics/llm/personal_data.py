@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmetrics.llm.storage import settle
-from playmetrics.llm.texts import sum_by_text, text_blocks
+from playmetrics.llm.texts import find_words, sum_by_text, text_blocks
 
 #: Kinds of spans, in the order in which spans with the same start are listed.
 PATTERN_KINDS = ("email", "ip", "card", "phone")
@@ -43,20 +43,22 @@ NUMBER_NAMES = frozenset(
 )
 PUBLIC_NAMES = frozenset("commit sha md5 sha1 sha256 checksum digest revision isbn issn doi arxiv rfc version issue ticket page figure".split())
 
-_SECRET = re.compile(r"[A-Za-z0-9_+/-]{16,}")
+SECRET_LENGTH = 16
+_SECRET = re.compile(rf"[A-Za-z0-9_+/-]{{{SECRET_LENGTH},}}")
 _NUMBER = re.compile(r"[0-9](?:[\x20-]?[0-9]){8,}")
 _HEX_LENGTHS = frozenset([32, 40, 64])
 _WORD_BEFORE = re.compile(r"([^\W\d]+)[\s\"'=:#.]*\Z")
 
 # Votes of a labeler.
 YES, NO, SILENT = "y", "n", "-"
-LABELERS = ("shape", "named", "public", "assigned", "surprise", "checksum")
+LABELERS = ("shape", "named", "public", "assigned", "surprise", "checksum", "digits")
 
 # Least chance of a span that is reported.
 REPORTED = 0.5
 
 _PRIVATE_BYTES = np.zeros(256, dtype=bool)
 _PRIVATE_BYTES[[ord("@"), *range(ord("0"), ord("9") + 1)]] = True
+_SECRET_BYTES = np.array([bool(re.match("[A-Za-z0-9_+/-]", chr(byte))) for byte in range(256)])
 
 
 def luhn(digits: str) -> bool:
@@ -105,6 +107,7 @@ def _votes(kind: int, value: str, before: str) -> str:
             YES if re.search(r"[=:]\s*[\"']?\Z", before) else SILENT if is_secret else NO,
             YES if surprise >= (3 if is_secret else 2.2) else NO,
             SILENT if is_secret else YES if luhn(digits) else NO,
+            SILENT if not is_secret else YES if len(digits) >= 3 else NO,
         ]
     )
 
@@ -121,7 +124,7 @@ def candidates(text: str, taken: list[tuple[int, int, int]]) -> list[tuple[int,
             if any(start < e and s < end for s, e in covered):
                 continue
             digits, letters = len(_digits(value)), sum(map(str.isalpha, value))
-            if kind == 4 and not (digits >= 3 and letters >= 3):
+            if kind == 4 and letters < 3:
                 continue
             traits = f"{_votes(kind, value, text[max(start - 40, 0) : start])}{min(len(value) // 8, 9)}{4 * digits // len(value)}"
             found.append((start, kind, end, traits))
@@ -134,11 +137,12 @@ _FOUND_TYPE = pa.list_(pa.struct([("start", pa.int32()), ("kind", pa.int32()), (
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """All spans of each text; only texts with a digit or an at sign are read one by one."""
+    """All spans of each text; only texts with a digit, an at sign or a long key are read one by one."""
     for batch in batches:
         spans = []
         for block in text_blocks(batch.column("text")):
-            private = sum_by_text(_PRIVATE_BYTES[block.data], block.starts) > 0
+            keys = find_words(block, _SECRET_BYTES[block.data])
+            private = sum_by_text(_PRIVATE_BYTES[block.data], block.starts) + sum_by_text(keys.end - keys.begin >= SECRET_LENGTH, keys.first) > 0
             for i, wanted in enumerate(private):
                 found = []
                 if wanted:
@@ -171,8 +175,9 @@ def estimate_truth(votes: list[str], counts: np.ndarray, rounds: int = 50) -> np
 def _features(kind: int, traits: str) -> np.ndarray:
     """Which of all possible trait values a candidate has."""
     places = [{YES: 0, NO: 1, SILENT: 2}.get(trait, 0) + 3 * i for i, trait in enumerate(traits[: len(LABELERS)])]
-    places += [18 + int(traits[-2]), 28 + int(traits[-1]), 33 + (kind == 5)]
-    row = np.zeros(35)
+    first = 3 * len(LABELERS)
+    places += [first + int(traits[-2]), first + 10 + int(traits[-1]), first + 15 + (kind == 5)]
+    row = np.zeros(first + 17)
     row[places] = 1
     return row
 

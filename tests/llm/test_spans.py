@@ -70,6 +70,15 @@ def test_labelers_learn_which_candidates_are_private(spark):
     assert not any(found[i] for i in range(0, 200, 2))
 
 
+def test_keys_with_few_digits_are_found(spark):
+    # All keys are random characters made for the test; every other one has no digit at all.
+    key = lambda i: "".join(random.Random(i).choices("ABCDEFGHIJKLMNOPQRSTUVWXYZ", k=19)) + "7" * (i % 4 == 1)
+    texts = [prose(20, i) + (f" token: {key(i)} " if i % 2 else " donaudampfschifffahrt ") + prose(20, -i) for i in range(200)]
+    rows = personal_data.find_personal_data(documents(spark, texts)).collect()
+    found = {r["doc_id"]: [(s["kind"], texts[r["doc_id"]][s["start"] : s["end"]]) for s in r["spans"]] for r in rows}
+    assert found == {i: [("secret", key(i))] if i % 2 else [] for i in range(200)}
+
+
 def test_estimate_truth_trusts_labelers_that_agree():
     draw = random.Random(5)
     votes = []
