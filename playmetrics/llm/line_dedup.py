@@ -23,9 +23,9 @@ from playmetrics.llm.storage import settle, small_side
 SHINGLE_BYTES = 8
 SIMILARITY = 0.8
 
-# At the least similarity two lines share a band with a chance of 0.985, at 0.9
-# of 0.9999.
-BANDS = 8
+# At the least similarity two lines share two bands with a chance of 0.989, which
+# is what lines of large buckets need, and one with a chance of 0.999.
+BANDS = 13
 ROWS = 4
 
 # Lines of a bucket that are all compared with each other.

@@ -62,6 +62,16 @@ def test_lines_that_only_share_a_passage_all_stay(spark):
     assert sorted(r["text"] for r in result.collect()) == sorted(lines)
 
 
+def test_similar_lines_share_two_bands(spark):
+    """Lines of large buckets only meet again if they share a second one."""
+    draw, rows = random.Random(8), []
+    for i in range(0, 2_000, 2):
+        line = "".join(draw.choices("abcdefghijklmnop", k=400))
+        rows += [(i, line), (i + 1, line[:355] + "".join(draw.choices("qrstuvwxyz", k=45)))]
+    buckets = {r["id"]: set(r["buckets"]) for r in line_dedup._bands(spark.createDataFrame(rows, "id long, line string")).collect()}
+    assert sum(len(buckets[i] & buckets[i + 1]) >= 2 for i in range(0, 2_000, 2)) >= 970
+
+
 def test_line_dedup_runs_without_python(spark):
     frame = line_dedup.drop_repeated_lines(documents(spark, [prose(50, 1), prose(50, 2)]))
     assert "Python" not in frame._jdf.queryExecution().executedPlan().toString()
