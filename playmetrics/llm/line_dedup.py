@@ -6,7 +6,9 @@ a whole band meet in a bucket.  In a small bucket all lines are compared with
 each other.  In a large one, which is mostly a group of near copies, all are
 compared with one of them.  Where some differ from it, the bucket is dealt out
 again by pairs of bands, and ever more of the lines that differ are compared
-with all others there, until none are left.
+with all others there, until none are left.  Lines of a bucket that are linked to
+different ones may still be similar to each other: unless links connect them
+anyway or their distances from a common line rule it out, they are compared last.
 Comparisons take the exact Jaccard similarity.  Linked lines form components,
 and of each component the first occurrence stays, by document id and line
 number.
@@ -18,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmetrics.llm.components import connected_components
-from playmetrics.llm.storage import settle, small_side
+from playmetrics.llm.storage import settle, small_side, write_table
 
 SHINGLE_BYTES = 8
 SIMILARITY = 0.8
@@ -66,23 +68,45 @@ def _bands(lines: DataFrame) -> DataFrame:
 
 
 def _compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """a, b, similar: whether the exact Jaccard similarity of two lines is high enough."""
+    """a, b, likeness, similar: the exact Jaccard similarity of two lines, and whether it is high enough."""
     shingles = lambda line: F.transform(_shingle_starts(line), lambda at: _shingle_hash(line, at))
     first, second = (texts.select(F.col("id").alias(name), F.col("line").alias(f"line_{name}")) for name in "ab")
     sets = pairs.join(first, "a").join(second, "b").select("a", "b", *(F.array_distinct(shingles(F.col(f"line_{n}"))).alias(f"set_{n}") for n in "ab"))
     shared = F.size(F.array_intersect("set_a", "set_b"))
-    return sets.select("a", "b", (shared >= SIMILARITY * (F.size("set_a") + F.size("set_b") - shared)).alias("similar"))
+    either = F.size("set_a") + F.size("set_b") - shared
+    return sets.select("a", "b", (shared / either).alias("likeness"), (shared >= SIMILARITY * either).alias("similar"))
+
+
+def _links_between_groups(near: DataFrame, links: DataFrame, texts: DataFrame) -> DataFrame:
+    """a, b: links between lines that were only compared with others of their bucket.
+
+    ``near`` has what the leaders of each bucket found.  One minus the
+    similarity is a metric: a line that is far from a leader is also far from
+    all lines linked to it.  So only those around a leader's group, and not yet
+    connected with it, are compared with its members.
+    """
+    groups = small_side(connected_components(links))
+    for name in ("id", "leader"):
+        near = near.join(groups.select(F.col("node").alias(name), F.col("component").alias(f"group_{name}")), name, "left")
+    apart = F.coalesce("group_id", "id") != F.coalesce("group_leader", "leader")
+    around = write_table(near.filter(apart).select("bucket", "leader", F.col("id").alias("other"), F.col("likeness").alias("less")))
+    inside = near.filter("similar").select("bucket", "leader", "id", "likeness")
+    pairs = inside.join(around, ["bucket", "leader"]).filter(F.col("likeness") - F.col("less") <= 1 - SIMILARITY + 1e-9)
+    pairs = pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+    return write_table(_compare(pairs, texts).filter("similar").select("a", "b"))
 
 
 def similar_lines(lines: DataFrame) -> DataFrame:
     """a, b: links between different lines that connect each group of similar ones.
 
     A line is open in a bucket until it has been compared with all others there
-    or is linked to one that has.
+    or is linked to one that has.  What such links may hide is compared at the end.
+    Results of a round are stored as tables, whose size Spark knows: its
+    estimates for ever more joins would slow down all later plans.
     """
     bands = settle(_bands(lines))
     members = bands.select("id", F.explode("buckets").alias("bucket"), F.lit(True).alias("open"))
-    texts, links, leaders = None, bands.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0), 0
+    texts, near, links, leaders = None, None, bands.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0), 0
     while True:
         first = F.min(F.when(F.col("open"), F.col("id"))).alias("first")
         shared = members.groupBy("bucket").agg(first, F.count("*").alias("size"), F.count_if("open").alias("left"))
@@ -91,17 +115,20 @@ def similar_lines(lines: DataFrame) -> DataFrame:
         leads = F.col("open") & ((F.col("size") <= SMALL_BUCKET) | (F.col("id") == F.col("first")) | drawn)
         members = settle(members.join(small_side(shared), "bucket").select("id", "bucket", "open", leads.alias("leads")))
         if members.isEmpty():
-            return links
+            return links if near is None else links.union(_links_between_groups(near, links, texts))
         if texts is None:
             wanted = settle(members.select("id").distinct())
             texts = settle(lines.join(small_side(wanted), "id", "left_semi").groupBy("id").agg(F.first("line").cast("binary").alias("line")))
         met = members.filter("leads").select("bucket", F.col("id").alias("leader")).join(members, "bucket").filter("id != leader")
-        met = met.select("bucket", "id", F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b"))
-        compared = settle(_compare(met.select("a", "b").distinct(), texts)).filter("similar").drop("similar")
-        links = links.union(compared)
-        linked = met.join(compared, ["a", "b"]).select("bucket", "id", F.lit(True).alias("linked")).distinct()
+        met = met.select("bucket", "id", "leader", F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b"))
+        compared = write_table(_compare(met.select("a", "b").distinct(), texts).filter(F.col("likeness") >= 2 * SIMILARITY - 1 - 1e-9))
+        links = links.union(compared.filter("similar").select("a", "b"))
+        found = write_table(met.join(compared, ["a", "b"]).select("bucket", "id", "leader", "likeness", "similar"))
+        if leaders:
+            near = found if near is None else near.union(found)
+        linked = found.filter("similar").select("bucket", "id", F.lit(True).alias("linked")).distinct()
         still_open = F.col("open") & ~F.col("leads") & F.col("linked").isNull()
-        members = settle(members.join(linked, ["bucket", "id"], "left").select("id", "bucket", still_open.alias("open")))
+        members = write_table(members.join(linked, ["bucket", "id"], "left").select("id", "bucket", still_open.alias("open")))
         if not leaders:
             apart = settle(members.filter("open").select("bucket").distinct())
             dealt = members.join(small_side(apart), "bucket").join(bands, "id").select("id", "open", "bucket", F.explode("buckets").alias("other"))

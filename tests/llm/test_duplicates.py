@@ -72,6 +72,25 @@ def test_similar_lines_share_two_bands(spark):
     assert sum(len(buckets[i] & buckets[i + 1]) >= 2 for i in range(0, 2_000, 2)) >= 970
 
 
+def test_chains_of_similar_lines_stay_whole(spark, monkeypatch):
+    """With one hash to a band all lines of a chain meet, so the links must connect what all pairs do."""
+    monkeypatch.setattr(line_dedup, "ROWS", 1)
+    draw, lines = random.Random(6), []
+    for _ in range(3):
+        text = draw.choices("abcdefghijklmnop", k=400)
+        for step in range(20):
+            text[step * 30 % 400 : step * 30 % 400 + 30] = draw.choices("abcdefghijklmnop", k=30)
+            lines.append("".join(text))
+    sets = [{line[i : i + 8] for i in range(len(line) - 7)} for line in lines]
+    alike = [[j for j in range(i // 20 * 20, i // 20 * 20 + 20) if similar(sets[i], sets[j])] for i in range(len(lines))]
+    root = list(range(len(lines)))
+    for _ in range(20):
+        root = [min(root[j] for j in alike[i]) for i in range(len(lines))]
+    links = line_dedup.similar_lines(spark.createDataFrame(list(enumerate(lines)), "id long, line string"))
+    got = {r["node"]: r["component"] for r in connected_components(links).collect()}
+    assert got == {i: r for i, r in enumerate(root) if i != r}
+
+
 def test_line_dedup_runs_without_python(spark):
     frame = line_dedup.drop_repeated_lines(documents(spark, [prose(50, 1), prose(50, 2)]))
     assert "Python" not in frame._jdf.queryExecution().executedPlan().toString()
