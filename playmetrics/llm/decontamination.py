@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmetrics.llm.storage import settle, small_side
+from playmetrics.llm.storage import settle, small_side, store_rows
 from playmetrics.llm.texts import (
     ALPHANUMERIC,
     LOWER,
@@ -188,6 +188,8 @@ def find_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``documents`` without those that share a passage with the benchmark; rows without an id stay."""
-    hit = find_passages(documents, benchmark).filter("n_hit > 0").select(F.col("doc_id").alias("_contaminated_id")).distinct()
-    return documents.join(small_side(settle(hit)), F.col("doc_id") == F.col("_contaminated_id"), "left_anti")
+    """``documents`` without the rows that share a passage with the benchmark, whatever their doc_id."""
+    stored = store_rows(documents)
+    found = find_passages(stored.select(F.col("_stored_row").alias("doc_id"), "text"), benchmark)
+    hit = settle(found.filter("n_hit > 0").select(F.col("doc_id").alias("_stored_row")))
+    return stored.join(small_side(hit), "_stored_row", "left_anti").select(*documents.columns)

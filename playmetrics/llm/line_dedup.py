@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmetrics.llm.components import connected_components
-from playmetrics.llm.storage import settle, small_side, write_table
+from playmetrics.llm.storage import settle, small_side, store_rows, write_table
 
 SHINGLE_BYTES = 8
 SIMILARITY = 0.8
@@ -35,8 +35,8 @@ SMALL_BUCKET = 8
 
 
 def _lines(documents: DataFrame) -> DataFrame:
-    """doc_id, line_no, line, id (a 64-bit hash of the line) for every line that isn't blank."""
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.posexplode(F.split(F.col("text").cast("string"), "\n")).alias("line_no", "line"))
+    """_stored_row, doc_id, line_no, line, id (a 64-bit hash of the line) for every line that isn't blank."""
+    texts = documents.select("_stored_row", F.col("doc_id").cast("long").alias("doc_id"), F.posexplode(F.split(F.col("text").cast("string"), "\n")).alias("line_no", "line"))
     return texts.filter(F.trim("line") != "").withColumn("id", F.xxhash64("line"))
 
 
@@ -138,27 +138,28 @@ def similar_lines(lines: DataFrame) -> DataFrame:
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
-    """doc_id, dropped: the numbers of the lines that a similar line elsewhere makes redundant."""
+    """_stored_row, dropped: the numbers of the lines that a similar line elsewhere makes redundant."""
     lines = _lines(documents)
     groups = connected_components(similar_lines(lines))
-    placed = lines.select("doc_id", "line_no", "id").join(small_side(groups), F.col("id") == F.col("node"), "left")
-    placed = settle(placed.select("doc_id", "line_no", F.coalesce("component", "id").alias("component")))
-    here = F.struct("doc_id", "line_no")
+    placed = lines.select("_stored_row", "doc_id", "line_no", "id").join(small_side(groups), F.col("id") == F.col("node"), "left")
+    placed = settle(placed.select("_stored_row", "doc_id", "line_no", F.coalesce("component", "id").alias("component")))
+    here = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_stored_row", "line_no")
     kept = settle(placed.groupBy("component").agg(F.min(here).alias("kept"), F.count("*").alias("size")).filter("size > 1").drop("size"))
     redundant = placed.join(small_side(kept), "component").filter(~here.eqNullSafe(F.col("kept")))
-    return redundant.groupBy("doc_id").agg(F.collect_set("line_no").alias("dropped"))
+    return redundant.groupBy("_stored_row").agg(F.collect_set("line_no").alias("dropped"))
 
 
 def drop_repeated_lines(documents: DataFrame) -> DataFrame:
     """``documents`` without lines that repeat an earlier one, exactly or nearly.
 
     All columns stay; ``text`` loses the lines.  Blank lines are never dropped
-    or compared, and a null text stays null.  Rows that share a doc_id count as
-    one document and lose the same lines.  A document whose every line is
-    redundant keeps its row with an empty text.
+    or compared, and a null text stays null.  Every row is a document of its own,
+    also if its doc_id is null or repeated; rows without one come last.  A
+    document whose every line is redundant keeps its row with an empty text.
     """
-    repeated = settle(repeated_lines(documents)).select(F.col("doc_id").alias("_repeated_in"), F.col("dropped").alias("_repeated_lines"))
-    joined = documents.join(small_side(repeated), F.col("doc_id").cast("long").eqNullSafe(F.col("_repeated_in")), "left")
+    stored = store_rows(documents)
+    repeated = settle(repeated_lines(stored)).select("_stored_row", F.col("dropped").alias("_repeated_lines"))
+    joined = stored.join(small_side(repeated), "_stored_row", "left")
     kept = F.filter(F.split(F.col("text").cast("string"), "\n"), lambda line, at: ~F.array_contains("_repeated_lines", at))
     text = F.when(F.col("_repeated_lines").isNull(), F.col("text")).when(F.trim(F.array_join(kept, "")) == "", F.lit("")).otherwise(F.array_join(kept, "\n"))
     return joined.withColumn("text", text).select(*documents.columns)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmetrics.llm.components import connected_components
-from playmetrics.llm.storage import settle, small_side
+from playmetrics.llm.storage import settle, small_side, store_rows, write_table
 from playmetrics.llm.texts import (
     LOWER,
     NOT_SPACE,
@@ -277,13 +277,14 @@ def link_documents(documents: DataFrame) -> DataFrame:
 def keep_one_of_each(documents: DataFrame) -> DataFrame:
     """``documents`` without those that a near duplicate with a lesser doc_id stands for.
 
-    Rows that repeat both doc_id and text become one; rows without an id stay.
+    Every row is a document of its own, also if its doc_id is null or repeated;
+    rows without one come last.  Texts without words all stay.
     """
-    links = settle(link_documents(documents))
-    represented = settle(links.filter("doc_id != class_id").select(F.col("doc_id").alias("_linked_id")).distinct())
-    kept = documents.join(small_side(represented), F.col("doc_id") == F.col("_linked_id"), "left_anti")
-    repeated = settle(links.groupBy(F.col("doc_id").alias("_linked_id")).count().filter("_linked_id is not null and count > 1").select("_linked_id"))
-    if repeated.isEmpty():
-        return kept
-    same = F.col("doc_id") == F.col("_linked_id")
-    return kept.join(repeated, same, "left_anti").union(kept.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))
+    stored = store_rows(documents)
+    links = link_documents(stored.select(F.col("_stored_row").alias("doc_id"), "text"))
+    classes = settle(links.filter("n_links > 0 or doc_id != class_id").select(F.col("doc_id").alias("_stored_row"), "class_id"))
+    members = stored.select("_stored_row", F.col("doc_id").cast("long").alias("doc_id")).join(small_side(classes), "_stored_row")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_stored_row")
+    first = members.groupBy("class_id").agg(F.min(place)["_stored_row"].alias("first"))
+    represented = write_table(members.join(first, "class_id").filter("_stored_row != first").select("_stored_row"))
+    return stored.join(small_side(represented), "_stored_row", "left_anti").select(*documents.columns)

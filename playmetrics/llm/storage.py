@@ -36,6 +36,11 @@ def write_table(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def store_rows(frame: DataFrame) -> DataFrame:
+    """Stores ``frame`` with a key of its own for every row, in the column ``_stored_row``."""
+    return write_table(frame.withColumn("_stored_row", F.monotonically_increasing_id()))
+
+
 def small_side(frame: DataFrame, max_rows: int = SMALL_ROWS) -> DataFrame:
     """Marks a settled frame for a broadcast join if it has at most ``max_rows`` rows.
 

@@ -70,6 +70,16 @@ def test_one_row_for_each_odd_document(spark, name):
     assert len(OPERATORS[name](spark, docs).collect()) == len(ODD) + 3
 
 
+def test_rows_without_an_id_are_judged_one_by_one(spark):
+    item, copied = prose(60, 2), prose(60, 3)
+    texts = ["first\nsecond", "other\nsecond", "third\nunlike the rest"]
+    unnamed = lambda texts: documents(spark, texts).withColumn("doc_id", F.lit(None).cast("long"))
+    lines = [r["text"] for r in line_dedup.drop_repeated_lines(unnamed(texts).coalesce(1)).collect()]
+    assert sorted(lines) == ["first\nsecond", "other", "third\nunlike the rest"]
+    assert [r["text"] for r in near_duplicates.keep_one_of_each(unnamed([copied, copied])).collect()] == [copied]
+    assert [r["text"] for r in decontamination.drop_contaminated(unnamed([item, copied]), benchmark(spark)).collect()] == [copied]
+
+
 @pytest.mark.parametrize("name", sorted(OPERATORS))
 def test_empty_table_gives_no_rows(spark, name):
     assert OPERATORS[name](spark, documents(spark, [])).collect() == []
