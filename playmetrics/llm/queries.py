@@ -2,23 +2,28 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmetrics.llm import (
+    conversation_trie,
     decontamination,
     html_text,
     language_model,
+    lexical_search,
     line_dedup,
     near_duplicates,
     personal_data,
     quality_network,
     quality_rules,
     source_mixing,
+    token_counts,
     toxicity,
 )
 from playmetrics.llm.labelled import id_remainder
-from playmetrics.llm.storage import read_table
+from playmetrics.llm.storage import read_table, write_table
 
 # Classifiers learn from all labels but those in the first of so many folds.
 LABEL_FOLDS = 5
@@ -26,6 +31,14 @@ LABEL_FOLDS = 5
 # The language model doesn't learn from this one of so many folds.
 MODEL_FOLDS, HELD_OUT_FOLD = 7, 2
 
+# The tokenizer whose tokens are counted, and the most that fit a training window.
+TOKENIZER = "word_bpe_49k.json"
+WINDOW_TOKENS = 2048
+
+# Conversations come in runs of so many that may share an opening, of at most so many turns.
+RUN_OF_CONVERSATIONS = 5
+MOST_SHARED_TURNS = 8
+
 # Least quality score of an accepted document.
 QUALITY_ACCEPTED = 0.3
 
@@ -98,3 +111,32 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     documents, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
     index = toxicity.fit_index(documents, labels.filter(id_remainder(F.col("doc_id"), LABEL_FOLDS) != 0))
     return toxicity.score_documents(documents, index, id_remainder(F.col("doc_id"), LABEL_FOLDS) == 0)
+
+
+def rank_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that share the most and rarest words with each benchmark item."""
+    items = read_table(spark, folder, "benchmark").withColumnRenamed("item_id", "query_id")
+    return lexical_search.rank_documents(read_table(spark, folder, "documents"), items).withColumnRenamed("query_id", "item_id")
+
+
+def count_tokens(spark: SparkSession, folder: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Every document's size in bytes and tokens, and whether it is too long for one training window.
+
+    The tokenizer's file is looked for in the folder that TOKENIZER_DIR names,
+    unless it is given.
+    """
+    file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+    counts = token_counts.count_tokens(read_table(spark, folder, "documents"), file)
+    return counts.withColumn("over_limit", F.col("n_tokens") > WINDOW_TOKENS)
+
+
+def build_conversation_trie(spark: SparkSession, folder: str) -> DataFrame:
+    """The trie of all conversations after each has taken its opening from the first of its run.
+
+    How many turns are shared follows from a checksum of the conversation's id.
+    """
+    turns = write_table(conversation_trie.number_turns(read_table(spark, folder, "conversations")))
+    base = F.col("conv_id") - F.col("conv_id") % RUN_OF_CONVERSATIONS
+    shared = id_remainder(F.col("conv_id"), MOST_SHARED_TURNS + 1)
+    rebuilt = write_table(conversation_trie.share_openings(turns, base, shared, MOST_SHARED_TURNS))
+    return conversation_trie.build_trie(turns.select("conv_id"), rebuilt)
