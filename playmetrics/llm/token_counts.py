@@ -145,7 +145,7 @@ def _counter(shortcut: Shortcut) -> Callable[[list[str]], list[int]]:
             known, remembered = dict.fromkeys(shortcut.whole, 1), 0
         by_rule = [plain.issuperset(piece) and unicodedata.is_normalized("NFC", piece) and not special.search(piece) for piece in pieces]
         words = [split.findall(piece.lower()) if simple else [] for piece, simple in zip(pieces, by_rule)]
-        new = set().union(*words) - known.keys()
+        new = [word for word in set().union(*words) if word not in known]
         for word in new:
             known[word] = len(tokenizer.model.tokenize(word.encode().decode("latin-1").translate(BYTE_CHARACTERS)))
         remembered += sum(map(len, new))
