@@ -10,6 +10,7 @@ needs event order.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from playmetrics.functions.ratios import ratio, round_ratio
@@ -122,3 +123,28 @@ def distribution_share(distributions: dict[str, tuple[DataFrame, str]]) -> DataF
         "players",
         (F.lit(100.0) * ratio(F.col("players"), F.col("_total"))).alias("pct"),
     )
+
+
+def _median(values):
+    """Median of an array without nulls; null if it is empty."""
+    ordered, size = F.sort_array(values), F.size(values)
+    return (F.get(ordered, F.floor((size - 1) / 2).cast("int")) + F.get(ordered, F.floor(size / 2).cast("int"))) / 2
+
+
+def unusual_kpi_days(report: DataFrame, width: float = 5.0) -> DataFrame:
+    """``day, metric, value, expected, low, high, unusual`` for each metric of every calendar day.
+
+    A day should resemble the same weekday of the four weeks before: ``expected``
+    is their median, of two at least.  How far the days of the last four weeks
+    missed theirs, as a median of seven at least, times ``width`` is the room on
+    either side.  Medians keep a single bad day from widening the limits.
+    """
+    values = report.select("day", F.explode(F.create_map(*[part for name in KPI_METRICS for part in (F.lit(name), F.col(name).cast("double"))])).alias("metric", "value"))
+    days = W.partitionBy("metric").orderBy("day")
+    weekdays = F.array_compact(F.array(*(F.lag("value", 7 * weeks).over(days) for weeks in range(1, 5))))
+    expected = values.withColumn("weekdays", weekdays).withColumn("expected", F.when(F.size("weekdays") >= 2, _median(F.col("weekdays"))))
+    misses = F.collect_list(F.abs(F.col("value") - F.col("expected"))).over(days.rowsBetween(-28, -1))
+    judged = expected.withColumn("misses", misses).withColumn("room", F.when(F.size("misses") >= 7, width * _median(F.col("misses"))))
+    limits = judged.withColumns({"low": F.col("expected") - F.col("room"), "high": F.col("expected") + F.col("room")})
+    outside = (F.col("value") < F.col("low") - 1e-9) | (F.col("value") > F.col("high") + 1e-9)
+    return limits.select("day", "metric", "value", "expected", "low", "high", outside.alias("unusual"))

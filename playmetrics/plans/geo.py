@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from playmetrics.operators import geo, retention
+from playmetrics.config import source_path
+from playmetrics.functions.events import ACTIVE_TYPES
+from playmetrics.operators import geo, periods, retention
+from playmetrics.operators.filters import filter_event_types
 from playmetrics.plans import inputs
 from playmetrics.plans.logs import GAME_EVENTS_CTES
+from playmetrics.sinks.runs import store_run
 from playmetrics.sources import ip_rules as rules_source
 
 # Rules walked in rule order, keeping a rule unless it overlaps one already
@@ -104,6 +110,18 @@ SELECT day, province, cohort, d1_retained, d7_retained,
 FROM counts
 """
 
+# Exact counts, which the estimates come close to.
+PERIOD_ACTIVE_PLAYERS_SQL = "WITH RECURSIVE " + LOCATED_CTES + """
+, active AS (SELECT DISTINCT day, province, player FROM located WHERE event_type IN ('1', '2')
+), asked AS (
+    SELECT DISTINCT CAST(date_trunc('month', day) AS DATE) AS first_day, last_day(day) AS last_day FROM active
+    UNION SELECT DISTINCT CAST(date_trunc('week', day) AS DATE), CAST(date_trunc('week', day) AS DATE) + 6 FROM active
+)
+SELECT first_day, last_day, province, CAST(count(DISTINCT player) AS DOUBLE) AS players_est
+FROM asked JOIN active ON day BETWEEN first_day AND last_day
+GROUP BY GROUPING SETS ((first_day, last_day, province), (first_day, last_day))
+"""
+
 
 def read_ip_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept IP rules: well formed and not overlapping an earlier kept rule."""
@@ -145,3 +163,17 @@ def retention_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
     events = inputs.events(spark, data_dir)
     located = geo.located_registrations(events, inputs.ip_ranges(spark, data_dir))
     return retention.retention_by_province(events, located)
+
+
+def period_active_players(
+    spark: SparkSession, data_dir: str, asked: list[tuple[dt.date, dt.date]] | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """Estimated distinct players of any periods, per province and overall.
+
+    Stores one small summary for each day and province, from which all periods
+    are answered; by default every calendar month and week.
+    """
+    active = filter_event_types(inputs.events(spark, data_dir), ACTIVE_TYPES).select("day", "player", "ip")
+    located = geo.join_ip_ranges(geo.encode_ip_addresses(active), inputs.ip_ranges(spark, data_dir))
+    folder = f"{output_dir.rstrip('/')}/player_summaries" if output_dir else source_path(spark, data_dir, "player_summaries")
+    return periods.period_active_players(store_run(periods.summarise_players(located), folder), asked)

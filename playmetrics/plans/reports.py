@@ -30,6 +30,7 @@ from playmetrics.plans.geo import LOCATED_CTES, PROVINCE_DISTRIBUTION_SQL
 from playmetrics.plans.playtime import AVERAGE_PLAY_HOURS_SQL, PLAYER_SESSIONS_CTE
 from playmetrics.plans.profile import GENDER_DISTRIBUTION_SQL, LEVEL_DISTRIBUTION_SQL
 from playmetrics.sinks import catalog, files
+from playmetrics.sinks.checkpoints import settle
 from playmetrics.sinks.concurrent import run_concurrently
 from playmetrics.sinks.runs import current_runs, list_run, run_folder, store_run
 from playmetrics.sources.game_log import store_game_log, stored_events
@@ -136,6 +137,28 @@ UNION ALL SELECT 'gender', 2
 UNION ALL SELECT 'rank', 5
 """
 
+UNUSUAL_KPI_DAYS_SQL = "WITH kpi AS (" + DAILY_KPI_REPORT_SQL + """), series AS (
+    SELECT day, unnest(['dnu', 'dau', 'd1_rate', 'd7_rate', 'avg_sessions', 'avg_hours']) AS metric,
+        unnest([CAST(dnu AS DOUBLE), dau, d1_rate, d7_rate, avg_sessions, avg_hours]) AS value
+    FROM kpi
+), expected AS (
+    SELECT s.*, (
+        SELECT CASE WHEN count(p.value) >= 2 THEN median(p.value) END FROM series p
+        WHERE p.metric = s.metric AND s.day - p.day IN (7, 14, 21, 28)
+    ) AS expected
+    FROM series s
+), spread AS (
+    SELECT e.*, (
+        SELECT CASE WHEN count(abs(p.value - p.expected)) >= 7 THEN median(abs(p.value - p.expected)) END FROM expected p
+        WHERE p.metric = e.metric AND p.day BETWEEN e.day - 28 AND e.day - 1
+    ) AS spread
+    FROM expected e
+)
+SELECT day, metric, value, expected, expected - 5 * spread AS low, expected + 5 * spread AS high,
+    value < expected - 5 * spread - 0.000000001 OR value > expected + 5 * spread + 0.000000001 AS unusual
+FROM spread
+"""
+
 
 def _out(spark: SparkSession, data_dir: str, output_dir: str | None, *parts: str) -> str:
     if output_dir:
@@ -320,6 +343,11 @@ def distribution_share(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def unusual_kpi_days(spark: SparkSession, data_dir: str, width: float = 5.0) -> DataFrame:
+    """Days whose figures leave their weekday's usual range, so that outages and campaigns are noticed."""
+    return kpi.unusual_kpi_days(settle(kpi.daily_kpi(inputs.events(spark, data_dir))), width)
+
+
 def write_daily_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stores daily new users in a day-keyed table and reads the table back."""
     path = _out(spark, data_dir, output_dir, "daily", "dnu_values")

@@ -81,9 +81,14 @@ CASES = [
     ("playmetrics.plans.growth", "weekly_growth_accounting", "WEEKLY_GROWTH_ACCOUNTING_SQL"),
     ("playmetrics.plans.growth", "cohort_ltv", "COHORT_LTV_SQL"),
     ("playmetrics.plans.growth", "kpi_restatements", "KPI_RESTATEMENTS_SQL"),
+    ("playmetrics.plans.accounts", "login_location_alerts", "LOGIN_LOCATION_ALERTS_SQL"),
+    ("playmetrics.plans.accounts", "purchase_logins", "PURCHASE_LOGINS_SQL"),
+    ("playmetrics.plans.lifecycle", "onboarding_funnel", "ONBOARDING_FUNNEL_SQL"),
+    ("playmetrics.plans.reports", "unusual_kpi_days", "UNUSUAL_KPI_DAYS_SQL"),
     ("playmetrics.streaming.cheat_monitor", "cheat_monitor", "CHEAT_MONITOR_SQL"),
     ("playmetrics.streaming.actions", "decode_actions_stream", "DECODE_ACTIONS_STREAM_SQL"),
     ("playmetrics.streaming.actions", "action_rejects_stream", "ACTION_REJECTS_STREAM_SQL"),
+    ("playmetrics.streaming.live_sessions", "live_play_sessions", "LIVE_PLAY_SESSIONS_SQL"),
     ("playmetrics.streaming.revenue_monitor", "revenue_monitor", "REVENUE_MONITOR_SQL"),
     ("playmetrics.streaming.ingest", "ingest_game_log_incremental", "INGEST_GAME_LOG_INCREMENTAL_SQL"),
     ("playmetrics.streaming.live_activity", "live_active_players", "LIVE_ACTIVE_PLAYERS_SQL"),
