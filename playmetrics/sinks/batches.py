@@ -23,9 +23,13 @@ from playmetrics.sinks.runs import current_runs, list_run, run_folder
 
 
 def append_batch(rows: DataFrame, path: str, by: str | None, batch_id: int) -> None:
-    """Stores ``rows`` partitioned by column ``by`` (if any) and by batch."""
+    """Stores ``rows`` partitioned by column ``by`` (if any) and by batch.
+
+    Rows of one hour or day are brought together first, so that a batch leaves
+    few files however many tasks it had; a busy day is still split.
+    """
     (
-        rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        (rows.hint("rebalance", by) if by else rows).withColumn("batch_id", F.lit(batch_id).cast("long"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*filter(None, [by]), "batch_id")

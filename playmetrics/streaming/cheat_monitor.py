@@ -2,7 +2,7 @@
 
 Records are read from the topic (from the earliest offset on first start) in
 micro-batches of ten seconds.  Each batch stores its uses of the watched
-potion by arrival hour and sets undecodable records aside.  Then it counts
+potion by arrival day and sets undecodable records aside.  Then it counts
 anew the 30-second windows that it touched, from all stored uses of those
 hours, so a record counts however late it comes and the job holds no state of
 its own but these tables.
@@ -39,7 +39,7 @@ from playmetrics.streaming.common import job_folder, run_until_caught_up, start,
 
 USES_SCHEMA = (
     "topic string, kafka_partition int, kafka_offset bigint, arrival_ts timestamp, event_type string, "
-    "player string, item string, ts timestamp, hour bigint, batch_id bigint"
+    "player string, item string, ts timestamp, hour bigint, day date, batch_id bigint"
 )
 STORE_COLUMNS = ["window_start", "window_end", "player", "uses", "gap_ms", "alert", "key", "value"]
 STORE_SCHEMA = (
@@ -62,11 +62,13 @@ def _hour(time: str) -> Column:
 def touched_windows(spark: SparkSession, uses: DataFrame, uses_path: str) -> DataFrame:
     """Counts anew every window in which ``uses`` fall, from all stored uses.
 
-    Only the arrival hours that these windows overlap are read.
+    Only the arrival days that these windows overlap are read, and only their
+    touched hours are counted.
     """
     windows = sliding_item_usage(uses).select("window_start", "window_end", "player")
     hours = windows.select(F.explode(F.sequence(_hour("window_start"), _hour("window_end"))).alias("hour")).distinct()
-    stored = read_batches(spark, uses_path, USES_SCHEMA).join(hours, "hour", "left_semi")
+    days = [row["day"] for row in hours.select(F.to_date(F.timestamp_seconds(F.col("hour") * 3600)).alias("day")).distinct().collect()]
+    stored = read_batches(spark, uses_path, USES_SCHEMA).where(F.col("day").isin(days)).join(hours, "hour", "left_semi")
     usage = sliding_item_usage(stored.select(*ACTION_COLUMNS).distinct())
     return usage.join(windows.select("window_start", "player"), ["window_start", "player"], "left_semi")
 
@@ -77,9 +79,9 @@ def _batch_writer(store_path: str, min_uses: int, max_gap_ms: float, kv_store=No
         parsed = parse_action_records(records)
         rejects = parsed.where("reason is not null").select(*REJECT_COLUMNS, F.to_date("arrival_ts").alias("arrival_day"))
         append_batch(rejects, f"{store_path}/rejects", "arrival_day", batch_id)
-        uses = filter_item_use(parsed.where("reason is null")).select(*ACTION_COLUMNS, _hour("arrival_ts").alias("hour")).persist()
+        uses = filter_item_use(parsed.where("reason is null")).select(*ACTION_COLUMNS, _hour("arrival_ts").alias("hour"), F.to_date("arrival_ts").alias("day")).persist()
         if not uses.isEmpty():
-            append_batch(uses, f"{store_path}/uses", "hour", batch_id)
+            append_batch(uses, f"{store_path}/uses", "day", batch_id)
             rows = frequent_item_users(touched_windows(spark, uses, f"{store_path}/uses"), min_uses).select(
                 "*", (F.col("gap_ms") < max_gap_ms).alias("alert"), alert_key().alias("key"), alert_value().alias("value")
             )

@@ -34,10 +34,11 @@ def read_table_stream(spark: SparkSession, path: str, schema, max_files_per_trig
     return reader.parquet(path)
 
 
-# Version of the streaming jobs' state layout.  A checkpoint can only be
-# resumed by a query whose stateful operators match it, so this is raised
-# whenever a job's stateful plan changes; older checkpoints are left alone.
-STATE_VERSION = "state-v2"
+# Version of the streaming jobs' state and table layout.  A checkpoint can only
+# be resumed by a query whose stateful operators match it, so this is raised
+# whenever a job's stateful plan or a stored table's partitioning changes; older
+# checkpoints are left alone.
+STATE_VERSION = "state-v3"
 
 
 def job_folder(spark: SparkSession, job: str, source: str, *parts: str) -> str:
