@@ -88,7 +88,7 @@ def load_action_log(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ACTION_LOG_SCHEMA).parquet(path)
 
 
-def read_action_stream(spark: SparkSession, source_format: str, options: dict[str, str], path: str | None = None) -> DataFrame:
+def read_action_stream(spark: SparkSession, source_format: str, options: dict[str, str | int], path: str | None = None) -> DataFrame:
     """Action records as a streaming DataFrame.
 
     With ``source_format="kafka"`` the options name the brokers and topics

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from playmetrics.plans.cheats import ACTION_REJECTS_SQL, DECODE_ACTIONS_SQL
 from playmetrics.sinks.batches import append_batch, read_batches
 from playmetrics.sources.actions import ACTION_COLUMNS, REJECT_COLUMNS, parse_action_records, read_action_stream
-from playmetrics.streaming.common import job_folder, run_until_caught_up, start, table_glob
+from playmetrics.streaming.common import file_options, job_folder, run_until_caught_up, start, table_glob
 
 ACTIONS_SCHEMA = (
     "topic string, kafka_partition int, kafka_offset bigint, arrival_ts timestamp, event_type string, "
@@ -59,19 +59,19 @@ def read_stored_rejects(spark: SparkSession, rejects_path: str) -> DataFrame:
     return read_batches(spark, rejects_path, REJECTS_SCHEMA).select(*REJECT_COLUMNS).distinct()
 
 
-def _replay(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+def _replay(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None) -> tuple[str, str]:
     source = table_glob(data_dir, "action_log")
-    records = read_action_stream(spark, "parquet", {}, source)
+    records = read_action_stream(spark, "parquet", file_options(max_files_per_trigger), source)
     actions, rejects, checkpoint = (job_folder(spark, "decode_actions", source, part) for part in ("actions", "rejects", "checkpoint"))
     run_until_caught_up(run_action_decoder(records, actions, rejects, checkpoint, None))
     return actions, rejects
 
 
-def decode_actions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def decode_actions_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Replays the folder's topic export through the decoder; returns the actions table."""
-    return read_stored_actions(spark, _replay(spark, data_dir)[0])
+    return read_stored_actions(spark, _replay(spark, data_dir, max_files_per_trigger)[0])
 
 
-def action_rejects_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def action_rejects_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Replays the folder's topic export through the decoder; returns the rejects table."""
-    return read_stored_rejects(spark, _replay(spark, data_dir)[1])
+    return read_stored_rejects(spark, _replay(spark, data_dir, max_files_per_trigger)[1])

@@ -35,7 +35,7 @@ from playmetrics.plans.cheats import DETECT_CHEATERS_CTE
 from playmetrics.sinks.batches import append_batch, read_batches
 from playmetrics.sinks.keyvalue import DirectoryStore, write_key_values
 from playmetrics.sources.actions import ACTION_COLUMNS, REJECT_COLUMNS, parse_action_records, read_action_stream
-from playmetrics.streaming.common import job_folder, run_until_caught_up, start, table_glob
+from playmetrics.streaming.common import file_options, job_folder, run_until_caught_up, start, table_glob
 
 USES_SCHEMA = (
     "topic string, kafka_partition int, kafka_offset bigint, arrival_ts timestamp, event_type string, "
@@ -121,7 +121,7 @@ def read_alert_store(spark: SparkSession, store_path: str) -> DataFrame:
     )
 
 
-def cheat_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def cheat_monitor(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Replays the folder's action topic export through the monitor and returns the alert store.
 
     Alongside the alert changelog, each batch sets or deletes the alerts' keys
@@ -131,7 +131,7 @@ def cheat_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     source = table_glob(data_dir, "action_log")
     store = job_folder(spark, "cheat_monitor", source, "store")
     kv_store = DirectoryStore(job_folder(spark, "cheat_monitor", source, "kv"))
-    records = read_action_stream(spark, "parquet", {}, source)
+    records = read_action_stream(spark, "parquet", file_options(max_files_per_trigger), source)
     checkpoint = job_folder(spark, "cheat_monitor", source, "checkpoint")
     run_until_caught_up(run_cheat_monitor(records, store, checkpoint, trigger=None, kv_store=kv_store))
     return read_alert_store(spark, store)

@@ -28,10 +28,12 @@ def table_glob(data_dir: str, name: str) -> str:
 
 def read_table_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
     """A Parquet table (folder or glob) as a stream; new files become new input."""
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    return spark.readStream.schema(schema).options(**file_options(max_files_per_trigger)).parquet(path)
+
+
+def file_options(max_files_per_trigger: int | None) -> dict[str, int]:
+    """Options of a file stream that takes at most so many files in a micro-batch (None: all)."""
+    return {"maxFilesPerTrigger": max_files_per_trigger} if max_files_per_trigger else {}
 
 
 # Version of the streaming jobs' state and table layout.  A checkpoint can only

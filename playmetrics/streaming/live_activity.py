@@ -46,10 +46,10 @@ def read_live_active_players(spark: SparkSession, table_path: str) -> DataFrame:
     return read_daily_report(spark, f"{table_path}/dau", "dau", "bigint")
 
 
-def live_active_players(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_active_players(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streams the folder's game log through the live DAU job; returns the table."""
     source = table_glob(data_dir, "game_log")
-    lines = read_table_stream(spark, source, GAME_LOG_SCHEMA)
+    lines = read_table_stream(spark, source, GAME_LOG_SCHEMA, max_files_per_trigger)
     table = job_folder(spark, "live_active_players", source, "table")
     run_until_caught_up(start_live_active_players(lines, table, job_folder(spark, "live_active_players", source, "checkpoint"), None))
     return read_live_active_players(spark, table)

@@ -56,10 +56,10 @@ def read_running_revenue(spark: SparkSession, total_path: str) -> DataFrame:
     )
 
 
-def revenue_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_monitor(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Replays the folder's payment records through the monitor; returns the total."""
     source = table_glob(data_dir, "purchases")
-    purchases = read_table_stream(spark, source, PURCHASES_SCHEMA)
+    purchases = read_table_stream(spark, source, PURCHASES_SCHEMA, max_files_per_trigger)
     totals = job_folder(spark, "revenue_monitor", source, "totals")
     query = start_revenue_monitor(purchases, totals, job_folder(spark, "revenue_monitor", source, "checkpoint"), trigger=None)
     run_until_caught_up(query)
