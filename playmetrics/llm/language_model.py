@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmetrics.llm.slot_tables import SlotTable, slot_entries
-from playmetrics.llm.storage import small_side, write_table
+from playmetrics.llm.storage import large_side, small_side, write_table
 from playmetrics.llm.texts import LOWER, NOT_SPACE, TextBlock, find_words, hash_spans, mix, sum_by_text, text_blocks
 
 # Bytes of context.
@@ -173,8 +173,8 @@ def run_chances(trained: DataFrame, others: DataFrame, tree: DataFrame) -> DataF
     that only ``others`` have, each choice takes the longest context that is.
     """
     levels = node_chances(tree)
-    known = _bits_of(trained).join(levels[-1].select("context", "node", "one"), ["context", "node"]).select("key", "n", "bit", "one")
-    new = _bits_of(others.join(trained, "key", "left_anti"))
+    known = _bits_of(trained).join(large_side(levels[-1].select("context", "node", "one")), ["context", "node"]).select("key", "n", "bit", "one")
+    new = _bits_of(others.join(large_side(trained), "key", "left_anti"))
     for depth, level in enumerate(levels):
         found = level.select(F.col("context").alias("ending"), F.col("node").alias("of"), F.col("one").alias(f"one_{depth}"))
         new = new.join(small_side(found), (_ending("context", depth) == F.col("ending")) & (F.col("node") == F.col("of")), "left").drop("ending", "of")
@@ -250,13 +250,13 @@ def score_texts(documents: DataFrame, held_out: Column) -> DataFrame:
     totals = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("words")).first()
 
     scanned = write_table(texts.mapInArrow(_scorer(runs, words), _SCANNED).withColumn("row", F.monotonically_increasing_id()))
-    rare = scanned.select("row", F.explode("rare").alias("key")).join(vocabulary, "key")
+    rare = scanned.select("row", F.explode("rare").alias("key")).join(large_side(vocabulary), "key")
     found = rare.groupBy("row").agg(F.count("*").alias("more_known"), F.sum(F.log10(F.col("n") + 1)).alias("more_logs"))
-    rare_runs = scanned.select("row", F.explode("rare_runs").alias("key")).join(chances, "key")
+    rare_runs = scanned.select("row", F.explode("rare_runs").alias("key")).join(large_side(chances), "key")
     found_runs = rare_runs.groupBy("row").agg(F.sum("chance").alias("more_score"))
     score = F.col("score") + F.coalesce("more_score", F.lit(0.0))
     base = F.col("logs") + F.coalesce("more_logs", F.lit(0.0)) - F.col("n_tokens") * math.log10(totals["tokens"] + totals["words"] + 1)
-    return scanned.drop("rare", "rare_runs").join(found, "row", "left").join(found_runs, "row", "left").select(
+    return scanned.drop("rare", "rare_runs").join(large_side(found), "row", "left").join(large_side(found_runs), "row", "left").select(
         "doc_id",
         "held_out",
         "n_tokens",

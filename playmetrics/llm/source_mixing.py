@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from playmetrics.llm.storage import settle, small_side
+from playmetrics.llm.storage import settle, small_side, store_rows
 from playmetrics.llm.texts import NOT_SPACE, find_words, sum_by_text, text_blocks
 
 # Weights of the sources in code-point order, repeating.
@@ -47,18 +47,20 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             letters = sum_by_text(_LETTERS[block.data], block.starts)
             quality.append((letters + 1) / (sum_by_text(filled, block.starts) + 1))
         if sizes:
-            columns = [batch.column("doc_id"), batch.column("source"), np.concatenate(sizes), np.concatenate(quality) ** 4]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc_id", "source", "size", "quality"])
+            others = batch.drop_columns(["text"])
+            columns = [*others.columns, pa.array(np.concatenate(sizes)), pa.array(np.concatenate(quality) ** 4)]
+            yield pa.RecordBatch.from_arrays(columns, [*others.schema.names, "size", "quality"])
 
 
-def measure_documents(documents: DataFrame) -> DataFrame:
-    """doc_id, source, size in words, and quality between 0 and 1.
+def measure_documents(documents: DataFrame, *row_keys: str) -> DataFrame:
+    """doc_id, source, the ``row_keys`` (long), size in words, and quality between 0 and 1.
 
     Quality is the share of letters among the characters that are not white
     space, to the fourth power; tables and decorated text get little of it.
     """
-    return documents.select("doc_id", F.col("source").cast("string"), F.col("text").cast("string")).mapInArrow(
-        _measure, "doc_id long, source string, size long, quality double"
+    measured = "".join(f", {key} long" for key in row_keys)
+    return documents.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), *row_keys, F.col("text").cast("string")).mapInArrow(
+        _measure, f"doc_id long, source string{measured}, size long, quality double"
     )
 
 
@@ -113,16 +115,18 @@ def _budget_ends(keyed: DataFrame, budgets: DataFrame) -> DataFrame:
     return ends
 
 
-def mix_sources(sizes: DataFrame, targets: DataFrame, seed: int = 17) -> DataFrame:
+def mix_sources(sizes: DataFrame, targets: DataFrame, seed: int = 17, row_key: str | None = None) -> DataFrame:
     """doc_id, size, source_size, target, taken: the words that the mix takes of each document.
 
     ``sizes`` has doc_id, source, size and quality, ``targets`` has source,
     source_size and target.  ``taken`` counts repeats: a trainer reads that
     many words of the text, starting over at its end.  Empty documents take
     nothing; null sources form one source; rows with one id and size are
-    interchangeable.
+    interchangeable.  A ``row_key`` among the columns of ``sizes`` is returned,
+    too, and draws the rows without an id.
     """
-    hashed = (F.xxhash64("doc_id", F.lit(seed)).bitwiseAND((1 << 52) - 1) + 1) / F.lit(float(1 << 52))
+    drawn_by = F.coalesce("doc_id", row_key) if row_key else F.col("doc_id")
+    hashed = (F.xxhash64(drawn_by, F.lit(seed)).bitwiseAND((1 << 52) - 1) + 1) / F.lit(float(1 << 52))
     keyed = sizes.withColumn("key", -F.log(hashed) / F.greatest("quality", F.lit(0.01)))
     epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     budgets = settle(
@@ -131,14 +135,14 @@ def mix_sources(sizes: DataFrame, targets: DataFrame, seed: int = 17) -> DataFra
     ends = small_side(_budget_ends(keyed, budgets))
     placed = keyed.join(ends, keyed["source"].eqNullSafe(ends["source"])).drop(ends["source"])
     placed = placed.withColumn("range", F.floor(F.col("key") / KEY_RANGES[-1]))
-    line = W.partitionBy("source").orderBy("key", "doc_id", "size").rowsBetween(W.unboundedPreceding, -1)
+    line = W.partitionBy("source").orderBy("key", "doc_id", "size", *filter(None, [row_key])).rowsBetween(W.unboundedPreceding, -1)
     room = F.col("words_left") - F.coalesce(F.sum("size").over(line), F.lit(0))
     inside = placed.filter(F.col("range") == F.col("last_range")).withColumn("more", F.greatest(F.lit(0), F.least("size", room)))
     outside = placed.filter(F.col("range") != F.col("last_range")).withColumn(
         "more", F.when(F.col("range") < F.col("last_range"), F.col("size")).otherwise(0)
     )
     taken = (F.col("epochs") * F.col("size") + F.col("more")).cast("long").alias("taken")
-    return inside.unionByName(outside).select("doc_id", "size", "source_size", "target", taken)
+    return inside.unionByName(outside).select("doc_id", "size", "source_size", "target", taken, *filter(None, [row_key]))
 
 
 def mix_documents(documents: DataFrame) -> DataFrame:
@@ -151,8 +155,11 @@ def select_mix(documents: DataFrame) -> DataFrame:
     """The documents that the mix reads, with ``taken``: how many words it takes of each.
 
     A number above the text's own words means that it is read again from its
-    start.  A column that is already called ``taken`` is replaced.
+    start.  A column that is already called ``taken`` is replaced.  Every row has
+    a share of its own, also if its doc_id is missing or repeated.
     """
-    mixed = mix_documents(documents).filter("taken > 0").groupBy(F.col("doc_id").alias("_mixed_id")).agg(F.max("taken").alias("_mixed_taken"))
-    joined = documents.join(mixed, F.col("doc_id").cast("long").eqNullSafe(F.col("_mixed_id")))
-    return joined.withColumn("taken", F.col("_mixed_taken")).drop("_mixed_id", "_mixed_taken")
+    stored = store_rows(documents)
+    sizes = settle(measure_documents(stored, "_stored_row"))
+    mixed = mix_sources(sizes, source_targets(sizes), row_key="_stored_row").filter("taken > 0")
+    joined = stored.join(mixed.select("_stored_row", F.col("taken").alias("_mixed_taken")), "_stored_row")
+    return joined.withColumn("taken", F.col("_mixed_taken")).drop("_stored_row", "_mixed_taken")

@@ -46,7 +46,16 @@ def small_side(frame: DataFrame, max_rows: int = SMALL_ROWS) -> DataFrame:
 
     Beyond that the join shuffles both sides, with Spark's handling of skew.
     """
-    return F.broadcast(frame) if frame.limit(max_rows + 1).count() <= max_rows else frame
+    return F.broadcast(frame) if frame.limit(max_rows + 1).count() <= max_rows else large_side(frame)
+
+
+def large_side(frame: DataFrame) -> DataFrame:
+    """Keeps Spark from broadcasting a stored frame in a join.
+
+    Spark judges a table by the size of its compressed files, which can be far
+    below what it takes in memory.
+    """
+    return frame.hint("merge")
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -88,3 +88,30 @@ def test_rules_reject_decorated_and_repetitive_text(spark):
     rules = quality_rules.fit_rules(docs, labels)
     assert sorted(r["doc_id"] for r in quality_rules.keep_documents(docs, rules).collect()) == list(range(120))
     assert sorted(r["doc_id"] for r in quality_rules.judge(docs, rules).filter("kept").collect()) == list(range(120))
+
+
+def test_rows_without_an_id_or_with_one_id_stay_within_the_budget(spark):
+    docs = documents(spark, [prose(10 + i % 50, i) for i in range(200)], ("a", "a", "a", "b"))
+    unnamed = docs.withColumn("doc_id", F.when(F.col("doc_id") % 3 == 0, None).when(F.col("doc_id") % 3 == 1, 7).otherwise(F.col("doc_id")))
+    selected = source_mixing.select_mix(unnamed).groupBy("source").agg(F.sum("taken").alias("taken"))
+    sizes = source_mixing.measure_documents(docs)
+    target = {r["source"]: r["target"] for r in source_mixing.source_targets(sizes).collect()}
+    assert all(abs(r["taken"] - target[r["source"]]) <= 0.5 for r in selected.collect())
+
+
+def test_base_counts_of_quality_rules_equal_counting_by_hand(spark):
+    texts = [prose(90, 1), prose(30, 2) * 3, "# a | b\n\n a \n a \nA b\n" * 4, "ÄÖ 漢字 $$ <p>&", " \n\t\n", "", None, "x y z x y z x", "one\x0btwo three\none\x0btwo three\n"]
+
+    def by_hand(text):
+        found = re.findall("[^\x20\x09-\x0d]+", text or "")
+        runs = [tuple(found[i : i + 3]) for i in range(len(found) - 2)]
+        repeated = {k for i, run in enumerate(runs) if runs.count(run) > 1 for k in range(i, i + 3)}
+        lines = [line for line in (text or "").split("\n") if re.search("[^\x20\x09-\x0d]", line)]
+        symbols = len(re.findall("[#*$%&|<>]", text or ""))
+        failed = len(found) < 50 or 100 * len(repeated) > 50 * len(found)
+        return len(found), sum(map(len, found)), symbols, len(lines) - len(set(lines)), len(repeated), failed
+
+    docs = documents(spark, texts)
+    rules = quality_rules.fit_rules(docs, spark.createDataFrame([], "doc_id long, quality int, toxic int"))
+    got = {r["doc_id"]: tuple(r)[1:7] for r in quality_rules.judge(docs, rules).collect()}
+    assert got == {i: by_hand(text) for i, text in enumerate(texts)}
