@@ -255,9 +255,11 @@ def daily_kpi_report_compat(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def _snapshot(spark: SparkSession, df: DataFrame, data_dir: str, output_dir: str | None, table: str, label_col: str) -> DataFrame:
-    path = _out(spark, data_dir, output_dir, "snapshots", table)
-    files.write_distribution(df, path, label_col)
-    return files.read_distribution(spark, path).withColumnRenamed("label", label_col)
+    """Replaces a snapshot table; returns its rows from a folder of this run, which a later one leaves alone."""
+    counts = df.select(F.col(label_col).cast("string").alias(label_col), F.col("players").cast("long").alias("players"))
+    stored = store_run(counts, _out(spark, data_dir, output_dir, "snapshot_runs", table))
+    files.write_distribution(stored, _out(spark, data_dir, output_dir, "snapshots", table), label_col)
+    return stored
 
 
 def province_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -356,8 +358,6 @@ def write_daily_report(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def write_distribution(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Stores the province distribution as a snapshot and reads it back."""
-    path = _out(spark, data_dir, output_dir, "snapshots", "province_values")
+    """Stores the province distribution as a snapshot and returns its rows, also readable after the next run."""
     dist = geo.province_distribution(inputs.events(spark, data_dir), inputs.ip_ranges(spark, data_dir))
-    files.write_distribution(dist, path, "province")
-    return files.read_distribution(spark, path)
+    return _snapshot(spark, dist, data_dir, output_dir, "province_values", "province").withColumnRenamed("province", "label")

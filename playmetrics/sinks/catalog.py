@@ -55,16 +55,13 @@ def publish_report_tables(spark: SparkSession, reports: dict[str, DataFrame], da
     back from the saved tables, so they describe what was stored.  Any write
     error propagates.
     """
-    def save(table: str, df: DataFrame) -> DataFrame:
+    def save(table: str, df: DataFrame) -> tuple[str, int]:
         name = f"`{database}`.`{table}`"
         writer = conform_report(df, table).write.mode("overwrite").format("parquet")
         if location:
             writer = writer.option("path", f"{location.rstrip('/')}/{table}")
         writer.saveAsTable(name)
-        return spark.table(name).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(table).alias("table"), "row_count")
+        return table, spark.table(name).count()
 
     counts = run_concurrently([partial(save, table, df) for table, df in reports.items()])
-    result = counts[0]
-    for more in counts[1:]:
-        result = result.unionByName(more)
-    return result
+    return spark.createDataFrame(counts, "table string, row_count bigint")

@@ -7,7 +7,7 @@ import os
 
 from lines import log_lines
 from playmetrics.plans import logs, reports
-from playmetrics.sinks.files import read_daily_report
+from playmetrics.sinks.files import read_daily_report, read_distribution
 
 
 def line(code, day, player, hour=10):
@@ -71,3 +71,13 @@ def test_lines_are_combined_before_any_shuffle(spark, tmp_dir, data_root):
     plan = latest_player_level(events)._jdf.queryExecution().executedPlan().toString()
     below = plan[plan.rindex("Exchange") :]
     assert "HashAggregate" in below and "Scan parquet" in below and "Sort" not in below
+
+
+def test_a_distribution_outlives_the_next_run(spark, tmp_dir):
+    data, out = folder(spark, tmp_dir, "log", [line(1, 1, "a"), line(1, 3, "b")]), os.path.join(tmp_dir, "out")
+    first = reports.gender_report(spark, data, out)
+    folder(spark, tmp_dir, "log", [line(1, 1, "a")])
+    second = reports.gender_report(spark, data, out)
+    males = lambda frame: max(r["players"] for r in frame.collect())
+    assert (males(first), males(second)) == (2, 1)
+    assert males(read_distribution(spark, f"{out}/snapshots/gender")) == 1
