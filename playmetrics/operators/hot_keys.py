@@ -17,7 +17,7 @@ from playmetrics.sinks.checkpoints import settle
 HOT_ROWS = 1_000_000
 
 
-def join_facts(rows: DataFrame, facts: DataFrame, key: str, broadcast_max_rows: int = BROADCAST_MAX_ROWS, hot_rows: int = HOT_ROWS) -> DataFrame:
+def join_facts(rows: DataFrame, facts: DataFrame, key: str | list[str], broadcast_max_rows: int = BROADCAST_MAX_ROWS, hot_rows: int = HOT_ROWS) -> DataFrame:
     """Inner join of ``rows`` with ``facts``, which has at most one row for each key.
 
     Few facts are broadcast.  Beyond ``broadcast_max_rows``, only those of keys
