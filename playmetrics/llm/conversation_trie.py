@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from playmetrics.llm.storage import settle, write_table
+from playmetrics.llm.storage import SMALL_ROWS, settle, write_table
+from playmetrics.operators.hot_keys import join_facts
 
 # Turns of a conversation that are counted through by one task.
 BLOCK_TURNS = 512
@@ -136,7 +137,7 @@ def build_trie(conv_ids: DataFrame, turns: DataFrame) -> DataFrame:
     whole = keyed.groupBy("conv_id").agg(F.count("*").alias("depth"), F.bit_xor("key_1").alias("key_1"), F.bit_xor("key_2").alias("key_2"), F.sum("n_bytes").alias("total"))
     whole = settle(conv_ids.select("conv_id").distinct().join(whole, "conv_id", "left").na.fill(0))
     sequences = settle(whole.groupBy(*NODE).agg(F.count("*").alias("weight"), F.min("conv_id").alias("sequence"), F.first("total").alias("total")))
-    members = whole.join(sequences.select(*NODE, "sequence"), NODE).select("sequence", "conv_id")
+    members = join_facts(whole, sequences.select(*NODE, "sequence"), NODE, SMALL_ROWS).select("sequence", "conv_id")
 
     # One conversation stands for each sequence; these are its prefixes.
     steps = keyed.withColumnRenamed("conv_id", "sequence").join(sequences.select("sequence"), "sequence", "left_semi")
@@ -153,7 +154,7 @@ def build_trie(conv_ids: DataFrame, turns: DataFrame) -> DataFrame:
 
     # A node belongs to the sequence with its smallest member.  A sequence owns
     # its prefixes from some depth on, and the one before has the parent's name.
-    named = prefixes.join(prefixes.groupBy(*NODE).agg(F.min("sequence").alias("conv_id")), NODE)
+    named = join_facts(prefixes, settle(prefixes.groupBy(*NODE).agg(F.min("sequence").alias("conv_id"))), NODE, SMALL_ROWS)
     named = write_table(named.join(ends.select("sequence", "total"), "sequence").withColumn("rest", F.expr("total - so_far + n_bytes")).drop("total", "so_far", "n_bytes"))
     owns = F.col("conv_id") == F.col("sequence")
     owned = named.groupBy("sequence").agg(
