@@ -18,7 +18,8 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, rows: i
 
     The rows are drawn by a hash of their id, so a rerun gets the same ones.
     Rows without an id or a 0/1 label are left out, and so is an id whose
-    labels disagree.  An id that many documents share doesn't lift the bound.
+    labels disagree.  Of documents that share an id, the least text counts, so
+    that they don't lift the bound.
     """
     given = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(label).cast("int").alias("label"))
     agreed = (
@@ -30,4 +31,5 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, rows: i
     )
     drawn = settle(agreed.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    return texts.join(F.broadcast(drawn), "doc_id").limit(rows)
+    found = texts.join(F.broadcast(drawn), "doc_id")
+    return found.groupBy("doc_id").agg(F.min("text").alias("text"), F.first("label").alias("label"))
