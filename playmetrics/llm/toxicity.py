@@ -1,12 +1,15 @@
 """Scores toxicity by the nearest labelled examples under TF-IDF cosine.
 
-Labelled documents choose the terms that tell the labels apart and become the
-examples of an inverted index: one row of impacts for each term, over examples
-in blocks, with the greatest impact of each block.  The product of a document
+Every word of a text counts, by its rarity among all documents and by how
+strongly the labelled examples that hold it lean to one label; so does the
+beginning of a longer word, which stands for its stem.  The examples
+are kept in an inverted index, in blocks.  The posting lists of most words are
+short and read whole.  Those of the most frequent words would be the long ones;
+they are tiles with the greatest impact of each block.  The product of a text
 with these maxima bounds its similarity to a whole block, so blocks that can't
 hold one of its nearest examples are skipped, and the result is still exact.
-The neighbours vote with their similarity; votes are calibrated on the
-examples themselves, each of them left out of its own vote.
+The neighbours vote with their similarity; votes are calibrated on the examples
+themselves, each of them left out of its own vote.
 """
 
 from __future__ import annotations
@@ -17,234 +20,293 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from playmetrics.llm.labelled import labelled_sample
 from playmetrics.llm.storage import settle
 from playmetrics.llm.texts import ALPHANUMERIC, LOWER, TextBlock, find_words, hash_spans, text_blocks
 
-# Labelled documents in the index at most.
+# Labelled documents in the index at most, and bytes of their texts together; the longest are left out first.
 TRAINING_ROWS = 20_000
+TRAINING_BYTES = 128 << 20
 
-# Terms of the index: at most so many, out of so many candidates, and only if their
-# chi-squared statistic against the label can't be chance among millions of terms.
-MOST_TERMS = 256
-CANDIDATE_TERMS = 20_000
-LEAST_EVIDENCE = 30.0
+# A word whose chi-squared statistic against the label is this high has half of its weight.
+HALF_EVIDENCE = 30.0
 
-# A word counts as a term, and so does each of its beginnings of these many bytes,
-# which stand for its stem.
-STEM_BYTES = (4, 5, 6)
+# Weight of a text's length beside its words.
+LENGTH_WEIGHT = 0.6
+
+# The beginning of so many bytes of a longer word counts as a word too.
+STEM_BYTES = 6
 
 NEIGHBOURS = 15
 BLOCK_EXAMPLES = 128
 
+# Words whose posting lists are tiles, and texts that are compared at a time.
+TILE_WORDS = 256
+TEXTS_AT_ONCE = 256
+
+# Similarities are compared to nine digits; of equal ones the earlier example is nearer.
+_DIGITS = 1e9
+_PLACES = 1 << 20
+
+
+@dataclass
+class WordCounts:
+    """How often each of some texts has each known word, by text, and all words of each text."""
+
+    text: np.ndarray
+    word: np.ndarray
+    count: np.ndarray
+    n_words: np.ndarray
+
 
-def _term_hashes(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Every occurrence of a term, the text that it is in, and the word before it (0: none)."""
+def _hash_words(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Every word and stem of the block, the text that it is in, the word before it (0: none), and the words of each text."""
     data = LOWER[block.data]
     words = find_words(block, ALPHANUMERIC[data])
-    hashes, rows = [hash_spans(data, words.begin, words.end)], [np.arange(len(words.begin))]
-    before = np.concatenate([[np.uint64(0)], hashes[0][:-1]])[: len(words.begin)]
+    hashes, text = hash_spans(data, words.begin, words.end), words.text_of_word()
+    before = np.concatenate([[np.uint64(0)], hashes[:-1]])[: len(hashes)]
     before[words.first[:-1][np.diff(words.first) > 0]] = 0
-    for size in STEM_BYTES:
-        rows.append(np.flatnonzero(words.end - words.begin > size))
-        hashes.append(hash_spans(data, words.begin[rows[-1]], words.begin[rows[-1]] + size))
-    rows = np.concatenate(rows)
-    return np.concatenate(hashes), words.text_of_word()[rows], before[rows]
-
+    longer = np.flatnonzero(words.end - words.begin > STEM_BYTES)
+    stems = hash_spans(data, words.begin[longer], words.begin[longer] + STEM_BYTES)
+    return np.concatenate([hashes, stems]), np.concatenate([text, text[longer]]), np.concatenate([before, before[longer]]), np.diff(words.first)
 
-def _look_up(hashes: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The place of each hash among the sorted ``terms``, and whether it is one of them."""
-    place = np.minimum(np.searchsorted(terms, hashes), len(terms) - 1)
-    return place, terms[place] == hashes
 
+def count_words(block: TextBlock, known: np.ndarray) -> WordCounts:
+    """Counts the words whose hashes are among the sorted ``known`` ones."""
+    hashes, text, _, n_words = _hash_words(block)
+    if not len(known):
+        return WordCounts(text[:0], text[:0], text[:0], n_words)
+    place = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+    hit = known[place] == hashes
+    pairs, count = np.unique(text[hit] * len(known) + place[hit], return_counts=True)
+    return WordCounts(pairs // len(known), pairs % len(known), count, n_words)
 
-def count_terms(block: TextBlock, terms: np.ndarray) -> np.ndarray:
-    """How often each text has each of the sorted ``terms``, and its number of words in a last column."""
-    hashes, text, _ = _term_hashes(block)
-    n_words = np.diff(find_words(block, ALPHANUMERIC[LOWER[block.data]]).first)
-    if not len(terms):
-        return n_words[:, None]
-    place, hit = _look_up(hashes, terms)
-    counts = np.bincount(text[hit] * len(terms) + place[hit], minlength=block.rows * len(terms))
-    return np.column_stack([counts.reshape(block.rows, -1), n_words])
 
-
-def _distinct_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _settings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each word of a text with each word that it follows there; ``first`` is 1 once for each word."""
     for batch in batches:
         labels = batch.column("label").to_numpy()
         for block in text_blocks(batch.column("text")):
-            hashes, text, _ = _term_hashes(block)
-            pairs = np.unique(np.stack([hashes, text.astype(np.uint64)]), axis=1)
-            label = labels[block.first_row + pairs[1].astype(np.int64)]
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[0].view(np.int64)), pa.array(label)], ["term", "label"])
-
-
-def _surprising(seen: DataFrame, share: float, most: int) -> np.ndarray:
-    """The terms of ``seen`` (term, n, k) whose k of n ones stand out most from ``share``, in order."""
-    statistic = F.pow(F.col("k") - F.col("n") * share, F.lit(2)) / (F.col("n") * share * (1 - share))
-    best = seen.withColumn("statistic", statistic).filter(F.col("statistic") >= LEAST_EVIDENCE).orderBy(F.desc("statistic"), "term").limit(most)
-    return np.sort(np.array([row["term"] for row in best.collect()], dtype=np.int64).view(np.uint64))
-
-
-def choose_terms(sample: DataFrame) -> np.ndarray:
-    """Hashes of the terms that tell the labels of ``sample`` (text, label) apart, in order.
-
-    The words of a much copied document follow its label too.  So terms that
-    stand out by documents must also do so when each word that they follow
-    counts once: copies add nothing to that.
+            hashes, text, before, _ = _hash_words(block)
+            order = np.lexsort((before, hashes, text))
+            hashes, text, before = hashes[order], text[order], before[order]
+            new_word = np.ones(len(order), dtype=bool)
+            new_word[1:] = (hashes[1:] != hashes[:-1]) | (text[1:] != text[:-1])
+            kept = new_word.copy()
+            kept[1:] |= before[1:] != before[:-1]
+            columns = [hashes[kept].view(np.int64), before[kept].view(np.int64), new_word[kept].astype(np.int32), labels[block.first_row + text[kept]]]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["word", "before", "first", "label"])
+
+
+def weigh_evidence(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words of ``sample`` (text, label), in order, and how much each tells about the label (0 to 1).
+
+    The words of a much copied document follow its label too.  So a word's
+    evidence is the lesser of two: by documents, and by the words that it
+    follows, each counted once.  Copies add nothing to the latter.
     """
-    share = sample.agg(F.avg("label")).first()[0]
-    if not share or share == 1:
-        return np.empty(0, dtype=np.uint64)
-    texts = sample.select("text", "label")
-    held = texts.mapInArrow(_distinct_terms, "term long, label int").groupBy("term")
-    terms = _surprising(held.agg(F.count("*").alias("n"), F.sum("label").alias("k")), share, CANDIDATE_TERMS)
-    if not len(terms):
-        return terms
-
-    def settings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            labels = batch.column("label").to_numpy()
-            for block in text_blocks(batch.column("text")):
-                hashes, text, before = _term_hashes(block)
-                hit = _look_up(hashes, terms)[1]
-                columns = [hashes[hit].view(np.int64), before[hit].view(np.int64), labels[block.first_row + text[hit]]]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["term", "before", "label"])
-
-    settings_seen = texts.mapInArrow(settings, "term long, before long, label int").groupBy("term", "before").agg(F.avg("label").alias("label"))
-    return _surprising(settings_seen.groupBy("term").agg(F.count("*").alias("n"), F.sum("label").alias("k")), share, MOST_TERMS)
-
-
-def document_frequencies(texts: DataFrame, terms: np.ndarray) -> tuple[np.ndarray, int]:
-    """In how many of all ``texts`` each term occurs, and their number."""
+    share = sample.agg(F.avg("label")).first()[0] or 0.0
+    spread = max(share * (1 - share), 1e-9)
+    statistic = lambda ones, n: F.pow(ones - n * share, F.lit(2)) / (n * spread)
+    settings = sample.select("text", "label").mapInArrow(_settings, "word long, before long, first int, label int")
+    seen = settings.groupBy("word", "before").agg(F.avg("label").alias("label"), F.sum("first").alias("texts"), F.sum(F.col("first") * F.col("label")).alias("ones"))
+    by_word = seen.groupBy("word").agg(F.sum("label").alias("label"), F.count("*").alias("settings"), F.sum("texts").alias("texts"), F.sum("ones").alias("ones"))
+    least = F.least(statistic(F.col("label"), F.col("settings")), statistic(F.col("ones"), F.col("texts")))
+    found = by_word.select("word", least.alias("evidence")).toArrow()
+    words = found.column("word").to_numpy().view(np.uint64)
+    evidence = found.column("evidence").to_numpy() ** 2
+    order = np.argsort(words)
+    return words[order], (evidence / (evidence + HALF_EVIDENCE**2))[order]
+
+
+def document_frequencies(texts: DataFrame, known: np.ndarray) -> tuple[np.ndarray, int]:
+    """In how many of all ``texts`` each known word occurs, and their number."""
+    shared = texts.sparkSession.sparkContext.broadcast(known)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(terms) + 1, dtype=np.int64)
+        total = np.zeros(len(shared.value) + 1, dtype=np.int64)
         for batch in batches:
             for block in text_blocks(batch.column("text")):
-                total += np.append((count_terms(block, terms)[:, :-1] > 0).sum(axis=0), block.rows)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["place", "n"])
-
-    counted = texts.select("text").mapInArrow(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).orderBy("place").collect()
-    found = np.array([row["n"] for row in counted] or [0] * (len(terms) + 1))
+                total[:-1] += np.bincount(count_words(block, shared.value).word, minlength=len(total) - 1)
+                total[-1] += block.rows
+        place = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(total[place])], ["place", "n"])
+
+    counted = texts.select("text").mapInArrow(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    found = np.zeros(len(known) + 1, dtype=np.int64)
+    found[counted.column("place").to_numpy()] = counted.column("n").to_numpy()
     return found[:-1], int(found[-1])
 
 
 @dataclass
 class ExampleIndex:
-    """Impacts by term and example, their maxima by block, the examples' labels and ids, and the calibration."""
+    """Posting lists of the examples' words, tiles of the most frequent ones, the examples' labels and ids, and the calibration.
+
+    The list of word w is ``first[w]:first[w + 1]`` of ``example`` and
+    ``impact``; ``tile_row`` says which words are in the tiles instead (-1: none).
+    The last row of the tiles is the examples' length.
+    """
 
-    terms: np.ndarray
-    rarity: np.ndarray
-    impacts: np.ndarray
-    block_max: np.ndarray
+    words: np.ndarray
+    weights: np.ndarray
+    tile_row: np.ndarray
+    tiles: np.ndarray
+    tile_max: np.ndarray
+    first: np.ndarray
+    example: np.ndarray
+    impact: np.ndarray
     labels: np.ndarray
     ids: np.ndarray
-    slope: float = 0.0
+    slope: float = 1.0
     offset: float = 0.0
-    without_terms: float = 0.0
 
-    def weigh(self, counts: np.ndarray) -> np.ndarray:
-        """TF-IDF vectors of length one.
+    def nearest(self, counts: WordCounts, count: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
+        """Similarities and places of each text's nearest examples; of equals the earlier ones.
 
-        The last place stands for all words together.  It grows with the root
-        of their number, as chance does, so that a term or two in a long text
-        weigh less than in a short one.
+        Where fewer examples are similar at all, the rest have similarity 0.
         """
-        vectors = np.column_stack([counts[:, :-1] * self.rarity, np.sqrt(counts[:, -1])])
-        return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
-
-    def nearest(self, vectors: np.ndarray, count: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
-        """Similarities and places of each vector's nearest examples; of equals the earlier ones.
-
-        Where fewer examples share a term, the rest have similarity 0.
-        """
-        best, place = np.zeros((len(vectors), count)), np.full((len(vectors), count), len(self.labels))
-        bounds = vectors @ self.block_max + 1e-9
-        for block in np.argsort(-bounds.max(axis=0, initial=0), kind="stable"):
-            rows = np.flatnonzero((bounds[:, block] >= best[:, -1]) & (bounds[:, block] > 1e-8))
-            if not len(rows):
-                continue
-            at = slice(block * BLOCK_EXAMPLES, (block + 1) * BLOCK_EXAMPLES)
-            similar = np.round(vectors[rows] @ self.impacts[:, at], 9)
-            places = np.broadcast_to(np.arange(len(self.labels))[at], similar.shape)
-            similar, places = np.hstack([best[rows], similar]), np.hstack([place[rows], places])
-            order = np.lexsort((places, -similar), axis=1)[:, :count]
-            best[rows], place[rows] = np.take_along_axis(similar, order, 1), np.take_along_axis(places, order, 1)
-        return best, place
+        rows = len(counts.n_words)
+        best = np.zeros((rows, count), dtype=np.int64)
+        impact, length = weigh(counts, self.weights)
+        for start in range(0, rows if len(self.labels) else 0, TEXTS_AT_ONCE):
+            part = slice(*np.searchsorted(counts.text, [start, start + TEXTS_AT_ONCE]))
+            best[start : start + TEXTS_AT_ONCE] = self._nearest(counts.text[part] - start, counts.word[part], impact[part], length[start : start + TEXTS_AT_ONCE], count)
+        best = -np.sort(-best, axis=1)
+        similar = (best // _PLACES) / _DIGITS
+        return similar, np.where(similar > 0, _PLACES - 1 - best % _PLACES, len(self.labels))
+
+    def _nearest(self, text: np.ndarray, word: np.ndarray, impact: np.ndarray, length: np.ndarray, count: int) -> np.ndarray:
+        """One number for each neighbour: its similarity in front of its place, counted from the end."""
+        shape, row = (len(length), len(self.labels)), self.tile_row[word]
+        frequent = np.zeros((len(length), len(self.tiles)))
+        frequent[text[row >= 0], row[row >= 0]] = impact[row >= 0]
+        frequent[:, -1] = length
+        size = self.first[word + 1] - self.first[word]
+        at = np.arange(size.sum()) + np.repeat(self.first[word] - np.cumsum(size) + size, size)
+        listed = np.bincount(np.repeat(text, size) * shape[1] + self.example[at], np.repeat(impact, size) * self.impact[at], shape[0] * shape[1]).reshape(shape)
+        bounds = np.maximum.reduceat(listed, np.arange(0, shape[1], BLOCK_EXAMPLES), axis=1) + frequent @ self.tile_max
+        bounds = np.ceil(bounds * _DIGITS).astype(np.int64) + 1
+        best = np.zeros((shape[0], count), dtype=np.int64)
+        for block in np.argsort(-bounds.max(axis=0), kind="stable"):
+            rows = np.flatnonzero(bounds[:, block] >= best.min(axis=1) // _PLACES)
+            if len(rows):
+                here = slice(block * BLOCK_EXAMPLES, (block + 1) * BLOCK_EXAMPLES)
+                similar = np.rint((listed[rows, here] + frequent[rows] @ self.tiles[:, here]) * _DIGITS).astype(np.int64)
+                ranked = similar * _PLACES + (_PLACES - 1 - np.arange(shape[1])[here])
+                best[rows] = np.partition(np.hstack([best[rows], ranked]), -count, axis=1)[:, -count:]
+        return best
 
     def vote(self, similar: np.ndarray, place: np.ndarray) -> np.ndarray:
         """Share of label 1 among the neighbours, by similarity, on the scale of log-odds."""
-        labels = np.append(self.labels, 0)[place]
-        share = ((similar * labels).sum(axis=1) + 0.1 * self.labels.mean()) / (similar.sum(axis=1) + 0.1)
+        usual = np.clip(self.labels.mean() if len(self.labels) else 0.0, 1e-3, 1 - 1e-3)
+        labels = np.clip(np.append(self.labels, usual), 1e-3, 1 - 1e-3)[place]
+        share = ((similar * labels).sum(axis=1) + 0.1 * usual) / (similar.sum(axis=1) + 0.1)
         return np.log(share / (1 - share))
 
-    def score(self, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Probability of label 1 for each row of term counts, with the neighbours behind it."""
-        chance = np.full(len(counts), self.without_terms)
-        similar, place = np.zeros((len(counts), NEIGHBOURS)), np.full((len(counts), NEIGHBOURS), len(self.labels))
-        rows = np.flatnonzero(counts[:, :-1].any(axis=1))
-        if len(rows):
-            similar[rows], place[rows] = self.nearest(self.weigh(counts[rows]))
-            chance[rows] = 1 / (1 + np.exp(-self.slope * self.vote(similar[rows], place[rows]) - self.offset))
-        return chance, similar, place
-
-
-def build_index(counts: np.ndarray, labels: np.ndarray, ids: np.ndarray, terms: np.ndarray, rarity: np.ndarray) -> ExampleIndex:
-    """Indexes the examples that have a term, alike ones next to each other, and calibrates their votes."""
-    has_term, share = counts[:, :-1].any(axis=1), lambda chosen: float((chosen.sum() + 0.1) / (len(chosen) + 1))
-    nothing = np.zeros((len(terms) + 1, 0))
-    index = ExampleIndex(terms, rarity, nothing, nothing, np.zeros(0), ids[:0])
-    index.without_terms = share(labels[~has_term])
-    if not has_term.any():
-        return index
-    counts, labels, ids = counts[has_term], labels[has_term], ids[has_term]
-    vectors = index.weigh(counts)
-    order = np.lexsort((ids, -vectors.max(axis=1), vectors.argmax(axis=1)))
-    vectors, index.labels, index.ids = vectors[order], labels[order].astype(float), ids[order]
-    index.impacts = vectors.T
-    index.labels = np.clip(index.labels, 1e-3, 1 - 1e-3)
-    index.block_max = np.maximum.reduceat(index.impacts, np.arange(0, len(order), BLOCK_EXAMPLES), axis=1)
-    similar, place = index.nearest(vectors, NEIGHBOURS + 1)
-    own = place == np.arange(len(order))[:, None]
-    own[~own.any(axis=1), -1] = True
-    votes = index.vote(similar[~own].reshape(len(order), -1), place[~own].reshape(len(order), -1))
-    rows, weights = np.stack([votes, np.ones(len(votes))], axis=1), np.array([1.0, 0.0])
+    def score(self, counts: WordCounts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Probability of label 1 for each text, with the neighbours behind it."""
+        similar, place = self.nearest(counts)
+        return 1 / (1 + np.exp(-self.slope * self.vote(similar, place) - self.offset)), similar, place
+
+
+def weigh(counts: WordCounts, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """TF-IDF vectors of length one: the part of each counted word, and that of each text's length.
+
+    Length grows with the root of the number of words, as chance does, so that
+    a word or two in a long text weigh less than in a short one.
+    """
+    impact, length = counts.count * weights[counts.word], LENGTH_WEIGHT * np.sqrt(counts.n_words)
+    norm = np.sqrt(np.bincount(counts.text, impact**2, len(length)) + length**2)
+    norm[norm == 0] = 1
+    return impact / norm[counts.text], length / norm
+
+
+def build_index(counts: WordCounts, labels: np.ndarray, ids: np.ndarray, words: np.ndarray, weights: np.ndarray) -> ExampleIndex:
+    """Indexes examples, those with the same heaviest word next to each other."""
+    impact, length = weigh(counts, weights)
+    by_impact = np.lexsort((counts.word, -impact, counts.text))
+    text, top = np.unique(counts.text[by_impact], return_index=True)
+    heaviest, height = np.full(len(labels), -1), np.zeros(len(labels))
+    heaviest[text], height[text] = counts.word[by_impact][top], impact[by_impact][top]
+    order = np.lexsort((ids, -height, heaviest))
+    example = np.argsort(order)[counts.text]
+    held = np.bincount(counts.word, minlength=len(words))
+    tile_row = np.full(len(words), -1)
+    frequent = np.argsort(-held, kind="stable")[:TILE_WORDS]
+    tile_row[frequent] = np.arange(len(frequent))
+    tiles, row = np.zeros((len(frequent) + 1, len(labels))), tile_row[counts.word]
+    tiles[row[row >= 0], example[row >= 0]] = impact[row >= 0]
+    tiles[-1] = length[order]
+    tile_max = np.maximum.reduceat(tiles, np.arange(0, len(labels), BLOCK_EXAMPLES), axis=1) if len(labels) else tiles
+    listed = np.flatnonzero(row < 0)
+    listed = listed[np.lexsort((example[listed], counts.word[listed]))]
+    first = np.concatenate([[0], np.cumsum(np.where(tile_row < 0, held, 0))])
+    return ExampleIndex(words, weights, tile_row, tiles, tile_max, first, example[listed].astype(np.int32), impact[listed], labels[order].astype(float), ids[order])
+
+
+def _calibrate(index: ExampleIndex, sample: DataFrame) -> None:
+    """Fits the chance of label 1 to the votes on the examples, each without its own."""
+    shared = sample.sparkSession.sparkContext.broadcast(vars(index))
+
+    def votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = ExampleIndex(**shared.value)
+        for batch in batches:
+            for block in text_blocks(batch.column("text")):
+                kept = batch.slice(block.first_row, block.rows)
+                similar, place = index.nearest(count_words(block, index.words), NEIGHBOURS + 1)
+                own = np.append(index.ids, -1)[place] == kept.column("doc_id").to_numpy()[:, None]
+                own &= similar > 0
+                own[~own.any(axis=1), -1] = True
+                vote = index.vote(similar[~own].reshape(block.rows, -1), place[~own].reshape(block.rows, -1))
+                yield pa.RecordBatch.from_arrays([pa.array(vote), kept.column("label")], ["vote", "label"])
+
+    found = sample.select("doc_id", "text", "label").mapInArrow(votes, "vote double, label int").toArrow()
+    labels = found.column("label").to_numpy()
+    rows, weights = np.stack([found.column("vote").to_numpy(), np.ones(len(labels))], axis=1), np.array([1.0, 0.0])
     for _ in range(30):
         chance = 1 / (1 + np.exp(np.clip(-rows @ weights, -30, 30)))
         bend = (rows * (chance * (1 - chance))[:, None]).T @ rows + np.eye(2)
-        weights -= np.linalg.solve(bend, rows.T @ (chance - index.labels) + weights - [1, 0])
+        weights -= np.linalg.solve(bend, rows.T @ (chance - labels) + weights - [1, 0])
     index.slope, index.offset = map(float, weights)
-    return index
 
 
-def fit_index(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> ExampleIndex:
-    """An index of at most ``rows`` documents with a toxicity label; term weights come from all documents."""
-    sample = settle(labelled_sample(documents, labels, "toxic", rows))
-    terms = choose_terms(sample)
-    found, total = document_frequencies(documents.select(F.col("text").cast("string")), terms)
+def fit_index(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS, most_bytes: int = TRAINING_BYTES) -> ExampleIndex:
+    """An index of documents with a toxicity label, at most ``rows`` with ``most_bytes`` of text; rarity comes from all documents."""
+    drawn = settle(labelled_sample(documents, labels, "toxic", rows))
+    so_far = F.sum(F.octet_length("text")).over(W.orderBy(F.octet_length("text"), "doc_id").rowsBetween(W.unboundedPreceding, 0))
+    fitting = F.broadcast(drawn.select("doc_id", so_far.alias("so_far")).filter(F.col("so_far") <= most_bytes).select("doc_id"))
+    sample = settle(drawn.join(fitting, "doc_id"))
+    words, evidence = weigh_evidence(sample)
+    found, total = document_frequencies(documents.select(F.col("text").cast("string")), words)
+    shared = documents.sparkSession.sparkContext.broadcast(words)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch.column("text")):
-                kept = batch.slice(block.first_row, block.rows)
-                counts = count_terms(block, terms).astype(np.int32)
-                lists = pa.ListArray.from_arrays(pa.array(np.arange(block.rows + 1, dtype=np.int32) * (len(terms) + 1)), pa.array(counts.ravel()))
-                yield pa.RecordBatch.from_arrays([kept.column("doc_id"), kept.column("label"), lists], ["doc_id", "label", "counts"])
-
-    examples = sample.select("doc_id", "label", "text").mapInArrow(count, "doc_id long, label int, counts array<int>").toArrow()
-    counts = examples.column("counts").combine_chunks().flatten().to_numpy().reshape(len(examples), len(terms) + 1)
+                kept, counts = batch.slice(block.first_row, block.rows), count_words(block, shared.value)
+                ends = pa.array(np.searchsorted(counts.text, np.arange(block.rows + 1)).astype(np.int32))
+                lists = [pa.ListArray.from_arrays(ends, pa.array(values.astype(np.int32))) for values in (counts.word, counts.count)]
+                yield pa.RecordBatch.from_arrays([kept.column("doc_id"), kept.column("label"), pa.array(counts.n_words), *lists], ["doc_id", "label", "n_words", "words", "counts"])
+
+    counted = sample.select("doc_id", "label", "text").mapInArrow(count, "doc_id long, label int, n_words long, words array<int>, counts array<int>")
+    examples = counted.toArrow().combine_chunks()
+    flat = lambda name: np.concatenate([np.empty(0, np.int64), *(chunk.flatten().to_numpy() for chunk in examples.column(name).chunks)]).astype(np.int64)
+    sizes = np.array([len(held) for chunk in examples.column("words").chunks for held in chunk], dtype=np.int64)
+    counts = WordCounts(np.repeat(np.arange(len(sizes)), sizes), flat("words"), flat("counts"), examples.column("n_words").to_numpy())
     rarity = np.log((total + 1) / (found + 1)) + 1
-    return build_index(counts, examples.column("label").to_numpy(), examples.column("doc_id").to_numpy(), terms, rarity)
+    index = build_index(counts, examples.column("label").to_numpy(), examples.column("doc_id").to_numpy(), words, rarity * evidence)
+    _calibrate(index, sample)
+    return index
 
 
 def score_documents(documents: DataFrame, index: ExampleIndex, held_out: Column, accept: float = 0.5) -> DataFrame:
     """doc_id, held_out, score, predicted and evidence (ids of the nearest examples) for every row.
 
-    A text without any of the index's terms, null and empty ones included, gets
-    the share of label 1 among such examples and no evidence.
+    A text without words, null and empty ones included, has no evidence and
+    gets the score that the usual share of label 1 stands for.
     """
     shared = documents.sparkSession.sparkContext.broadcast(vars(index))
 
@@ -252,7 +314,7 @@ def score_documents(documents: DataFrame, index: ExampleIndex, held_out: Column,
         index = ExampleIndex(**shared.value)
         for batch in batches:
             for block in text_blocks(batch.column("text")):
-                score, similar, place = index.score(count_terms(block, index.terms))
+                score, similar, place = index.score(count_words(block, index.words))
                 near = similar > 0
                 ends = pa.array(np.concatenate([[0], np.cumsum(near.sum(axis=1))]).astype(np.int32))
                 kept = batch.slice(block.first_row, block.rows)

@@ -2,8 +2,10 @@
 
 import math
 import random
+import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from corpus import documents, prose, words
 from pyspark.sql import functions as F
@@ -111,8 +113,6 @@ def test_network_gradients_match_differences():
     network = quality_network.Network(
         *(draw.normal(0, 0.5, s).astype(np.float64) for s in ((256, quality_network.CHANNELS), (quality_network.WIDTH * quality_network.CHANNELS, quality_network.FILTERS), quality_network.FILTERS, 2 * quality_network.FILTERS, 1))
     )
-    import pyarrow as pa
-
     (block,) = quality_network.text_blocks(pa.array(["some text", "another " * 60, ""]))
     target = np.array([1.0, 0.0, 1.0])
     loss = lambda: -np.mean(np.log(np.where(target == 1, s := network.score(block), 1 - s)))
@@ -136,13 +136,42 @@ def test_toxic_words_are_found_with_evidence(spark):
     assert all(r["evidence"] and all(toxic[i] for i in r["evidence"]) for r in scored if r["predicted"])
 
 
-def test_blocks_never_hide_a_nearer_example():
-    draw = np.random.default_rng(3)
-    counts = draw.poisson(0.4, (1_500, 9)) * np.r_[np.ones(8), 0].astype(int)
-    counts[:, -1] = draw.integers(10, 400, len(counts))
-    index = toxicity.build_index(counts, draw.integers(0, 2, len(counts)), np.arange(len(counts)), np.arange(8).astype(np.uint64), draw.uniform(1, 5, 8))
-    queries = index.weigh(counts[:200])
-    similar, place = index.nearest(queries)
-    every = np.round(queries @ index.impacts, 9)
-    order = np.lexsort((np.broadcast_to(np.arange(every.shape[1]), every.shape), -every), axis=1)[:, : toxicity.NEIGHBOURS]
-    assert (place == order).all() and np.allclose(similar, np.take_along_axis(every, order, 1))
+def test_neighbours_equal_a_cosine_made_from_the_texts(spark, monkeypatch):
+    """Plain dictionaries over all words give the same nearest examples, ties included."""
+    for name, value in (("TILE_WORDS", 20), ("BLOCK_EXAMPLES", 16), ("TEXTS_AT_ONCE", 32)):
+        monkeypatch.setattr(toxicity, name, value)
+    texts = [prose(20 + i % 50, i % 250) + " Zwomba" * (i % 3 == 0) for i in range(300)] + ["", None, "漢字 zwomba", "..."]
+    toxic = [int(i % 3 == 0) for i in range(len(texts))]
+    index = toxicity.fit_index(documents(spark, texts), labels(spark, toxic, toxic).filter("doc_id < 200"))
+    tokens = [re.findall(r"[0-9a-z\x80-\U0010ffff]+", (text or "").lower()) for text in texts]
+    terms = [[w.encode() for w in t] + [w.encode()[: toxicity.STEM_BYTES] for w in t if len(w.encode()) > toxicity.STEM_BYTES] for t in tokens]
+    (block,) = toxicity.text_blocks(pa.array(texts))
+    similar, place = index.nearest(toxicity.count_words(block, index.words))
+
+    hashed = lambda term: toxicity.hash_spans(np.frombuffer(term, np.uint8), np.array([0]), np.array([len(term)]))[0]
+    known = dict(zip(index.words.tolist(), index.weights))
+    weight = {term: known[int(hashed(term))] for term in {w for t in terms[:200] for w in t}}
+    assert len(weight) == len(known)
+
+    def vector(i):
+        parts = {w: terms[i].count(w) * weight[w] for w in set(terms[i]) if w in weight} | {None: toxicity.LENGTH_WEIGHT * len(tokens[i]) ** 0.5}
+        length = math.sqrt(sum(v * v for v in parts.values())) or 1
+        return {w: v / length for w, v in parts.items()}
+
+    examples = [vector(i) for i in index.ids]
+    for i, words_of in enumerate(tokens):
+        text = vector(i)
+        every = [sum(v * example.get(w, 0) for w, v in text.items()) for example in examples]
+        nearest = sorted(every, reverse=True)[: toxicity.NEIGHBOURS]
+        assert similar[i] == pytest.approx(nearest, abs=2e-9)
+        assert not words_of or [every[p] for p in place[i]] == pytest.approx(nearest, abs=2e-9)
+        assert len(set(place[i])) == (toxicity.NEIGHBOURS if words_of else 1)
+
+
+def test_toxic_documents_are_found_among_held_out_ones(spark, data_root):
+    docs, given = (spark.read.parquet(f"{data_root}/sf0.1/{name}.parquet") for name in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    index = toxicity.fit_index(docs, given.filter(~held_out))
+    scored = toxicity.score_documents(docs, index, held_out).filter("held_out").join(given, "doc_id")
+    toxic, missed, false = scored.selectExpr("count_if(toxic = 1)", "count_if(toxic = 1 and predicted = 0)", "count_if(toxic = 0 and predicted = 1)").first()
+    assert missed <= 0.07 * toxic and false <= 0.01 * toxic
