@@ -1,8 +1,9 @@
 """Extracts the main text of web pages by two passes of block rules.
 
-The first pass decides blocks by their markup, their share of link text, their
-length and their share of stop words.  Short and middling blocks stay open; the
-second pass gives them the label of the nearest decided block.
+Blocks that the markup sets apart, such as menus and adverts, are left out.  The
+first pass decides the others by their share of link text, their length and
+their share of stop words.  Short and middling blocks stay open; the second pass
+gives them the label of the nearest decided block.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ MOST_LINKS = 0.4
 
 # Characters of a short and of a long block, and shares of stop words.
 SHORT, LONG = 70, 200
-SOME_STOP_WORDS, MANY_STOP_WORDS = 0.2, 0.3
+SOME_STOP_WORDS, MANY_STOP_WORDS = 0.15, 0.2
 
 #: Frequent function words of English, French, German and Spanish.
 STOP_WORDS = frozenset(
@@ -117,47 +118,60 @@ def blocks(html: str) -> list[Block]:
     return [block for block in found if block.text]
 
 
-def first_label(block: Block, has_article: bool) -> bool | None:
-    """Whether a block is article text, or None if it is too short or too middling to tell.
+def first_label(block: Block) -> bool | None:
+    """Whether a block is article text by its links, length and stop words, or None if they can't tell.
 
-    Inside a marked article length and stop words don't matter; outside of it
-    nothing counts.
+    Long blocks with few stop words are lists and notices.  Inside a marked
+    article they may also be code or a language of other stop words, and
+    stay open.
     """
-    if block.apart or block.link_chars > MOST_LINKS * len(block.text):
+    if block.link_chars > MOST_LINKS * len(block.text):
         return False
-    if has_article:
-        return block.in_article
     if block.heading or len(block.text) < SHORT:
         return None
     words = _WORD.findall(block.text.lower())
     stop_words = sum(word in STOP_WORDS for word in words) / max(len(words), 1)
-    if stop_words >= MANY_STOP_WORDS and len(block.text) >= LONG:
+    long = len(block.text) >= LONG
+    if stop_words >= (SOME_STOP_WORDS if long else MANY_STOP_WORDS):
         return True
-    return None if stop_words >= SOME_STOP_WORDS else False
+    return False if long and not block.in_article else None
 
 
-def main_text(html: str | None) -> str:
-    """The article's blocks, one a line; empty if the page has none."""
-    page = blocks(html or "")
-    has_article = any(block.in_article and not block.apart for block in page)
-    labels = [first_label(block, has_article) for block in page]
+def _inherit(flow: list[Block], labels: list[bool | None], otherwise: bool) -> list[bool]:
+    """Gives open blocks the label of the nearest decided one.
+
+    Of two equally near ones a heading follows the next; other blocks are
+    article text if either is.  With none decided at all it is ``otherwise``.
+    """
     decided = [i for i, label in enumerate(labels) if label is not None]
     if not decided:
-        return "\n".join(block.text for block in page)
-    before, after, last, kept = [], [], None, []
-    for i, label in enumerate(labels):
-        last = i if label is not None else last
-        before.append(last)
-    last = None
-    for i in range(len(labels) - 1, -1, -1):
-        last = i if labels[i] is not None else last
-        after.append(last)
-    for i, (block, b, a) in enumerate(zip(page, before, reversed(after))):
-        # Of two equally near neighbours a heading follows the next one, other blocks the one before.
-        nearest = a if b is None or (a is not None and a - i < i - b + block.heading) else b
-        if labels[nearest]:
-            kept.append(block.text)
-    return "\n".join(kept)
+        return [otherwise] * len(flow)
+    full, after = [], 0
+    for i, (block, label) in enumerate(zip(flow, labels)):
+        while after < len(decided) - 1 and decided[after] < i:
+            after += 1
+        later, earlier = decided[after], decided[max(after - 1, 0)]
+        to_later, to_earlier = abs(later - i), abs(i - earlier)
+        if label is None and to_later == to_earlier:
+            label = labels[later] or (labels[earlier] and not block.heading)
+        elif label is None:
+            label = labels[later if to_later < to_earlier else earlier]
+        full.append(bool(label))
+    return full
+
+
+def main_text(html: str | None) -> str:
+    """The article's blocks, one a line; empty if the page has none.
+
+    What the markup sets apart is left out first, and so is all that stands
+    outside of a marked article.  The block rules decide on the rest.
+    """
+    page = blocks(html or "")
+    flow = [block for block in page if not block.apart]
+    has_article = any(block.in_article for block in flow)
+    flow = [block for block in flow if block.in_article or not has_article]
+    kept = _inherit(flow, [first_label(block) for block in flow], has_article or len(flow) == len(page))
+    return "\n".join(block.text for block, keep in zip(flow, kept) if keep)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,6 +2,8 @@
 
 import random
 import re
+from collections import Counter
+from html.parser import HTMLParser
 
 from corpus import documents, prose, words
 
@@ -88,3 +90,50 @@ def test_estimate_truth_trusts_labelers_that_agree():
     patterns = sorted(set(votes))
     chances = dict(zip(patterns, personal_data.estimate_truth(patterns, personal_data.np.array([votes.count(p) for p in patterns]))))
     assert chances["yyyn"] > 0.9 and chances["nnny"] < 0.1 and chances["yynn"] > 0.5
+
+
+class ArticleBlocks(HTMLParser):
+    """Plain reading of a page whose article holds nothing but its own text."""
+
+    def __init__(self, html):
+        super().__init__()
+        self.inside, self.found = 0, [""]
+        self.feed(html)
+        self.close()
+        self.texts = [text for text in (" ".join(block.split()) for block in self.found) if text]
+
+    def _tag(self, tag, step):
+        self.inside += step * (tag == "article")
+        if tag == "br":
+            self.found[-1] += " "
+        elif tag not in ("a", "b", "i", "em", "strong", "span", "code", "u"):
+            self.found.append("")
+
+    def handle_starttag(self, tag, attrs):
+        self._tag(tag, 1)
+
+    def handle_endtag(self, tag):
+        self._tag(tag, -1)
+
+    def handle_data(self, data):
+        if self.inside > 0:
+            self.found[-1] += data
+
+
+def test_block_rules_find_the_articles_of_whole_pages(spark, data_root):
+    """Pages give their article exactly, and nearly all of it if nothing marks it as one."""
+    pages = [row["html"] for row in spark.read.parquet(f"{data_root}/sf0.01/pages.parquet").select("html").collect()]
+    blocks = kept = foreign = 0
+    for html in pages:
+        article = ArticleBlocks(html).texts
+        assert html_text.main_text(html) == "\n".join(article)
+        unmarked = Counter(html_text.main_text(re.sub("</?article[^>]*>", "", html)).split("\n"))
+        blocks, kept, foreign = blocks + len(article), kept + (unmarked & Counter(article)).total(), foreign + (unmarked - Counter(article)).total()
+    assert kept >= 0.9 * blocks and foreign <= 0.01 * blocks
+
+
+def test_blocks_are_decided_by_stop_words_length_and_links():
+    menu = "".join(f"<p><a href=x>{word} and the</a></p>" for word in "abcdefgh")
+    listing = "<p>" + "zork blim quax " * 20 + "</p>"
+    story = f"<h2>Short title</h2><p>{SENTENCE * 4}</p><p>Short.</p>"
+    assert html_text.main_text(menu + listing + story + listing) == f"Short title\n{(SENTENCE * 4).strip()}\nShort."
