@@ -19,6 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -136,6 +137,7 @@ def document_frequencies(texts: DataFrame, known: np.ndarray) -> tuple[np.ndarra
         yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(total[place])], ["place", "n"])
 
     counted = texts.select("text").mapInArrow(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    shared.destroy()
     found = np.zeros(len(known) + 1, dtype=np.int64)
     found[counted.column("place").to_numpy()] = counted.column("n").to_numpy()
     return found[:-1], int(found[-1])
@@ -227,14 +229,14 @@ def weigh(counts: WordCounts, weights: np.ndarray) -> tuple[np.ndarray, np.ndarr
 def build_index(counts: WordCounts, labels: np.ndarray, ids: np.ndarray, words: np.ndarray, weights: np.ndarray) -> ExampleIndex:
     """Indexes examples, those with the same heaviest word next to each other."""
     impact, length = weigh(counts, weights)
-    by_impact = np.lexsort((counts.word, -impact, counts.text))
-    text, top = np.unique(counts.text[by_impact], return_index=True)
     heaviest, height = np.full(len(labels), -1), np.zeros(len(labels))
-    heaviest[text], height[text] = counts.word[by_impact][top], impact[by_impact][top]
+    np.maximum.at(height, counts.text, impact)
+    top = np.flatnonzero(impact == height[counts.text])
+    np.maximum.at(heaviest, counts.text[top], counts.word[top])
     order = np.lexsort((ids, -height, heaviest))
-    example = np.argsort(order)[counts.text]
+    example = np.argsort(order).astype(np.int32)[counts.text]
     held = np.bincount(counts.word, minlength=len(words))
-    tile_row = np.full(len(words), -1)
+    tile_row = np.full(len(words), -1, dtype=np.int32)
     frequent = np.argsort(-held, kind="stable")[:TILE_WORDS]
     tile_row[frequent] = np.arange(len(frequent))
     tiles, row = np.zeros((len(frequent) + 1, len(labels))), tile_row[counts.word]
@@ -242,9 +244,9 @@ def build_index(counts: WordCounts, labels: np.ndarray, ids: np.ndarray, words:
     tiles[-1] = length[order]
     tile_max = np.maximum.reduceat(tiles, np.arange(0, len(labels), BLOCK_EXAMPLES), axis=1) if len(labels) else tiles
     listed = np.flatnonzero(row < 0)
-    listed = listed[np.lexsort((example[listed], counts.word[listed]))]
+    listed = listed[np.argsort(counts.word[listed] * np.int64(len(labels)) + example[listed])]
     first = np.concatenate([[0], np.cumsum(np.where(tile_row < 0, held, 0))])
-    return ExampleIndex(words, weights, tile_row, tiles, tile_max, first, example[listed].astype(np.int32), impact[listed], labels[order].astype(float), ids[order])
+    return ExampleIndex(words, weights, tile_row, tiles, tile_max, first, example[listed], impact[listed], labels[order].astype(float), ids[order])
 
 
 def _calibrate(index: ExampleIndex, sample: DataFrame) -> None:
@@ -264,6 +266,7 @@ def _calibrate(index: ExampleIndex, sample: DataFrame) -> None:
                 yield pa.RecordBatch.from_arrays([pa.array(vote), kept.column("label")], ["vote", "label"])
 
     found = sample.select("doc_id", "text", "label").mapInArrow(votes, "vote double, label int").toArrow()
+    shared.destroy()
     labels = found.column("label").to_numpy()
     rows, weights = np.stack([found.column("vote").to_numpy(), np.ones(len(labels))], axis=1), np.array([1.0, 0.0])
     for _ in range(30):
@@ -292,10 +295,12 @@ def fit_index(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS
                 yield pa.RecordBatch.from_arrays([kept.column("doc_id"), kept.column("label"), pa.array(counts.n_words), *lists], ["doc_id", "label", "n_words", "words", "counts"])
 
     counted = sample.select("doc_id", "label", "text").mapInArrow(count, "doc_id long, label int, n_words long, words array<int>, counts array<int>")
-    examples = counted.toArrow().combine_chunks()
-    flat = lambda name: np.concatenate([np.empty(0, np.int64), *(chunk.flatten().to_numpy() for chunk in examples.column(name).chunks)]).astype(np.int64)
-    sizes = np.array([len(held) for chunk in examples.column("words").chunks for held in chunk], dtype=np.int64)
-    counts = WordCounts(np.repeat(np.arange(len(sizes)), sizes), flat("words"), flat("counts"), examples.column("n_words").to_numpy())
+    examples = counted.toArrow()
+    shared.destroy()
+    flat = lambda name: pc.list_flatten(examples.column(name)).to_numpy()
+    sizes = pc.list_value_length(examples.column("words")).to_numpy()
+    counts = WordCounts(np.repeat(np.arange(len(sizes), dtype=np.int32), sizes), flat("words"), flat("counts"), examples.column("n_words").to_numpy())
+    examples = examples.select(["doc_id", "label"])
     rarity = np.log((total + 1) / (found + 1)) + 1
     index = build_index(counts, examples.column("label").to_numpy(), examples.column("doc_id").to_numpy(), words, rarity * evidence)
     _calibrate(index, sample)
