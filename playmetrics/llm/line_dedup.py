@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmetrics.llm.components import connected_components
-from playmetrics.llm.storage import settle, small_side, store_rows, write_table
+from playmetrics.llm.storage import large_side, settle, small_side, store_rows, write_table
 
 SHINGLE_BYTES = 8
 SIMILARITY = 0.8
@@ -30,6 +30,15 @@ SIMILARITY = 0.8
 BANDS = 13
 ROWS = 4
 
+# Lines of fewer bytes have too few shingles to part them.
+SHORT_LINE = 64
+
+# Bits of a bucket's number.  Zeros in the others are compressed away.
+BUCKET_BITS = 48
+
+# Buckets of more than two lines that are broadcast at most: 8 bytes each.
+LARGER_BUCKETS = 1_000_000
+
 # Lines of a bucket that are all compared with each other.
 SMALL_BUCKET = 8
 
@@ -52,29 +61,60 @@ def _shingle_starts(line: Column) -> Column:
 def _bands(lines: DataFrame) -> DataFrame:
     """id, buckets: the bucket of each distinct line in every band.
 
-    Flipping bits of one hash gives as many orders of the shingles as there are
+    A shingle's hash deals it to one of ``ROWS`` parts, and each band takes the
+    least shingle of every part in an order of its own.  Parts of a short line
+    hold too few shingles for that, so it has a second row, with all of them in
+    every part.  Flipping bits of one hash gives as many orders as there are
     patterns; the patterns differ in their first bits, so that the least
     shingles of different orders are different ones.
+
+    Lines are brought together by id first, as their text is smaller than their
+    min-hashes; all sums after that stay within a task.
     """
-    count = BANDS * ROWS
-    patterns = [((i * 2**32 // count) ^ (i * 0x9E3779B1 % (2**32 // count))) - 2**31 for i in range(count)]
-    bytes_of_line = lines.select("id", F.col("line").cast("binary").alias("line"))
-    hashed = bytes_of_line.select("id", "line", F.explode(_shingle_starts(F.col("line"))).alias("at")).select(
-        "id", _shingle_hash(F.col("line"), F.col("at")).alias("hash")
+    patterns = [((i * 2**32 // BANDS) ^ (i * 0x9E3779B1 % (2**32 // BANDS))) - 2**31 for i in range(BANDS)]
+    distinct = lines.groupBy("id").agg(F.first("line").alias("line")).select("id", F.col("line").cast("binary").alias("line"))
+    size = F.greatest(F.octet_length("line") - SHINGLE_BYTES + 1, F.lit(1))
+    rounds = F.when(F.octet_length("line") < SHORT_LINE, 1 + ROWS).otherwise(1)
+    placed = distinct.select("id", "line", size.alias("size"), F.explode(F.sequence(F.lit(0), size * rounds - 1)).alias("at"))
+    turn = F.expr("at div size").cast("int")
+    hashed = placed.select("id", turn.alias("turn"), _shingle_hash(F.col("line"), F.col("at") % F.col("size") + 1).alias("hash"))
+    part = F.when(F.col("turn") == 0, F.pmod("hash", F.lit(ROWS))).otherwise(F.col("turn") + (ROWS - 1))
+    order = F.when(F.col("turn") == 0, F.col("hash")).otherwise(F.hash("hash", "turn"))
+    dealt = hashed.select("id", part.alias("part"), order.alias("hash"))
+    least = dealt.groupBy("id", "part").agg(*(F.min(F.col("hash").bitwiseXOR(F.lit(p))).alias(f"least_{b}") for b, p in enumerate(patterns)))
+    bands = (F.bit_xor(F.xxhash64(F.lit(b), "part", f"least_{b}")) for b in range(BANDS))
+    return least.groupBy("id", (F.col("part") >= ROWS).alias("whole")).agg(*(c.alias(f"band_{b}") for b, c in enumerate(bands))).select(
+        "id", F.array(*(F.shiftrightunsigned(f"band_{b}", 64 - BUCKET_BITS) for b in range(BANDS))).alias("buckets")
     )
-    least = hashed.groupBy("id").agg(*(F.min(F.col("hash").bitwiseXOR(F.lit(p))).alias(f"least_{i}") for i, p in enumerate(patterns)))
-    bands = [F.xxhash64(F.lit(b), *(f"least_{i}" for i in range(b * ROWS, (b + 1) * ROWS))) for b in range(BANDS)]
-    return least.select("id", F.array(*bands).alias("buckets"))
+
+
+def _bucket_members(bands: DataFrame) -> DataFrame:
+    """id, bucket: the lines of all buckets that have more than one.
+
+    Most of these have two, which the bucket's least and greatest id name.
+    """
+    every = bands.select("id", F.explode("buckets").alias("bucket"))
+    shared = every.groupBy("bucket").agg(F.min("id").alias("least"), F.max("id").alias("greatest"), F.count("*").alias("size"))
+    shared = settle(shared.filter("size > 1"))
+    larger = small_side(settle(shared.filter("size > 2").select("bucket")), LARGER_BUCKETS)
+    pairs = shared.filter("size = 2").select(F.explode(F.array("least", "greatest")).alias("id"), "bucket")
+    return settle(pairs.union(every.join(larger, "bucket").select("id", "bucket")))
 
 
 def _compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """a, b, likeness, similar: the exact Jaccard similarity of two lines, and whether it is high enough."""
+    """a, b, likeness, similar: the exact Jaccard similarity of two lines, and whether it is high enough.
+
+    Sets and counts go through ``inline``, so that Spark computes them once and
+    not again for every column and filter that uses them.
+    """
     shingles = lambda line: F.transform(_shingle_starts(line), lambda at: _shingle_hash(line, at))
     first, second = (texts.select(F.col("id").alias(name), F.col("line").alias(f"line_{name}")) for name in "ab")
-    sets = pairs.join(first, "a").join(second, "b").select("a", "b", *(F.array_distinct(shingles(F.col(f"line_{n}"))).alias(f"set_{n}") for n in "ab"))
-    shared = F.size(F.array_intersect("set_a", "set_b"))
-    either = F.size("set_a") + F.size("set_b") - shared
-    return sets.select("a", "b", (shared / either).alias("likeness"), (shared >= SIMILARITY * either).alias("similar"))
+    both = F.struct(*(F.array_distinct(shingles(F.col(f"line_{n}"))).alias(f"set_{n}") for n in "ab"))
+    sets = pairs.join(first, "a").join(second, "b").select("a", "b", F.inline(F.array(both)))
+    counts = F.struct(F.size(F.array_intersect("set_a", "set_b")).alias("shared"), (F.size("set_a") + F.size("set_b")).alias("both"))
+    counted = sets.select("a", "b", F.inline(F.array(counts)))
+    either = F.col("both") - F.col("shared")
+    return counted.select("a", "b", (F.col("shared") / either).alias("likeness"), (F.col("shared") >= SIMILARITY * either).alias("similar"))
 
 
 def _links_between_groups(near: DataFrame, links: DataFrame, texts: DataFrame) -> DataFrame:
@@ -104,9 +144,9 @@ def similar_lines(lines: DataFrame) -> DataFrame:
     Results of a round are stored as tables, whose size Spark knows: its
     estimates for ever more joins would slow down all later plans.
     """
-    bands = settle(_bands(lines))
-    members = bands.select("id", F.explode("buckets").alias("bucket"), F.lit(True).alias("open"))
-    texts, near, links, leaders = None, None, bands.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0), 0
+    shared_by = _bucket_members(write_table(_bands(lines)))
+    members = shared_by.withColumn("open", F.lit(True))
+    texts, near, links, leaders = None, None, shared_by.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0), 0
     while True:
         first = F.min(F.when(F.col("open"), F.col("id"))).alias("first")
         shared = members.groupBy("bucket").agg(first, F.count("*").alias("size"), F.count_if("open").alias("left"))
@@ -131,7 +171,7 @@ def similar_lines(lines: DataFrame) -> DataFrame:
         members = write_table(members.join(linked, ["bucket", "id"], "left").select("id", "bucket", still_open.alias("open")))
         if not leaders:
             apart = settle(members.filter("open").select("bucket").distinct())
-            dealt = members.join(small_side(apart), "bucket").join(bands, "id").select("id", "open", "bucket", F.explode("buckets").alias("other"))
+            dealt = members.join(small_side(apart), "bucket").join(large_side(shared_by.select("id", F.col("bucket").alias("other"))), "id")
             pair = F.xxhash64(F.least("bucket", "other"), F.greatest("bucket", "other")).alias("bucket")
             members = dealt.filter("other != bucket").groupBy("id", pair).agg(F.max("open").alias("open"))
         leaders = 4 * max(leaders, SMALL_BUCKET // 4)

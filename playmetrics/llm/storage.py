@@ -27,12 +27,12 @@ def settle(frame: DataFrame) -> DataFrame:
 
 
 def write_table(frame: DataFrame) -> DataFrame:
-    """Like :func:`settle`, but as compressed Parquet, for large tables of numbers.
+    """Like :func:`settle`, but as well compressed Parquet, for large tables.
 
     The table lies under the library's work folder and isn't removed.
     """
     path = work_path(frame.sparkSession, "tables", uuid.uuid4().hex)
-    frame.write.parquet(path)
+    frame.write.option("compression", "zstd").parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
