@@ -109,3 +109,14 @@ def test_buckets_find_nearly_all_similar_sets():
                     rows[i] |= set(batch.column("bucket").to_pylist())
         found += bool(rows[0] & rows[1])
     assert found >= 198
+
+
+def test_only_members_of_shared_buckets_are_kept(spark):
+    buckets = {1: [10, 20, 30], 2: [10, 21, 30], 3: [11, 22, 30], 4: [12, 22, 31], 5: [13, 23, 32]}
+    members = line_dedup._bucket_members(spark.createDataFrame(list(buckets.items()), "id long, buckets array<long>"))
+    assert sorted(map(tuple, members.collect())) == [(1, 10), (1, 30), (2, 10), (2, 30), (3, 22), (3, 30), (4, 22)]
+
+
+def test_lines_are_shuffled_once_for_their_buckets(spark):
+    plan = line_dedup._bands(spark.createDataFrame([(1, "a line")], "id long, line string"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1 and plan.index("Generate explode") < plan.index("Exchange ")
