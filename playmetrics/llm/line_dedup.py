@@ -2,13 +2,12 @@
 
 Every distinct line gets ``BANDS * ROWS`` min-hashes of its character shingles,
 taken as runs of ``SHINGLE_BYTES`` bytes of its UTF-8 form.  Lines that agree on
-a whole band meet in a bucket.  In a small bucket all lines are compared with
-each other.  In a large one, which is mostly a group of near copies, all are
-compared with one of them.  Where some differ from it, the bucket is dealt out
-again by pairs of bands, and ever more of the lines that differ are compared
-with all others there, until none are left.  Lines of a bucket that are linked to
-different ones may still be similar to each other: unless links connect them
-anyway or their distances from a common line rule it out, they are compared last.
+a whole band meet in a bucket.  Groups of near copies mostly are edits of one
+line, which meets more lines than any of them does.  So each bucket is first
+compared with the line that meets most others, which connects nearly all copies.
+Only lines of a bucket that are still apart can have links left to find.  In a
+small bucket they are compared with each other.  Those of a large one would make
+many pairs; counts of rare and frequent shingles rule out most of these first.
 Comparisons take the exact Jaccard similarity.  Linked lines form components,
 and of each component the first occurrence stays, by document id and line
 number.
@@ -25,8 +24,7 @@ from playmetrics.llm.storage import large_side, settle, small_side, store_rows,
 SHINGLE_BYTES = 8
 SIMILARITY = 0.8
 
-# At the least similarity two lines share two bands with a chance of 0.989, which
-# is what lines of large buckets need, and one with a chance of 0.999.
+# At the least similarity two lines share a band with a chance of 0.999.
 BANDS = 13
 ROWS = 4
 
@@ -42,6 +40,9 @@ LARGER_BUCKETS = 1_000_000
 # Lines of a bucket that are all compared with each other.
 SMALL_BUCKET = 8
 
+# Lines that a rare shingle occurs in at most.
+RARE_LINES = 32
+
 
 def _lines(documents: DataFrame) -> DataFrame:
     """_stored_row, doc_id, line_no, line, id (a 64-bit hash of the line) for every line that isn't blank."""
@@ -102,7 +103,7 @@ def _bucket_members(bands: DataFrame) -> DataFrame:
 
 
 def _compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """a, b, likeness, similar: the exact Jaccard similarity of two lines, and whether it is high enough.
+    """a, b, similar: whether the exact Jaccard similarity of two lines is high enough.
 
     Sets and counts go through ``inline``, so that Spark computes them once and
     not again for every column and filter that uses them.
@@ -114,67 +115,79 @@ def _compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     counts = F.struct(F.size(F.array_intersect("set_a", "set_b")).alias("shared"), (F.size("set_a") + F.size("set_b")).alias("both"))
     counted = sets.select("a", "b", F.inline(F.array(counts)))
     either = F.col("both") - F.col("shared")
-    return counted.select("a", "b", (F.col("shared") / either).alias("likeness"), (F.col("shared") >= SIMILARITY * either).alias("similar"))
+    return counted.select("a", "b", (F.col("shared") >= SIMILARITY * either).alias("similar"))
+
+
+def _pairs_with_hubs(members: DataFrame) -> DataFrame:
+    """a, b: the lines of each bucket with its hub, the one that meets most lines in all its buckets."""
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("size"))
+    reach = settle(members.join(large_side(sizes), "bucket").groupBy("id").agg(F.sum("size").alias("reach")))
+    hubs = members.join(large_side(reach), "id").groupBy("bucket").agg(F.max(F.struct("reach", "id"))["id"].alias("hub"))
+    met = members.join(large_side(settle(hubs)), "bucket").filter("id != hub")
+    return met.select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
+
+
+def _pairs_apart(members: DataFrame) -> DataFrame:
+    """a, b: lines of the same bucket and different groups."""
+    others = members.select("bucket", F.col("id").alias("other"), F.col("group").alias("other_group"))
+    met = members.join(large_side(others), "bucket").filter("id < other and group != other_group")
+    return met.select(F.col("id").alias("a"), F.col("other").alias("b")).distinct()
+
+
+def _may_be_similar(shared: Column) -> Column:
+    """Whether sets of ``size`` and ``other_size`` elements can be similar if they share no more than ``shared``."""
+    return F.col("size") + F.col("other_size") <= (1 + 1 / SIMILARITY) * shared + 1e-6
 
 
-def _links_between_groups(near: DataFrame, links: DataFrame, texts: DataFrame) -> DataFrame:
-    """a, b: links between lines that were only compared with others of their bucket.
+def _pairs_by_shingles(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """a, b: like :func:`_pairs_apart`, without most pairs that can't be similar.
 
-    ``near`` has what the leaders of each bucket found.  One minus the
-    similarity is a metric: a line that is far from a leader is also far from
-    all lines linked to it.  So only those around a leader's group, and not yet
-    connected with it, are compared with its members.
+    Lines with a passage in common differ in shingles that few others have.
+    How many of these two lines share is counted; of the frequent ones they can't
+    share more than either has.  That bounds their similarity from above.
     """
-    groups = small_side(connected_components(links))
-    for name in ("id", "leader"):
-        near = near.join(groups.select(F.col("node").alias(name), F.col("component").alias(f"group_{name}")), name, "left")
-    apart = F.coalesce("group_id", "id") != F.coalesce("group_leader", "leader")
-    around = write_table(near.filter(apart).select("bucket", "leader", F.col("id").alias("other"), F.col("likeness").alias("less")))
-    inside = near.filter("similar").select("bucket", "leader", "id", "likeness")
-    pairs = inside.join(around, ["bucket", "leader"]).filter(F.col("likeness") - F.col("less") <= 1 - SIMILARITY + 1e-9)
-    pairs = pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
-    return write_table(_compare(pairs, texts).filter("similar").select("a", "b"))
+    lines = settle(members.select("id", "group").distinct())
+    shingles = F.array_distinct(F.transform(_shingle_starts(F.col("line")), lambda at: _shingle_hash(F.col("line"), at)))
+    sets = texts.join(large_side(lines), "id").select("id", "group", F.inline(F.array(F.struct(shingles.alias("shingles")))))
+    held = write_table(sets.select("id", "group", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")))
+    known = settle(held.groupBy("shingle").agg(F.count("*").alias("lines")).filter("lines > 1"))
+    frequent = F.count_if(F.col("lines") > RARE_LINES).alias("frequent")
+    counts = settle(held.join(large_side(known), "shingle", "left").groupBy("id", "size").agg(frequent))
+    other_counts = counts.select(*(F.col(c).alias(f"other_{c}") for c in counts.columns))
+    most = F.least("frequent", "other_frequent")
+
+    rare = settle(held.join(large_side(known.filter(F.col("lines") <= RARE_LINES)), "shingle").select("shingle", "id", "group"))
+    others = rare.select("shingle", F.col("id").alias("other_id"), F.col("group").alias("other_group"))
+    met = rare.join(large_side(others), "shingle").filter("id < other_id and group != other_group").groupBy("id", "other_id").agg(F.count("*").alias("shared"))
+    by_rare = met.join(large_side(counts), "id").join(large_side(other_counts), "other_id").filter(_may_be_similar(most + F.col("shared")))
+
+    placed = settle(members.join(large_side(counts), "id").select("bucket", "id", "group", "size", "frequent"))
+    others = placed.select("bucket", *(F.col(c).alias(f"other_{c}") for c in placed.columns[1:]))
+    met = placed.join(large_side(others), "bucket").filter(F.expr("id < other_id and group != other_group") & _may_be_similar(most))
+    return by_rare.select("id", "other_id").union(met.select("id", "other_id")).toDF("a", "b").distinct()
 
 
 def similar_lines(lines: DataFrame) -> DataFrame:
     """a, b: links between different lines that connect each group of similar ones.
 
-    A line is open in a bucket until it has been compared with all others there
-    or is linked to one that has.  What such links may hide is compared at the end.
-    Results of a round are stored as tables, whose size Spark knows: its
-    estimates for ever more joins would slow down all later plans.
+    Results of a step are stored, so that no later one repeats its comparisons.
     """
-    shared_by = _bucket_members(write_table(_bands(lines)))
-    members = shared_by.withColumn("open", F.lit(True))
-    texts, near, links, leaders = None, None, shared_by.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0), 0
-    while True:
-        first = F.min(F.when(F.col("open"), F.col("id"))).alias("first")
-        shared = members.groupBy("bucket").agg(first, F.count("*").alias("size"), F.count_if("open").alias("left"))
-        shared = settle(shared.filter("size > 1 and left > 0"))
-        drawn = F.pmod(F.xxhash64("id", F.lit(leaders)), F.ceil(F.col("left") / F.lit(max(leaders, 1)))) == 0 if leaders else F.lit(False)
-        leads = F.col("open") & ((F.col("size") <= SMALL_BUCKET) | (F.col("id") == F.col("first")) | drawn)
-        members = settle(members.join(small_side(shared), "bucket").select("id", "bucket", "open", leads.alias("leads")))
-        if members.isEmpty():
-            return links if near is None else links.union(_links_between_groups(near, links, texts))
-        if texts is None:
-            wanted = settle(members.select("id").distinct())
-            texts = settle(lines.join(small_side(wanted), "id", "left_semi").groupBy("id").agg(F.first("line").cast("binary").alias("line")))
-        met = members.filter("leads").select("bucket", F.col("id").alias("leader")).join(members, "bucket").filter("id != leader")
-        met = met.select("bucket", "id", "leader", F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b"))
-        compared = write_table(_compare(met.select("a", "b").distinct(), texts).filter(F.col("likeness") >= 2 * SIMILARITY - 1 - 1e-9))
-        links = links.union(compared.filter("similar").select("a", "b"))
-        found = write_table(met.join(compared, ["a", "b"]).select("bucket", "id", "leader", "likeness", "similar"))
-        if leaders:
-            near = found if near is None else near.union(found)
-        linked = found.filter("similar").select("bucket", "id", F.lit(True).alias("linked")).distinct()
-        still_open = F.col("open") & ~F.col("leads") & F.col("linked").isNull()
-        members = write_table(members.join(linked, ["bucket", "id"], "left").select("id", "bucket", still_open.alias("open")))
-        if not leaders:
-            apart = settle(members.filter("open").select("bucket").distinct())
-            dealt = members.join(small_side(apart), "bucket").join(large_side(shared_by.select("id", F.col("bucket").alias("other"))), "id")
-            pair = F.xxhash64(F.least("bucket", "other"), F.greatest("bucket", "other")).alias("bucket")
-            members = dealt.filter("other != bucket").groupBy("id", pair).agg(F.max("open").alias("open"))
-        leaders = 4 * max(leaders, SMALL_BUCKET // 4)
+    members = _bucket_members(write_table(_bands(lines)))
+    wanted = settle(members.select("id").distinct())
+    texts = write_table(lines.join(small_side(wanted), "id", "left_semi").groupBy("id").agg(F.first("line").cast("binary").alias("line")))
+    compared = write_table(_compare(_pairs_with_hubs(members), texts).select("a", "b", "similar"))
+    groups = connected_components(compared.filter("similar"))
+
+    grouped = members.join(small_side(groups), F.col("id") == F.col("node"), "left").select("id", "bucket", F.coalesce("component", "id").alias("group"))
+    grouped = settle(grouped)
+    buckets = grouped.groupBy("bucket").agg(F.count("*").alias("size"), F.min("group").alias("least"), F.max("group").alias("greatest"))
+    apart = settle(buckets.filter("size > 2 and least != greatest").select("bucket", "size"))
+    open_members = settle(grouped.join(small_side(apart), "bucket"))
+    few = _pairs_apart(open_members.filter(F.col("size") <= SMALL_BUCKET))
+    many = _pairs_by_shingles(open_members.filter(F.col("size") > SMALL_BUCKET).select("id", "bucket", "group"), texts)
+    pairs = few.union(many).distinct().join(large_side(compared), ["a", "b"], "left_anti")
+    found = write_table(_compare(pairs, texts).filter("similar").select("a", "b"))
+    return groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(found)
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:

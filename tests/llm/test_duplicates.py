@@ -120,3 +120,19 @@ def test_only_members_of_shared_buckets_are_kept(spark):
 def test_lines_are_shuffled_once_for_their_buckets(spark):
     plan = line_dedup._bands(spark.createDataFrame([(1, "a line")], "id long, line string"))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange ") == 1 and plan.index("Generate explode") < plan.index("Exchange ")
+
+
+def test_copies_of_one_line_are_compared_with_it_first(spark):
+    """Edited copies are further from each other than from their origin, which meets most of them."""
+    members = [(0, bucket) for bucket in range(10)] + [(i, i % 10) for i in range(-50, 0)] + [(i, i % 10) for i in range(1, 50)]
+    pairs = line_dedup._pairs_with_hubs(spark.createDataFrame(members, "id long, bucket long"))
+    assert sorted(map(tuple, pairs.collect())) == [(i, 0) for i in range(-50, 0)] + [(0, i) for i in range(1, 50)]
+
+
+def test_lines_with_a_common_passage_make_few_pairs(spark):
+    passage = " ".join(words(25, 1))
+    lines = [f"{passage} {' '.join(words(20, i))}" for i in range(2, 60)] + [f"{passage} {' '.join(words(20, 2))} more"]
+    texts = spark.createDataFrame([(i, line.encode()) for i, line in enumerate(lines)], "id long, line binary")
+    members = spark.createDataFrame([(i, 7, i) for i in range(len(lines))], "id long, bucket long, group long")
+    pairs = {tuple(r) for r in line_dedup._pairs_by_shingles(members, texts).collect()}
+    assert (0, 58) in pairs and len(pairs) < 60
