@@ -3,13 +3,14 @@
 Each byte is eight binary choices, and every choice has a node in the tree of
 every context of up to ``DEPTH`` preceding bytes.  A node's Krichevsky-Trofimov
 estimate depends only on how often each bit followed, so the whole tree comes
-from counts of short byte runs over all training texts: one grouped sum, then
-one more for each depth towards the root, where every node weighs its own
-estimate against those of its longer contexts.  Scoring mixes the estimates
-along the path with these weights; a context that training never saw leaves
-its share to the longest one that it did.  Joins with the whole tree give the
-probability of every distinct run; tasks hold the most frequent ones, and the
-others are joined to the texts that have them.
+from counts of short byte runs over all training texts.  Towards the root, every
+node weighs its own estimate against those of its longer contexts.  Runs whose
+contexts end alike lie in one row, so a task weighs their part of the tree on
+its own; only nodes of the shortest contexts are shared, and these are few.
+Scoring mixes the estimates along the path with these weights; a context that
+training never saw leaves its share to the longest one that it did.  That gives
+the probability of every distinct run.  Tasks hold the most frequent ones, and
+the others are joined to the texts that have them.
 
 The code length of a text ends with an end mark, like its words.
 """
@@ -18,21 +19,27 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmetrics.llm.slot_tables import SlotTable, slot_entries
-from playmetrics.llm.storage import large_side, small_side, write_table
+from playmetrics.llm.storage import large_side, write_table
 from playmetrics.llm.texts import LOWER, NOT_SPACE, TextBlock, find_words, hash_spans, mix, sum_by_text, text_blocks
 
 # Bytes of context.
 DEPTH = 5
 
+# Contexts with so many last bytes in common are weighed together, and about so many runs at a time.
+SHARED = 3
+RUNS_AT_ONCE = 250_000
+
 # Slots of the tables that tasks hold, as powers of two: byte runs and words.
 RUN_BITS = 22
 WORD_BITS = 20
@@ -91,103 +98,181 @@ def _counts(held: pd.Series) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(held.index.to_numpy(np.int64)), pa.array(held.to_numpy(np.int64))], ["key", "n"])
 
 
+def _count_by_task(texts: DataFrame, keys_of: Callable) -> DataFrame:
+    return texts.mapInArrow(_counter(keys_of), "key long, n long")
+
+
 def count_keys(texts: DataFrame, keys_of: Callable) -> DataFrame:
     """key, n: how often each key occurs in all of ``texts``."""
-    return texts.mapInArrow(_counter(keys_of), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    return _count_by_task(texts, keys_of).groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def _log_gamma(z: Column) -> Column:
-    """Logarithm of the gamma function for z >= 0.5, by Stirling's series above 6."""
-    y = z + 6
-    series = (y - 0.5) * F.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y * y * y)
-    return series - F.log(z * (z + 1) * (z + 2)) - F.log((z + 3) * (z + 4) * (z + 5))
+def _log_gamma(counts: np.ndarray, above: float) -> np.ndarray:
+    """Logarithm of the gamma function at ``counts + above``, by Stirling's series for large ones."""
+    small = np.array([math.lgamma(n + above) for n in range(1000)])
+    found = small[np.minimum(counts, len(small) - 1).astype(np.int64)]
+    large = np.flatnonzero(counts >= len(small))
+    y = counts[large] + above
+    found[large] = (y - 0.5) * np.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y**3)
+    return found
 
 
-def context_tree(runs: DataFrame) -> DataFrame:
-    """depth, context, node, zeros, ones, own: every node of the weighted tree.
+@dataclass
+class Level:
+    """The nodes of one depth in order of their numbers, and what follows in each.
 
-    ``runs`` has the counts of context and byte.  ``node`` is the bits of the
-    byte so far behind a leading one; ``own`` is the weight of the node's own
-    estimate against its longer contexts.
+    A node's number is its context, and the bits of the byte so far behind a
+    leading one.  ``own`` is the weight of its own estimate against its longer
+    contexts.  ``one`` is the chance of a one if training never saw a longer
+    context; ``mixed`` and ``left`` are the mix so far and the share that is
+    left to longer ones.
     """
-    byte, bits = F.col("key").bitwiseAND(255), F.explode(F.sequence(F.lit(0), F.lit(7))).alias("at")
-    split = runs.select(F.shiftright("key", 8).alias("context"), byte.alias("byte"), "n", bits)
-    node = F.expr("shiftright(byte, 8 - at) + shiftleft(1, at)").cast("int").alias("node")
-    bit = F.expr("shiftright(byte, 7 - at) & 1")
-    level = split.select("context", node, (F.col("n") * (1 - bit)).alias("zeros"), (F.col("n") * bit).alias("ones"), F.lit(None).cast("double").alias("longer"))
-    tree = None
-    for depth in range(DEPTH, -1, -1):
-        level = level.groupBy("context", "node").agg(*(F.sum(c).alias(c) for c in ("zeros", "ones", "longer")))
-        estimate = _log_gamma(F.col("zeros") + 0.5) + _log_gamma(F.col("ones") + 0.5) - _log_gamma(F.col("zeros") + F.col("ones") + 1.0) - math.log(math.pi)
-        level = level.withColumn("estimate", estimate)
-        more = F.greatest("estimate", "longer") + F.log1p(F.exp(-F.abs(F.col("estimate") - F.col("longer")))) - math.log(2)
-        weighted = F.when(F.col("longer").isNull(), F.col("estimate")).otherwise(more)
-        own = F.when(F.col("longer").isNull(), 1.0).otherwise(F.exp(F.col("estimate") - math.log(2) - F.col("weighted")))
-        level = level.withColumn("weighted", weighted).withColumn("own", own)
-        level = write_table(level.select("context", "node", "zeros", "ones", "weighted", "own"))
-        kept = level.select(F.lit(depth).alias("depth"), "context", "node", "zeros", "ones", "own")
-        tree = kept if tree is None else tree.union(kept)
-        shorter = F.col("context").bitwiseAND((1 << 8 * max(depth - 1, 0)) - 1).alias("context")
-        level = level.select(shorter, "node", "zeros", "ones", F.col("weighted").alias("longer"))
-    return tree
-
-
-def _bits_of(runs: DataFrame) -> DataFrame:
-    """key, n, context, node, bit: the eight binary choices behind the last byte of each run."""
-    byte, at = F.col("key").bitwiseAND(255), F.explode(F.sequence(F.lit(0), F.lit(7))).alias("at")
-    split = runs.select("key", "n", F.shiftright("key", 8).alias("context"), byte.alias("byte"), at)
-    node = F.expr("shiftright(byte, 8 - at) + shiftleft(1, at)").cast("int").alias("node")
-    return split.select("key", "n", "context", node, F.expr("shiftright(byte, 7 - at) & 1").alias("bit"))
-
-
-def _ending(context: str, depth: int) -> Column:
-    """The last ``depth`` bytes of a context."""
-    return F.col(context).bitwiseAND((1 << 8 * depth) - 1)
-
-
-def node_chances(tree: DataFrame) -> list[DataFrame]:
-    """context, node, mixed, left, one for every node, by depth.
-
-    ``one`` is the chance of a one after the node's context if training never
-    saw a longer one.  A node takes over the mix of the shorter contexts, and
-    the share of the weight that they left to longer ones.
+
+    depth: int
+    node: np.ndarray
+    zeros: np.ndarray
+    ones: np.ndarray
+    own: np.ndarray
+    weighted: np.ndarray
+    mixed: np.ndarray | None = None
+    left: np.ndarray | None = None
+    one: np.ndarray | None = None
+
+    def find(self, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places of the nodes that end the contexts of ``nodes`` here, and whether they exist."""
+        wanted = _ending(nodes, self.depth)
+        place = np.minimum(np.searchsorted(self.node, wanted), max(len(self.node) - 1, 0))
+        return place, self.node[place] == wanted if len(self.node) else np.zeros(len(nodes), dtype=bool)
+
+
+def _ending(nodes: np.ndarray, depth: int) -> np.ndarray:
+    """Numbers of the nodes with only the last ``depth`` bytes of each context."""
+    return nodes & ((1 << 8 * (depth + 1)) - 1)
+
+
+def _choices(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Node and bit of the eight binary choices behind the last byte of each run."""
+    at, byte = np.arange(8), (keys & 255)[:, None]
+    return ((keys & ~255)[:, None] | byte >> (8 - at) | 1 << at).ravel(), (byte >> (7 - at) & 1).ravel()
+
+
+def _weigh(depth: int, nodes: np.ndarray, zeros: np.ndarray, ones: np.ndarray, longer: np.ndarray | None = None) -> Level:
+    """Brings equal nodes together; ``longer`` has the logarithms of what their longer contexts estimate."""
+    node, place = np.unique(nodes, return_inverse=True)
+    zeros, ones = (np.bincount(place, counts, len(node)) for counts in (zeros, ones))
+    estimate = _log_gamma(zeros, 0.5) + _log_gamma(ones, 0.5) - _log_gamma(zeros + ones, 1.0) - math.log(math.pi)
+    if longer is None:
+        return Level(depth, node, zeros, ones, np.ones(len(node)), estimate)
+    weighted = np.logaddexp(estimate, np.bincount(place, longer, len(node))) - math.log(2)
+    return Level(depth, node, zeros, ones, np.exp(estimate - math.log(2) - weighted), weighted)
+
+
+def _weigh_up(level: Level, depth: int) -> list[Level]:
+    """The levels from ``depth`` down to the given one."""
+    levels = [level]
+    while levels[0].depth > depth:
+        below = levels[0]
+        levels.insert(0, _weigh(below.depth - 1, _ending(below.node, below.depth - 1), below.zeros, below.ones, below.weighted))
+    return levels
+
+
+def _mix_down(levels: list[Level], above: Level | None) -> None:
+    """Mixes the estimates along each path, from the shortest context to the longest."""
+    for level in levels:
+        estimate = (level.ones + 0.5) / (level.zeros + level.ones + 1)
+        place = above.find(level.node)[0] if above else None
+        mixed, left = (above.mixed[place], above.left[place]) if above else (0.0, 1.0)
+        level.mixed, level.left = mixed + left * level.own * estimate, left * (1 - level.own)
+        level.one = level.mixed + level.left * estimate
+        above = level
+
+
+def _shared_depth() -> int:
+    return min(SHARED, DEPTH)
+
+
+def group_runs(counts: DataFrame) -> DataFrame:
+    """runs: key, n and trained of all runs whose contexts end alike, one row for each ending.
+
+    ``counts`` may have a key several times.  A row has at most ``256 ** 3``
+    runs, however large the corpus is.
     """
-    levels = []
-    for depth in range(DEPTH + 1):
-        estimate = ((F.col("ones") + 0.5) / (F.col("zeros") + F.col("ones") + 1)).alias("estimate")
-        level = tree.filter(F.col("depth") == depth).select("context", "node", estimate, "own", _ending("context", max(depth - 1, 0)).alias("shorter"))
-        if depth:
-            above = levels[-1].select(F.col("context").alias("shorter"), "node", "mixed", "left")
-            level = level.join(small_side(above), ["shorter", "node"])
-        else:
-            level = level.withColumns({"mixed": F.lit(0.0), "left": F.lit(1.0)})
-        mixed, left = F.col("mixed") + F.col("left") * F.col("own") * F.col("estimate"), F.col("left") * (1 - F.col("own"))
-        levels.append(write_table(level.select("context", "node", mixed.alias("mixed"), left.alias("left"), (mixed + left * F.col("estimate")).alias("one"))))
+    ending = F.shiftright("key", 8).bitwiseAND((1 << 8 * _shared_depth()) - 1)
+    merged = counts.withColumn("ending", ending).repartition("ending").groupBy("ending", "key").agg(F.sum("n").alias("n"), F.sum("trained").alias("trained"))
+    return write_table(merged.groupBy("ending").agg(F.collect_list(F.struct("key", "n", "trained")).alias("runs")).select("runs"))
+
+
+def _run_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, list[Level]]]:
+    """Keys and counts of the runs of some endings, and the levels of the tree that their contexts don't share with others."""
+    for batch in batches:
+        column, row = batch.column("runs"), 0
+        ends = np.concatenate([[0], np.cumsum(pc.list_value_length(column).to_numpy())])
+        while row < len(column):
+            last = max(int(np.searchsorted(ends, ends[row] + RUNS_AT_ONCE, side="right")) - 1, row + 1)
+            keys, n, trained = (part.to_numpy() for part in column.slice(row, last - row).flatten().flatten())
+            seen = np.flatnonzero(trained)
+            nodes, bits = _choices(keys[seen])
+            counts = np.repeat(trained[seen], 8)
+            yield keys, n, _weigh_up(_weigh(DEPTH, nodes, counts * (1 - bits), counts * bits), _shared_depth())
+            row = last
+
+
+def _shared_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What the tasks' levels add to the nodes of the next shorter contexts."""
+    for _, _, levels in _run_blocks(batches):
+        top = levels[0]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in (_ending(top.node, top.depth - 1), top.zeros, top.ones, top.weighted)], ["node", "zeros", "ones", "longer"])
+
+
+def shortest_levels(groups: DataFrame) -> list[Level]:
+    """The levels above those that tasks weigh on their own: at most ``2 ** 24`` nodes, however large the corpus is."""
+    added = groups.mapInArrow(_shared_nodes, "node long, zeros double, ones double, longer double")
+    sums = added.groupBy("node").agg(*(F.sum(c).alias(c) for c in ("zeros", "ones", "longer"))).toArrow()
+    depth = _shared_depth() - 1
+    levels = _weigh_up(_weigh(depth, *(sums.column(c).to_numpy() for c in ("node", "zeros", "ones", "longer"))), 0)
+    _mix_down(levels, None)
     return levels
 
 
-def run_chances(trained: DataFrame, others: DataFrame, tree: DataFrame) -> DataFrame:
+def context_tree(runs: DataFrame) -> DataFrame:
+    """depth, context, node, zeros, ones, own: every node of the weighted tree over counted ``runs`` (key, n)."""
+    schema = "depth int, context long, node int, zeros long, ones long, own double"
+
+    def rows(level: Level) -> pa.RecordBatch:
+        columns = [np.full(len(level.node), level.depth, np.int32), level.node >> 8, (level.node & 255).astype(np.int32)]
+        columns += [level.zeros.astype(np.int64), level.ones.astype(np.int64), level.own]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["depth", "context", "node", "zeros", "ones", "own"])
+
+    def longest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, _, levels in _run_blocks(batches):
+            yield from map(rows, levels)
+
+    groups = group_runs(runs.withColumn("trained", F.col("n")))
+    shortest = pa.Table.from_batches([rows(level) for level in shortest_levels(groups)])
+    return runs.sparkSession.createDataFrame(shortest, schema).union(groups.mapInArrow(longest, schema))
+
+
+def run_chances(groups: DataFrame, shortest: list[Level]) -> DataFrame:
     """key, n, chance: log10 probability of the last byte of each run after the bytes before it.
 
-    All nodes of the ``trained`` runs are in the tree at full depth.  For runs
-    that only ``others`` have, each choice takes the longest context that is.
+    Each choice takes the longest context that training saw.  Keys are mixed for
+    use in a slot table, as the low bits of runs are alike.
     """
-    levels = node_chances(tree)
-    known = _bits_of(trained).join(large_side(levels[-1].select("context", "node", "one")), ["context", "node"]).select("key", "n", "bit", "one")
-    new = _bits_of(others.join(large_side(trained), "key", "left_anti"))
-    for depth, level in enumerate(levels):
-        found = level.select(F.col("context").alias("ending"), F.col("node").alias("of"), F.col("one").alias(f"one_{depth}"))
-        new = new.join(small_side(found), (_ending("context", depth) == F.col("ending")) & (F.col("node") == F.col("of")), "left").drop("ending", "of")
-    new = new.select("key", "n", "bit", F.coalesce(*(f"one_{depth}" for depth in range(DEPTH, -1, -1)), F.lit(0.5)).alias("one"))
-    chance = F.sum(F.log10(F.when(F.col("bit") == 1, F.col("one")).otherwise(1 - F.col("one")))).alias("chance")
-    return known.union(new).groupBy("key", "n").agg(chance)
-
-
-def _scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Makes keys of runs, whose low bits are alike, into keys for a slot table."""
-    for batch in batches:
-        keys = mix(batch.column("key").to_numpy().view(np.uint64)).view(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(keys), batch.column("n"), batch.column("chance")], ["key", "n", "chance"])
+    shared = groups.sparkSession.sparkContext.broadcast(shortest)
+
+    def chances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, n, levels in _run_blocks(batches):
+            _mix_down(levels, shared.value[-1])
+            nodes, bits = _choices(keys)
+            one, left = np.full(len(nodes), 0.5), np.arange(len(nodes))
+            for level in reversed(shared.value + levels):
+                place, found = level.find(nodes[left])
+                one[left[found]] = level.one[place[found]]
+                left = left[~found]
+            chance = np.log10(np.where(bits == 1, one, 1 - one)).reshape(-1, 8).sum(axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(mix(keys.view(np.uint64)).view(np.int64)), pa.array(n), pa.array(chance)], ["key", "n", "chance"])
+
+    return groups.mapInArrow(chances, "key long, n long, chance double")
 
 
 _SCANNED = "doc_id long, held_out boolean, n_bytes long, n_tokens long, n_known long, logs double, score double, rare array<long>, rare_runs array<long>"
@@ -242,8 +327,9 @@ def score_texts(documents: DataFrame, held_out: Column) -> DataFrame:
     texts = documents.select(F.col("doc_id").cast("long"), held_out.alias("held_out"), F.col("text").cast("string"))
     kept_out = F.coalesce("held_out", F.lit(False))
     training = texts.filter(~kept_out).select("text")
-    trained, others = (write_table(count_keys(part, _runs)) for part in (training, texts.filter(kept_out).select("text")))
-    chances = write_table(run_chances(trained, others, context_tree(trained)).mapInArrow(_scatter, "key long, n long, chance double"))
+    trained, others = (_count_by_task(part, _runs) for part in (training, texts.filter(kept_out).select("text")))
+    groups = group_runs(trained.withColumn("trained", F.col("n")).union(others.withColumn("trained", F.lit(0))))
+    chances = write_table(run_chances(groups, shortest_levels(groups)))
     runs = context.broadcast(slot_entries(chances, "key", "n", {"chance": np.float64}, RUN_BITS))
     vocabulary = write_table(count_keys(training, _word_hashes))
     words = context.broadcast(slot_entries(vocabulary, "key", "n", {"n": np.int64}, WORD_BITS))

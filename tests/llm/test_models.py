@@ -86,6 +86,14 @@ def test_scores_use_every_node_of_the_tree(spark, monkeypatch):
         assert row["score"] == pytest.approx(score)
 
 
+def test_runs_lie_with_those_whose_contexts_end_alike(spark):
+    """So a task can weigh their part of the tree alone; each run counts once, however many tasks have seen it."""
+    counts = [(int.from_bytes(run.encode(), "big"), n, n) for run, n in [("ab the", 2), ("xy the", 3), ("ab the", 4), ("ab thy", 1), ("ab tin", 5)]]
+    frame = spark.createDataFrame(counts, "key long, n long, trained long").repartition(5)
+    groups = [sorted((r["key"].to_bytes(6, "big").decode(), r["n"]) for r in row["runs"]) for row in language_model.group_runs(frame).collect()]
+    assert sorted(groups) == [[("ab the", 6), ("ab thy", 1), ("xy the", 3)], [("ab tin", 5)]]
+
+
 def test_model_prefers_text_like_its_corpus(spark):
     texts = [prose(200, i) for i in range(60)] + ["".join(random.Random(i).choices("qwxzjv kp", k=900)) for i in range(4)]
     rows = language_model.score_texts(documents(spark, texts), F.col("doc_id") >= 50).collect()
