@@ -14,7 +14,7 @@ themselves, each of them left out of its own vote.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -48,6 +48,9 @@ BLOCK_EXAMPLES = 128
 TILE_WORDS = 256
 TEXTS_AT_ONCE = 256
 
+# Postings that are read at a time, or those of one text.
+POSTINGS_AT_ONCE = 1 << 20
+
 # Similarities are compared to nine digits; of equal ones the earlier example is nearer.
 _DIGITS = 1e9
 _PLACES = 1 << 20
@@ -86,20 +89,32 @@ def count_words(block: TextBlock, known: np.ndarray) -> WordCounts:
     return WordCounts(pairs // len(known), pairs % len(known), count, n_words)
 
 
-def _settings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each word of a text with each word that it follows there; ``first`` is 1 once for each word."""
-    for batch in batches:
-        labels = batch.column("label").to_numpy()
-        for block in text_blocks(batch.column("text")):
-            hashes, text, before, _ = _hash_words(block)
-            order = np.lexsort((before, hashes, text))
-            hashes, text, before = hashes[order], text[order], before[order]
-            new_word = np.ones(len(order), dtype=bool)
-            new_word[1:] = (hashes[1:] != hashes[:-1]) | (text[1:] != text[:-1])
-            kept = new_word.copy()
-            kept[1:] |= before[1:] != before[:-1]
-            columns = [hashes[kept].view(np.int64), before[kept].view(np.int64), new_word[kept].astype(np.int32), labels[block.first_row + text[kept]]]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["word", "before", "first", "label"])
+def _once_by_text(values: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each value once for every text that has it, and these texts."""
+    order = np.lexsort((values, text))
+    values, text = values[order], text[order]
+    kept = np.ones(len(order), dtype=bool)
+    kept[1:] = (values[1:] != values[:-1]) | (text[1:] != text[:-1])
+    return values[kept], text[kept]
+
+
+def _texts_with(sample: DataFrame, values_of: Callable) -> DataFrame:
+    """value, texts, ones: how many texts of ``sample`` have each value, and how many of these have label 1.
+
+    ``values_of`` gives the values of a block and the text that each is in.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            labels = batch.column("label").to_numpy()
+            for block in text_blocks(batch.column("text")):
+                values, text = _once_by_text(*values_of(block))
+                found, place = np.unique(values, return_inverse=True)
+                ones = np.bincount(place, labels[block.first_row + text], len(found)).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(np.bincount(place, minlength=len(found))), pa.array(ones)], ["value", "texts", "ones"])
+
+    counted = sample.select("text", "label").mapInArrow(count, "value long, texts long, ones long")
+    return counted.groupBy("value").agg(F.sum("texts").alias("texts"), F.sum("ones").alias("ones"))
 
 
 def weigh_evidence(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -107,20 +122,30 @@ def weigh_evidence(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
     The words of a much copied document follow its label too.  So a word's
     evidence is the lesser of two: by documents, and by the words that it
-    follows, each counted once.  Copies add nothing to the latter.
+    follows, each counted once.  Copies add nothing to the latter.  A word and
+    the one before it travel as one small number, made of their places.
     """
     share = sample.agg(F.avg("label")).first()[0] or 0.0
     spread = max(share * (1 - share), 1e-9)
-    statistic = lambda ones, n: F.pow(ones - n * share, F.lit(2)) / (n * spread)
-    settings = sample.select("text", "label").mapInArrow(_settings, "word long, before long, first int, label int")
-    seen = settings.groupBy("word", "before").agg(F.avg("label").alias("label"), F.sum("first").alias("texts"), F.sum(F.col("first") * F.col("label")).alias("ones"))
-    by_word = seen.groupBy("word").agg(F.sum("label").alias("label"), F.count("*").alias("settings"), F.sum("texts").alias("texts"), F.sum("ones").alias("ones"))
-    least = F.least(statistic(F.col("label"), F.col("settings")), statistic(F.col("ones"), F.col("texts")))
-    found = by_word.select("word", least.alias("evidence")).toArrow()
-    words = found.column("word").to_numpy().view(np.uint64)
-    evidence = found.column("evidence").to_numpy() ** 2
+    statistic = lambda ones, n: (ones - n * share) ** 2 / (n * spread)
+    found = _texts_with(sample, lambda block: _hash_words(block)[:2]).toArrow()
+    words = found.column("value").to_numpy().view(np.uint64)
     order = np.argsort(words)
-    return words[order], (evidence / (evidence + HALF_EVIDENCE**2))[order]
+    words, texts, ones = words[order], found.column("texts").to_numpy()[order], found.column("ones").to_numpy()[order]
+    shared, places = sample.sparkSession.sparkContext.broadcast(words), len(words) + 1
+
+    def settings(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
+        hashes, text, before, _ = _hash_words(block)
+        after = np.where(before == 0, 0, np.searchsorted(shared.value, before) + 1)
+        return np.searchsorted(shared.value, hashes) * places + after, text
+
+    word = F.expr(f"value div {places}").alias("word")
+    by_word = _texts_with(sample, settings).groupBy(word).agg(F.sum(F.col("ones") / F.col("texts")).alias("label"), F.count("*").alias("settings")).toArrow()
+    shared.destroy()
+    order = np.argsort(by_word.column("word").to_numpy())
+    label, n_settings = (by_word.column(c).to_numpy()[order] for c in ("label", "settings"))
+    evidence = np.minimum(statistic(label, n_settings), statistic(ones, texts)) ** 2
+    return words, evidence / (evidence + HALF_EVIDENCE**2)
 
 
 def document_frequencies(texts: DataFrame, known: np.ndarray) -> tuple[np.ndarray, int]:
@@ -143,6 +168,26 @@ def document_frequencies(texts: DataFrame, known: np.ndarray) -> tuple[np.ndarra
     return found[:-1], int(found[-1])
 
 
+@dataclass
+class Postings:
+    """What an index is made of, in few bytes, as every machine gets a copy.
+
+    ``held`` has the number of each word's postings, which lie in order of
+    words; ``frequent`` has the words for the tiles.
+    """
+
+    words: np.ndarray
+    weights: np.ndarray
+    held: np.ndarray
+    frequent: np.ndarray
+    example: np.ndarray
+    count: np.ndarray
+    norm: np.ndarray
+    length: np.ndarray
+    labels: np.ndarray
+    ids: np.ndarray
+
+
 @dataclass
 class ExampleIndex:
     """Posting lists of the examples' words, tiles of the most frequent ones, the examples' labels and ids, and the calibration.
@@ -162,9 +207,27 @@ class ExampleIndex:
     impact: np.ndarray
     labels: np.ndarray
     ids: np.ndarray
+    postings: Postings
     slope: float = 1.0
     offset: float = 0.0
 
+    @classmethod
+    def spread(cls, postings: Postings, slope: float = 1.0, offset: float = 0.0) -> ExampleIndex:
+        """Works out the impacts of all postings."""
+        p, examples = postings, len(postings.labels)
+        held = p.held.astype(np.int64)
+        example, impact = p.example.astype(np.int32), np.repeat(p.weights, held)
+        impact *= p.count
+        impact /= p.norm[example]
+        tile_row = np.full(len(held), -1, dtype=np.int32)
+        tile_row[p.frequent] = np.arange(len(p.frequent))
+        tiles, row = np.zeros((len(p.frequent) + 1, examples)), np.repeat(tile_row, held)
+        tiles[row[row >= 0], example[row >= 0]] = impact[row >= 0]
+        tiles[-1] = p.length
+        tile_max = np.maximum.reduceat(tiles, np.arange(0, examples, BLOCK_EXAMPLES), axis=1) if examples else tiles
+        first = np.concatenate([[0], np.cumsum(np.where(tile_row < 0, held, 0))])
+        return cls(p.words, p.weights, tile_row, tiles, tile_max, first, example[row < 0], impact[row < 0], p.labels, p.ids, p, slope, offset)
+
     def nearest(self, counts: WordCounts, count: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
         """Similarities and places of each text's nearest examples; of equals the earlier ones.
 
@@ -186,9 +249,7 @@ class ExampleIndex:
         frequent = np.zeros((len(length), len(self.tiles)))
         frequent[text[row >= 0], row[row >= 0]] = impact[row >= 0]
         frequent[:, -1] = length
-        size = self.first[word + 1] - self.first[word]
-        at = np.arange(size.sum()) + np.repeat(self.first[word] - np.cumsum(size) + size, size)
-        listed = np.bincount(np.repeat(text, size) * shape[1] + self.example[at], np.repeat(impact, size) * self.impact[at], shape[0] * shape[1]).reshape(shape)
+        listed = self._add_listed(text, word, impact, shape)
         bounds = np.maximum.reduceat(listed, np.arange(0, shape[1], BLOCK_EXAMPLES), axis=1) + frequent @ self.tile_max
         bounds = np.ceil(bounds * _DIGITS).astype(np.int64) + 1
         best = np.zeros((shape[0], count), dtype=np.int64)
@@ -201,6 +262,21 @@ class ExampleIndex:
                 best[rows] = np.partition(np.hstack([best[rows], ranked]), -count, axis=1)[:, -count:]
         return best
 
+    def _add_listed(self, text: np.ndarray, word: np.ndarray, impact: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
+        """What the posting lists add to the similarity of each text and example, read for a few texts at a time."""
+        listed, size = np.zeros(shape), self.first[word + 1] - self.first[word]
+        begin = np.searchsorted(text, np.arange(shape[0] + 1))
+        read, row = np.concatenate([[0], np.cumsum(size)])[begin], 0
+        while row < shape[0]:
+            last = max(int(np.searchsorted(read, read[row] + POSTINGS_AT_ONCE, side="right")) - 1, row + 1)
+            part = slice(begin[row], begin[last])
+            here, some = size[part], listed[row:last]
+            at = np.arange(here.sum()) + np.repeat(self.first[word[part]] - np.cumsum(here) + here, here)
+            cell = np.repeat((text[part] - row) * shape[1], here) + self.example[at]
+            some[:] = np.bincount(cell, np.repeat(impact[part], here) * self.impact[at], some.size).reshape(some.shape)
+            row = last
+        return listed
+
     def vote(self, similar: np.ndarray, place: np.ndarray) -> np.ndarray:
         """Share of label 1 among the neighbours, by similarity, on the scale of log-odds."""
         usual = np.clip(self.labels.mean() if len(self.labels) else 0.0, 1e-3, 1 - 1e-3)
@@ -220,41 +296,46 @@ def weigh(counts: WordCounts, weights: np.ndarray) -> tuple[np.ndarray, np.ndarr
     Length grows with the root of the number of words, as chance does, so that
     a word or two in a long text weigh less than in a short one.
     """
+    impact, length, norm = _measure(counts, weights)
+    return impact / norm[counts.text], length / norm
+
+
+def _measure(counts: WordCounts, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The parts of the vectors before they are brought to length one, and what to divide them by."""
     impact, length = counts.count * weights[counts.word], LENGTH_WEIGHT * np.sqrt(counts.n_words)
     norm = np.sqrt(np.bincount(counts.text, impact**2, len(length)) + length**2)
     norm[norm == 0] = 1
-    return impact / norm[counts.text], length / norm
+    return impact, length, norm
+
+
+def _narrow(values: np.ndarray) -> np.ndarray:
+    """The same whole numbers in the smallest type that holds them."""
+    return values.astype(np.min_scalar_type(int(values.max(initial=0))))
 
 
-def build_index(counts: WordCounts, labels: np.ndarray, ids: np.ndarray, words: np.ndarray, weights: np.ndarray) -> ExampleIndex:
-    """Indexes examples, those with the same heaviest word next to each other."""
-    impact, length = weigh(counts, weights)
+def order_examples(counts: WordCounts, labels: np.ndarray, ids: np.ndarray, words: np.ndarray, weights: np.ndarray) -> Postings:
+    """Postings of the examples, those with the same heaviest word next to each other."""
+    impact, length, norm = _measure(counts, weights)
+    impact = impact / norm[counts.text]
     heaviest, height = np.full(len(labels), -1), np.zeros(len(labels))
     np.maximum.at(height, counts.text, impact)
     top = np.flatnonzero(impact == height[counts.text])
     np.maximum.at(heaviest, counts.text[top], counts.word[top])
     order = np.lexsort((ids, -height, heaviest))
-    example = np.argsort(order).astype(np.int32)[counts.text]
+    example = np.argsort(order)[counts.text]
     held = np.bincount(counts.word, minlength=len(words))
-    tile_row = np.full(len(words), -1, dtype=np.int32)
     frequent = np.argsort(-held, kind="stable")[:TILE_WORDS]
-    tile_row[frequent] = np.arange(len(frequent))
-    tiles, row = np.zeros((len(frequent) + 1, len(labels))), tile_row[counts.word]
-    tiles[row[row >= 0], example[row >= 0]] = impact[row >= 0]
-    tiles[-1] = length[order]
-    tile_max = np.maximum.reduceat(tiles, np.arange(0, len(labels), BLOCK_EXAMPLES), axis=1) if len(labels) else tiles
-    listed = np.flatnonzero(row < 0)
-    listed = listed[np.argsort(counts.word[listed] * np.int64(len(labels)) + example[listed])]
-    first = np.concatenate([[0], np.cumsum(np.where(tile_row < 0, held, 0))])
-    return ExampleIndex(words, weights, tile_row, tiles, tile_max, first, example[listed], impact[listed], labels[order].astype(float), ids[order])
+    by_word = np.lexsort((example, counts.word))
+    columns = _narrow(held), frequent, _narrow(example[by_word]), _narrow(counts.count[by_word])
+    return Postings(words, weights, *columns, norm[order], (length / norm)[order], labels[order].astype(float), ids[order])
 
 
-def _calibrate(index: ExampleIndex, sample: DataFrame) -> None:
-    """Fits the chance of label 1 to the votes on the examples, each without its own."""
-    shared = sample.sparkSession.sparkContext.broadcast(vars(index))
+def _calibrate(postings: Postings, sample: DataFrame) -> tuple[float, float]:
+    """Slope and offset that fit the chance of label 1 to the votes on the examples, each without its own."""
+    shared = sample.sparkSession.sparkContext.broadcast(postings)
 
     def votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = ExampleIndex(**shared.value)
+        index = ExampleIndex.spread(shared.value)
         for batch in batches:
             for block in text_blocks(batch.column("text")):
                 kept = batch.slice(block.first_row, block.rows)
@@ -273,7 +354,7 @@ def _calibrate(index: ExampleIndex, sample: DataFrame) -> None:
         chance = 1 / (1 + np.exp(np.clip(-rows @ weights, -30, 30)))
         bend = (rows * (chance * (1 - chance))[:, None]).T @ rows + np.eye(2)
         weights -= np.linalg.solve(bend, rows.T @ (chance - labels) + weights - [1, 0])
-    index.slope, index.offset = map(float, weights)
+    return float(weights[0]), float(weights[1])
 
 
 def fit_index(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS, most_bytes: int = TRAINING_BYTES) -> ExampleIndex:
@@ -302,9 +383,8 @@ def fit_index(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS
     counts = WordCounts(np.repeat(np.arange(len(sizes), dtype=np.int32), sizes), flat("words"), flat("counts"), examples.column("n_words").to_numpy())
     examples = examples.select(["doc_id", "label"])
     rarity = np.log((total + 1) / (found + 1)) + 1
-    index = build_index(counts, examples.column("label").to_numpy(), examples.column("doc_id").to_numpy(), words, rarity * evidence)
-    _calibrate(index, sample)
-    return index
+    postings = order_examples(counts, examples.column("label").to_numpy(), examples.column("doc_id").to_numpy(), words, rarity * evidence)
+    return ExampleIndex.spread(postings, *_calibrate(postings, sample))
 
 
 def score_documents(documents: DataFrame, index: ExampleIndex, held_out: Column, accept: float = 0.5) -> DataFrame:
@@ -313,10 +393,10 @@ def score_documents(documents: DataFrame, index: ExampleIndex, held_out: Column,
     A text without words, null and empty ones included, has no evidence and
     gets the score that the usual share of label 1 stands for.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(vars(index))
+    shared = documents.sparkSession.sparkContext.broadcast((index.postings, index.slope, index.offset))
 
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = ExampleIndex(**shared.value)
+        index = ExampleIndex.spread(*shared.value)
         for batch in batches:
             for block in text_blocks(batch.column("text")):
                 score, similar, place = index.score(count_words(block, index.words))

@@ -146,7 +146,7 @@ def test_toxic_words_are_found_with_evidence(spark):
 
 def test_neighbours_equal_a_cosine_made_from_the_texts(spark, monkeypatch):
     """Plain dictionaries over all words give the same nearest examples, ties included."""
-    for name, value in (("TILE_WORDS", 20), ("BLOCK_EXAMPLES", 16), ("TEXTS_AT_ONCE", 32)):
+    for name, value in (("TILE_WORDS", 20), ("BLOCK_EXAMPLES", 16), ("TEXTS_AT_ONCE", 32), ("POSTINGS_AT_ONCE", 500)):
         monkeypatch.setattr(toxicity, name, value)
     texts = [prose(20 + i % 50, i % 250) + " Zwomba" * (i % 3 == 0) for i in range(300)] + ["", None, "漢字 zwomba", "..."]
     toxic = [int(i % 3 == 0) for i in range(len(texts))]
@@ -176,6 +176,14 @@ def test_neighbours_equal_a_cosine_made_from_the_texts(spark, monkeypatch):
         assert len(set(place[i])) == (toxicity.NEIGHBOURS if words_of else 1)
 
 
+def test_tasks_get_the_index_in_few_bytes(spark):
+    toxic = [int(i % 4 == 0) for i in range(300)]
+    texts = [prose(60, i) for i in range(300)]
+    index = toxicity.fit_index(documents(spark, texts), labels(spark, toxic, toxic))
+    sent = sum(array.nbytes for array in vars(index.postings).values())
+    assert sent < 0.2 * sum(array.nbytes for array in vars(index).values() if isinstance(array, np.ndarray))
+
+
 def test_toxic_documents_are_found_among_held_out_ones(spark, data_root):
     docs, given = (spark.read.parquet(f"{data_root}/sf0.1/{name}.parquet") for name in ("documents", "labels"))
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
