@@ -108,12 +108,17 @@ def count_keys(texts: DataFrame, keys_of: Callable) -> DataFrame:
 
 
 def _log_gamma(counts: np.ndarray, above: float) -> np.ndarray:
-    """Logarithm of the gamma function at ``counts + above``, by Stirling's series for large ones."""
-    small = np.array([math.lgamma(n + above) for n in range(1000)])
+    """Logarithm of the gamma function at ``counts + above``, by Stirling's series above 6; small counts are looked up."""
+
+    def series(z: np.ndarray) -> np.ndarray:
+        y = z + 6
+        value = (y - 0.5) * np.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y**3)
+        return value - np.log(z * (z + 1) * (z + 2)) - np.log((z + 3) * (z + 4) * (z + 5))
+
+    small = series(np.arange(1000) + above)
     found = small[np.minimum(counts, len(small) - 1).astype(np.int64)]
     large = np.flatnonzero(counts >= len(small))
-    y = counts[large] + above
-    found[large] = (y - 0.5) * np.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y**3)
+    found[large] = series(counts[large] + above)
     return found
 
 
@@ -258,14 +263,15 @@ def run_chances(groups: DataFrame, shortest: list[Level]) -> DataFrame:
     Each choice takes the longest context that training saw.  Keys are mixed for
     use in a slot table, as the low bits of runs are alike.
     """
-    shared = groups.sparkSession.sparkContext.broadcast(shortest)
+    shared = groups.sparkSession.sparkContext.broadcast([vars(level) for level in shortest])
 
     def chances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        above = [Level(**level) for level in shared.value]
         for keys, n, levels in _run_blocks(batches):
-            _mix_down(levels, shared.value[-1])
+            _mix_down(levels, above[-1])
             nodes, bits = _choices(keys)
             one, left = np.full(len(nodes), 0.5), np.arange(len(nodes))
-            for level in reversed(shared.value + levels):
+            for level in reversed(above + levels):
                 place, found = level.find(nodes[left])
                 one[left[found]] = level.one[place[found]]
                 left = left[~found]
