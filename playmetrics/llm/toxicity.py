@@ -332,10 +332,10 @@ def order_examples(counts: WordCounts, labels: np.ndarray, ids: np.ndarray, word
 
 def _calibrate(postings: Postings, sample: DataFrame) -> tuple[float, float]:
     """Slope and offset that fit the chance of label 1 to the votes on the examples, each without its own."""
-    shared = sample.sparkSession.sparkContext.broadcast(postings)
+    shared = sample.sparkSession.sparkContext.broadcast(vars(postings))
 
     def votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = ExampleIndex.spread(shared.value)
+        index = ExampleIndex.spread(Postings(**shared.value))
         for batch in batches:
             for block in text_blocks(batch.column("text")):
                 kept = batch.slice(block.first_row, block.rows)
@@ -393,10 +393,12 @@ def score_documents(documents: DataFrame, index: ExampleIndex, held_out: Column,
     A text without words, null and empty ones included, has no evidence and
     gets the score that the usual share of label 1 stands for.
     """
-    shared = documents.sparkSession.sparkContext.broadcast((index.postings, index.slope, index.offset))
+    shared = documents.sparkSession.sparkContext.broadcast(vars(index.postings))
+
+    slope, offset = index.slope, index.offset
 
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = ExampleIndex.spread(*shared.value)
+        index = ExampleIndex.spread(Postings(**shared.value), slope, offset)
         for batch in batches:
             for block in text_blocks(batch.column("text")):
                 score, similar, place = index.score(count_words(block, index.words))
