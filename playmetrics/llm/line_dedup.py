@@ -4,18 +4,19 @@ Every distinct line gets ``BANDS * ROWS`` min-hashes of its character shingles,
 taken as runs of ``SHINGLE_BYTES`` bytes of its UTF-8 form.  Lines that agree on
 a whole band meet in a bucket.  Groups of near copies mostly are edits of one
 line, which meets more lines than any of them does.  So each bucket is first
-compared with the line that meets most others, which connects nearly all copies.
-Only lines of a bucket that are still apart can have links left to find.  In a
-small bucket they are compared with each other.  Those of a large one would make
-many pairs; counts of rare and frequent shingles rule out most of these first.
-Comparisons take the exact Jaccard similarity.  Linked lines form components,
-and of each component the first occurrence stays, by document id and line
-number.
+compared with the line that meets most others, its hub, which connects nearly
+all copies.  Only lines around a hub that are still apart can have links left to
+find.  If they are few, they are compared with each other; if they are many,
+only those that share a rare shingle.  Short sketches rule out nearly all pairs
+that aren't similar; the others take the exact Jaccard similarity.  Linked lines
+form components, and of each component the first occurrence stays, by document
+id and line number.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from playmetrics.llm.components import connected_components
@@ -37,11 +38,11 @@ BUCKET_BITS = 48
 # Buckets of more than two lines that are broadcast at most: 8 bytes each.
 LARGER_BUCKETS = 1_000_000
 
-# Lines of a bucket that are all compared with each other.
-SMALL_BUCKET = 8
+# Numbers of 64 bits that sketch a line.
+SKETCH_WORDS = 16
 
-# Lines that a rare shingle occurs in at most.
-RARE_LINES = 32
+# Lines around a hub whose sketches are all compared with each other.
+SMALL_STAR = 500
 
 
 def _lines(documents: DataFrame) -> DataFrame:
@@ -74,11 +75,9 @@ def _bands(lines: DataFrame) -> DataFrame:
     """
     patterns = [((i * 2**32 // BANDS) ^ (i * 0x9E3779B1 % (2**32 // BANDS))) - 2**31 for i in range(BANDS)]
     distinct = lines.groupBy("id").agg(F.first("line").alias("line")).select("id", F.col("line").cast("binary").alias("line"))
-    size = F.greatest(F.octet_length("line") - SHINGLE_BYTES + 1, F.lit(1))
-    rounds = F.when(F.octet_length("line") < SHORT_LINE, 1 + ROWS).otherwise(1)
-    placed = distinct.select("id", "line", size.alias("size"), F.explode(F.sequence(F.lit(0), size * rounds - 1)).alias("at"))
-    turn = F.expr("at div size").cast("int")
-    hashed = placed.select("id", turn.alias("turn"), _shingle_hash(F.col("line"), F.col("at") % F.col("size") + 1).alias("hash"))
+    turns = F.sequence(F.lit(0), F.when(F.octet_length("line") < SHORT_LINE, ROWS).otherwise(0))
+    placed = distinct.select("id", "line", F.explode(turns).alias("turn")).select("id", "turn", "line", F.explode(_shingle_starts(F.col("line"))).alias("at"))
+    hashed = placed.select("id", "turn", _shingle_hash(F.col("line"), F.col("at")).alias("hash"))
     part = F.when(F.col("turn") == 0, F.pmod("hash", F.lit(ROWS))).otherwise(F.col("turn") + (ROWS - 1))
     order = F.when(F.col("turn") == 0, F.col("hash")).otherwise(F.hash("hash", "turn"))
     dealt = hashed.select("id", part.alias("part"), order.alias("hash"))
@@ -102,69 +101,109 @@ def _bucket_members(bands: DataFrame) -> DataFrame:
     return settle(pairs.union(every.join(larger, "bucket").select("id", "bucket")))
 
 
-def _compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """a, b, similar: whether the exact Jaccard similarity of two lines is high enough.
+def _shingles(line: Column) -> Column:
+    """The different shingles of a line, as an array.
 
-    Sets and counts go through ``inline``, so that Spark computes them once and
-    not again for every column and filter that uses them.
+    The line is an element of an array itself, as Spark would copy a column of
+    bytes for every shingle.
     """
-    shingles = lambda line: F.transform(_shingle_starts(line), lambda at: _shingle_hash(line, at))
+    hashes = lambda text: F.transform(_shingle_starts(text), lambda at: _shingle_hash(text, at))
+    return F.array_distinct(F.transform(F.array(line), hashes)[0])
+
+
+def _sets(texts: DataFrame) -> DataFrame:
+    """id, shingles.  ``inline`` makes Spark compute them once, and not again for every use."""
+    return texts.select("id", F.inline(F.array(F.struct(_shingles(F.col("line")).alias("shingles")))))
+
+
+def _sketches(texts: DataFrame) -> DataFrame:
+    """id, size (number of different shingles) and a sketch of ``SKETCH_WORDS`` numbers for each line.
+
+    A shingle flips one bit.  So two sketches differ in no more bits than the
+    lines have shingles that the other one lacks.
+    """
+    words = (F.expr(f"bit_xor(if(pmod(shingle, {SKETCH_WORDS}) = {i}, shiftleft(1L, shingle div {SKETCH_WORDS} & 63), 0L))") for i in range(SKETCH_WORDS))
+    held = _sets(texts).select("id", F.explode("shingles").alias("shingle"))
+    return held.groupBy("id").agg(F.count("*").alias("size"), *(w.alias(f"sketch_{i}") for i, w in enumerate(words)))
+
+
+def _other(frame: DataFrame) -> DataFrame:
+    return frame.select(*(F.col(c).alias(f"other_{c}") for c in frame.columns))
+
+
+def _may_be_similar() -> Column:
+    """Whether a line and the other one can be similar, by the bits in which their sketches differ."""
+    differ = sum((F.bit_count(F.col(f"sketch_{i}").bitwiseXOR(F.col(f"other_sketch_{i}"))) for i in range(SKETCH_WORDS)), F.lit(0))
+    return differ <= (1 - SIMILARITY) / (1 + SIMILARITY) * (F.col("size") + F.col("other_size")) + 1e-6
+
+
+def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """a, b: those of the pairs whose exact Jaccard similarity is high enough, each once."""
+    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     first, second = (texts.select(F.col("id").alias(name), F.col("line").alias(f"line_{name}")) for name in "ab")
-    both = F.struct(*(F.array_distinct(shingles(F.col(f"line_{n}"))).alias(f"set_{n}") for n in "ab"))
-    sets = pairs.join(first, "a").join(second, "b").select("a", "b", F.inline(F.array(both)))
+    both = F.struct(*(_shingles(F.col(f"line_{name}")).alias(f"set_{name}") for name in "ab"))
+    sets = pairs.join(large_side(first), "a").join(large_side(second), "b").select("a", "b", F.inline(F.array(both)))
     counts = F.struct(F.size(F.array_intersect("set_a", "set_b")).alias("shared"), (F.size("set_a") + F.size("set_b")).alias("both"))
     counted = sets.select("a", "b", F.inline(F.array(counts)))
-    either = F.col("both") - F.col("shared")
-    return counted.select("a", "b", (F.col("shared") >= SIMILARITY * either).alias("similar"))
+    return write_table(counted.filter(F.col("shared") >= SIMILARITY * (F.col("both") - F.col("shared"))).select("a", "b"))
 
 
-def _pairs_with_hubs(members: DataFrame) -> DataFrame:
-    """a, b: the lines of each bucket with its hub, the one that meets most lines in all its buckets."""
+def _stars(members: DataFrame) -> DataFrame:
+    """hub, id: the lines that share a bucket with its hub, the one that meets most lines in all its buckets."""
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size"))
     reach = settle(members.join(large_side(sizes), "bucket").groupBy("id").agg(F.sum("size").alias("reach")))
     hubs = members.join(large_side(reach), "id").groupBy("bucket").agg(F.max(F.struct("reach", "id"))["id"].alias("hub"))
-    met = members.join(large_side(settle(hubs)), "bucket").filter("id != hub")
-    return met.select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
+    return settle(members.join(large_side(settle(hubs)), "bucket").filter("id != hub").select("hub", "id").distinct())
 
 
-def _pairs_apart(members: DataFrame) -> DataFrame:
-    """a, b: lines of the same bucket and different groups."""
-    others = members.select("bucket", F.col("id").alias("other"), F.col("group").alias("other_group"))
-    met = members.join(large_side(others), "bucket").filter("id < other and group != other_group")
-    return met.select(F.col("id").alias("a"), F.col("other").alias("b")).distinct()
+def _pairs_with_hubs(members: DataFrame) -> DataFrame:
+    """a, b: the lines of each bucket with its hub."""
+    return _stars(members).select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
+
+
+def _still_apart(members: DataFrame) -> DataFrame:
+    """``members`` (id, bucket, group) of buckets with several groups, and whether a line is outside of the bucket's largest one.
+
+    ``lines`` has the number of lines in the bucket.  Of two lines in different
+    groups, one at least is outside.
+    """
+    sizes = members.groupBy("bucket", "group").agg(F.count("*").alias("lines"))
+    largest = sizes.groupBy("bucket").agg(F.max(F.struct("lines", "group"))["group"].alias("largest"), F.sum("lines").alias("lines"), F.count("*").alias("groups"))
+    largest = settle(largest.filter("groups > 1").drop("groups"))
+    return settle(members.join(small_side(largest), "bucket").select("id", "bucket", "group", "lines", (F.col("group") != F.col("largest")).alias("outside")))
 
 
-def _may_be_similar(shared: Column) -> Column:
-    """Whether sets of ``size`` and ``other_size`` elements can be similar if they share no more than ``shared``."""
-    return F.col("size") + F.col("other_size") <= (1 + 1 / SIMILARITY) * shared + 1e-6
+def _pairs_apart(lines: DataFrame, others: DataFrame, key: str, condition: Column) -> DataFrame:
+    """a, b: lines that are outside, and others with the same key, if they are in different groups and meet the condition."""
+    others = _other(others).withColumnRenamed(f"other_{key}", key)
+    met = lines.filter("outside").join(large_side(others), key)
+    met = met.filter(F.expr("group != other_group and (id < other_id or not other_outside)") & condition)
+    return met.select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b"))
 
 
 def _pairs_by_shingles(members: DataFrame, texts: DataFrame) -> DataFrame:
-    """a, b: like :func:`_pairs_apart`, without most pairs that can't be similar.
+    """a, b: lines of different groups that may be similar, without comparing all lines of a bucket.
 
-    Lines with a passage in common differ in shingles that few others have.
-    How many of these two lines share is counted; of the frequent ones they can't
-    share more than either has.  That bounds their similarity from above.
+    With the shingles of every line in one order, the first that similar lines
+    share has so few before it that the rest can make them similar.  Rare
+    shingles come first, so lines that only have a passage in common don't meet.
     """
-    lines = settle(members.select("id", "group").distinct())
-    shingles = F.array_distinct(F.transform(_shingle_starts(F.col("line")), lambda at: _shingle_hash(F.col("line"), at)))
-    sets = texts.join(large_side(lines), "id").select("id", "group", F.inline(F.array(F.struct(shingles.alias("shingles")))))
-    held = write_table(sets.select("id", "group", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")))
-    known = settle(held.groupBy("shingle").agg(F.count("*").alias("lines")).filter("lines > 1"))
-    frequent = F.count_if(F.col("lines") > RARE_LINES).alias("frequent")
-    counts = settle(held.join(large_side(known), "shingle", "left").groupBy("id", "size").agg(frequent))
-    other_counts = counts.select(*(F.col(c).alias(f"other_{c}") for c in counts.columns))
-    most = F.least("frequent", "other_frequent")
-
-    rare = settle(held.join(large_side(known.filter(F.col("lines") <= RARE_LINES)), "shingle").select("shingle", "id", "group"))
-    others = rare.select("shingle", F.col("id").alias("other_id"), F.col("group").alias("other_group"))
-    met = rare.join(large_side(others), "shingle").filter("id < other_id and group != other_group").groupBy("id", "other_id").agg(F.count("*").alias("shared"))
-    by_rare = met.join(large_side(counts), "id").join(large_side(other_counts), "other_id").filter(_may_be_similar(most + F.col("shared")))
-
-    placed = settle(members.join(large_side(counts), "id").select("bucket", "id", "group", "size", "frequent"))
-    others = placed.select("bucket", *(F.col(c).alias(f"other_{c}") for c in placed.columns[1:]))
-    met = placed.join(large_side(others), "bucket").filter(F.expr("id < other_id and group != other_group") & _may_be_similar(most))
-    return by_rare.select("id", "other_id").union(met.select("id", "other_id")).toDF("a", "b").distinct()
+    lines = _still_apart(members).groupBy("id", "group").agg(F.bool_or("outside").alias("outside"))
+    texts = write_table(texts.join(large_side(settle(lines)), "id").select("id", "line"))
+    sketches = settle(_sketches(texts))
+    lines = settle(lines.join(large_side(sketches.select("id", "size")), "id"))
+    held = write_table(_sets(texts).select("id", F.explode("shingles").alias("shingle")))
+    known = settle(held.groupBy("shingle").agg(F.count("*").alias("lines")))
+    place = F.row_number().over(W.partitionBy("id").orderBy("lines", "shingle"))
+    first = lambda share: F.col("place") <= F.col("size") - F.ceil(share * F.col("size") - 1e-6) + 1
+    placed = held.join(large_side(known), "shingle").select("id", "shingle", place.alias("place")).join(large_side(lines), "id")
+    longer = settle(placed.filter(first(SIMILARITY)))
+    shorter = settle(longer.filter(first(2 * SIMILARITY / (1 + SIMILARITY))))
+    enough = f"least(size - place, other_size - other_place) + 1 >= {SIMILARITY / (1 + SIMILARITY)} * (size + other_size) - 1e-6"
+    found = _pairs_apart(longer, shorter, "shingle", F.expr(f"size >= other_size and {enough}"))
+    found = settle(found.union(_pairs_apart(shorter, longer, "shingle", F.expr(f"size < other_size and {enough}"))).distinct())
+    sketched = found.join(large_side(sketches), F.col("a") == F.col("id")).join(large_side(_other(sketches)), F.col("b") == F.col("other_id"))
+    return sketched.filter(_may_be_similar()).select("a", "b")
 
 
 def similar_lines(lines: DataFrame) -> DataFrame:
@@ -175,19 +214,18 @@ def similar_lines(lines: DataFrame) -> DataFrame:
     members = _bucket_members(write_table(_bands(lines)))
     wanted = settle(members.select("id").distinct())
     texts = write_table(lines.join(small_side(wanted), "id", "left_semi").groupBy("id").agg(F.first("line").cast("binary").alias("line")))
-    compared = write_table(_compare(_pairs_with_hubs(members), texts).select("a", "b", "similar"))
-    groups = connected_components(compared.filter("similar"))
-
-    grouped = members.join(small_side(groups), F.col("id") == F.col("node"), "left").select("id", "bucket", F.coalesce("component", "id").alias("group"))
-    grouped = settle(grouped)
-    buckets = grouped.groupBy("bucket").agg(F.count("*").alias("size"), F.min("group").alias("least"), F.max("group").alias("greatest"))
-    apart = settle(buckets.filter("size > 2 and least != greatest").select("bucket", "size"))
-    open_members = settle(grouped.join(small_side(apart), "bucket"))
-    few = _pairs_apart(open_members.filter(F.col("size") <= SMALL_BUCKET))
-    many = _pairs_by_shingles(open_members.filter(F.col("size") > SMALL_BUCKET).select("id", "bucket", "group"), texts)
-    pairs = few.union(many).distinct().join(large_side(compared), ["a", "b"], "left_anti")
-    found = write_table(_compare(pairs, texts).filter("similar").select("a", "b"))
-    return groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(found)
+    stars = _stars(members)
+    groups = connected_components(_similar(stars.select(F.col("id").alias("a"), F.col("hub").alias("b")), texts))
+
+    around = stars.join(small_side(groups), F.col("id") == F.col("node"), "left").select("id", F.col("hub").alias("bucket"), F.coalesce("component", "id").alias("group"))
+    apart = _still_apart(settle(around))
+    few, many = apart.filter(F.col("lines") <= SMALL_STAR), apart.filter(F.col("lines") > SMALL_STAR)
+    sketches = settle(_sketches(texts.join(small_side(settle(few.select("id").distinct())), "id", "left_semi")))
+    few = settle(few.join(large_side(sketches), "id"))
+    pairs = _pairs_apart(few, few, "bucket", _may_be_similar())
+    if not many.isEmpty():
+        pairs = pairs.union(_pairs_by_shingles(many.select("id", "bucket", "group"), texts))
+    return groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(_similar(pairs, texts))
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:

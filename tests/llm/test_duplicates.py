@@ -91,6 +91,25 @@ def test_chains_of_similar_lines_stay_whole(spark, monkeypatch):
     assert got == {i: r for i, r in enumerate(root) if i != r}
 
 
+def test_large_groups_with_a_common_passage_take_few_comparisons(spark, monkeypatch):
+    """However many lines there are around a hub, those that only share a passage with each other don't meet."""
+    monkeypatch.setattr(line_dedup, "SMALL_STAR", 10)
+    draw, passage = random.Random(5), "".join(random.Random(1).choices("abcdefghijklmnop", k=330))
+    lines = [passage + "".join(draw.choices("qrstuvwxyz", k=70)) for _ in range(200)]
+    lines += [line[:-4] + "0123" for line in lines[100:]]
+    compared, similar_pairs = [], line_dedup._similar
+
+    def count(pairs, texts):
+        compared.append(pairs.distinct().count())
+        return similar_pairs(pairs, texts)
+
+    monkeypatch.setattr(line_dedup, "_similar", count)
+    links = line_dedup.similar_lines(spark.createDataFrame(list(enumerate(lines)), "id long, line string"))
+    got = {r["node"]: r["component"] for r in connected_components(links).collect()}
+    assert got == {i + 100: i for i in range(100, 200)}
+    assert sum(compared) <= 10 * len(lines)
+
+
 def test_line_dedup_runs_without_python(spark):
     frame = line_dedup.drop_repeated_lines(documents(spark, [prose(50, 1), prose(50, 2)]))
     assert "Python" not in frame._jdf.queryExecution().executedPlan().toString()
