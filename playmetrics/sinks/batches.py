@@ -41,6 +41,12 @@ def _merged(path: str) -> str:
     return f"{path.rstrip('/')}-merged"
 
 
+def _merged_copy(spark: SparkSession, path: str) -> tuple[str, int] | None:
+    """The merged copy that readers use, if any, and the last batch in it."""
+    copy = current_runs(spark, _merged(path)).get(path)
+    return copy and (copy, int(re.search(r"/upto-(-?[0-9]+)/", copy)[1]))
+
+
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All stored rows with their ``batch_id``; none if no batch has written yet."""
     try:
@@ -49,25 +55,46 @@ def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], schema)
-    copy = current_runs(spark, _merged(path)).get(path)
-    if copy is None:
+    merged = _merged_copy(spark, path)
+    if merged is None:
         return rows
-    last = int(re.search(r"/upto-(-?[0-9]+)/", copy)[1])
+    copy, last = merged
     return rows.where(F.col("batch_id") > last).unionByName(spark.read.schema(schema).parquet(copy))
 
 
+def batch_files(spark: SparkSession, path: str) -> DataFrame:
+    """``path, batch_id`` of every data file behind :func:`read_batches`; merged files go by their last batch.
+
+    Files are listed and not opened, so this costs the same however many rows they hold.
+    """
+    nothing = spark.createDataFrame([], "path string, batch_id bigint")
+    try:
+        files = spark.read.format("binaryFile").load(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return nothing
+    if "batch_id" not in files.columns:
+        return nothing
+    files, merged = files.select("path", F.col("batch_id").cast("long")), _merged_copy(spark, path)
+    if merged is None:
+        return files
+    copy, last = merged
+    in_copy = spark.read.format("binaryFile").load(copy).select("path", F.lit(last).cast("long").alias("batch_id"))
+    return files.where(F.col("batch_id") > last).unionByName(in_copy)
+
+
 def compact_batches(spark: SparkSession, path: str, schema: str, by: str | None = None) -> None:
     """Merges the files of all batches but the newest, which may still be retried.
 
     Safe to run while the job that fills the table goes on, and to repeat.
     """
-    rows = read_batches(spark, path, schema)
-    newest = rows.agg(F.max("batch_id")).first()[0]
-    done = rows.where(F.col("batch_id") < newest)
-    last = done.agg(F.max("batch_id")).first()[0] if newest is not None else None
-    if last is None:
+    newest = batch_files(spark, path).select("batch_id").distinct().orderBy(F.desc("batch_id")).take(2)
+    if len(newest) < 2:
         return
+    last = newest[1]["batch_id"]
     copy = run_folder(f"{_merged(path)}/upto-{last}")
+    done = read_batches(spark, path, schema).where(F.col("batch_id") <= last)
     writer = done.hint("rebalance", *filter(None, [by])).write
     (writer.partitionBy(by) if by else writer).parquet(copy)
     list_run(spark, _merged(path), path, copy)

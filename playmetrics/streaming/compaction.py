@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmetrics.sinks.batches import compact_batches, read_batches
+from playmetrics.sinks.batches import batch_files, compact_batches
 from playmetrics.sinks.keyvalue import DirectoryStore
 from playmetrics.streaming import actions, cheat_monitor, ingest, live_activity, revenue_monitor
 from playmetrics.streaming.common import job_folder, table_glob
@@ -77,8 +77,9 @@ def stored_results(spark: SparkSession, data_dir: str) -> dict[str, StoredResult
 
 def _files(spark: SparkSession, stored: StoredResult) -> int:
     """Data files that a reader of the result opens."""
-    frames = [read_batches(spark, table.path, table.schema) for table in stored.tables] or [stored.read()]
-    return sum(frame.select(F.input_file_name()).distinct().count() for frame in frames)
+    if not stored.tables:
+        return stored.read().select(F.input_file_name()).distinct().count()
+    return sum(batch_files(spark, table.path).count() for table in stored.tables)
 
 
 def compact_stored_results(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,3 +50,41 @@ def test_jobs_resume_after_compaction_as_without_it(spark, tmp_dir, monkeypatch)
     for job in JOBS:
         job(spark, plain)
     assert results(spark, compacted) == results(spark, plain) and all(results(spark, plain).values())
+
+
+def test_compaction_reads_the_stored_rows_once(spark, tmp_dir, monkeypatch):
+    path, schema, read = f"{tmp_dir}/table", "id bigint, day string, batch_id bigint", spark.sparkContext.accumulator(0)
+    opened = lambda: {row[0] for row in batches.read_batches(spark, path, schema).select(batches.F.input_file_name()).distinct().collect()}
+    listed = lambda: batches.batch_files(spark, path).collect()
+    assert listed() == []
+    for batch_id, n in enumerate([4, 0, 3, 2]):
+        rows = spark.range(n).select("id", batches.F.when(batches.F.col("id") > 0, batches.F.col("id") % 2).cast("string").alias("day"))
+        batches.append_batch(rows, path, "day", batch_id)
+    assert len(listed()) == len(opened()) and {row["batch_id"] for row in listed()} == {0, 2, 3}
+
+    def counted(spark, path, schema, plain=batches.read_batches):
+        def count(parts):
+            for part in parts:
+                read.add(part.num_rows)
+                yield part
+
+        return plain(spark, path, schema).mapInArrow(count, schema)
+
+    before = sorted(map(str, batches.read_batches(spark, path, schema).collect()))
+    for _ in range(2):
+        with monkeypatch.context() as counting:
+            counting.setattr(batches, "read_batches", counted)
+            batches.compact_batches(spark, path, schema, "day")
+        assert sorted(map(str, batches.read_batches(spark, path, schema).collect())) == before
+        assert len(listed()) == len(opened()) and {row["batch_id"] for row in listed()} == {2, 3}
+    assert read.value == 2 * len(before)
+    plan = batches.batch_files(spark, path)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(batch_id" in plan and "Format: Parquet" not in plan
+
+
+def test_a_table_without_rows_has_nothing_to_merge(spark, tmp_dir):
+    path, schema = f"{tmp_dir}/table", "id bigint, batch_id bigint"
+    for batch_id in range(2):
+        batches.append_batch(spark.range(0), path, None, batch_id)
+        batches.compact_batches(spark, path, schema)
+    assert batches.batch_files(spark, path).count() == batches.read_batches(spark, path, schema).count() == 0
