@@ -8,6 +8,8 @@ short and read whole.  Those of the most frequent words would be the long ones;
 they are tiles with the greatest impact of each block.  The product of a text
 with these maxima bounds its similarity to a whole block, so blocks that can't
 hold one of its nearest examples are skipped, and the result is still exact.
+Most words tell almost nothing about the label.  What such words can add is
+bounded too, and worked out only for examples that may be among the nearest.
 The neighbours vote with their similarity; votes are calibrated on the examples
 themselves, each of them left out of its own vote.
 """
@@ -49,7 +51,10 @@ TILE_WORDS = 256
 TEXTS_AT_ONCE = 256
 
 # Postings that are read at a time, or those of one text.
-POSTINGS_AT_ONCE = 1 << 20
+POSTINGS_AT_ONCE = 1 << 18
+
+# Words of less weight are light: they count only for examples that are near without them.
+LIGHT_WEIGHT = 0.003
 
 # Similarities are compared to nine digits; of equal ones the earlier example is nearer.
 _DIGITS = 1e9
@@ -188,13 +193,35 @@ class Postings:
     ids: np.ndarray
 
 
+def _by_example(postings: Postings, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The postings of the chosen words in order of examples: where each example's begin, their words and counts.
+
+    Sorting one number for each is several times faster than sorting places.
+    """
+    kept, words = np.repeat(chosen, postings.held), np.flatnonzero(chosen)
+    count, counts = postings.count[kept], int(postings.count.max(initial=0)) + 1
+    example = postings.example[kept]
+    first = np.concatenate([[0], np.cumsum(np.bincount(example, minlength=len(postings.labels)))])
+    keys = example.astype(np.int64) * len(chosen)
+    keys += np.repeat(words, postings.held[words])
+    keys *= counts
+    keys += count
+    keys.sort()
+    count = (keys % counts).astype(count.dtype)
+    keys //= counts
+    keys %= max(len(chosen), 1)
+    return first, keys.astype(np.int32), count
+
+
 @dataclass
 class ExampleIndex:
     """Posting lists of the examples' words, tiles of the most frequent ones, the examples' labels and ids, and the calibration.
 
     The list of word w is ``first[w]:first[w + 1]`` of ``example`` and
     ``impact``; ``tile_row`` says which words are in the tiles instead (-1: none).
-    The last row of the tiles is the examples' length.
+    The last row of the tiles is the examples' length.  ``light_most`` is the
+    greatest impact of each light word in any example (0: not light).  The light
+    words of example e are ``light_first[e]:light_first[e + 1]`` of ``light_word``.
     """
 
     words: np.ndarray
@@ -205,6 +232,10 @@ class ExampleIndex:
     first: np.ndarray
     example: np.ndarray
     impact: np.ndarray
+    light_most: np.ndarray
+    light_first: np.ndarray
+    light_word: np.ndarray
+    light_count: np.ndarray
     labels: np.ndarray
     ids: np.ndarray
     postings: Postings
@@ -216,6 +247,9 @@ class ExampleIndex:
         """Works out the impacts of all postings."""
         p, examples = postings, len(postings.labels)
         held = p.held.astype(np.int64)
+        is_light = (p.weights < LIGHT_WEIGHT) & (held > 0)
+        is_light[p.frequent] = False
+        light = _by_example(p, is_light)
         example, impact = p.example.astype(np.int32), np.repeat(p.weights, held)
         impact *= p.count
         impact /= p.norm[example]
@@ -226,7 +260,11 @@ class ExampleIndex:
         tiles[-1] = p.length
         tile_max = np.maximum.reduceat(tiles, np.arange(0, examples, BLOCK_EXAMPLES), axis=1) if examples else tiles
         first = np.concatenate([[0], np.cumsum(np.where(tile_row < 0, held, 0))])
-        return cls(p.words, p.weights, tile_row, tiles, tile_max, first, example[row < 0], impact[row < 0], p.labels, p.ids, p, slope, offset)
+        light_most = np.zeros(len(held))
+        light_most[held > 0] = np.maximum.reduceat(impact, (np.cumsum(held) - held)[held > 0]) if len(impact) else 0
+        light_most[~is_light] = 0
+        lists = first, example[row < 0], impact[row < 0], light_most, *light
+        return cls(p.words, p.weights, tile_row, tiles, tile_max, *lists, p.labels, p.ids, p, slope, offset)
 
     def nearest(self, counts: WordCounts, count: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
         """Similarities and places of each text's nearest examples; of equals the earlier ones.
@@ -249,18 +287,49 @@ class ExampleIndex:
         frequent = np.zeros((len(length), len(self.tiles)))
         frequent[text[row >= 0], row[row >= 0]] = impact[row >= 0]
         frequent[:, -1] = length
-        listed = self._add_listed(text, word, impact, shape)
-        bounds = np.maximum.reduceat(listed, np.arange(0, shape[1], BLOCK_EXAMPLES), axis=1) + frequent @ self.tile_max
-        bounds = np.ceil(bounds * _DIGITS).astype(np.int64) + 1
-        best = np.zeros((shape[0], count), dtype=np.int64)
+        light = self.light_most[word] > 0
+        similar = self._add_listed(text[~light], word[~light], impact[~light], shape)
+        text, word, impact = text[light], word[light], impact[light]
+        spare = np.bincount(text, impact * self.light_most[word], shape[0]) + 2 / _DIGITS
+        bounds = np.maximum.reduceat(similar, np.arange(0, shape[1], BLOCK_EXAMPLES), axis=1) + frequent @ self.tile_max + spare[:, None]
+        best = np.zeros((shape[0], count))
         for block in np.argsort(-bounds.max(axis=0), kind="stable"):
-            rows = np.flatnonzero(bounds[:, block] >= best.min(axis=1) // _PLACES)
+            rows = np.flatnonzero(bounds[:, block] >= best.min(axis=1))
             if len(rows):
                 here = slice(block * BLOCK_EXAMPLES, (block + 1) * BLOCK_EXAMPLES)
-                similar = np.rint((listed[rows, here] + frequent[rows] @ self.tiles[:, here]) * _DIGITS).astype(np.int64)
-                ranked = similar * _PLACES + (_PLACES - 1 - np.arange(shape[1])[here])
-                best[rows] = np.partition(np.hstack([best[rows], ranked]), -count, axis=1)[:, -count:]
-        return best
+                similar[rows, here] += frequent[rows] @ self.tiles[:, here]
+                best[rows] = np.partition(np.hstack([best[rows], similar[rows, here]]), -count, axis=1)[:, -count:]
+        least = np.maximum(best.min(axis=1) - spare, np.finfo(float).tiny)
+        near, example = np.nonzero(similar >= least[:, None])
+        exact = similar[near, example] + self._add_light(text, word, impact, near, example, shape[0])
+        ranked = np.rint(exact * _DIGITS).astype(np.int64) * _PLACES + (_PLACES - 1 - example)
+        order = np.lexsort((-ranked, near))
+        rank = np.arange(len(near)) - np.searchsorted(near, near)
+        nearest = np.zeros((shape[0], count), dtype=np.int64)
+        nearest[near[rank < count], rank[rank < count]] = ranked[order][rank < count]
+        return nearest
+
+    def _add_light(self, text: np.ndarray, word: np.ndarray, impact: np.ndarray, near: np.ndarray, example: np.ndarray, rows: int) -> np.ndarray:
+        """What light words add to the similarity of text ``near[i]`` and ``example[i]``.
+
+        Reads the examples' words, or the words' posting lists where these are
+        shorter, as with many examples that are about equally near.
+        """
+        added, of_word = np.zeros(len(near)), np.zeros(len(self.weights))
+        size, listed = np.diff(self.light_first), np.diff(self.first)
+        words, pairs = (np.searchsorted(places, np.arange(rows + 1)) for places in (text, near))
+        for i in range(rows):
+            part, of_text = slice(pairs[i], pairs[i + 1]), slice(words[i], words[i + 1])
+            found, here = word[of_text], size[example[part]]
+            if here.sum() > listed[found].sum():
+                added[part] = self._add_listed(np.zeros(len(found), dtype=int), found, impact[of_text], (1, len(self.labels)))[0, example[part]]
+                continue
+            of_word[found] = impact[of_text] * self.weights[found]
+            at = np.arange(here.sum()) + np.repeat(self.light_first[example[part]] - np.cumsum(here) + here, here)
+            product = of_word[self.light_word[at]] * self.light_count[at]
+            added[part] = np.bincount(np.repeat(np.arange(len(here)), here), product, len(here)) / self.postings.norm[example[part]]
+            of_word[found] = 0
+        return added
 
     def _add_listed(self, text: np.ndarray, word: np.ndarray, impact: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
         """What the posting lists add to the similarity of each text and example, read for a few texts at a time."""

@@ -144,9 +144,10 @@ def test_toxic_words_are_found_with_evidence(spark):
     assert all(r["evidence"] and all(toxic[i] for i in r["evidence"]) for r in scored if r["predicted"])
 
 
-def test_neighbours_equal_a_cosine_made_from_the_texts(spark, monkeypatch):
+@pytest.mark.parametrize("light", [toxicity.LIGHT_WEIGHT, 0.5, math.inf])
+def test_neighbours_equal_a_cosine_made_from_the_texts(spark, monkeypatch, light):
     """Plain dictionaries over all words give the same nearest examples, ties included."""
-    for name, value in (("TILE_WORDS", 20), ("BLOCK_EXAMPLES", 16), ("TEXTS_AT_ONCE", 32), ("POSTINGS_AT_ONCE", 500)):
+    for name, value in (("LIGHT_WEIGHT", light), ("TILE_WORDS", 20), ("BLOCK_EXAMPLES", 16), ("TEXTS_AT_ONCE", 32), ("POSTINGS_AT_ONCE", 500)):
         monkeypatch.setattr(toxicity, name, value)
     texts = [prose(20 + i % 50, i % 250) + " Zwomba" * (i % 3 == 0) for i in range(300)] + ["", None, "漢字 zwomba", "..."]
     toxic = [int(i % 3 == 0) for i in range(len(texts))]
@@ -184,6 +185,31 @@ def test_tasks_get_the_index_in_few_bytes(spark):
     assert sent < 0.2 * sum(array.nbytes for array in vars(index).values() if isinstance(array, np.ndarray))
 
 
+def test_words_that_tell_little_are_read_for_few_examples(monkeypatch):
+    """The neighbours stay the same, among many copies too, and far fewer postings are read."""
+    held = np.random.default_rng(3).random((600, 400)) < 0.2
+    held[100:220] = held[100]
+    text, word = np.nonzero(held)
+    counts = toxicity.WordCounts(text, word, 1 + word % 3, held.sum(axis=1))
+    weights, labels = np.where(np.arange(400) % 20 == 0, 1.0, 1e-3), np.arange(600) % 2
+    read, plain = [], toxicity.ExampleIndex._add_listed
+
+    def counted(index, text, word, *rest):
+        read[-1] += (index.first[word + 1] - index.first[word]).sum()
+        return plain(index, text, word, *rest)
+
+    monkeypatch.setattr(toxicity, "TILE_WORDS", 10)
+    monkeypatch.setattr(toxicity.ExampleIndex, "_add_listed", counted)
+    found = []
+    for light in (0, toxicity.LIGHT_WEIGHT):
+        monkeypatch.setattr(toxicity, "LIGHT_WEIGHT", light)
+        read.append(0)
+        index = toxicity.ExampleIndex.spread(toxicity.order_examples(counts, labels, np.arange(600), np.arange(400), weights))
+        found.append(index.nearest(counts))
+    assert np.array_equal(found[0][1], found[1][1]) and np.allclose(found[0][0], found[1][0], rtol=0, atol=2e-9)
+    assert read[1] < read[0] / 2
+
+
 def test_toxic_documents_are_found_among_held_out_ones(spark, data_root):
     docs, given = (spark.read.parquet(f"{data_root}/sf0.1/{name}.parquet") for name in ("documents", "labels"))
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
